@@ -1,0 +1,52 @@
+"""Strictly typed access to parsed JSON (VARIANT) values.
+
+Spark's own casts turn the number 7 into '7' and the text '7' into 7. Here a value of another JSON
+type than the one asked for is null.
+"""
+
+from nightledger.functions.sql import literal
+
+_END_MARK = "end of document"
+
+
+def parse_document(text: str) -> str:
+    """The JSON value that is the whole text, else null.
+
+    Spark's parser stops after the first value and ignores whatever follows. Parsing the text as
+    the first item of a list that must end in a known mark shows whether anything did.
+    """
+    framed = f"""concat('[', {text}, ',"{_END_MARK}"]')"""
+    items = f"from_json({framed}, 'array<variant>', map('allowSingleQuotes', 'false'))"
+    is_whole = f"size(items) = 2 AND {as_text('items[1]')} = {literal(_END_MARK)}"
+    return f"transform(array({items}), items -> if({is_whole}, items[0], NULL))[0]"
+
+
+def member(value: str, *path: str) -> str:
+    """The member of nested objects at ``path``, null if there is none."""
+    return f"try_variant_get({value}, {literal('.'.join(['$', *path]))})"
+
+
+def as_text(value: str) -> str:
+    """A JSON string."""
+    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+
+
+def as_integer(value: str) -> str:
+    """A JSON number written without fraction or exponent that fits 64 bits."""
+    return f"if(schema_of_variant({value}) = 'BIGINT', bigint({value}), NULL)"
+
+
+def as_number(value: str) -> str:
+    """Any JSON number, as a double."""
+    is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    return f"if({is_number}, nanvl(double({value}), NULL), NULL)"
+
+
+def as_members(value: str) -> str:
+    """A JSON object, as a map of JSON values."""
+    return f"try_cast({value} AS map<string, variant>)"
+
+
+def as_items(value: str) -> str:
+    """A JSON array, as an array of JSON values."""
+    return f"try_cast({value} AS array<variant>)"

@@ -1,0 +1,76 @@
+"""Safe quoting of names and values, and a few structural expressions."""
+
+import math
+from collections.abc import Iterable, Mapping
+from numbers import Integral, Real
+
+
+def quoted(column: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def quoted_list(columns: Iterable[str]) -> str:
+    """Column names as a comma-separated list of identifiers."""
+    return ", ".join(map(quoted, columns))
+
+
+def literal(value: str | float | bool | None) -> str:
+    """A Python value as a SQL literal: integers are bigint and other numbers double."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return str(value).lower()
+    if isinstance(value, Integral):
+        return f"{value}L"
+    if isinstance(value, Real):
+        return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+    # The parser would expand "${...}" as a variable even inside a string.
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{")
+    return f"'{escaped}'"
+
+
+def literal_array(values: Iterable[str | float | None]) -> str:
+    """Python values as a constant array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def is_in(value: str, options: Iterable[str | float]) -> str:
+    """Membership test; nothing is a member of an empty list."""
+    listed = ", ".join(map(literal, options))
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """Conjunction, true if there are no conditions."""
+    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
+
+
+def count_true(conditions: Iterable[str]) -> str:
+    """How many of the conditions are true in a row."""
+    return "(" + (" + ".join(f"if({condition}, 1, 0)" for condition in conditions) or "0") + ")"
+
+
+def record(fields: Mapping[str, str]) -> str:
+    """A struct of named expressions."""
+    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
+    return f"named_struct({pairs})"
+
+
+def as_rows(records: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns each input row into one row per record of named expressions."""
+    return f"inline(array({', '.join(map(record, records))}))"
+
+
+def named(expressions: Mapping[str, str]) -> list[str]:
+    """Expressions with their aliases, ready for ``selectExpr``."""
+    return [f"{value} AS {quoted(name)}" for name, value in expressions.items()]
+
+
+def evaluated_once(value: str) -> str:
+    """Wrap a costly expression in a one-row generator.
+
+    The optimizer copies a projected expression into every filter that it pushes below the
+    projection. Filters do not pass a generator, so the value is computed once per row.
+    """
+    return f"explode(array({value}))"

@@ -1,0 +1,36 @@
+"""The same aggregates for many columns, computed side by side and then turned into rows."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from nightledger.functions.sql import as_rows, literal, quoted
+
+# Merging partial variances leaves rounding noise, so a constant is recognised by its extremes.
+SCATTER = "if(min({0}) < max({0}), var_pop({0}) * count({0}), 0D)"
+
+
+@dataclass(frozen=True)
+class ColumnStatistics:
+    """Named aggregate templates, such as ``{"mean": "avg({0})"}``, applied to each column.
+
+    Aggregating first and unpivoting afterwards handles each input row once, not once per column.
+    """
+
+    columns: Sequence[str]
+    templates: Mapping[str, str]
+
+    @property
+    def aggregates(self) -> dict[str, str]:
+        """One aggregate per column and template."""
+        return {
+            f"_{name}_{number}": template.format(quoted(column))
+            for number, column in enumerate(self.columns)
+            for name, template in self.templates.items()
+        }
+
+    def as_rows(self, label: str) -> str:
+        """Generator over ``aggregates`` with one row per column, whose name goes in ``label``."""
+        return as_rows(
+            {label: literal(column)} | {name: f"_{name}_{number}" for name in self.templates}
+            for number, column in enumerate(self.columns)
+        )

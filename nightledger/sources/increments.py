@@ -1,0 +1,107 @@
+"""A Parquet table that takes changes without being rewritten."""
+
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from nightledger.sources import storage
+from nightledger.sources.tables import write_parquet
+
+MAX_PARTS = 16
+
+
+@dataclass
+class _Manifest:
+    """The last increment's number, the live part folders with their row counts, and the columns."""
+
+    number: int = -1
+    parts: dict[str, int] = field(default_factory=dict)
+    schema: dict = field(default_factory=StructType().jsonValue)
+
+
+@dataclass(frozen=True)
+class IncrementalTable:
+    """A table that is stored as increments, which ``combine`` reduces to its content on reading.
+
+    ``combine`` may keep the latest row of each key (an upsert) or add up counters; it must accept
+    its own results as input. Adding an increment costs as much as the increment, not the table.
+    It takes effect when the manifest is replaced, so a write that stops midway changes nothing.
+    There must be one writer at a time.
+    """
+
+    spark: SparkSession
+    folder: str
+    combine: Callable[[DataFrame], DataFrame]
+    max_parts: int = MAX_PARTS
+
+    def increments(self) -> DataFrame | None:
+        """All stored rows, not yet combined; None before the first increment."""
+        manifest = self._manifest()
+        return self._scan(list(manifest.parts), manifest) if manifest.parts else None
+
+    def read(self) -> DataFrame:
+        """The table's content."""
+        stored = self.increments()
+        if stored is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
+        return self.combine(stored)
+
+    def has(self, number: int) -> bool:
+        """Whether the increment with this number has been added."""
+        return number <= self._manifest().number
+
+    def add(self, rows: DataFrame, number: int | None = None) -> None:
+        """Store an increment, which may lack or add columns.
+
+        A stream passes its batch id as the number, so that a replayed batch is ignored.
+        """
+        manifest = self._manifest()
+        number = manifest.number + 1 if number is None else number
+        if number <= manifest.number:
+            return
+        folded = self._parts_to_fold(manifest)
+        if folded:
+            earlier = self._scan(folded, manifest)
+            rows = self.combine(earlier.unionByName(rows, allowMissingColumns=True))
+
+        name = f"part-{number:010d}"
+        parts = {part: size for part, size in manifest.parts.items() if part not in folded}
+        parts[name] = write_parquet(rows, f"{self.folder}/{name}")
+        known = StructType.fromJson(manifest.schema)
+        schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
+        updated = _Manifest(number, parts, schema.jsonValue())
+        storage.write_text(self.spark, self._manifest_path, json.dumps(asdict(updated)))
+
+    def obsolete_parts(self) -> list[str]:
+        """Folders that later parts have replaced. They are left for readers that still use them."""
+        live = self._manifest().parts
+        return [
+            f"{self.folder}/{name}"
+            for name in storage.list_names(self.spark, self.folder)
+            if name.startswith("part-") and name not in live and name < max(live, default="")
+        ]
+
+    def _parts_to_fold(self, manifest: _Manifest) -> list[str]:
+        """When the parts are too many: all but the old ones that outweigh everything after them."""
+        if len(manifest.parts) < self.max_parts:
+            return []
+        sizes = list(manifest.parts.values())
+        settled = 0
+        while settled < self.max_parts // 2 and sizes[settled] > sum(sizes[settled + 1 :]):
+            settled += 1
+        return list(manifest.parts)[settled:]
+
+    def _scan(self, parts: list[str], manifest: _Manifest) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.parquet(*(f"{self.folder}/{part}" for part in parts))
+
+    @property
+    def _manifest_path(self) -> str:
+        return f"{self.folder}/_manifest.json"
+
+    def _manifest(self) -> _Manifest:
+        content = storage.read_bytes(self.spark, self._manifest_path)
+        return _Manifest() if content is None else _Manifest(**json.loads(content))

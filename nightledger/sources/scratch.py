@@ -1,0 +1,41 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from nightledger.sources import storage
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    machine_folder = Path(tempfile.gettempdir()).as_uri()
+    context.setCheckpointDir(storage.make_transient_folder(spark, machine_folder))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, as a Parquet table that lasts until the application ends.
+
+    Unlike a cache, the table survives the loss of executors, needs no release and fixes the
+    result of non-deterministic steps for all of its readers.
+    """
+    spark = rows.sparkSession
+    folder = f"{storage.make_transient_folder(spark, shared_root(spark))}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

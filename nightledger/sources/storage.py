@@ -1,0 +1,80 @@
+"""Small file operations on whichever file system the cluster uses (local, HDFS, object store)."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _hadoop_class(spark, "Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder of few entries; none if the folder does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents where they are missing."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _hadoop_class(spark, "Path")(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file, or None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file under a draft name and rename it, so that nobody reads half."""
+    file_system, location = _locate(spark, path)
+    draft = _hadoop_class(spark, "Path")(location.getParent(), f".draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode("utf-8", "backslashreplace"))
+    finally:
+        stream.close()
+    options = _hadoop_class(spark, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(options, 1)
+    overwrite[0] = options.OVERWRITE
+    context = _hadoop_class(spark, "FileContext")
+    context.getFileContext(file_system.getUri(), file_system.getConf()).rename(
+        draft, location, overwrite
+    )
+
+
+def make_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new, uniquely named folder that is removed when the application ends."""
+    folder = f"{parent}/transient-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder

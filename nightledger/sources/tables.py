@@ -1,0 +1,102 @@
+"""Parquet and CSV tables.
+
+Readers turn NaN into null, so that every operator has one kind of missing value to deal with.
+Writers replace the target folder, create it if it is missing, and count rows while writing them.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructType
+
+from nightledger.functions.sql import quoted
+from nightledger.sources import storage
+
+log = logging.getLogger(__name__)
+
+# RFC 4180, with nothing trimmed and timestamps to the microsecond.
+_CSV_FORMAT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
+# Cells may hold line breaks, so a CSV file is read by a single task and must stay small.
+_CSV_ROWS_PER_FILE = 500_000
+
+
+def nan_to_null(rows: DataFrame) -> DataFrame:
+    """Replace NaN with null in every floating-point column."""
+    return rows.selectExpr(
+        *(
+            f"if(isnan({quoted(field.name)}), NULL, {quoted(field.name)}) AS {quoted(field.name)}"
+            if isinstance(field.dataType, (DoubleType, FloatType))
+            else quoted(field.name)
+            for field in rows.schema
+        )
+    )
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table with columns but no rows, which the optimizer removes from any union."""
+    columns = (
+        f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema
+    )
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and no write to it is under way or was cut short."""
+    return storage.exists(spark, f"{folder}/_SUCCESS")
+
+
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Read a Parquet file or folder, with its own schema unless one is declared."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return nan_to_null(reader.parquet(path))
+
+
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None
+) -> DataFrame:
+    """Follow the Parquet files that land anywhere below a folder, ``max_files`` per batch."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return nan_to_null(reader.parquet(folder))
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read what ``write_csv`` wrote. Only the empty cell is null: 'None' and 'NA' stay text."""
+    reader = spark.read.schema(schema).options(**_CSV_FORMAT, multiLine="true", mode="FAILFAST")
+    return nan_to_null(reader.csv(folder))
+
+
+def write_parquet(rows: DataFrame, folder: str) -> int:
+    """Replace a Parquet folder with the rows and return their number."""
+    return _overwrite(rows, folder, "parquet")
+
+
+def write_csv(rows: DataFrame, folder: str) -> int:
+    """Replace a folder with UTF-8 CSV files with headers and return the number of rows."""
+    return _overwrite(
+        rows, folder, "csv", **_CSV_FORMAT, emptyValue="", maxRecordsPerFile=_CSV_ROWS_PER_FILE
+    )
+
+
+def _overwrite(rows: DataFrame, folder: str, file_format: str, **options: str | int) -> int:
+    written = Observation()
+    counted = rows.observe(written, F.expr("count(*) AS row_count"))
+    counted.write.save(folder, format=file_format, mode="overwrite", **options)
+    row_count = written.get["row_count"]
+    log.info("Stored %d rows in %s", row_count, folder)
+    return row_count
