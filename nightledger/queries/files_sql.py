@@ -1,6 +1,6 @@
 """The results of ``files``, in DuckDB's SQL."""
 
-from nightledger.queries.tables_sql import ANSWER_TYPES, ANSWERS, NUMBERS, TEXTS
+from nightledger.queries.tables_sql import ANSWER_TYPES, ANSWERS, NUMBERS, TEXTS, without_nan
 
 _INTEGER_COLUMNS = [name for name in NUMBERS if ANSWER_TYPES[name] == "bigint"]
 
@@ -71,7 +71,7 @@ CSV_SCHEMA_INFERENCE = f"""WITH {CSV_CELLS}
 
 _AS_EXPORTED = ", ".join(
     [f"nullif({name}, '') AS {name}" for name in (*TEXTS, "_source_file", "_batch_id")]
-    + [f"nullif({name}, 'NaN') AS {name}" for name in NUMBERS if name not in _INTEGER_COLUMNS]
+    + [f"{without_nan(name)} AS {name}" for name in NUMBERS if name not in _INTEGER_COLUMNS]
 )
 
 CSV_EXPORT_ROUNDTRIP = f"SELECT * REPLACE ({_AS_EXPORTED}) FROM survey_responses"

@@ -1,7 +1,7 @@
 """The results of ``retargeted``, in DuckDB's SQL."""
 
 from nightledger.queries.analyses_sql import correlation_table
-from nightledger.queries.tables_sql import rounded, union_all
+from nightledger.queries.tables_sql import rounded, union_all, without_nan
 
 ORDERS_LAYERED_RUN = """
     SELECT o_orderkey, o_custkey,
@@ -24,15 +24,17 @@ LINEITEM_CORRELATIONS = correlation_table(
     "lineitem", ["l_quantity", "l_extendedprice", "l_discount", "l_tax"], 0
 )
 
-LINEITEM_FACTOR_IMPACT = """
+LINEITEM_FACTOR_IMPACT = f"""
     WITH banded AS (
-        SELECT *, CASE WHEN l_quantity > 0 AND l_quantity <= 10 THEN 'Small'
-                       WHEN l_quantity > 10 AND l_quantity <= 30 THEN 'Medium'
-                       WHEN l_quantity > 30 AND l_quantity <= 50 THEN 'Large' END AS quantity_band
+        SELECT *, {without_nan("l_extendedprice")} AS price,
+               {without_nan("l_quantity")} AS quantity,
+               CASE WHEN quantity > 0 AND quantity <= 10 THEN 'Small'
+                    WHEN quantity > 10 AND quantity <= 30 THEN 'Medium'
+                    WHEN quantity > 30 AND quantity <= 50 THEN 'Large' END AS quantity_band
         FROM lineitem)""" + union_all(
     f"""SELECT '{factor}' AS factor_name, {factor}::VARCHAR AS factor_level,
-               {rounded("avg(nullif(l_extendedprice, 'NaN'))", 2)} AS avg_price,
-               {rounded("avg(nullif(l_quantity, 'NaN'))", 2)} AS avg_quantity,
+               {rounded("avg(price)", 2)} AS avg_price,
+               {rounded("avg(quantity)", 2)} AS avg_quantity,
                count(*) AS sample_count
         FROM banded WHERE {factor} IS NOT NULL GROUP BY {factor}"""
     for factor in ("l_returnflag", "l_linestatus", "l_linenumber", "quantity_band")
@@ -40,7 +42,7 @@ LINEITEM_FACTOR_IMPACT = """
 
 EVENTS_LATEST_PROFILE = f"""
     WITH latest AS (
-        SELECT event_type, event_id, nullif(value, 'NaN') AS x FROM events
+        SELECT event_type, event_id, {without_nan("value")} AS x FROM events
         QUALIFY row_number() OVER (
             PARTITION BY user_id, event_type
             ORDER BY ts DESC NULLS LAST, event_id DESC, x DESC NULLS LAST) = 1)

@@ -1,5 +1,7 @@
 """The results of ``runs``, in DuckDB's SQL, with plain windows over whole sites."""
 
+from nightledger.queries.tables_sql import without_nan
+
 _BLANK = r"[\t-\r\x{85}\pZ]+"
 
 
@@ -81,8 +83,8 @@ _STORED_ENTRIES = rf"""
                 FROM run_summary_files))
     WHERE json_type(entry) = 'OBJECT'"""
 
-LATEST_WRITES = """
-    SELECT * REPLACE (nullif(elapsed_seconds, 'NaN') AS elapsed_seconds),
+LATEST_WRITES = f"""
+    SELECT * REPLACE ({without_nan("elapsed_seconds")} AS elapsed_seconds),
            min(write_id) OVER (PARTITION BY site_id, run_id) AS first_write
     FROM run_summary_writes
     QUALIFY row_number() OVER (PARTITION BY site_id, run_id ORDER BY write_id DESC) = 1"""

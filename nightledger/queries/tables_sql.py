@@ -99,6 +99,11 @@ def union_all(selects) -> str:
     return "\nUNION ALL ".join(selects)
 
 
+def without_nan(value: str) -> str:
+    """Null for NaN. DuckDB would optimize a comparison with NaN away by Parquet's statistics."""
+    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+
+
 def rounded(value: str, decimals: int) -> str:
     """Rounding to even, where a value within 1e-9 of a midpoint lies on it."""
     scale = 10**decimals
@@ -118,8 +123,8 @@ def cells(table: str, columns: list[str], keep: str = "") -> str:
 
 def checked(table: str, answers: list[str] = ANSWERS) -> str:
     """A table's rows with null for NaN, the quarantine columns and the derived columns."""
-    without_nan = ", ".join(
-        f"nullif({name}, 'NaN') AS {name}" for name in answers if ANSWER_TYPES[name] == "double"
+    cleaned = ", ".join(
+        f"{without_nan(name)} AS {name}" for name in answers if ANSWER_TYPES[name] == "double"
     )
     reasons = ", ".join(
         f"CASE WHEN {check} THEN NULL ELSE '{reason}' END" for reason, check in CHECKS.items()
@@ -127,7 +132,7 @@ def checked(table: str, answers: list[str] = ANSWERS) -> str:
     return f"""
         SELECT * EXCLUDE (why), why <> '' AS _is_quarantined, why AS _quarantine_reason, {DERIVED}
         FROM (SELECT *, concat_ws('; ', {reasons}) AS why
-              FROM (SELECT * REPLACE ({without_nan}) FROM {table}))"""
+              FROM (SELECT * REPLACE ({cleaned}) FROM {table}))"""
 
 
 def layers(checked_rows: str, recency: str = "_ingested_at DESC, row_seq DESC") -> str:
@@ -170,5 +175,6 @@ RULE_BREACHES = f"""
         FROM ({_ANSWER_CELLS}) JOIN book ON name = column_name
         WHERE is_usable AND (
             (x IS NULL AND text IS NULL)
-            OR (kind = 'range' AND (x < nullif(min_value, 'NaN') OR x > nullif(max_value, 'NaN')))
+            OR (kind = 'range' AND x < {without_nan("min_value")})
+            OR (kind = 'range' AND x > {without_nan("max_value")})
             OR (kind = 'set' AND NOT coalesce(list_contains(allowed, text), false))))"""

@@ -17,7 +17,7 @@ def _queries_with_sql():
             statements = import_module(found.name)
             module = import_module(found.name.removesuffix("_sql"))
             for name, query in inspect.getmembers(module, inspect.isfunction):
-                if query.__module__ == module.__name__ and hasattr(statements, name.upper()):
+                if not name.startswith("_") and hasattr(statements, name.upper()):
                     yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
