@@ -27,5 +27,5 @@ ORDERS = Dataset(
         OneOf("o_orderstatus", ("F", "O")),
         NotNull("o_custkey"),
     ),
-    derived={"price_band": PRICE_BANDS.label},
+    derived={"price_band": PRICE_BANDS},
 )

@@ -1,14 +1,13 @@
 """The sleep questionnaire: one answer sheet per row, the latest of which counts for a person."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from nightledger.functions.bins import Bins
-from nightledger.operators.correlation import correlations, strongest_first
-from nightledger.operators.factors import factor_impact
+from nightledger.operators.correlation import CorrelationTable
+from nightledger.operators.factors import FactorImpact
 from nightledger.operators.groups import GroupProfile
 from nightledger.operators.validation import InRange, NotNull, OneOf
-from nightledger.plans.dataset import Dataset, GoldTable
+from nightledger.plans.dataset import Dataset
 
 PERSON = "person_id"
 RISK = "sleep_disorder_risk"
@@ -81,10 +80,10 @@ CAFFEINE_BANDS = Bins(
 )
 
 DERIVED = {
-    "bmi_category": BMI_BANDS.label,
-    "age_group": AGE_BANDS.label,
+    "bmi_category": BMI_BANDS,
+    "age_group": AGE_BANDS,
     "sleep_efficiency": "rem_percentage + deep_sleep_percentage",
-    "caffeine_category": CAFFEINE_BANDS.label,
+    "caffeine_category": CAFFEINE_BANDS,
 }
 
 TEXT_ANSWERS = tuple(field.name for field in SCHEMA if field.dataType == StringType())
@@ -95,11 +94,16 @@ MEASURES = tuple(
     for name in SCHEMA.names
     if name not in (*TEXT_ANSWERS, PERSON, "sleep_aid_used", "shift_work", "felt_rested")
 )
+CORRELATIONS = CorrelationTable(MEASURES, threshold=0.05)
 
-# Weaker correlations are not worth publishing.
-CORRELATION_THRESHOLD = 0.05
+# The outcomes that groups of people are compared on, by the names of their means.
+OUTCOMES = {
+    "avg_sleep_quality": "sleep_quality_score",
+    "avg_sleep_duration": "sleep_duration_hrs",
+    "avg_cognitive_score": "cognitive_performance_score",
+}
 
-# The habits whose levels are compared, and the outcomes that they are compared on.
+# The habits whose levels are compared.
 LIFESTYLE_FACTORS = (
     "caffeine_category",
     "alcohol_units_before_bed",
@@ -108,11 +112,12 @@ LIFESTYLE_FACTORS = (
     "nap_duration_mins",
     "stress_score",
 )
-OUTCOMES = {
-    "avg_sleep_quality": "sleep_quality_score",
-    "avg_sleep_duration": "sleep_duration_hrs",
-    "avg_cognitive_score": "cognitive_performance_score",
-}
+LIFESTYLE = FactorImpact(
+    LIFESTYLE_FACTORS,
+    OUTCOMES,
+    level_orders={"caffeine_category": CAFFEINE_BANDS.labels},
+    label="lifestyle_factor",
+)
 
 # The answers that describe a risk level.
 RISK_FEATURES = (
@@ -134,39 +139,14 @@ RISK_FEATURES = (
 )
 RISK_PROFILE = GroupProfile(RISK, RISK_LEVELS, RISK_FEATURES, label="risk_level")
 
-
-def correlation_matrix(silver: DataFrame) -> DataFrame:
-    """The pairs of measures that move together, strongest first."""
-    return strongest_first(correlations(silver, MEASURES, CORRELATION_THRESHOLD).drop("pair_count"))
-
-
-def lifestyle_impact(silver: DataFrame) -> DataFrame:
-    """The mean outcomes at each level of each lifestyle factor."""
-    impact = factor_impact(
-        silver, LIFESTYLE_FACTORS, OUTCOMES, {"caffeine_category": CAFFEINE_BANDS.labels}
-    )
-    return impact.withColumnRenamed("factor_name", "lifestyle_factor")
-
-
 SLEEP = Dataset(
     schema=SCHEMA,
     keys=(PERSON,),
     rules=RULES,
     derived=DERIVED,
     gold={
-        "gold_correlation_matrix": GoldTable(
-            correlation_matrix,
-            "variable_1 string, variable_2 string, correlation double, abs_correlation double",
-        ),
-        "gold_lifestyle_impact": GoldTable(
-            lifestyle_impact,
-            "lifestyle_factor string, factor_level string, avg_sleep_quality double, "
-            "avg_sleep_duration double, avg_cognitive_score double, sample_count bigint",
-        ),
-        "gold_risk_profiles": GoldTable(
-            RISK_PROFILE.of_rows,
-            "risk_level string, feature string, mean_value double, std_value double, "
-            "sample_count bigint",
-        ),
+        "gold_correlation_matrix": CORRELATIONS,
+        "gold_lifestyle_impact": LIFESTYLE,
+        "gold_risk_profiles": RISK_PROFILE,
     },
 )

@@ -1,6 +1 @@
-"""Builders of Spark SQL expressions.
-
-Each builder takes and returns SQL text, for use in ``selectExpr``, ``where`` or ``F.expr``. Jobs
-over wide tables need hundreds of expression nodes; as text they reach the JVM in one call instead
-of one call per node, which takes seconds off the planning of every job and micro-batch.
-"""
+"""Column functions, all composed of Spark's built-in ones."""

@@ -1,9 +1,13 @@
 """Binning of a numeric column into labelled half-open intervals."""
 
+import operator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
-from nightledger.functions.sql import literal, quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -26,20 +30,20 @@ class Bins:
         if len(self.labels) != len(self.edges) - 1:
             raise ValueError(f"bins of {self.column} need one label each")
 
-    @property
-    def label(self) -> str:
-        """Expression for the label of a row's bin, null outside all bins."""
-        return self._choose([f"string({literal(label)})" for label in self.labels], "NULL")
-
-    @property
-    def number(self) -> str:
-        """Expression for the number of a row's bin, from 1; 0 outside all bins."""
-        return self._choose([str(number) for number in range(1, len(self.edges))], "0")
-
-    def _choose(self, results: list[str], outside: str) -> str:
-        below = "<=" if self.right_closed else "<"
-        branches = " ".join(
-            f"WHEN {quoted(self.column)} {below} {literal(edge)} THEN {result}"
-            for edge, result in zip(self.edges, [outside, *results])
-        )
-        return f"CASE {branches} ELSE {outside} END"
+    @cached_property
+    def label(self) -> Column:
+        """The label of a row's bin, null outside all bins."""
+        return self._choose(self.labels, outside=None).cast("string")
+
+    @cached_property
+    def number(self) -> Column:
+        """The number of a row's bin, from 1; 0 outside all bins."""
+        return self._choose(range(1, len(self.edges)), outside=0)
+
+    def _choose(self, results: Iterable, outside: int | None) -> Column:
+        value = F.col(self.column)
+        is_below = operator.le if self.right_closed else operator.lt
+        choice = F.when(is_below(value, self.edges[0]), outside)
+        for upper_edge, result in zip(self.edges[1:], results):
+            choice = choice.when(is_below(value, upper_edge), result)
+        return choice.otherwise(outside)

@@ -1,13 +1,14 @@
-"""Expressions that read one RFC 4180 record from one line of text.
+"""Functions that read one RFC 4180 record from one line of text.
 
 Spark's own CSV reader knows a single null marker, matches columns by position and repairs broken
 quoting silently. Deliveries need the opposite on all three counts.
 """
 
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegralType
 
 from nightledger.functions.numbers import parse_double, parse_whole
-from nightledger.functions.sql import is_in, literal
 
 # Cell texts that mean "no value": the markers that spreadsheets and dataframe tools write.
 MISSING_MARKERS = (
@@ -32,6 +33,8 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # All repetitions are possessive, so that matching takes linear time and constant stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _BARE = r'[^",]*+'
@@ -40,39 +43,43 @@ _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _NEXT_CELL = rf'\G"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
 
 
-def split_record(line: str) -> str:
-    """The line's cells without their outer quotes, or null if its quoting is broken."""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE {literal(_RECORD)}
-            THEN regexp_extract_all(concat({line}, ','), {literal(_NEXT_CELL)}, 1)
-    END"""
+def has_broken_quoting(line: Column) -> Column:
+    """True if a quote is left open, or stands where neither a cell starts nor one ends."""
+    return line.contains('"') & ~line.rlike(_RECORD)
+
+
+def split_record(line: Column) -> Column:
+    """The unquoted cells of a line whose quoting is sound."""
+    insides = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL))
+    unescaped = F.transform(insides, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
+    return F.when(line.contains('"'), unescaped).otherwise(F.split(line, ","))
 
 
-def cell_text(cell: str) -> str:
-    """The text of an item of ``split_record``, with doubled quotes made single."""
-    return f"""replace({cell}, '""', '"')"""
+def cell_count(line: Column) -> Column:
+    """The number of cells in a line whose quoting is sound, found without splitting it."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    quoted = F.array_join(F.regexp_extract_all(line, F.lit('"([^"]*+)"')), "")
+    quoted_commas = F.when(line.contains('"'), F.regexp_count(quoted, F.lit(","))).otherwise(0)
+    return commas - quoted_commas + 1
 
 
-def header_names(line: str) -> str:
+def header_names(line: Column) -> Column:
     """The column names in a header line; one with broken quoting is cut at every comma."""
-    bare = f"regexp_replace({line}, {literal('^' + chr(0xFEFF))}, '')"
-    unquoted = f"transform({split_record(bare)}, cell -> {cell_text('cell')})"
-    return f"coalesce({unquoted}, split({bare}, ','))"
+    bare = F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")
+    return F.when(has_broken_quoting(bare), F.split(bare, ",")).otherwise(split_record(bare))
 
 
-def is_missing(cell: str) -> str:
+def is_missing(cell: Column) -> Column:
     """True if the cell is absent or holds a missing-value marker."""
-    return f"coalesce({is_in(cell, MISSING_MARKERS)}, true)"
+    return cell.isNull() | cell.isin(*MISSING_MARKERS)
 
 
-def cell_value(cell: str, data_type: DataType) -> str:
+def cell_value(cell: Column, data_type: DataType) -> Column:
     """The cell as a value of the type; null if it is missing or cannot be read as one."""
-    if isinstance(data_type, DoubleType):
-        return parse_double(cell)
-    if isinstance(data_type, IntegralType):
-        return f"try_cast({parse_whole(cell)} AS {data_type.simpleString()})"
-    text = f"if({is_missing(cell)}, NULL, {cell_text(cell)})"
-    if isinstance(data_type, StringType):
-        return text
-    return f"try_cast({text} AS {data_type.simpleString()})"
+    match data_type:
+        case DoubleType():
+            return parse_double(cell)
+        case IntegralType():
+            return parse_whole(cell).try_cast(data_type)
+        case _:
+            return F.when(~is_missing(cell), cell.try_cast(data_type))

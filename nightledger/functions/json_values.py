@@ -4,49 +4,53 @@ Spark's own casts turn the number 7 into '7' and the text '7' into 7. Here a val
 type than the one asked for is null.
 """
 
-from nightledger.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _END_MARK = "end of document"
 
 
-def parse_document(text: str) -> str:
-    """The JSON value that is the whole text, else null.
+def parse_items(text: Column) -> Column:
+    """The items of a JSON array, or any other JSON value as the only item; null for other text.
 
     Spark's parser stops after the first value and ignores whatever follows. Parsing the text as
-    the first item of a list that must end in a known mark shows whether anything did.
+    the start of a list that must end in a known mark shows whether anything did. Each item is a
+    VARIANT of its own, so a long array does not meet the size limit of that type.
     """
-    framed = f"""concat('[', {text}, ',"{_END_MARK}"]')"""
-    items = f"from_json({framed}, 'array<variant>', map('allowSingleQuotes', 'false'))"
-    is_whole = f"size(items) = 2 AND {as_text('items[1]')} = {literal(_END_MARK)}"
-    return f"transform(array({items}), items -> if({is_whole}, items[0], NULL))[0]"
+    is_array = text.rlike(r"\A\s*+\[")
+    as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    framed = F.concat(F.lit("["), as_array, F.lit(f',["{_END_MARK}"]]'))
+    parsed = F.from_json(framed, "array<array<variant>>", {"allowSingleQuotes": "false"})
 
+    def items_if_whole(lists: Column) -> Column:
+        items, mark = F.get(lists, 0), F.get(F.get(lists, 1), 0)
+        ends_in_mark = (F.size(lists) == 2) & (as_text(mark) == _END_MARK)
+        return F.when(ends_in_mark & (is_array | (F.size(items) == 1)), items)
 
-def member(value: str, *path: str) -> str:
-    """The member of nested objects at ``path``, null if there is none."""
-    return f"try_variant_get({value}, {literal('.'.join(['$', *path]))})"
+    return F.transform(F.array(parsed), items_if_whole)[0]
 
 
-def as_text(value: str) -> str:
+def member(value: Column | str, path: str) -> Column:
+    """The member of nested objects at a dotted path, null if there is none."""
+    return F.try_variant_get(value, f"$.{path}", "variant")
+
+
+def as_text(value: Column) -> Column:
     """A JSON string."""
-    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_integer(value: str) -> str:
+def as_integer(value: Column) -> Column:
     """A JSON number written without fraction or exponent that fits 64 bits."""
-    return f"if(schema_of_variant({value}) = 'BIGINT', bigint({value}), NULL)"
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
-def as_number(value: str) -> str:
+def as_number(value: Column) -> Column:
     """Any JSON number, as a double."""
-    is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return f"if({is_number}, nanvl(double({value}), NULL), NULL)"
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, value.cast("double"))
 
 
-def as_members(value: str) -> str:
+def as_members(value: Column) -> Column:
     """A JSON object, as a map of JSON values."""
-    return f"try_cast({value} AS map<string, variant>)"
-
-
-def as_items(value: str) -> str:
-    """A JSON array, as an array of JSON values."""
-    return f"try_cast({value} AS array<variant>)"
+    return value.try_cast("map<string, variant>")

@@ -1,60 +1,72 @@
 """Rounding, rendering and strict parsing of numbers."""
 
-from nightledger.functions.sql import literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Sums depend on their order in the last bits. Treating near-midpoints as midpoints keeps a
 # rounded mean the same however the rows were partitioned.
 MIDPOINT_TOLERANCE = 1e-9
 
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Spark's casts accept more than numbers ('1d', '0x1p3', 'inf'), so texts are matched first.
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+_INTEGER_WITH_ZEROS = r"\A *+[+-]?[0-9]++(?:\.0*+)? *+\z"
+_SHORT_DECIMAL = r"\A-?[0-9]{1,18}+(?:\.[0-9]*+)?\z"
+_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _ZERO = r"\A *+[+-]?[0.]++(?:[eE ]|\z)"
 _OVER_19_SIGNIFICANT_DIGITS = r"\A *+[+-]?[0.]*+[1-9](?:\.?[0-9]){18}[0.]*+[1-9]"
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: Column) -> Column:
     """True for a number other than NaN and the infinities; null for null."""
-    return f"(abs(double({value})) < double('inf'))"
+    return F.abs(value.cast("double")) < math.inf
+
+
+def null_if_nan(value: Column | str) -> Column:
+    """The value, with null in the place of NaN."""
+    return F.nanvl(value, F.lit(None))
 
 
-def round_half_even(value: str, decimals: int) -> str:
-    """Round to ``decimals`` places, ties to the even neighbour, never giving negative zero."""
+def round_half_even(value: Column, decimals: int) -> Column:
+    """Round to ``decimals`` places, ties to the even neighbour. Never gives NaN or -0.0."""
     scale = 10.0**decimals
-    scaled = f"({value}) * {literal(scale)}"
-    midpoint = f"(rint({scaled} - 0.5D) + 0.5D)"
-    is_tie = f"abs({scaled} - {midpoint}) <= {literal(MIDPOINT_TOLERANCE * scale)}"
-    rounded = f"rint(if({is_tie}, {midpoint}, {scaled})) / {literal(scale)} + 0D"
-    return f"if(abs({scaled}) < {literal(2.0**52)}, {rounded}, {value})"
+    scaled = value * scale
+    midpoint = F.rint(scaled - 0.5) + 0.5
+    is_tie = F.abs(scaled - midpoint) <= MIDPOINT_TOLERANCE * scale
+    rounded = F.rint(F.when(is_tie, midpoint).otherwise(scaled)) / scale + 0.0
+    can_have_fraction = F.abs(scaled) < 2.0**52
+    return F.when(can_have_fraction, rounded).otherwise(null_if_nan(value))
 
 
-def plain_decimal(value: str) -> str:
+def plain_decimal(value: Column) -> Column:
     """A double as text without exponent and with at least one decimal: '4.0', '0.00001'."""
-    every_place = f"format_string('%.330f', {value})"
-    return f"regexp_replace({every_place}, {literal(r'(?<=[0-9])0++$')}, '')"
+    every_place = F.format_string("%.330f", value)
+    return F.when(value.isNotNull(), F.regexp_replace(every_place, r"(?<=[0-9])0++$", ""))
 
 
-def parse_double(text: str) -> str:
+def parse_double(text: Column) -> Column:
     """A finite ASCII decimal with optional sign, exponent and outer spaces, else null."""
-    number = f"if({text} RLIKE {literal(_DECIMAL)}, try_cast({text} AS double), NULL)"
-    return f"if({is_finite(number)}, {number}, NULL)"
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SHORT_DECIMAL) | (text.rlike(_DECIMAL) & is_finite(number)), number)
 
 
-def parse_digits(text: str) -> str:
+def parse_digits(text: Column) -> Column:
     """Digits with optional sign and outer spaces that fit 64 bits, else null."""
-    return f"if({text} RLIKE {literal(_INTEGER)}, try_cast({text} AS bigint), NULL)"
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def parse_whole(text: str) -> str:
+def parse_whole(text: Column) -> Column:
     """Any decimal whose value is whole and fits 64 bits ('30', '30.0', '3e1'), else null.
 
     The value is never taken from a double, so ids beyond 2**53 keep every digit.
     """
-    exact = f"try_cast({text} AS decimal(38, 19))"
-    return f"""CASE
-        WHEN {text} RLIKE {literal(_INTEGER)} THEN try_cast({text} AS bigint)
-        WHEN NOT {text} RLIKE {literal(_DECIMAL)} THEN NULL
-        WHEN {text} RLIKE {literal(_ZERO)} THEN 0L
-        WHEN {text} RLIKE {literal(_OVER_19_SIGNIFICANT_DIGITS)} THEN NULL
-        WHEN abs(try_cast({text} AS double)) NOT BETWEEN 1D AND 1e19D THEN NULL
-        WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint)
-    END"""
+    exact = text.try_cast("decimal(38, 19)")
+    return (
+        F.when(text.rlike(_INTEGER_WITH_ZEROS), F.substring_index(text, ".", 1).try_cast("bigint"))
+        .when(~text.rlike(_DECIMAL), None)
+        .when(text.rlike(_ZERO), 0)
+        .when(text.rlike(_OVER_19_SIGNIFICANT_DIGITS), None)
+        .when(~F.abs(text.try_cast("double")).between(1.0, 1e19), None)
+        .when(exact % 1 == 0, exact.try_cast("bigint"))
+    )

@@ -1,29 +1,21 @@
-"""Text expressions."""
+"""Text functions."""
 
-from nightledger.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# The code points with the Unicode White_Space property.
-_WHITE_SPACE_POINTS = (
-    *range(0x09, 0x0E),
-    0x20,
-    0x85,
-    0xA0,
-    0x1680,
-    *range(0x2000, 0x200B),
-    0x2028,
-    0x2029,
-    0x202F,
-    0x205F,
-    0x3000,
+# The characters with the Unicode White_Space property.
+WHITE_SPACE = (
+    " \t\n\v\f\r\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
 
-def strip(text: str) -> str:
+def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; Spark's ``trim`` removes only spaces."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def mentions(text: str, phrase: str) -> str:
+def mentions(text: Column | str, phrase: str) -> Column:
     """True if the text contains the phrase literally, in any case."""
-    return f"contains(lower({text}), lower({literal(phrase)}))"
+    return F.lower(text).contains(phrase.lower())

@@ -1,29 +1,32 @@
-"""Time expressions that give the same result in every session time zone."""
+"""Time functions that give the same result in every session time zone."""
 
-from nightledger.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SECONDS_PER_DAY = 86_400
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
-def utc_day(timestamp: str) -> str:
+def utc_day(timestamp: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400D)))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_month(timestamp: str) -> str:
+def utc_month(timestamp: Column | str) -> Column:
     """The first day of a timestamp's UTC calendar month."""
-    return f"trunc({utc_day(timestamp)}, 'month')"
+    return F.trunc(utc_day(timestamp), "month")
 
 
-def parse_utc_time(text: str) -> str:
+def parse_utc_time(text: Column) -> Column:
     """A real time written exactly as ``yyyy-MM-dd HH:mm:ss``, taken as UTC, else null."""
-    shape = literal(rf"\A{_DATE} {_CLOCK}\z")
-    return f"if({text} RLIKE {shape}, try_cast(concat({text}, 'Z') AS timestamp_ltz), NULL)"
+    in_utc = F.concat(text, F.lit("Z")).try_cast("timestamp_ltz")
+    return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), in_utc)
 
 
-def parse_iso_time(text: str) -> str:
+def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 time with offset and optional fraction, else null."""
-    shape = literal(rf"\A{_DATE}[T ]{_CLOCK}(?:\.[0-9]+)?{_OFFSET}\z")
-    return f"if({text} RLIKE {shape}, try_cast({text} AS timestamp_ltz), NULL)"
+    is_iso = text.rlike(rf"\A{_DATE}[T ]{_CLOCK}(?:\.[0-9]+)?{_OFFSET}\z")
+    return F.when(is_iso, text.try_cast("timestamp_ltz"))

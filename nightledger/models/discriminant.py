@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from nightledger.functions.numbers import is_finite
-from nightledger.functions.sql import literal, literal_array
+from nightledger.functions.columns import item_at, total_of
 from nightledger.models.scatter import safe_inverse, scaled_columns, scatter_by_level, weighted_sum
-from nightledger.operators.frames import with_expressions
 
 # Covariances estimated pair by pair need not fit together; this floor makes them invertible.
 SMALLEST_EIGENVALUE = 1e-3
@@ -62,26 +61,22 @@ class Discriminant:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest class as ``prediction`` and its probability as ``confidence``."""
-        cap = literal(LARGEST_SCORE)
-        scores = {
-            name: f"if({is_finite(score)}, greatest(-{cap}, least({cap}, {score})), 0D)"
-            for name, score in scaled_columns(self.features, self.centres, self.factors).items()
-        }
-        logits = ", ".join(
-            f"{literal(intercept)} + {weighted_sum(weights, scores)}"
+        scores = scaled_columns(self.features, self.centres, self.factors)
+        terms = [F.col(name) for name in scores]
+        logits = (
+            weighted_sum(weights, terms) + float(intercept)
             for intercept, weights in zip(self.intercepts, self.weights)
         )
-        odds = " + ".join(
-            f"exp(_logits[{number}] - array_max(_logits))" for number in range(len(self.classes))
-        )
-        best = "int(array_position(_logits, array_max(_logits)))"
-        decision = {
-            "prediction": f"element_at({literal_array(self.classes)}, {best})",
-            "confidence": f"1 / ({odds})",
-        }
+        highest = F.array_max("_logits")
+        best = F.array_position("_logits", highest).cast("int") - 1
+        odds = total_of(F.exp(F.get("_logits", n) - highest) for n in range(len(self.classes)))
         return (
-            rows.transform(with_expressions, scores)
-            .transform(with_expressions, {"_logits": f"array({logits})"})
-            .transform(with_expressions, decision)
+            rows.withColumns({name: _tamed(score) for name, score in scores.items()})
+            .withColumn("_logits", F.array(*logits))
+            .withColumns({"prediction": item_at(self.classes, best), "confidence": 1 / odds})
             .drop("_logits", *scores)
         )
+
+
+def _tamed(score: Column) -> Column:
+    return F.greatest(F.lit(-LARGEST_SCORE), F.least(F.lit(LARGEST_SCORE), F.zeroifnull(score)))

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import named, quoted
-from nightledger.models.scatter import complete_rows, scaled_columns, scatter_of, weighted_sum
+from nightledger.functions.columns import total_of
+from nightledger.models.scatter import complete_rows, scatter_of, weighted_sum
 from nightledger.operators.frames import small_frame
 from nightledger.sources.scratch import materialize
 
@@ -65,18 +66,18 @@ def mahalanobis_distances(rows: DataFrame, key: str, columns: Sequence[str]) ->
 
     Directions without variance are ignored. Fewer than two rows give no result.
     """
-    complete = materialize(complete_rows(rows, columns).select(*map(quoted, [key, *columns])))
+    complete = materialize(complete_rows(rows, columns).select(key, *columns))
     scatter = scatter_of(complete, columns)
     if scatter.row_count < 2:
-        return complete.selectExpr(quoted(key), "0D AS squared_distance").where("false")
+        return complete.select(key, F.lit(0.0).alias("squared_distance")).limit(0)
 
     eigenvalues, eigenvectors = np.linalg.eigh(scatter.correlation)
     real = eigenvalues > RANK_TOLERANCE
     whitening = eigenvectors[:, real] / np.sqrt(eigenvalues[real])
-    scores = scaled_columns(
-        columns, scatter.mean, scatter.inverse_norms * np.sqrt(scatter.row_count - 1)
-    )
-    squares = [f"pow({weighted_sum(direction, scores)}, 2)" for direction in whitening.T]
-    return complete.selectExpr(quoted(key), *named(scores)).selectExpr(
-        quoted(key), f"{' + '.join(squares) or '0D'} AS squared_distance"
-    )
+    # The triangular factor gives the same lengths with half the terms.
+    per_unit = scatter.inverse_norms * np.sqrt(scatter.row_count - 1)
+    directions = np.linalg.qr(whitening.T, mode="r") * per_unit
+    gaps = {name: F.zeroifnull(name) - float(mean) for name, mean in zip(columns, scatter.mean)}
+    terms = [F.col(name) for name in gaps]
+    distance = total_of(weighted_sum(direction, terms) ** 2 for direction in directions)
+    return complete.withColumns(gaps).select(key, distance.cast("double").alias("squared_distance"))

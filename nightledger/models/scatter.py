@@ -4,10 +4,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+from nightledger.functions.columns import all_of, total_of
 from nightledger.functions.numbers import is_finite
-from nightledger.functions.sql import all_of, is_in, literal, quoted
 from nightledger.operators.moments import pair_moments
 
 
@@ -42,7 +43,7 @@ def safe_inverse(values: np.ndarray) -> np.ndarray:
 
 def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all the columns are finite."""
-    return rows.where(all_of(is_finite(quoted(column)) for column in columns))
+    return rows.where(all_of(is_finite(F.col(column)) for column in columns))
 
 
 def scatter_of(rows: DataFrame, columns: Sequence[str]) -> Scatter:
@@ -54,7 +55,7 @@ def scatter_by_level(
     rows: DataFrame, columns: Sequence[str], by: str, levels: Sequence[str]
 ) -> dict[str, Scatter]:
     """The scatter of the columns at each listed level, from one pass over the rows."""
-    pairs = pair_moments(rows.where(is_in(quoted(by), levels)), columns, by).collect()
+    pairs = pair_moments(rows.where(F.col(by).isin(*levels)), columns, by).collect()
     return {
         level: _assemble((pair for pair in pairs if pair[by] == level), len(columns))
         for level in levels
@@ -74,14 +75,14 @@ def _assemble(pairs: Iterable[Row], width: int) -> Scatter:
 
 def scaled_columns(
     columns: Sequence[str], centres: Iterable[float], factors: Iterable[float]
-) -> dict[str, str]:
-    """Expressions for ``(column - centre) * factor``, under working names."""
+) -> dict[str, Column]:
+    """``(column - centre) * factor`` for each column, under working names."""
     return {
-        f"_z{number}": f"({quoted(column)} - {literal(centre)}) * {literal(factor)}"
+        f"_z{number}": (F.col(column) - float(centre)) * float(factor)
         for number, (column, centre, factor) in enumerate(zip(columns, centres, factors))
     }
 
 
-def weighted_sum(weights: Iterable[float], terms: Iterable[str]) -> str:
-    """Expression for the dot product of constant weights and expressions."""
-    return "(" + " + ".join(f"{literal(w)} * {term}" for w, term in zip(weights, terms)) + ")"
+def weighted_sum(weights: Iterable[float], terms: Iterable[Column]) -> Column:
+    """The dot product of constant weights and columns."""
+    return total_of(term * float(weight) for weight, term in zip(weights, terms) if weight)

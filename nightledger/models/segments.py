@@ -6,12 +6,13 @@ The k-means of ``pyspark.ml`` only starts from random centres.
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import literal, literal_array, quoted
-from nightledger.functions.statistics import ColumnStatistics
+from nightledger.functions.columns import evaluated_once, item_at, named, place_in, total_of
 from nightledger.models.scatter import complete_rows, scaled_columns
-from nightledger.operators.frames import aggregate, with_expressions
+from nightledger.operators.frames import stack_numbers
+from nightledger.operators.spreads import sample_std, spread_of
 from nightledger.sources.scratch import materialize
 
 # Centres that move less than this differ only by the order in which their members were summed.
@@ -32,43 +33,41 @@ def assign_segments(
     """
     stored = materialize(complete_rows(rows, features))
     scores = _standard_scores(stored, features)
-    points = with_expressions(stored, scores)
+    points = stored.withColumns(scores)
+    mean = F.array(*map(F.avg, scores))
 
-    def member_means(segment: str) -> Centres:
-        members = points.selectExpr(f"{segment} AS segment_no", *scores)
-        means = f"array({', '.join(f'avg({score})' for score in scores)})"
-        found = aggregate(members, ["segment_no"], {"centre": means}).collect()
-        return {number: centre for number, centre in found if number}
+    def member_means(assigned: DataFrame) -> Centres:
+        found = assigned.groupBy("segment_no").agg(mean).collect()
+        return {number: centre for number, centre in sorted(found) if number > 0}
+
+    centres = member_means(points.withColumn("segment_no", place_in(levels, F.col(seed)) + 1))
+    if not centres:
+        return stored.withColumn("segment_no", F.lit(None).cast("int"))
+    distances = F.array(*(_squared_distance(list(scores), n) for n in range(len(centres))))
+    nearest = item_at(centres, F.array_position(distances, F.array_min(distances)).cast("int") - 1)
+
+    def assign(to: Centres) -> DataFrame:
+        # As a column, the centres leave the generated code the same, so it is compiled only once.
+        coordinates = F.lit([coordinate for centre in to.values() for coordinate in centre])
+        with_centres = points.withColumn("_centres", evaluated_once(coordinates))
+        return with_centres.withColumn("segment_no", nearest)
 
-    centres = member_means(f"array_position({literal_array(levels)}, {quoted(seed)})")
     for _ in range(iterations - 1):
-        moved = {**centres, **member_means(_nearest(centres, list(scores)))}
+        moved = {**centres, **member_means(assign(centres))}
         if all(np.allclose(moved[n], centres[n], rtol=0, atol=_STANDSTILL) for n in centres):
             break
         centres = moved
-    return points.selectExpr("*", f"{_nearest(centres, list(scores))} AS segment_no").drop(*scores)
+    return assign(centres).drop("_centres", *scores)
 
 
-def _standard_scores(rows: DataFrame, features: Sequence[str]) -> dict[str, str]:
-    statistics = ColumnStatistics(
-        features,
-        {
-            "centre": "coalesce(avg({0}), 0D)",
-            "factor": "if(min({0}) < max({0}), try_divide(1D, stddev({0})), 0D)",
-        },
-    )
-    scales = aggregate(rows, [], statistics.aggregates).selectExpr(statistics.as_rows("feature"))
-    return scaled_columns(*zip(*scales.collect()))
+def _standard_scores(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    spreads = stack_numbers(rows, features).groupBy("column_no").agg(*named(spread_of("value")))
+    scales = sorted(spreads.select("column_no", "mean", sample_std().alias("std")).collect())
+    factors = (1 / scale.std if scale.std else 0.0 for scale in scales)
+    return scaled_columns(features, (scale.mean for scale in scales), factors)
 
 
-def _nearest(centres: Centres, scores: Sequence[str]) -> str:
-    """Expression for the number of the centre that is nearest to a row."""
-    if not centres:
-        return "int(NULL)"
-    numbers = sorted(centres)
-    distances = ", ".join(
-        " + ".join(f"pow({score} - {literal(at)}, 2)" for score, at in zip(scores, centres[number]))
-        for number in numbers
-    )
-    place = f"int(array_position(array({distances}), array_min(array({distances}))))"
-    return f"int(element_at({literal_array(numbers)}, {place}))"
+def _squared_distance(scores: Sequence[str], centre: int) -> Column:
+    """The distance to one of the centres whose coordinates follow each other in ``_centres``."""
+    places = enumerate(scores, start=centre * len(scores))
+    return total_of((F.col(score) - F.get("_centres", place)) ** 2 for place, score in places)

@@ -9,16 +9,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from nightledger.functions.bins import Bins
-from nightledger.functions.sql import as_rows, literal
+from nightledger.functions.columns import record_array
 from nightledger.operators.frames import collect_at_most, small_frame
 from nightledger.operators.validation import InRange, NotNull, OneOf, Rule, breaks_any
 
 log = logging.getLogger(__name__)
 
-MAX_BOOK_ROWS = 10_000
+MAX_BOOK_ROWS = 1_000
 
 
 class BookRule(NamedTuple):
@@ -66,21 +67,20 @@ def try_rule_book(rows: DataFrame, book: Sequence[BookRule]) -> DataFrame:
             "failed_rows bigint, set_failed_rows bigint",
         )
     by_set = {
-        name: f"count_if({breaks_any(usable_rules(book, name))})"
+        name: F.count_if(breaks_any(usable_rules(book, name)))
         for name in {entry.rule_set for entry in book}
     }
-    return rows.selectExpr(
-        as_rows(
-            {
-                "rule_id": literal(rule_id),
-                "rule_set": literal(rule_set),
-                "is_usable": literal(rule is not None),
-                "failed_rows": f"count_if({rule.broken})" if rule else "bigint(NULL)",
-                "set_failed_rows": by_set[rule_set],
-            }
-            for rule_id, rule_set, rule in book
-        )
+    per_rule = record_array(
+        {
+            "rule_id": F.lit(rule_id).cast("bigint"),
+            "rule_set": F.lit(rule_set),
+            "is_usable": F.lit(rule is not None),
+            "failed_rows": F.count_if(~rule.holds) if rule else F.lit(None).cast("bigint"),
+            "set_failed_rows": by_set[rule_set],
+        }
+        for rule_id, rule_set, rule in book
     )
+    return rows.select(F.inline(per_rule))
 
 
 def read_bin_book(book: DataFrame, schema: StructType) -> dict[int, Bins]:

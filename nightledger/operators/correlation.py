@@ -1,12 +1,13 @@
 """Pairwise Pearson correlations as a long table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.functions.columns import item_at
 from nightledger.functions.numbers import is_finite, round_half_even
-from nightledger.functions.sql import literal, literal_array, quoted
 from nightledger.operators.moments import pair_moments
 
 DECIMALS = 4
@@ -22,31 +23,45 @@ def correlations(
     below the threshold are left out, as are those that have no correlation: with fewer than two
     shared rows or a constant side.
     """
-    names = literal_array(columns)
-    spread = "sqrt(scatter_1) * sqrt(scatter_2)"
+    norms = F.sqrt("scatter_1") * F.sqrt("scatter_2")
     return (
         pair_moments(rows, columns, by)
-        .where(f"first < second AND scatter_1 > 0 AND scatter_2 > 0 AND {is_finite(spread)}")
-        .selectExpr("*", f"greatest(-1D, least(1D, try_divide(co_scatter, {spread}))) AS r")
-        .selectExpr(
-            *([] if by is None else [quoted(by)]),
-            f"{names}[first] AS variable_1",
-            f"{names}[second] AS variable_2",
-            f"{round_half_even('r', DECIMALS)} AS correlation",
-            f"abs({round_half_even('r', DECIMALS)}) AS abs_correlation",
+        .where((F.col("first") < F.col("second")) & (norms > 0) & is_finite(norms))
+        .withColumn("correlation", round_half_even(F.try_divide("co_scatter", norms), DECIMALS))
+        .select(
+            *([] if by is None else [by]),
+            item_at(columns, "first").alias("variable_1"),
+            item_at(columns, "second").alias("variable_2"),
+            "correlation",
+            F.abs("correlation").alias("abs_correlation"),
             "pair_count",
         )
-        .where(f"abs_correlation >= {literal(float(threshold))}")
+        .where(F.col("abs_correlation") >= threshold)
     )
 
 
-def strongest_first(pairs: DataFrame) -> DataFrame:
-    """Sort a correlation table by falling strength, and equal ones by their names."""
-    return pairs.orderBy(F.desc("abs_correlation"), "variable_1", "variable_2")
+@dataclass(frozen=True)
+class CorrelationTable:
+    """The numeric columns to correlate, and the strength below which a pair is left out."""
 
+    columns: Sequence[str]
+    threshold: float = 0.0
 
-def strongest(pairs: DataFrame, count: int) -> DataFrame:
-    """The ``count`` strongest pairs, with their ``position`` from 1."""
-    order = "ORDER BY abs_correlation DESC, variable_1, variable_2"
-    top = strongest_first(pairs).limit(count)
-    return top.selectExpr(f"row_number() OVER ({order}) AS position", "*")
+    @property
+    def schema(self) -> str:
+        """The columns that ``build`` returns."""
+        return "variable_1 string, variable_2 string, correlation double, abs_correlation double"
+
+    def build(self, rows: DataFrame) -> DataFrame:
+        """The ``correlations`` by falling strength, and equal ones by their names."""
+        pairs = correlations(rows, self.columns, self.threshold)
+        return pairs.drop("pair_count").orderBy(_strongest_first())
+
+    def strongest(self, rows: DataFrame, count: int) -> DataFrame:
+        """The first ``count`` rows of ``build``, with their ``position`` from 1."""
+        position = F.row_number().over(Window.orderBy(_strongest_first()))
+        return self.build(rows).limit(count).select(position.alias("position"), "*")
+
+
+def _strongest_first() -> list[Column]:
+    return [F.desc("abs_correlation"), F.asc("variable_1"), F.asc("variable_2")]

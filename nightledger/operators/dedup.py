@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightledger.functions.sql import all_of, is_in, quoted, quoted_list
+from nightledger.functions.columns import all_of
+from nightledger.operators.joins import with_keys_in, without_keys_in
 
 SURVIVOR = "survivor"
 
@@ -14,55 +15,48 @@ CROWDED_KEY_ROWS = 10_000
 MAX_CROWDED_KEYS = 10_000
 
 
-def _latest_first(keys: Sequence[str], order: Sequence[str]) -> str:
-    descending = ", ".join(f"{quoted(column)} DESC NULLS LAST" for column in order)
-    return f"PARTITION BY {quoted_list(keys)} ORDER BY {descending}"
+def latest_first(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The window over each key's rows from the greatest in ``order`` down; null is smallest."""
+    return Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the whole row that is greatest in ``order`` for each key.
 
-    Null keys are equal to each other, and null is smallest in the order. The order must tell
-    apart rows that differ, or the choice is arbitrary. Spark applies the rank filter in every map
-    task as well, so a key sends at most one row per task into the shuffle, however many it has.
+    Null keys are equal to each other. The order must tell apart rows that differ, or the choice is
+    arbitrary. Spark applies the rank filter in every map task as well, so a key sends at most one
+    row per task into the shuffle, however many it has.
     """
-    rank = F.expr(f"row_number() OVER ({_latest_first(keys, order)})")
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = F.row_number().over(latest_first(keys, order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def superseded_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    crowded_rows: int = CROWDED_KEY_ROWS,
-) -> DataFrame:
+def superseded_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that ``keep_last`` drops, each with the kept row in the struct ``survivor``.
 
     ``order`` must be unique within a key. Ordinary keys take one window. The rows of crowded
     keys are not shuffled at all: their few survivors are broadcast to them.
     """
-    whole_row = f"struct({quoted_list(rows.columns)})"
-    is_crowded = _is_crowded_key(rows, keys, crowded_rows)
-
-    window = f"{_latest_first(keys, order)} ROWS UNBOUNDED PRECEDING"
-    ordinary = rows.where(f"NOT {is_crowded}").selectExpr(
-        "*", f"first({whole_row}) OVER ({window}) AS {SURVIVOR}"
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    crowded_keys = F.broadcast(
+        sizes.where(F.col("_size") > CROWDED_KEY_ROWS)
+        .orderBy(F.desc("_size"), *keys)
+        .limit(MAX_CROWDED_KEYS)
     )
+    whole_row = F.struct(*rows.columns)
 
-    crowd = rows.where(is_crowded)
-    survivors = keep_last(crowd, keys, order).selectExpr(f"{whole_row} AS {SURVIVOR}")
-    crowded = crowd.join(F.broadcast(survivors), F.expr(same_as_survivor(keys)))
-
-    return ordinary.unionByName(crowded).where(f"NOT {same_as_survivor(order)}")
+    so_far = latest_first(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordinary = without_keys_in(rows, crowded_keys, keys).withColumn(
+        SURVIVOR, F.first(whole_row).over(so_far)
+    )
 
+    crowd = with_keys_in(rows, crowded_keys, keys)
+    survivors = keep_last(crowd, keys, order).select(whole_row.alias(SURVIVOR))
+    crowded = crowd.join(F.broadcast(survivors), same_as_survivor(keys))
 
-def same_as_survivor(columns: Sequence[str]) -> str:
-    """Expression for whether a superseded row equals its survivor in the columns, null included."""
-    return all_of(f"{quoted(column)} <=> {SURVIVOR}.{quoted(column)}" for column in columns)
+    return ordinary.unionByName(crowded).where(~same_as_survivor(order))
 
 
-def _is_crowded_key(rows: DataFrame, keys: Sequence[str], crowded_rows: int) -> str:
-    key_hash = f"xxhash64({quoted_list(keys)})"
-    sizes = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count()
-    largest = sizes.where(f"count > {crowded_rows}").orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)
-    return is_in(key_hash, (key.key_hash for key in largest))
+def same_as_survivor(columns: Sequence[str]) -> Column:
+    """Whether a superseded row equals its survivor in the columns, where null equals null."""
+    return all_of(F.equal_null(column, f"{SURVIVOR}.{column}") for column in columns)

@@ -1,135 +1,116 @@
 """How outcomes vary with the levels of factors."""
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructField
 
-from nightledger.functions.numbers import plain_decimal, round_half_even
-from nightledger.functions.sql import literal_array, quoted
-from nightledger.functions.statistics import SCATTER, ColumnStatistics
-from nightledger.operators.frames import aggregate, columns_of, small_frame
+from nightledger.functions.columns import item_at, record_array
+from nightledger.functions.numbers import null_if_nan, plain_decimal, round_half_even
+from nightledger.operators.frames import small_frame
+from nightledger.operators.spreads import pool, spread_of
 from nightledger.sources.scratch import materialize
 
 DECIMALS = 2
 
 
-def _rounded_means(outcomes: Mapping[str, str]) -> dict[str, str]:
-    means = {
-        name: round_half_even(f"avg({quoted(column)})", DECIMALS)
-        for name, column in outcomes.items()
-    }
-    return means | {"sample_count": "count(*)"}
-
-
 def group_means(rows: DataFrame, keys: Sequence[str], outcomes: Mapping[str, str]) -> DataFrame:
     """Rounded means and ``sample_count`` for each combination of non-null keys.
 
     ``outcomes`` maps the name of each mean to the column that it averages.
     """
-    return aggregate(rows.dropna(subset=list(map(quoted, keys))), keys, _rounded_means(outcomes))
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*_rounded_means(outcomes))
 
 
-def factor_impact(
-    rows: DataFrame,
-    factors: Sequence[str],
-    outcomes: Mapping[str, str],
-    label_orders: Mapping[str, Sequence[str]] | None = None,
-) -> DataFrame:
-    """``group_means`` for each factor on its own, in one scan and one long table.
+@dataclass(frozen=True)
+class FactorImpact:
+    """Factors that are looked at one by one, though in a single scan and a single shuffle.
 
-    Returns ``factor_name``, ``factor_level`` as text, the means and ``sample_count``. Rows are in
-    factor order, then by level: numbers by value, labels as ``label_orders`` lists them. Factors
-    that the table lacks are skipped, but one must be present.
+    Attributes:
+        factors: The columns whose non-null values are the levels.
+        outcomes: The name of each mean, with the column that it averages.
+        level_orders: For factors whose levels are labels, the order in which to list them.
+        label: The name of the factor's column in the results.
     """
-    fields = [rows.schema[factor] for factor in factors if factor in rows.columns]
-    if not fields:
-        raise ValueError(f"the table has none of the factors {', '.join(factors)}")
-    present = [field.name for field in fields]
-    means = _rounded_means(outcomes)
-    ranks = (_level_rank(field, (label_orders or {}).get(field.name)) for field in fields)
-    return (
-        _by_each_factor(rows, present, means)
-        .selectExpr(
-            f"{literal_array(present)}[factor_no] AS factor_name",
-            f"coalesce({', '.join(map(_level_text, fields))}) AS factor_level",
-            *map(quoted, means),
-            "factor_no",
-            f"coalesce({', '.join(ranks)}) AS level_rank",
+
+    factors: Sequence[str]
+    outcomes: Mapping[str, str]
+    level_orders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    label: str = "factor_name"
+
+    @property
+    def schema(self) -> str:
+        """The columns that ``build`` returns."""
+        means = ", ".join(f"{name} double" for name in self.outcomes)
+        return f"{self.label} string, factor_level string, {means}, sample_count bigint"
+
+    def build(self, rows: DataFrame) -> DataFrame:
+        """The ``group_means`` of each factor in one long table, by factor and then by level.
+
+        Factors that the table lacks are skipped, but one must be present.
+        """
+        present = [factor for factor in self.factors if factor in rows.columns]
+        if not present:
+            raise ValueError(f"the table has none of the factors {', '.join(self.factors)}")
+        fields = [rows.schema[factor] for factor in present]
+        level_text = F.coalesce(*map(_level_text, fields))
+        return (
+            _by_each_factor(rows, present, _rounded_means(self.outcomes))
+            .withColumns({self.label: item_at(present, "factor_no"), "factor_level": level_text})
+            .orderBy("factor_no", F.coalesce(*map(self._level_rank, fields)), "factor_level")
+            .select(self.label, "factor_level", *self.outcomes, "sample_count")
         )
-        .orderBy("factor_no", "level_rank", "factor_level")
-        .drop("factor_no", "level_rank")
-    )
 
+    def variance_shares(self, rows: DataFrame) -> DataFrame:
+        """The share of each outcome's variance that lies between the levels of each factor.
+
+        Returns every factor and ``outcome``, with ``sample_count`` and ``level_count`` over the
+        rows that have both, and ``variance_share`` (eta squared), null if the outcome is constant.
+        """
+        outcomes = list(self.outcomes.values())
+        spreads = record_array({"outcome": F.lit(name)} | spread_of(name) for name in outcomes)
+        by_level = _by_each_factor(rows, self.factors, [spreads.alias("spreads")])
+        levels = materialize(by_level.select("factor_no", F.inline("spreads")))
+
+        pair = ["factor_no", "outcome"]
+        every_pair = small_frame(
+            rows.sparkSession,
+            ((*factor, outcome) for factor in enumerate(self.factors) for outcome in outcomes),
+            f"factor_no int, {self.label} string, outcome string",
+        )
+        return every_pair.join(F.broadcast(pool(levels, pair)), pair, "left").select(
+            self.label,
+            "outcome",
+            F.zeroifnull("n").alias("sample_count"),
+            F.zeroifnull("part_count").alias("level_count"),
+            null_if_nan(F.try_divide("between", "scatter")).alias("variance_share"),
+        )
 
-def variance_shares(rows: DataFrame, factors: Sequence[str], outcomes: Sequence[str]) -> DataFrame:
-    """The share of each outcome's variance that lies between the levels of each factor.
+    def _level_rank(self, factor: StructField) -> Column:
+        level = F.col(factor.name)
+        if labels := self.level_orders.get(factor.name):
+            return F.array_position(F.lit(list(labels)), level)
+        return level if isinstance(factor.dataType, NumericType) else F.lit(None)
 
-    Returns one row for every ``factor_name`` and ``outcome``, with ``sample_count`` and
-    ``level_count`` over the rows that have both, and ``variance_share`` (eta squared), which is
-    null if the outcome does not vary.
-    """
-    statistics = ColumnStatistics(
-        outcomes,
-        {
-            "n": "count({0})",
-            "mean": "avg({0})",
-            "scatter": SCATTER,
-            "low": "double(min({0}))",
-            "high": "double(max({0}))",
-        },
-    )
-    levels = materialize(
-        _by_each_factor(rows, factors, statistics.aggregates)
-        .selectExpr(
-            f"{literal_array(factors)}[factor_no] AS factor_name", statistics.as_rows("outcome")
-        )
-        .where("n > 0")
-    )
 
-    keys = ["factor_name", "outcome"]
-    overall = aggregate(levels, keys, {"overall_mean": "sum(n * mean) / sum(n)"})
-    every_pair = small_frame(
-        rows.sparkSession, product(factors, outcomes), "factor_name string, outcome string"
-    )
-    between = "sum(n * pow(mean - overall_mean, 2))"
-    share = f"try_divide({between}, {between} + sum(scatter))"
-    return aggregate(
-        levels.join(F.broadcast(overall), keys).unionByName(every_pair, allowMissingColumns=True),
-        keys,
-        {
-            "sample_count": "coalesce(sum(n), 0)",
-            "level_count": "count(n)",
-            "variance_share": f"if(min(low) < max(high), {share}, NULL)",
-        },
-    )
+def _rounded_means(outcomes: Mapping[str, str]) -> list[Column]:
+    means = (round_half_even(F.avg(of), DECIMALS).alias(name) for name, of in outcomes.items())
+    return [*means, F.count("*").alias("sample_count")]
 
 
-def _by_each_factor(
-    rows: DataFrame, factors: Sequence[str], aggregates: Mapping[str, str]
-) -> DataFrame:
+def _by_each_factor(rows: DataFrame, factors: Sequence[str], figures: list[Column]) -> DataFrame:
     """Aggregate by each factor's non-null levels; only the factor at ``factor_no`` is not null."""
-    names = [quoted(factor) for factor in factors]
-    which = " ".join(f"WHEN {name} IS NOT NULL THEN {no}" for no, name in enumerate(names))
+    places = (F.when(F.isnotnull(factor), place) for place, factor in enumerate(factors))
     return (
-        rows.groupingSets([[name] for name in names], *names)
-        .agg(*columns_of(aggregates))
-        .selectExpr("*", f"CASE {which} END AS factor_no")
-        .where("factor_no IS NOT NULL")
+        rows.groupingSets([[factor] for factor in factors], *factors)
+        .agg(*figures)
+        .withColumn("factor_no", F.coalesce(*places))
+        .where(F.isnotnull("factor_no"))
     )
 
 
-def _level_text(factor: StructField) -> str:
-    level = quoted(factor.name)
-    if isinstance(factor.dataType, DoubleType):
-        return f"if({level} IS NULL, NULL, {plain_decimal(level)})"
-    return f"string({level})"
-
-
-def _level_rank(factor: StructField, labels: Sequence[str] | None) -> str:
-    level = quoted(factor.name)
-    if labels:
-        return f"double(array_position({literal_array(labels)}, {level}))"
-    return f"double({level if isinstance(factor.dataType, NumericType) else 'NULL'})"
+def _level_text(factor: StructField) -> Column:
+    level = F.col(factor.name)
+    return plain_decimal(level) if isinstance(factor.dataType, DoubleType) else level.cast("string")

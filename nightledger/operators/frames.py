@@ -1,63 +1,48 @@
 """Small DataFrame idioms that several operators share."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from nightledger.functions.sql import literal, named, quoted
 
-
-def columns_of(expressions: Mapping[str, str]) -> list[Column]:
-    """Named SQL expressions as columns."""
-    return [F.expr(expression) for expression in named(expressions)]
-
-
-def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns, given as SQL expressions by name."""
-    if expressions.keys().isdisjoint(rows.columns):
-        return rows.selectExpr("*", *named(expressions))
-    return rows.withColumns({name: F.expr(value) for name, value in expressions.items()})
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per key, with the named SQL aggregates; one row in all without keys."""
-    return rows.groupBy(*map(quoted, keys)).agg(*columns_of(aggregates))
-
-
-def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell of numeric columns: ``column_no`` (from 0) and ``value``, as a double.
-
-    Columns go by number because a small integer is much cheaper to group by than a name.
-    """
-    cells = ", ".join(f"double({quoted(column)})" for column in columns)
-    return rows.selectExpr(*map(quoted, keep), f"posexplode(array({cells})) AS (column_no, value)")
-
-
-def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few Python records as a constant table that is part of the plan and needs no task."""
-    fields = StructType.fromDDL(schema)
+def small_frame(
+    spark: SparkSession, records: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few Python records as a constant table that is part of the plan."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     by_name = [dict(zip(fields.names, record)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(by_name, to_arrow_schema(fields)), fields)
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that must be small, such as hand-kept settings, and fail if it is not."""
-    fetched = rows.limit(limit + 1).collect()
+    fetched = rows.take(limit + 1)
     if len(fetched) > limit:
         raise ValueError(f"{what} has more than {limit} rows")
     return fetched
 
 
+def union_by_name(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with null where a table lacks a column."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def stack_tables(tables: Mapping[str, DataFrame], origin: str = "origin") -> DataFrame:
-    """Stack tables by column name, null where one lacks a column, noting each row's table."""
-    first, *others = (
-        table.selectExpr(f"{literal(name)} AS {quoted(origin)}", "*")
-        for name, table in tables.items()
+    """``union_by_name`` with the name of each row's table in a first column."""
+    return union_by_name(
+        *(table.select(F.lit(name).alias(origin), "*") for name, table in tables.items())
     )
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+
+
+def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell of numeric columns: ``column_no`` (from 0) and ``value``, as a double.
+
+    Unlike ``unpivot`` this numbers the columns, as an integer is cheaper to group by than a name.
+    """
+    cells = F.array(*columns).cast("array<double>")
+    return rows.select(*keep, F.posexplode(cells).alias("column_no", "value"))

@@ -1,20 +1,21 @@
 """Profiles of numeric features over a fixed list of groups (levels)."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.numbers import round_half_even
-from nightledger.functions.sql import is_in, literal, literal_array, quoted
-from nightledger.functions.statistics import SCATTER, ColumnStatistics
-from nightledger.operators.frames import aggregate, small_frame, stack_numbers
-from nightledger.operators.histograms import describe_counts
+from nightledger.functions.columns import named, place_in
+from nightledger.functions.numbers import null_if_nan, round_half_even
+from nightledger.operators.frames import small_frame, stack_numbers
+from nightledger.operators.spreads import pool_counts, sample_std, spread_of
 
 DECIMALS = 2
 
+# A level and a feature, by their places in the configured lists.
+_CELL = ["level_no", "column_no"]
+
 
 @dataclass(frozen=True)
 class GroupProfile:
@@ -28,14 +29,19 @@ class GroupProfile:
     features: Sequence[str]
     label: str = "level"
 
-    def of_rows(self, rows: DataFrame) -> DataFrame:
+    @property
+    def schema(self) -> str:
+        """The columns that ``build`` returns."""
+        figures = "mean_value double, std_value double, sample_count bigint"
+        return f"{self.label} string, feature string, {figures}"
+
+    def build(self, rows: DataFrame) -> DataFrame:
         """The rounded mean and sample standard deviation of each feature at each level.
 
-        Returns every level and ``feature``, in the configured order, with ``mean_value``,
-        ``std_value`` and ``sample_count``, which counts all rows of the level. A level without
-        rows has nulls and a count of 0.
+        Every level and feature is listed, in the configured order. ``sample_count`` counts all
+        rows of the level; a level without rows has nulls and a count of 0.
         """
-        return self._present(self._statistics(rows, {"mean": "avg({0})", "std": "stddev({0})"}))
+        return self._present(self._spreads(rows))
 
     def separation(self, rows: DataFrame, baseline: str) -> DataFrame:
         """How far each other level lies from the baseline level on each feature.
@@ -43,72 +49,68 @@ class GroupProfile:
         Returns the level, ``feature``, ``mean_difference`` and ``effect_size`` (Cohen's d: the
         difference in pooled standard deviations, null if there is no spread).
         """
-        groups = self._statistics(rows, {"n": "count({0})", "mean": "avg({0})", "scatter": SCATTER})
-        is_baseline = f"level = {literal(baseline)}"
-        baseline_figures = (
-            f"max(if({is_baseline}, {name}, NULL)) OVER (PARTITION BY feature) AS base_{name}"
-            for name in ("n", "mean", "scatter")
+        is_baseline = F.col(self.label) == baseline
+
+        def at_baseline(figure: str) -> Column:
+            return F.max(F.when(is_baseline, F.col(figure))).over(Window.partitionBy("feature"))
+
+        difference = null_if_nan(F.col("mean") - at_baseline("mean"))
+        variance = F.try_divide(
+            F.col("scatter") + at_baseline("scatter"), F.col("n") + at_baseline("n") - 2
         )
-        pooled = "sqrt(try_divide(scatter + base_scatter, n + base_n - 2))"
-        return (
-            groups.selectExpr("*", *baseline_figures)
-            .where(f"NOT {is_baseline}")
-            .selectExpr(
-                f"level AS {quoted(self.label)}",
-                "feature",
-                "mean - base_mean AS mean_difference",
-                f"try_divide(mean - base_mean, {pooled}) AS effect_size",
-            )
+        compared = self._every_cell(self._spreads(rows)).select(
+            self.label,
+            "feature",
+            difference.alias("mean_difference"),
+            null_if_nan(F.try_divide(difference, F.sqrt(variance))).alias("effect_size"),
         )
+        return compared.where(~is_baseline)
 
     def value_counts(self, rows: DataFrame, weight: str) -> DataFrame:
-        """How often each value, null included, occurs for each ``level`` and feature.
+        """How often each value, null included, occurs for each level and feature.
 
         Unlike sums of doubles, counts can be taken back exactly: a removed row has the weight -1.
         """
-        weighted = self._listed(rows, f"bigint({weight}) AS n")
-        return add_value_counts(stack_numbers(weighted, self.features, keep=["level", "n"]))
-
-    def of_value_counts(self, counts: DataFrame) -> DataFrame:
-        """The same as ``of_rows``, from the ``value_counts`` of the rows."""
-        every_cell = small_frame(
-            counts.sparkSession,
-            product(self.levels, range(len(self.features)), [None], [0]),
-            "level string, column_no int, value double, n bigint",
-        )
-        statistics = describe_counts(counts.unionByName(every_cell), ["level", "column_no"])
-        feature = f"{literal_array(self.features)}[column_no] AS feature"
-        return self._present(statistics.selectExpr("*", feature))
-
-    def _listed(self, rows: DataFrame, extra: str) -> DataFrame:
-        level = quoted(self.column)
-        return rows.where(is_in(level, self.levels)).selectExpr(
-            f"{level} AS level", extra, *map(quoted, self.features)
-        )
-
-    def _statistics(self, rows: DataFrame, templates: Mapping[str, str]) -> DataFrame:
-        statistics = ColumnStatistics(self.features, templates)
-        # One empty row per level keeps the levels that have no rows.
-        every_level = small_frame(rows.sparkSession, zip(self.levels), "level string")
-        padded = self._listed(rows, "true AS is_row").unionByName(
-            every_level, allowMissingColumns=True
+        return add_value_counts(self._values(rows, weight).withColumnRenamed(weight, "row_count"))
+
+    def from_value_counts(self, counts: DataFrame) -> DataFrame:
+        """The same as ``build``, from the ``value_counts`` of the rows."""
+        return self._present(pool_counts(counts, _CELL))
+
+    def _values(self, rows: DataFrame, *keep: str) -> DataFrame:
+        level = F.col(self.column)
+        listed = rows.where(level.isin(*self.levels))
+        numbered = listed.withColumn("level_no", place_in(self.levels, level))
+        return stack_numbers(numbered, self.features, keep=["level_no", *keep])
+
+    def _spreads(self, rows: DataFrame) -> DataFrame:
+        return self._values(rows).groupBy(_CELL).agg(*named(spread_of("value")))
+
+    def _every_cell(self, spreads: DataFrame) -> DataFrame:
+        """Name the cells and add the empty ones. The configuration fixes the size of both sides."""
+        grid = small_frame(
+            spreads.sparkSession,
+            (
+                (level_no, column_no, level, feature)
+                for level_no, level in enumerate(self.levels)
+                for column_no, feature in enumerate(self.features)
+            ),
+            f"level_no int, column_no int, {self.label} string, feature string",
         )
-        wide = aggregate(padded, ["level"], {"row_count": "count(is_row)"} | statistics.aggregates)
-        return wide.selectExpr("level", statistics.as_rows("feature"), "row_count")
+        return grid.coalesce(1).join(F.broadcast(spreads), _CELL, "left")
 
-    def _present(self, statistics: DataFrame) -> DataFrame:
-        return statistics.selectExpr(
-            f"level AS {quoted(self.label)}",
+    def _present(self, spreads: DataFrame) -> DataFrame:
+        in_order = self._every_cell(spreads).sortWithinPartitions(_CELL)
+        return in_order.select(
+            self.label,
             "feature",
-            f"{round_half_even('mean', DECIMALS)} AS mean_value",
-            f"{round_half_even('std', DECIMALS)} AS std_value",
-            "row_count AS sample_count",
-        ).orderBy(
-            F.expr(f"array_position({literal_array(self.levels)}, {quoted(self.label)})"),
-            F.expr(f"array_position({literal_array(self.features)}, feature)"),
+            round_half_even(F.col("mean"), DECIMALS).alias("mean_value"),
+            round_half_even(sample_std(), DECIMALS).alias("std_value"),
+            F.zeroifnull("row_count").alias("sample_count"),
         )
 
 
 def add_value_counts(counts: DataFrame) -> DataFrame:
     """Sum stacked results of ``value_counts``, forgetting the values that no longer occur."""
-    return aggregate(counts, ["level", "column_no", "value"], {"n": "sum(n)"}).where("n != 0")
+    totals = counts.groupBy(*_CELL, "value").agg(F.sum("row_count").alias("row_count"))
+    return totals.where(F.col("row_count") != 0)

@@ -1,17 +1,14 @@
-"""Counts of values and bins, and statistics worked out from such counts."""
+"""Counts of bins and of text values."""
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.bins import Bins
-from nightledger.functions.numbers import is_finite
-from nightledger.functions.sql import as_rows, is_in, literal, literal_array
-from nightledger.operators.frames import aggregate, small_frame, stack_numbers
-from nightledger.sources.scratch import materialize
+from nightledger.functions.columns import all_of, item_at
+from nightledger.operators.frames import small_frame
+from nightledger.operators.validation import Rule
 
 
 def bin_counts(rows: DataFrame, schemes: Mapping[int, Bins]) -> DataFrame:
@@ -23,104 +20,39 @@ def bin_counts(rows: DataFrame, schemes: Mapping[int, Bins]) -> DataFrame:
     every_bin = small_frame(
         rows.sparkSession,
         (
-            (scheme_id, bin_no, label, 0)
-            for scheme_id, bins in schemes.items()
+            (scheme_no, scheme_id, bin_no, label)
+            for scheme_no, (scheme_id, bins) in enumerate(schemes.items())
             for bin_no, label in enumerate([None, *bins.labels])
         ),
-        "scheme_id bigint, bin_no int, label string, row_count bigint",
+        "scheme_no int, scheme_id bigint, bin_no int, label string",
     )
-    if not schemes:
-        return every_bin
-    keys = ["scheme_id", "bin_no"]
-    binned = rows.selectExpr(
-        as_rows({"scheme_id": literal(id_), "bin_no": bins.number} for id_, bins in schemes.items())
+    keys = ["scheme_no", "bin_no"]
+    numbers = F.array(*(bins.number for bins in schemes.values())).cast("array<int>")
+    counts = rows.select(F.posexplode(numbers).alias(*keys)).groupBy(keys).count()
+    return every_bin.join(F.broadcast(counts), keys, "left").select(
+        "scheme_id", "bin_no", "label", F.zeroifnull("count").alias("row_count")
     )
-    counts = aggregate(binned, keys, {"row_count": "count(*)"})
-    return aggregate(
-        every_bin.unionByName(counts, allowMissingColumns=True),
-        keys,
-        {"label": "max(label)", "row_count": "sum(row_count)"},
-    )
-
 
-def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Statistics of values that are given as ``value`` and its number of occurrences ``n``.
 
-    Returns the keys, ``row_count``, ``mean``, ``std``, ``low`` and ``high``; only the first takes
-    null values into account. The means are broadcast, so the keys must come from a fixed list.
-    """
-    present = "sum(if(value IS NULL, 0, n))"
-    means = aggregate(counts, keys, {"mean": f"try_divide(sum(n * value), {present})"})
-    return aggregate(
-        counts.join(F.broadcast(means), list(keys)),
-        keys,
-        {
-            "row_count": "sum(n)",
-            "mean": "max(mean)",
-            "std": f"sqrt(try_divide(sum(n * pow(value - mean, 2)), {present} - 1))",
-            "low": "min(value)",
-            "high": "max(value)",
-        },
+def category_counts(rows: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+    """Count each non-null value of text columns, with its share and whether the rules accept it."""
+    value = F.col("value")
+    counts = (
+        rows.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
+        .where(value.isNotNull())
+        .groupBy("column_no", "value")
+        .agg(F.count("*").alias("row_count"))
     )
-
-
-@dataclass
-class _Clipping:
-    """How far the clipping of one column has come."""
-
-    floor: float = -math.inf
-    ceiling: float = math.inf
-    passes: int = 0
-    total: int = 0
-    kept: int = 0
-    low: float | None = None
-    high: float | None = None
-
-    def tighten(self, kept: Row, deviations: float) -> bool:
-        """Take in the statistics of the values still kept; true if some of them must go."""
-        self.total = max(self.total, kept.row_count)
-        self.kept, self.low, self.high = kept.row_count, kept.low, kept.high
-        if kept.low == kept.high:
-            return False
-        floor, ceiling = kept.mean - deviations * kept.std, kept.mean + deviations * kept.std
-        if not (kept.low < floor or kept.high > ceiling):
-            return False
-        self.floor, self.ceiling = max(floor, kept.low), min(ceiling, kept.high)
-        self.passes += 1
-        return True
-
-
-def clipped_ranges(rows: DataFrame, columns: Sequence[str], deviations: float = 4.0) -> DataFrame:
-    """Propose limits for each column by sigma clipping its finite values until nothing changes.
-
-    Each pass drops the values further than ``deviations`` sample standard deviations from the
-    mean of those still kept. The rows are scanned once; the passes work on counts of values.
-    """
-    if deviations < 1:
-        raise ValueError("clipping at less than one deviation could drop every value")
-    values = stack_numbers(rows, columns).where(is_finite("value"))
-    counts = materialize(aggregate(values, ["column_no", "value"], {"n": "count(*)"}))
-
-    states = [_Clipping() for _ in columns]
-    unsettled = list(range(len(columns)))
-    while unsettled:
-        floors = literal_array(state.floor for state in states)
-        ceilings = literal_array(state.ceiling for state in states)
-        kept = counts.where(
-            f"{is_in('column_no', unsettled)}"
-            f" AND value BETWEEN {floors}[column_no] AND {ceilings}[column_no]"
-        )
-        unsettled = [
-            column.column_no
-            for column in describe_counts(kept, ["column_no"]).collect()
-            if states[column.column_no].tighten(column, deviations)
-        ]
-    return small_frame(
-        rows.sparkSession,
-        (
-            (column, state.passes, state.kept, state.total - state.kept, state.low, state.high)
-            for column, state in zip(columns, states)
-        ),
-        "column_name string, rounds int, kept_count bigint, dropped_count bigint, "
-        "proposed_min double, proposed_max double",
+    total_per_column = counts.groupBy("column_no").agg(F.sum("row_count").alias("total"))
+    is_legal = all_of(
+        (F.col("column_no") != columns.index(rule.column)) | rule.accepts(value)
+        for rule in rules
+        if rule.column in columns
+    )
+    return counts.join(F.broadcast(total_per_column), "column_no").select(
+        item_at(columns, "column_no").alias("column_name"),
+        "value",
+        "row_count",
+        (F.col("row_count") / F.col("total")).alias("share"),
+        is_legal.alias("is_legal"),
     )

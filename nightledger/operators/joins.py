@@ -5,31 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.sql import all_of, quoted
+from nightledger.functions.columns import all_of
 
-# Lookup rows are a few hundred bytes each, so this keeps a broadcast below about 100 MB.
+# Only keys and lookup rows of a few hundred bytes are broadcast, so this is under about 100 MB.
 BROADCAST_ROW_LIMIT = 250_000
-SALT_COUNT = 256
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    rows: DataFrame, lookup: DataFrame, lookup_size: int, keys: Sequence[str], weight: str
 ) -> DataFrame:
-    """Inner-join rows with a narrow table that has one row per key.
+    """Inner-join rows with a narrow, stored table of ``lookup_size`` rows, one for each key.
 
-    The lookup is counted first, so it should be a stored table. A small one is broadcast and the
-    rows are not shuffled. A larger one is repeated for every salt, and each key's rows are spread
-    over the salts by the column ``spread_by``.
+    A small lookup is broadcast, and the rows are not shuffled. Of a larger one, only the keys with
+    the most rows are, as its column ``weight`` counts them. The other keys are joined by a
+    shuffle, in which none of them can hold more than a tiny share of the rows.
     """
-    if lookup.count() <= broadcast_limit:
-        return rows.join(F.broadcast(lookup), list(keys))
-    salted = rows.selectExpr("*", f"pmod(xxhash64({quoted(spread_by)}), {SALT_COUNT}) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0L, {SALT_COUNT - 1}L)) AS _salt")
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    keys = list(keys)
+    if lookup_size <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(lookup), keys)
+    heaviest = F.broadcast(lookup.orderBy(F.desc(weight), *keys).limit(BROADCAST_ROW_LIMIT))
+    others = rows.join(heaviest, keys, "left_anti").join(lookup.hint("merge"), keys)
+    return rows.join(heaviest, keys).unionByName(others)
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,6 +39,6 @@ def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = other.selectExpr(*(f"{quoted(key)} AS _key_{n}" for n, key in enumerate(keys)))
-    same_key = all_of(f"{quoted(key)} <=> _key_{n}" for n, key in enumerate(keys))
-    return rows.join(wanted, F.expr(same_key), how)
+    aliases = [f"_other_{key}" for key in keys]
+    same_key = all_of(F.equal_null(key, alias) for key, alias in zip(keys, aliases))
+    return rows.join(other.select(*keys).toDF(*aliases), same_key, how)

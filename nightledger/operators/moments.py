@@ -13,10 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-
-from nightledger.functions.sql import quoted, quoted_list
-from nightledger.operators.frames import aggregate
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,36 +50,34 @@ def pair_moments(rows: DataFrame, columns: Sequence[str], by: str | None = None)
     column that is constant on those rows is exactly 0.
     """
     groups = [] if by is None else [by]
-    numbers = (f"double({quoted(column)}) AS _{n}" for n, column in enumerate(columns))
-    group_fields = (f"{quoted(name)} {rows.schema[name].dataType.simpleString()}" for name in groups)
-    partials = rows.selectExpr(*numbers, *map(quoted, groups)).mapInArrow(
-        partial(_reduce_task, width=len(columns)), ", ".join([_RECORD, *group_fields])
-    )
-
-    # Distances from the largest part's mean are small, and exactly 0 for a constant.
-    keys = [*groups, "first", "second"]
-    pair = f"PARTITION BY {quoted_list(keys)}"
-    centred = partials.selectExpr(
-        "*",
-        f"max_by(mean_1, pair_count) OVER ({pair}) AS pivot_1",
-        f"max_by(mean_2, pair_count) OVER ({pair}) AS pivot_2",
-    ).selectExpr("*", "mean_1 - pivot_1 AS gap_1", "mean_2 - pivot_2 AS gap_2")
-
-    def total(within: str, a: str, b: str) -> str:
-        correction = f"sum(pair_count * {a}) * sum(pair_count * {b}) / sum(pair_count)"
-        return f"sum({within} + pair_count * {a} * {b}) - {correction}"
-
-    return aggregate(
-        centred,
-        keys,
-        {
-            "pair_count": "sum(pair_count)",
-            "mean_1": "max(pivot_1) + sum(pair_count * gap_1) / sum(pair_count)",
-            "mean_2": "max(pivot_2) + sum(pair_count * gap_2) / sum(pair_count)",
-            "scatter_1": total("scatter_1", "gap_1", "gap_1"),
-            "scatter_2": total("scatter_2", "gap_2", "gap_2"),
-            "co_scatter": total("co_scatter", "gap_1", "gap_2"),
-        },
+    numbers = (F.col(column).cast("double").alias(f"_{n}") for n, column in enumerate(columns))
+    record = StructType([*StructType.fromDDL(_RECORD), *(rows.schema[name] for name in groups)])
+    reduce_task = partial(_reduce_task, width=len(columns))
+    partials = rows.select(*numbers, *groups).mapInArrow(reduce_task, record)
+    return _merge_records(partials, [*groups, "first", "second"])
+
+
+def _merge_records(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge the records around the largest one's mean, from which a constant never differs."""
+    largest = F.max_by(F.struct("mean_1", "mean_2"), "pair_count").over(Window.partitionBy(keys))
+    n = F.col("pair_count")
+    gap_1, gap_2 = (F.col(mean) - F.col(f"pivot.{mean}") for mean in ("mean_1", "mean_2"))
+
+    def total(within: str, a: Column, b: Column) -> Column:
+        around_pivot = F.sum(F.col(within) + n * a * b)
+        return (around_pivot - F.sum(n * a) * F.sum(n * b) / F.sum(n)).alias(within)
+
+    return (
+        partials.withColumn("pivot", largest)
+        .groupBy(keys)
+        .agg(
+            F.sum(n).alias("pair_count"),
+            (F.max("pivot.mean_1") + F.sum(n * gap_1) / F.sum(n)).alias("mean_1"),
+            (F.max("pivot.mean_2") + F.sum(n * gap_2) / F.sum(n)).alias("mean_2"),
+            total("scatter_1", gap_1, gap_1),
+            total("scatter_2", gap_2, gap_2),
+            total("co_scatter", gap_1, gap_2),
+        )
     )
 
 

@@ -5,30 +5,24 @@ consecutive positions. Only one summary row per block meets the other blocks of
 rows themselves are windowed block by block.
 
 ``order`` lists the columns that order a sequence. The last one is an integer, and together they
-are unique within the sequence, so no block has more than ``2 ** block_bits`` rows. Results keep
+are unique within the sequence, so no block has more than ``2 ** BLOCK_BITS`` rows. Results keep
 the column ``_block``: a later window or grouping that includes it needs no new shuffle.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import quoted, quoted_list
-from nightledger.operators.frames import aggregate, with_expressions
+from nightledger.functions.columns import last_filled
+from nightledger.operators.frames import union_by_name
 from nightledger.sources.scratch import materialize
 
 BLOCK = "_block"
 BLOCK_BITS = 16
 
-_UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-def with_blocks(rows: DataFrame, position: str, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Assign rows to blocks of consecutive positions, unless they already have blocks."""
-    if BLOCK in rows.columns:
-        return rows
-    return rows.selectExpr("*", f"shiftright({quoted(position)}, {block_bits}) AS {BLOCK}")
+_PREVIOUS_ROW = -1
 
 
 def carry_forward(
@@ -42,60 +36,21 @@ def carry_forward(
 
     With ``include_own`` false, only earlier rows count.
     """
-    position = quoted(order[-1])
     return _scan(
         rows,
         keys,
         order,
         columns,
-        summarize=lambda value: f"max_by({value}, if({value} IS NULL, NULL, {position}))",
-        accumulate=lambda value: f"last({value}, true)",
-        frame=_UP_TO_THIS_ROW if include_own else _BEFORE_THIS_ROW,
+        summarize=partial(last_filled, position=order[-1]),
+        accumulate=partial(F.last, ignorenulls=True),
+        up_to=Window.currentRow if include_own else _PREVIOUS_ROW,
     )
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add the row's place in its sequence, from 1. The rows are read twice."""
-    return _scan(
-        with_expressions(rows, {name: "1L"}),
-        keys,
-        order,
-        [name],
-        summarize=lambda value: f"sum({value})",
-        accumulate=lambda value: f"sum({value})",
-        frame=_UP_TO_THIS_ROW,
-    )
-
-
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    summarize: Callable[[str], str],
-    accumulate: Callable[[str], str],
-    frame: str,
-) -> DataFrame:
-    """Start every block with an extra row that holds the result of all blocks before it."""
-    *sections, position = order
-    block_order = [*sections, BLOCK]
-    blocked = with_blocks(rows, position)
-
-    def running(window: str) -> dict[str, str]:
-        return {name: f"{accumulate(quoted(name))} OVER ({window})" for name in columns}
-
-    summaries = aggregate(
-        blocked, [*keys, *block_order], {name: summarize(quoted(name)) for name in columns}
-    )
-    over_blocks = f"PARTITION BY {quoted_list(keys)} ORDER BY {quoted_list(block_order)}"
-    openers = with_expressions(summaries, running(f"{over_blocks} {_BEFORE_THIS_ROW}"))
-
-    in_block = (
-        f"PARTITION BY {quoted_list([*keys, *block_order])} "
-        f"ORDER BY {quoted(position)} NULLS FIRST {frame}"
-    )
-    opened = blocked.unionByName(openers, allowMissingColumns=True)
-    return with_expressions(opened, running(in_block)).where(f"{quoted(position)} IS NOT NULL")
+    """Add the row's place in its sequence, from 1."""
+    ones = rows.withColumn(name, F.lit(1).cast("bigint"))
+    return _scan(ones, keys, order, [name], F.sum, F.sum, up_to=Window.currentRow)
 
 
 def stretches(rows: DataFrame, keys: Sequence[str], position: str, column: str) -> DataFrame:
@@ -104,41 +59,76 @@ def stretches(rows: DataFrame, keys: Sequence[str], position: str, column: str)
     Returns the keys, ``stretch_no`` (from 1 in each sequence), the column, ``first_position``,
     ``last_position`` and ``row_count``.
     """
-    value, place = quoted(column), quoted(position)
-    block_keys = [*keys, BLOCK]
-
-    in_block = f"PARTITION BY {quoted_list(block_keys)} ORDER BY {place}"
-    numbered = (
-        with_blocks(rows, position)
-        .selectExpr("*", f"NOT {value} <=> lag({value}) OVER ({in_block}) AS _starts")
-        .selectExpr("*", f"count_if(_starts) OVER ({in_block} {_UP_TO_THIS_ROW}) AS _piece_no")
-    )
-    extent = {"first_position": f"min({place})", "last_position": f"max({place})"}
+    block = [*keys, BLOCK]
+    in_block = Window.partitionBy(block).orderBy(position)
     pieces = materialize(
-        aggregate(numbered, [*block_keys, "_piece_no", column], extent | {"row_count": "count(*)"})
+        _with_blocks(rows, position)
+        .withColumn("_starts", ~F.equal_null(column, F.lag(column).over(in_block)))
+        .withColumn("_piece_no", F.count_if("_starts").over(in_block))
+        .groupBy(*block, "_piece_no", column)
+        .agg(
+            F.min(position).alias("first_position"),
+            F.max(position).alias("last_position"),
+            F.count("*").alias("row_count"),
+        )
     )
 
     # A block's first piece continues the previous block's last one if their values are equal.
-    ends = {
-        "piece_count": "count(*)",
-        "opening": f"min_by({value}, _piece_no)",
-        "closing": f"max_by({value}, _piece_no)",
-    }
-    over_blocks = f"PARTITION BY {quoted_list(keys)} ORDER BY {BLOCK}"
+    over_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
+    continues = F.equal_null("opening", F.lag("closing").over(over_blocks))
     offsets = (
-        aggregate(pieces, block_keys, ends)
-        .selectExpr("*", f"int(opening <=> lag(closing) OVER ({over_blocks})) AS continues")
-        .selectExpr(
-            *map(quoted, block_keys),
-            f"sum(piece_count - continues) OVER ({over_blocks}) - piece_count AS _offset",
+        pieces.groupBy(block)
+        .agg(
+            F.count("*").alias("piece_count"),
+            F.min_by(column, "_piece_no").alias("opening"),
+            F.max_by(column, "_piece_no").alias("closing"),
         )
+        .withColumn("started", F.col("piece_count") - continues.cast("int"))
+        .withColumn("_offset", F.sum("started").over(over_blocks) - F.col("piece_count"))
+        .select(*block, "_offset")
     )
-    return aggregate(
-        pieces.join(offsets, block_keys).selectExpr("*", "_offset + _piece_no AS stretch_no"),
-        [*keys, "stretch_no", column],
-        {
-            "first_position": "min(first_position)",
-            "last_position": "max(last_position)",
-            "row_count": "sum(row_count)",
-        },
+    return (
+        pieces.join(offsets, block)
+        .groupBy(*keys, (F.col("_offset") + F.col("_piece_no")).alias("stretch_no"), column)
+        .agg(
+            F.min("first_position").alias("first_position"),
+            F.max("last_position").alias("last_position"),
+            F.sum("row_count").alias("row_count"),
+        )
     )
+
+
+def _with_blocks(rows: DataFrame, position: str) -> DataFrame:
+    if BLOCK in rows.columns:
+        return rows
+    return rows.withColumn(BLOCK, F.shiftright(position, BLOCK_BITS))
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    summarize: Callable[[str], Column],
+    accumulate: Callable[[str], Column],
+    up_to: int,
+) -> DataFrame:
+    """Start every block with an extra row that holds the result of all blocks before it.
+
+    The rows are read twice, but only one of the two passes shuffles them.
+    """
+    *sections, position = order
+    block = [*keys, *sections, BLOCK]
+    blocked = _with_blocks(rows, position)
+
+    def running(window: WindowSpec, last_row: int) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: accumulate(name).over(frame) for name in columns}
+
+    over_blocks = Window.partitionBy(*keys).orderBy(*sections, BLOCK)
+    summaries = blocked.groupBy(block).agg(*(summarize(name).alias(name) for name in columns))
+    openers = summaries.withColumns(running(over_blocks, _PREVIOUS_ROW))
+
+    in_block = Window.partitionBy(block).orderBy(F.asc_nulls_first(position))
+    opened = union_by_name(blocked, openers)
+    return opened.withColumns(running(in_block, up_to)).where(F.isnotnull(position))

@@ -1,4 +1,4 @@
-"""First looks at raw tables: types, gaps, distributions, drift and heavy keys."""
+"""First looks at raw tables: shape, types, gaps, distributions and drift."""
 
 from collections.abc import Sequence
 
@@ -6,153 +6,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from nightledger.functions.sql import as_rows, is_in, literal, literal_array, quoted
-from nightledger.functions.statistics import ColumnStatistics
-from nightledger.functions.times import utc_month
-from nightledger.operators.frames import aggregate, stack_numbers
+from nightledger.functions.columns import item_at, named
+from nightledger.operators.frames import small_frame, stack_numbers
 from nightledger.operators.quantiles import distribution
-from nightledger.operators.validation import Rule
+from nightledger.operators.spreads import pool, sample_std, spread_of
+from nightledger.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# 2**14 registers give distinct counts a standard error of 0.8%.
-HLL_REGISTER_BITS = 14
-
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
     """The first rows in an order; each task keeps only its own first few, so nothing is sorted."""
-    return rows.orderBy(*map(quoted, order)).limit(count)
+    return rows.orderBy(*order).limit(count)
 
 
 def shape(rows: DataFrame) -> DataFrame:
     """One row with the table's ``row_count`` and ``column_count``."""
-    return rows.selectExpr("count(*) AS row_count", f"{len(rows.columns)} AS column_count")
+    return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column: its type and counts and, if numeric, moments and exact quartiles."""
+    """From one scan, each column's type and counts and, if numeric, moments and exact quartiles."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    overview = rows.selectExpr(
-        as_rows(
-            {
-                "column_name": literal(field.name),
-                "data_type": literal(field.dataType.simpleString()),
-                "row_count": "count(*)",
-                "non_null_count": f"count({quoted(field.name)})",
-                "std_value": f"stddev({quoted(field.name) if field.name in numeric else 'NULL'})",
-            }
-            for field in rows.schema
-        )
-    )
-    values = stack_numbers(rows, numeric).selectExpr("column_no", "double(value) AS value")
-    spreads = distribution(values, ["column_no"], "value", QUARTILES).selectExpr(
-        "*", f"string({literal_array(numeric)}[column_no]) AS column_name"
+    # Of a value that is no number, only its presence counts.
+    presence = {name: F.when(F.isnotnull(name), 0) for name in rows.columns if name not in numeric}
+    values = stack_numbers(rows.withColumns(presence), rows.columns)
+    one_per_column = distribution(values, ["column_no"], "value", QUARTILES)
+
+    every_column = small_frame(
+        rows.sparkSession,
+        ((number, *column) for number, column in enumerate(rows.dtypes)),
+        "column_no int, column_name string, data_type string",
     )
-    return overview.join(F.broadcast(spreads), "column_name", "left").select(
-        *("column_name", "data_type", "row_count", "non_null_count"),
-        *("mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
-    )
-
-
-def approximate_percentiles(
-    rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int], rank_error: float = 0.0005
-) -> DataFrame:
-    """Percentiles from one pass and no large shuffle, each within ``rank_error`` of its rank."""
-    fractions = literal_array(percentile / 100 for percentile in percentiles)
-    estimates = f"percentile_approx(double({{0}}), {fractions}, {round(1 / rank_error)})"
-    statistics = ColumnStatistics(columns, {"non_null_count": "count({0})", "estimates": estimates})
-    return (
-        aggregate(rows, [], statistics.aggregates)
-        .selectExpr(statistics.as_rows("column_name"))
-        .selectExpr("*", f"posexplode({literal_array(percentiles)}) AS (place, percentile)")
-        .selectExpr(
-            "column_name",
-            "int(percentile) AS percentile",
-            "non_null_count",
-            "get(estimates, place) AS approx_value",
-        )
-    )
-
-
-def category_counts(rows: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
-    """Count each non-null value of text columns, with its share and whether the rules accept it."""
-    cells = rows.selectExpr(
-        f"posexplode(array({', '.join(map(quoted, columns))})) AS (column_no, value)"
-    )
-    counts = aggregate(
-        cells.where("value IS NOT NULL"), ["column_no", "value"], {"row_count": "count(*)"}
-    )
-    totals = aggregate(counts, ["column_no"], {"total": "sum(row_count)"})
-    refusals = [
-        f"(column_no = {columns.index(rule.column)} AND NOT ({rule.condition('value')}))"
-        for rule in rules
-        if rule.column in columns
-    ]
-    return counts.join(F.broadcast(totals), "column_no").selectExpr(
-        f"{literal_array(columns)}[column_no] AS column_name",
-        "value",
-        "row_count",
-        "row_count / total AS share",
-        f"NOT ({' OR '.join(refusals) or 'false'}) AS is_legal",
+    is_numeric = F.col("column_name").isin(numeric)
+    figures = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
+    return every_column.join(F.broadcast(one_per_column), "column_no", "left").select(
+        "column_name",
+        "data_type",
+        *(F.zeroifnull(name).alias(name) for name in ("row_count", "non_null_count")),
+        *(F.when(is_numeric, F.col(name)).alias(name) for name in figures),
     )
 
 
 def drift(rows: DataFrame, batch: str, columns: Sequence[str]) -> DataFrame:
-    """Compare each batch with the whole table, column by column.
+    """Compare each batch with the whole table, column by column, in one scan.
 
     A high ``null_rate`` shows a column that a delivery left empty. A large ``mean_shift``, counted
     in the whole table's standard deviations, shows a wrong unit.
     """
-    own = ColumnStatistics(columns, {"filled": "count({0})", "batch_mean": "avg({0})"})
-    batches = aggregate(rows, [batch], {"row_count": "count(*)"} | own.aggregates).selectExpr(
-        quoted(batch), "row_count", own.as_rows("column_name")
-    )
-    whole = ColumnStatistics(
-        columns, {"mean": "avg({0})", "std": "if(min({0}) < max({0}), stddev({0}), NULL)"}
-    )
-    table = aggregate(rows, [], whole.aggregates).selectExpr(whole.as_rows("column_name"))
-    return batches.join(F.broadcast(table), "column_name").selectExpr(
-        quoted(batch),
-        "column_name",
-        "row_count",
-        "(row_count - filled) / row_count AS null_rate",
-        "batch_mean",
-        "try_divide(batch_mean - mean, std) AS mean_shift",
-    )
-
-
-def monthly_distinct(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Estimate the distinct non-null keys in each UTC month and up to its end.
-
-    Returns ``month_start``, the exact ``row_count``, ``in_month`` and ``to_date``. Only one
-    HyperLogLog sketch per task and month is shuffled, and the running union has a row per month.
-    """
-    months = aggregate(
-        rows.selectExpr(f"{utc_month(quoted(time))} AS month_start", quoted(key)),
-        ["month_start"],
-        {"row_count": "count(*)", "keys": f"hll_sketch_agg({quoted(key)}, {HLL_REGISTER_BITS})"},
+    values = stack_numbers(rows, columns, keep=[batch])
+    batches = materialize(values.groupBy(batch, "column_no").agg(*named(spread_of("value"))))
+    one_per_column = pool(batches, ["column_no"]).select(
+        "column_no", F.col("mean").alias("table_mean"), sample_std().alias("table_std")
     )
-    return months.selectExpr(
-        "month_start",
+    return batches.join(F.broadcast(one_per_column), "column_no").select(
+        batch,
+        item_at(columns, "column_no").alias("column_name"),
         "row_count",
-        "hll_sketch_estimate(keys) AS in_month",
-        "hll_sketch_estimate(hll_union_agg(keys) OVER (ORDER BY month_start)) AS to_date",
-    )
-
-
-def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
-    """The keys that hold more than ``share`` of the rows with a key, with exact counts.
-
-    A Misra-Gries pass names at most ``2 / share`` candidates, among which every such key is sure
-    to be. A second pass counts those alone, so the rare keys are never shuffled. Returns the key,
-    ``row_count`` and ``total_rows``.
-    """
-    name = quoted(key)
-    keyed = rows.select(name).where(f"{name} IS NOT NULL")
-    candidates = keyed.freqItems([name], share / 2).first()[0]
-    grouped = keyed.selectExpr(f"if({is_in(name, candidates)}, {name}, NULL) AS {name}")
-    return (
-        aggregate(grouped, [key], {"row_count": "count(*)"})
-        .selectExpr("*", "sum(row_count) OVER () AS total_rows")
-        .where(f"{name} IS NOT NULL AND row_count > {literal(share)} * total_rows")
+        ((F.col("row_count") - F.col("n")) / F.col("row_count")).alias("null_rate"),
+        F.col("mean").alias("batch_mean"),
+        F.try_divide(F.col("mean") - F.col("table_mean"), "table_std").alias("mean_shift"),
     )

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import as_rows, literal, quoted
-from nightledger.operators.frames import aggregate
+from nightledger.functions.columns import record_array
 from nightledger.operators.validation import REASON, Rule, broken_count, quarantined_rows
 
 
@@ -14,35 +14,30 @@ def reason_counts(flagged: DataFrame) -> DataFrame:
 
     The totals are taken over the counted combinations, whose number the rules bound.
     """
-    reasons = flagged.selectExpr(f"{REASON} AS reason")
+    row_count, all_reasons = F.col("row_count"), Window.partitionBy()
+    total = F.sum(row_count).over(all_reasons)
+    failing = F.sum(F.when(F.col("reason") != "", row_count).otherwise(0)).over(all_reasons)
     return (
-        aggregate(reasons, ["reason"], {"row_count": "count(*)"})
-        .selectExpr(
-            "reason",
-            "row_count",
-            "row_count / sum(row_count) OVER () AS share",
-            "sum(if(reason = '', 0, row_count)) OVER () AS flagged_rows",
-            "sum(row_count) OVER () AS total_rows",
-        )
-        .orderBy(["row_count", "reason"], ascending=[False, True])
+        flagged.groupBy(F.col(REASON).alias("reason"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumns({"share": row_count / total, "flagged_rows": failing, "total_rows": total})
+        .orderBy(row_count.desc(), "reason")
     )
 
 
 def rule_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """For every rule: the rows that break it, those lacking the value, those breaking no other."""
-    checked = rows.selectExpr("*", f"{broken_count(rules)} AS _broken_count")
-    return checked.selectExpr(
-        as_rows(
-            {
-                "reason": literal(rule.reason),
-                "failed_rows": f"count_if({rule.broken})",
-                "null_rows": f"count(*) - count({quoted(rule.column)})",
-                "sole_rows": f"count_if(_broken_count = 1 AND {rule.broken})",
-                "failure_rate": f"try_divide(count_if({rule.broken}), count(*))",
-            }
-            for rule in rules
-        )
+    per_rule = record_array(
+        {
+            "reason": F.lit(rule.reason),
+            "failed_rows": F.count_if(~rule.holds),
+            "null_rows": F.count_if(F.isnull(rule.column)),
+            "sole_rows": F.count_if(F.col("_breaks_one") & ~rule.holds),
+            "failure_rate": F.try_divide(F.count_if(~rule.holds), F.count("*")),
+        }
+        for rule in rules
     )
+    return rows.withColumn("_breaks_one", broken_count(rules) == 1).select(F.inline(per_rule))
 
 
 def sample_by_reason(flagged: DataFrame, row_id: str, size: int, seed: int) -> DataFrame:
@@ -52,7 +47,7 @@ def sample_by_reason(flagged: DataFrame, row_id: str, size: int, seed: int) -> D
     the data and the seed alone. Each map task forwards at most ``size`` rows per combination.
     """
     failing = quarantined_rows(flagged)
-    lottery = f"xxhash64({literal(seed)}, {quoted(row_id)}), {quoted(row_id)}"
-    draw = f"row_number() OVER (PARTITION BY {REASON} ORDER BY {lottery}) AS _draw"
-    drawn = failing.selectExpr("*", draw).where(f"_draw <= {size:d}").drop("_draw")
-    return drawn.join(aggregate(failing, [REASON], {"stratum_rows": "count(*)"}), REASON)
+    lottery = Window.partitionBy(REASON).orderBy(F.xxhash64(F.lit(seed), row_id), row_id)
+    drawn = failing.withColumn("_draw", F.row_number().over(lottery)).where(F.col("_draw") <= size)
+    strata = failing.groupBy(REASON).agg(F.count("*").alias("stratum_rows"))
+    return drawn.drop("_draw").join(strata, REASON)

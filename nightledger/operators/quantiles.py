@@ -2,58 +2,81 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import literal, quoted, quoted_list
-from nightledger.operators.frames import aggregate
+from nightledger.functions.numbers import null_if_nan
 from nightledger.sources.scratch import materialize
 
 
 def distribution(
     rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Describe the non-null values of a numeric column for each non-null key that has some.
+    """Describe a numeric column for each non-null key.
 
-    Returns the keys, ``value_count``, ``mean_value``, ``min_value``, ``max_value`` and one column
-    per named quantile. Quantile p lies at place ``p * (n - 1)`` of the sorted values and is
-    interpolated linearly.
+    Returns the keys and ``row_count``, and of the non-null values ``non_null_count``,
+    ``mean_value``, ``std_value``, ``min_value``, one column per named quantile and ``max_value``.
+    Quantile p lies at place ``p * (n - 1)`` of the sorted values and is interpolated linearly.
 
-    Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here the
-    values are counted first and then sorted across the cluster into slices; the sizes of the
-    slices tell every value its rank.
+    Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here no
+    task sees more than a slice of them.
     """
-    values = rows.selectExpr(*map(quoted, keys), f"{quoted(column)} AS _value")
-    counts = aggregate(values.where("_value IS NOT NULL"), [*keys, "_value"], {"_n": "count(*)"})
+    value, n = F.col("_value"), F.col("_n")
+    variance = F.try_divide(F.sum(n * (value - F.col("_mean")) ** 2), F.sum(n) - 1)
+    return (
+        _ranked_values(rows, list(keys), column)
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(n).alias("non_null_count"),
+            null_if_nan(F.max("_mean")).alias("mean_value"),
+            null_if_nan(F.sqrt(variance)).alias("std_value"),
+            F.min(value).alias("min_value"),
+            *(_quantile(fraction).alias(name) for name, fraction in quantiles.items()),
+            F.max(value).alias("max_value"),
+        )
+    )
+
+
+def _ranked_values(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Each key's distinct values with their number and first rank, and the key's total and mean.
+
+    The values are counted and then sorted across the cluster into slices. The sizes of the slices
+    before a value's own tell where its ranks start.
+    """
+    value, n = F.col("_value"), F.col("_n")
+    counts = rows.groupBy(*keys, F.col(column).alias("_value")).count()
     # The borders of the slices come from a sample, so both readers must get one stored copy.
     sliced = materialize(
-        counts.repartitionByRange(*map(quoted, keys), "_value").selectExpr(
-            "*", "spark_partition_id() AS _slice"
+        counts.repartitionByRange(*keys, "_value").select(
+            "*",
+            F.spark_partition_id().alias("_slice"),
+            F.when(value.isNotNull(), F.col("count")).otherwise(0).alias("_n"),
         )
     )
 
-    group = f"PARTITION BY {quoted_list(keys)}"
-    offsets = aggregate(sliced, [*keys, "_slice"], {"_size": "sum(_n)"}).selectExpr(
-        "*",
-        f"sum(_size) OVER ({group} ORDER BY _slice) - _size AS _offset",
-        f"sum(_size) OVER ({group}) AS _total",
-    )
-    ranked = sliced.join(offsets, [*keys, "_slice"]).selectExpr(
-        "*",
-        f"_offset - _n + sum(_n) OVER ({group}, _slice ORDER BY _value ROWS UNBOUNDED PRECEDING)"
-        " AS _first_rank",
+    of_key = Window.partitionBy(keys)
+    slices = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.sum(n).alias("size"), F.sum(value.cast("double") * n).alias("sum"))
+        .select(
+            *keys,
+            "_slice",
+            (F.sum("size").over(of_key.orderBy("_slice")) - F.col("size")).alias("_offset"),
+            F.sum("size").over(of_key).alias("_total"),
+            F.try_divide(F.sum("sum").over(of_key), F.sum("size").over(of_key)).alias("_mean"),
+        )
     )
-    summary = {
-        "value_count": "sum(_n)",
-        "mean_value": "sum(double(_value) * _n) / sum(_n)",
-        "min_value": "min(_value)",
-        "max_value": "max(_value)",
-    }
-    return aggregate(ranked, keys, summary | {name: _quantile(p) for name, p in quantiles.items()})
-
-
-def _quantile(fraction: float) -> str:
-    place = f"{literal(float(fraction))} * (_total - 1)"
-    below = f"double(max(if(_first_rank <= floor({place}), _value, NULL)))"
-    above = f"double(max(if(_first_rank <= ceil({place}), _value, NULL)))"
-    step = f"max({place} - floor({place}))"
-    return f"if({below} = {above}, {below}, {below} + ({above} - {below}) * {step})"
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(value)
+    first_rank = F.col("_offset") + F.sum(n).over(in_slice) - n
+    return sliced.join(slices, [*keys, "_slice"]).withColumn("_first_rank", first_rank)
+
+
+def _quantile(fraction: float) -> Column:
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(F.col("_first_rank") <= rank, F.col("_value"))).cast("double")
+
+    place = (F.col("_total") - 1) * float(fraction)
+    below, above = value_at(F.floor(place)), value_at(F.ceil(place))
+    between = below + (above - below) * F.max(place - F.floor(place))
+    return F.when(below == above, below).otherwise(null_if_nan(between))

@@ -3,11 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import all_of, count_true, is_in, literal, quoted
-from nightledger.operators.frames import with_expressions
+from nightledger.functions.columns import all_of, count_true
 
 FLAG = "_is_quarantined"
 REASON = "_quarantine_reason"
@@ -26,19 +27,14 @@ class Rule(ABC):
         """What a row that breaks the rule is told."""
 
     @abstractmethod
-    def condition(self, value: str) -> str:
-        """SQL condition that a non-null value must meet."""
+    def accepts(self, value: Column) -> Column:
+        """The condition that a non-null value must meet."""
 
-    @property
-    def holds(self) -> str:
-        """Expression that is true if a row meets the rule and false otherwise, never null."""
-        value = quoted(self.column)
-        return f"({value} IS NOT NULL AND {self.condition(value)})"
-
-    @property
-    def broken(self) -> str:
-        """The opposite of ``holds``."""
-        return f"(NOT {self.holds})"
+    @cached_property
+    def holds(self) -> Column:
+        """True if a row meets the rule and false otherwise, never null."""
+        value = F.col(self.column)
+        return value.isNotNull() & self.accepts(value)
 
 
 @dataclass(frozen=True)
@@ -52,24 +48,24 @@ class InRange(Rule):
     def reason(self) -> str:
         return f"{self.column} out of range"
 
-    def condition(self, value: str) -> str:
-        above = "true" if self.low is None else f"{value} >= {literal(self.low)}"
-        below = f"NOT isnan({value})" if self.high is None else f"{value} <= {literal(self.high)}"
-        return f"{above} AND {below}"
+    def accepts(self, value: Column) -> Column:
+        # Spark sorts NaN above all numbers, so only an upper limit excludes it.
+        below = ~F.isnan(value) if self.high is None else value <= self.high
+        return below if self.low is None else below & (value >= self.low)
 
 
 @dataclass(frozen=True)
 class OneOf(Rule):
     """The value equals one of the allowed ones exactly."""
 
-    allowed: tuple[str, ...]
+    allowed: tuple[str | None, ...]
 
     @property
     def reason(self) -> str:
         return f"{self.column} invalid value"
 
-    def condition(self, value: str) -> str:
-        return is_in(value, (option for option in self.allowed if option is not None))
+    def accepts(self, value: Column) -> Column:
+        return value.isin([option for option in self.allowed if option is not None])
 
 
 @dataclass(frozen=True)
@@ -80,18 +76,18 @@ class NotNull(Rule):
     def reason(self) -> str:
         return f"{self.column} is null"
 
-    def condition(self, value: str) -> str:
-        return "true"
+    def accepts(self, value: Column) -> Column:
+        return F.lit(True)
 
 
-def breaks_any(rules: Sequence[Rule]) -> str:
-    """Expression for whether a row breaks at least one rule."""
-    return f"(NOT {all_of(rule.holds for rule in rules)})"
+def breaks_any(rules: Sequence[Rule]) -> Column:
+    """Whether a row breaks at least one rule."""
+    return ~all_of(rule.holds for rule in rules)
 
 
-def broken_count(rules: Sequence[Rule]) -> str:
-    """Expression for the number of rules that a row breaks."""
-    return count_true(rule.broken for rule in rules)
+def broken_count(rules: Sequence[Rule]) -> Column:
+    """The number of rules that a row breaks."""
+    return len(rules) - count_true(rule.holds for rule in rules)
 
 
 def flag_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -99,21 +95,27 @@ def flag_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     The flag does not depend on the reason text, so a job that needs only the flag never builds it.
     """
-    reasons = [f"if({rule.holds}, NULL, {literal(rule.reason)})" for rule in rules] or ["NULL"]
-    joined = f"concat_ws({literal(REASON_SEPARATOR)}, {', '.join(reasons)})"
-    return with_expressions(rows, {FLAG: breaks_any(rules), REASON: joined})
+    reasons = (F.when(~rule.holds, rule.reason) for rule in rules)
+    return rows.withColumns(
+        {FLAG: breaks_any(rules), REASON: F.concat_ws(REASON_SEPARATOR, *reasons)}
+    )
 
 
 def mark_valid(rows: DataFrame) -> DataFrame:
     """Give rows the quarantine columns of a row that breaks no rule."""
-    return with_expressions(rows, {FLAG: "false", REASON: "''"})
+    return rows.withColumns({FLAG: F.lit(False), REASON: F.lit("")})
 
 
 def valid_rows(flagged: DataFrame) -> DataFrame:
     """The rows that break no rule, without the quarantine columns."""
-    return flagged.where(f"NOT {FLAG}").drop(FLAG, REASON)
+    return flagged.where(~F.col(FLAG)).drop(FLAG, REASON)
 
 
 def quarantined_rows(flagged: DataFrame) -> DataFrame:
     """The rows that break a rule, with their reasons."""
-    return flagged.where(FLAG)
+    return flagged.where(F.col(FLAG))
+
+
+def destination() -> Column:
+    """The table that a flagged row belongs in, 'silver' or 'quarantine'."""
+    return F.when(F.col(FLAG), "quarantine").otherwise("silver").alias("destination")

@@ -1,52 +1,49 @@
 """Audits of what becomes of bronze rows on their way to silver."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.sql import all_of, count_true, named, quoted, quoted_list
+from nightledger.functions.columns import count_true, evaluated_once
 from nightledger.functions.times import utc_month
 from nightledger.operators.dedup import SURVIVOR, keep_last, same_as_survivor, superseded_rows
-from nightledger.operators.frames import aggregate
-from nightledger.operators.validation import FLAG, REASON, flag_rows
+from nightledger.operators.frames import union_by_name
+from nightledger.operators.validation import FLAG, breaks_any
 from nightledger.plans.dataset import BATCH_ID, INGESTED_AT, Dataset
 from nightledger.sources.deliveries import ROW_SEQ, SOURCE_FILE
 
 
 def stamp_consistency(bronze: DataFrame) -> DataFrame:
     """For each source file, whether it was loaded under exactly one batch id and one time."""
-    return aggregate(
-        bronze,
-        [SOURCE_FILE],
-        {
-            "row_count": "count(*)",
-            "batch_count": f"count(DISTINCT {BATCH_ID})",
-            "first_ingested_at": f"min({INGESTED_AT})",
-            "last_ingested_at": f"max({INGESTED_AT})",
-        },
-    ).selectExpr("*", "batch_count = 1 AND first_ingested_at = last_ingested_at AS is_consistent")
+    batch_count, first, last = F.count_distinct(BATCH_ID), F.min(INGESTED_AT), F.max(INGESTED_AT)
+    return bronze.groupBy(SOURCE_FILE).agg(
+        F.count("*").alias("row_count"),
+        batch_count.alias("batch_count"),
+        first.alias("first_ingested_at"),
+        last.alias("last_ingested_at"),
+        ((batch_count == 1) & (first == last)).alias("is_consistent"),
+    )
 
 
 def batch_accounts(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """Account for each batch's rows: every one is superseded, valid or quarantined."""
-    flagged = flag_rows(bronze, dataset.rules)
-    loaded = aggregate(
-        flagged, [BATCH_ID], {"rows_in": "count(*)", "rows_flagged": f"count_if({FLAG})"}
+    flagged = _with_flag(bronze, dataset)
+    loaded = flagged.groupBy(BATCH_ID).agg(
+        F.count("*").alias("rows_in"), F.count_if(FLAG).alias("rows_flagged")
     )
-    kept = aggregate(
-        keep_last(flagged, dataset.keys, dataset.recency),
-        [BATCH_ID],
-        {"valid": f"count_if(NOT {FLAG})", "quarantined": f"count_if({FLAG})"},
+    kept = (
+        keep_last(flagged, dataset.keys, dataset.recency)
+        .groupBy(BATCH_ID)
+        .agg(F.count_if(~F.col(FLAG)).alias("valid"), F.count_if(FLAG).alias("quarantined"))
     )
-    return loaded.join(kept, BATCH_ID, "left").selectExpr(
-        BATCH_ID,
-        "rows_in",
-        "rows_flagged",
-        "rows_flagged / rows_in AS flagged_ratio",
-        "rows_in - coalesce(valid + quarantined, 0) AS rows_superseded",
-        "coalesce(valid, 0) AS rows_valid",
-        "coalesce(quarantined, 0) AS rows_quarantined",
+    valid, quarantined = F.zeroifnull("valid"), F.zeroifnull("quarantined")
+    return loaded.join(kept, BATCH_ID, "left").select(
+        *loaded.columns,
+        (F.col("rows_flagged") / F.col("rows_in")).alias("flagged_ratio"),
+        (F.col("rows_in") - valid - quarantined).alias("rows_superseded"),
+        valid.alias("rows_valid"),
+        quarantined.alias("rows_quarantined"),
     )
 
 
@@ -56,18 +53,19 @@ def superseded_audit(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     Each has the ``kept_row_seq`` that replaced it, ``same_answers`` if nothing was lost with it,
     and ``hides_valid`` if it was valid and its replacement is not.
     """
-    flagged = flag_rows(bronze, dataset.rules).drop(REASON, SOURCE_FILE, BATCH_ID)
-    return superseded_rows(flagged, dataset.keys, dataset.recency).selectExpr(
+    flagged = _with_flag(bronze, dataset).drop(SOURCE_FILE, BATCH_ID)
+    survivor = F.col(SURVIVOR)
+    return superseded_rows(flagged, dataset.keys, dataset.recency).select(
         ROW_SEQ,
-        *map(quoted, dataset.keys),
-        f"{SURVIVOR}.{ROW_SEQ} AS kept_row_seq",
-        f"{same_as_survivor(dataset.schema.names)} AS same_answers",
-        f"{SURVIVOR}.{FLAG} AND NOT {FLAG} AS hides_valid",
+        *dataset.keys,
+        survivor[ROW_SEQ].alias("kept_row_seq"),
+        same_as_survivor(dataset.schema.names).alias("same_answers"),
+        (survivor[FLAG] & ~F.col(FLAG)).alias("hides_valid"),
     )
 
 
 def monthly_snapshots(
-    bronze: DataFrame, dataset: Dataset, among_valid: Mapping[str, str]
+    bronze: DataFrame, dataset: Dataset, among_valid: Mapping[str, Column]
 ) -> DataFrame:
     """What silver and quarantine would have held at the end of each month that has loads.
 
@@ -75,73 +73,76 @@ def monthly_snapshots(
     a key's last row of a month adds itself to the counts and takes back the row that it replaces,
     and these changes are summed up over the months.
     """
-    conditions = {"rows_valid": f"NOT {FLAG}", "rows_quarantined": FLAG} | {
-        name: f"NOT {FLAG} AND ({condition})" for name, condition in among_valid.items()
-    }
-    dated = flag_rows(bronze, dataset.rules).selectExpr(
-        "*",
-        f"{utc_month(INGESTED_AT)} AS month_start",
-        *named({name: f"if({condition}, 1, 0)" for name, condition in conditions.items()}),
+    is_valid = ~F.col(FLAG)
+    conditions = {"rows_valid": is_valid, "rows_quarantined": ~is_valid}
+    conditions |= {name: is_valid & condition for name, condition in among_valid.items()}
+    dated = _with_flag(bronze, dataset).withColumns(
+        {"month_start": utc_month(INGESTED_AT)}
+        | {name: F.when(condition, 1).otherwise(0) for name, condition in conditions.items()}
     )
-    history = f"PARTITION BY {quoted_list(dataset.keys)} ORDER BY month_start"
-    changes = keep_last(dated, [*dataset.keys, "month_start"], dataset.recency).selectExpr(
+
+    history = Window.partitionBy(*dataset.keys).orderBy("month_start")
+    changes = keep_last(dated, [*dataset.keys, "month_start"], dataset.recency).select(
         "month_start",
-        *(f"{name} - lag({name}, 1, 0) OVER ({history}) AS {name}" for name in conditions),
+        *((F.col(name) - F.lag(name, default=0).over(history)).alias(name) for name in conditions),
     )
-    loads = dated.selectExpr("month_start", "1 AS rows_in")
+    loads = dated.select("month_start", F.lit(1).alias("rows_in"))
+
     counts = ["rows_in", *conditions]
-    months = aggregate(
-        loads.unionByName(changes, allowMissingColumns=True),
-        ["month_start"],
-        {name: f"sum({name})" for name in counts},
-    )
-    return months.selectExpr(
-        "month_start", *(f"sum({name}) OVER (ORDER BY month_start) AS {name}" for name in counts)
+    up_to_month = Window.orderBy("month_start")
+    return (
+        union_by_name(loads, changes)
+        .groupBy("month_start")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumns({name: F.sum(name).over(up_to_month) for name in counts})
     )
 
 
 def merge_preview(
-    stored: DataFrame, delivered: DataFrame, dataset: Dataset, watched: Sequence[str] = ()
+    stored: DataFrame, delivered: DataFrame, dataset: Dataset, watched: Mapping[str, str]
 ) -> DataFrame:
     """The non-null keys that would enter, leave or change in silver if a delivery were merged.
 
     Both inputs are bronze rows, and the delivery wins on equal ingestion times. Returns the keys,
-    ``change_type`` ('inserted', 'removed' or 'updated'), ``changed_count`` of the columns that
-    both inputs have, and each watched column as ``<name>_before`` and ``<name>_after``.
+    ``change_type`` ('inserted', 'removed' or 'updated') and ``changed_count`` of the columns that
+    both inputs have. ``watched`` names columns to show as ``<name>_before`` and ``<name>_after``.
     """
-    keys = list(map(quoted, dataset.keys))
+    keys = list(dataset.keys)
 
-    def latest(bronze: DataFrame, alias: str) -> DataFrame:
-        flagged = flag_rows(bronze.dropna(subset=keys), dataset.rules)
-        return keep_last(flagged, dataset.keys, dataset.recency).alias(alias)
+    def latest(bronze: DataFrame) -> DataFrame:
+        return keep_last(_with_flag(bronze.dropna(subset=keys), dataset), keys, dataset.recency)
 
-    shared = set(stored.columns) & set(delivered.columns)
     differences = count_true(
-        f"NOT old.{quoted(name)} <=> new.{quoted(name)}"
+        ~F.equal_null(f"old.{name}", f"new.{name}")
         for name in dataset.schema.names
-        if name in shared
+        if name in stored.columns and name in delivered.columns and name not in keys
     )
-    was_valid, is_valid = f"old.{FLAG} <=> false", f"NOT new.{FLAG}"
-    change_type = f"""CASE
-        WHEN {was_valid} AND {is_valid} THEN if({differences} > 0, 'updated', NULL)
-        WHEN {was_valid} THEN 'removed'
-        WHEN {is_valid} THEN 'inserted'
-    END"""
-    sides = {
-        f"{name}_{moment}": f"if({is_present}, {side}.{quoted(name)}, NULL)"
-        for name in watched
+    was_valid, is_valid = F.col(f"old.{FLAG}").eqNullSafe(False), ~F.col(f"new.{FLAG}")
+    is_late = F.col(f"new.{INGESTED_AT}") < F.col(f"old.{INGESTED_AT}")
+    change_type = (
+        F.when(was_valid & is_valid, "updated")
+        .when(was_valid, "removed")
+        .when(is_valid, "inserted")
+    )
+    sides = (
+        F.when(is_present, F.col(f"{side}.{column}")).alias(f"{name}_{moment}")
+        for name, column in watched.items()
         for moment, side, is_present in (("before", "old", was_valid), ("after", "new", is_valid))
-    }
-    same_key = all_of(f"old.{key} = new.{key}" for key in keys)
+    )
     return (
-        latest(delivered, "new")
-        .join(latest(stored, "old"), F.expr(same_key), "left")
-        .where(f"(old.{INGESTED_AT} > new.{INGESTED_AT}) IS NOT TRUE")
-        .selectExpr(
-            *(f"new.{key}" for key in keys),
-            f"{change_type} AS change_type",
-            f"if({was_valid} AND {is_valid}, {differences}, NULL) AS changed_count",
-            *named(sides),
+        latest(delivered)
+        .alias("new")
+        .join(latest(stored).alias("old"), keys, "left")
+        .where(~is_late.eqNullSafe(True))
+        .select(
+            *keys,
+            change_type.alias("change_type"),
+            evaluated_once(F.when(was_valid & is_valid, differences)).alias("changed_count"),
+            *sides,
         )
-        .where("change_type IS NOT NULL")
+        .where(F.isnotnull("change_type") & ~F.col("changed_count").eqNullSafe(0))
     )
+
+
+def _with_flag(bronze: DataFrame, dataset: Dataset) -> DataFrame:
+    return bronze.withColumn(FLAG, breaks_any(dataset.rules))

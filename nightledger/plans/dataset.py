@@ -1,11 +1,13 @@
 """The configuration that aims the layered job at one dataset."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from nightledger.functions.bins import Bins
 from nightledger.operators.validation import Rule
 from nightledger.sources.deliveries import ROW_SEQ, SOURCE_FILE
 
@@ -19,12 +21,15 @@ STAMPS = (
 )
 
 
-@dataclass(frozen=True)
-class GoldTable:
-    """An analysis of the valid rows, and the columns that its published files have."""
+class GoldTable(Protocol):
+    """An analysis that is published from the valid rows."""
+
+    @property
+    def schema(self) -> str:
+        """The result's columns as DDL, with which its published files are read back."""
 
-    build: Callable[[DataFrame], DataFrame]
-    schema: str
+    def build(self, rows: DataFrame) -> DataFrame:
+        """The analysis of the rows, in the order in which it is to be published."""
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,7 @@ class Dataset:
         keys: What makes rows versions of the same thing.
         recency: Orders such versions; the greatest is kept. By default, the last one loaded.
         rules: What a valid row must meet, in the order in which reasons are listed.
-        derived: Columns that silver adds, as SQL expressions by name.
+        derived: Columns that silver adds, each a binning or a Spark SQL expression.
         gold: The tables that are published from silver, by name.
     """
 
@@ -44,9 +49,17 @@ class Dataset:
     keys: Sequence[str]
     recency: Sequence[str] = (INGESTED_AT, ROW_SEQ)
     rules: Sequence[Rule] = ()
-    derived: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, Bins | str] = field(default_factory=dict)
     gold: Mapping[str, GoldTable] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if not (self.keys and self.recency):
+            raise ValueError("a dataset needs key columns and recency columns")
+        binned = (how.column for how in self.derived.values() if isinstance(how, Bins))
+        used = {*self.keys, *self.recency, *(rule.column for rule in self.rules), *binned}
+        if unknown := used.difference(self.bronze_schema.names):
+            raise ValueError(f"the schema lacks {', '.join(sorted(unknown))}")
+
     @property
     def bronze_schema(self) -> StructType:
         """The delivered columns and the stamps, after the load position if recency needs it."""

@@ -4,12 +4,12 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightledger.operators.frames import aggregate, small_frame
-from nightledger.operators.validation import FLAG
+from nightledger.operators.frames import small_frame
 from nightledger.plans.concurrency import run_together
 from nightledger.plans.dataset import Dataset
-from nightledger.plans.layers import refine, to_bronze
+from nightledger.plans.layers import to_bronze
 from nightledger.plans.run_record import RunSummary, load_summaries, recorded_run
 from nightledger.plans.silver_store import SilverStore
 from nightledger.plans.workspace import Workspace
@@ -51,7 +51,7 @@ class LayeredJob:
             raise ValueError("the bronze layer and dry runs need a source")
 
         steps = {
-            "bronze": partial(self._load_bronze, source),
+            "bronze": partial(self._load_bronze, source, self.workspace),
             "silver": self._build_silver,
             "gold": self._publish_gold,
         }
@@ -64,17 +64,24 @@ class LayeredJob:
                     summary.record(name, steps[name])
         return summary
 
-    def merge(
-        self, bronze: DataFrame, delivery: int, label: str, refresh_gold: bool = True
-    ) -> RunSummary:
-        """Upsert a later delivery into silver and quarantine, and publish gold again.
+    def merge(self, bronze: DataFrame, delivery: int, label: str) -> RunSummary:
+        """Upsert a later delivery's bronze rows into silver and quarantine, and publish gold again.
 
         Number deliveries from 1 in the order in which they were made; see ``SilverStore.merge``.
         """
         with recorded_run(self.spark, self.workspace, label) as summary:
             summary.record("silver", partial(self._merge_silver, bronze, delivery))
-            if refresh_gold:
-                summary.record("gold", self._publish_gold)
+            summary.record("gold", self._publish_gold)
+        return summary
+
+    def merge_source(self, source: Source, delivery: int) -> RunSummary:
+        """Load a later delivery into a bronze folder of its own, and ``merge`` it from there."""
+        own = self.workspace.for_delivery(delivery)
+        with recorded_run(self.spark, self.workspace, source.label) as summary:
+            summary.record("bronze", partial(self._load_bronze, source, own))
+            bronze = read_parquet(self.spark, own.bronze, self.dataset.bronze_schema)
+            summary.record("silver", partial(self._merge_silver, bronze, delivery))
+            summary.record("gold", self._publish_gold)
         return summary
 
     def publish(self, name: str, silver: DataFrame) -> int:
@@ -115,18 +122,18 @@ class LayeredJob:
     def _check(self, source: Source) -> None:
         report = self.workspace.source_check
         requested = write_parquet(source.availability(), report)
-        missing = self.spark.read.parquet(report).where("NOT source_exists").count()
+        missing = self.spark.read.parquet(report).where(~F.col("source_exists")).count()
         log.info("[Dry-run] %s: %d of %d files are missing", source.label, missing, requested)
         for name in ("bronze", "silver", "quarantine", "gold"):
             log.info("[Dry-run] Would write %s to %s", name, getattr(self.workspace, name))
 
-    def _load_bronze(self, source: Source) -> dict[str, int]:
+    def _load_bronze(self, source: Source, target: Workspace) -> dict[str, int]:
         log.info("Reading %s", source.label)
         rows, rejects = source.read(self.dataset.schema)
         bronze = to_bronze(rows, self.dataset)
-        writes = {"rows": partial(write_parquet, bronze, self.workspace.bronze)}
+        writes = {"rows": partial(write_parquet, bronze, target.bronze)}
         if rejects is not None:
-            writes["rejects"] = partial(write_parquet, rejects, self.workspace.rejects)
+            writes["rejects"] = partial(write_parquet, rejects, target.rejects)
         written = run_together(self.spark, writes)
         if written.get("rejects"):
             log.warning("Set %d unreadable lines aside", written["rejects"])
@@ -134,17 +141,15 @@ class LayeredJob:
 
     def _build_silver(self) -> dict[str, int]:
         bronze = self.bronze()
-        counts = self.store.overwrite(refine(bronze, self.dataset))
-        rows_in = bronze.count()
-        log.info("Dropped %d superseded rows", rows_in - sum(counts.values()))
-        log.info("Put %d rows in quarantine", counts["rows_quarantined"])
-        return {"rows_in": rows_in} | counts
+        actions = {"rows_in": bronze.count, "sizes": partial(self.store.rebuild, bronze)}
+        rows_in, sizes = run_together(self.spark, actions).values()
+        log.info("Dropped %d superseded rows", rows_in - sum(sizes.values()))
+        log.info("Put %d rows in quarantine", sizes["rows_quarantined"])
+        return {"rows_in": rows_in} | sizes
 
     def _merge_silver(self, bronze: DataFrame, delivery: int) -> dict[str, int]:
         self.store.merge(bronze, delivery)
-        sizes = {"rows_valid": f"count_if(NOT {FLAG})", "rows_quarantined": f"count_if({FLAG})"}
-        counts = aggregate(self.store.rows(), [], sizes).first()
-        return {"rows_in": bronze.count()} | counts.asDict()
+        return {"rows_in": bronze.count()} | self.store.sizes()
 
     def _publish_gold(self) -> dict[str, int]:
         silver = self.store.silver()

@@ -4,10 +4,10 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import literal, named, quoted
 from nightledger.operators.dedup import keep_last
-from nightledger.operators.frames import with_expressions
+from nightledger.operators.enrichment import enrich
 from nightledger.operators.validation import flag_rows, valid_rows
 from nightledger.plans.dataset import BATCH_ID, INGESTED_AT, Dataset
 
@@ -22,11 +22,11 @@ def to_bronze(
 
     The stamps are constants of the plan, so a task that is run again writes the same ones.
     """
-    moment = (ingested_at or datetime.now(UTC)).astimezone(UTC)
-    columns = {name: quoted(name) for name in dataset.bronze_schema.names}
-    columns[INGESTED_AT] = f"TIMESTAMP_LTZ {literal(moment.isoformat())}"
-    columns[BATCH_ID] = literal(batch_id or str(uuid.uuid4()))
-    return delivered.selectExpr(*named(columns))
+    stamps = {
+        INGESTED_AT: F.lit(ingested_at or datetime.now(UTC)),
+        BATCH_ID: F.lit(batch_id or str(uuid.uuid4())),
+    }
+    return delivered.withColumns(stamps).select(dataset.bronze_schema.names)
 
 
 def refine(bronze: DataFrame, dataset: Dataset) -> DataFrame:
@@ -38,7 +38,7 @@ def refine(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     return (
         bronze.transform(flag_rows, dataset.rules)
         .transform(keep_last, dataset.keys, dataset.recency)
-        .transform(with_expressions, dataset.derived)
+        .transform(enrich, dataset.derived)
     )
 
 

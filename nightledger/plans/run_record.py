@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from nightledger.plans.workspace import Workspace
 from nightledger.runs.records import BETWEEN_RUNS, FIELD_SEPARATOR, GENERAL_LAYER
+from nightledger.runs.summaries import STARTED
 from nightledger.sources import storage
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ class RunSummary:
     timestamp: str
     source_file: str | None
     layers: dict[str, dict[str, int]] = field(default_factory=dict)
-    status: str = "started"
+    status: str = STARTED
     elapsed_seconds: float | None = None
 
     def record(self, layer: str, step: Callable[[], dict[str, int]]) -> None:
@@ -75,7 +76,7 @@ def recorded_run(
             log.exception("Pipeline failed after %.1fs", time.monotonic() - clock)
             raise
         else:
-            if summary.status == "started":
+            if summary.status == STARTED:
                 summary.status = "success"
                 log.info("Pipeline complete in %.1fs", time.monotonic() - clock)
         finally:

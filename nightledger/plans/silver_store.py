@@ -3,27 +3,28 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from nightledger.operators import joins
 from nightledger.operators.dedup import keep_last
-from nightledger.operators.frames import with_expressions
-from nightledger.operators.joins import with_keys_in, without_keys_in
+from nightledger.operators.frames import small_frame, union_by_name
 from nightledger.operators.validation import (
     FLAG,
     Rule,
+    breaks_any,
     broken_count,
-    flag_rows,
     mark_valid,
     quarantined_rows,
     valid_rows,
 )
-from nightledger.plans.concurrency import run_together
 from nightledger.plans.dataset import Dataset
-from nightledger.plans.layers import refine
+from nightledger.plans.layers import refine, to_silver
 from nightledger.plans.workspace import Workspace
 from nightledger.sources import storage
 from nightledger.sources.deliveries import ROW_SEQ
-from nightledger.sources.increments import IncrementalTable
-from nightledger.sources.tables import empty_table, is_complete, write_parquet
+from nightledger.sources.increments import IncrementalTable, Manifest
+from nightledger.sources.tables import write_parquet
 
 # Which delivery a row came with: 0 for the full build, then as numbered by ``merge``.
 DELIVERY = "_delivery"
@@ -35,7 +36,7 @@ class SilverStore:
     A full build writes both as plain Parquet folders. Later changes are stored as increments in
     the silver folder's ``_upserts``, which the next full build replaces with everything else.
     One increment carries the changes of both tables, so a key moves between them in one step and
-    is never in both or neither. After a merge, read through this class.
+    is never in both or neither. After a merge, read through this class or make a ``snapshot``.
     """
 
     def __init__(self, spark: SparkSession, dataset: Dataset, workspace: Workspace) -> None:
@@ -44,20 +45,36 @@ class SilverStore:
         self._workspace = workspace
         self._upserts = IncrementalTable(spark, f"{workspace.silver}/_upserts", self._winners)
 
-    def overwrite(self, refined: DataFrame) -> dict[str, int]:
-        """Replace both tables with the two halves of ``refine``'s result, and count them."""
-        shared = refined.persist()
-        try:
-            valid, failing = valid_rows(shared), quarantined_rows(shared)
-            return run_together(
-                self._spark,
-                {
-                    "rows_valid": lambda: write_parquet(valid, self._workspace.silver),
-                    "rows_quarantined": lambda: write_parquet(failing, self._workspace.quarantine),
-                },
-            )
-        finally:
-            shared.unpersist()
+    def exists(self) -> bool:
+        """Whether the tables are stored, and their last full build has finished."""
+        return self._upserts.manifest() is not None
+
+    def create(self) -> None:
+        """Start both tables without rows, in folders that do not exist yet."""
+        folders = (self._workspace.silver, self._workspace.quarantine)
+        if any(storage.list_names(self._spark, folder) for folder in folders):
+            raise FileExistsError(f"{' or '.join(folders)} is not empty")
+        for folder in folders:
+            storage.make_folder(self._spark, folder)
+        self._upserts.create(refine(self._no_bronze_rows(), self._dataset).schema)
+
+    def rebuild(self, bronze: DataFrame) -> dict[str, int]:
+        """Replace both tables with what the bronze rows give, and return their ``sizes``.
+
+        The rows are neither cached nor shuffled twice. A key that silver lacks has a failing
+        latest row, so the quarantine needs only the failing rows and silver's keys.
+        """
+        dataset, workspace = self._dataset, self._workspace
+        valid = to_silver(bronze, dataset)
+        rows_valid = write_parquet(valid, workspace.silver)
+
+        stored = self._spark.read.schema(valid.schema).parquet(workspace.silver)
+        last_failing = refine(bronze.where(breaks_any(dataset.rules)), dataset)
+        refused = joins.without_keys_in(last_failing, stored, dataset.keys)
+        rows_quarantined = write_parquet(refused, workspace.quarantine)
+
+        self._upserts.create(refused.schema)
+        return {"rows_valid": rows_valid, "rows_quarantined": rows_quarantined}
 
     def merge(self, bronze: DataFrame, delivery: int) -> None:
         """Upsert bronze rows, with the outcome of a full build from old and new rows together.
@@ -65,20 +82,32 @@ class SilverStore:
         Only the new rows are read and written. They may lack or add columns. Where recency cannot
         decide, the higher delivery number wins; merging a delivery again changes nothing.
         """
-        expected = empty_table(bronze.sparkSession, self._dataset.bronze_schema)
-        padded = expected.unionByName(bronze, allowMissingColumns=True)
-        refined = refine(padded, self._dataset)
-        self._upserts.add(refined.selectExpr("*", f"{delivery:d} AS {DELIVERY}"))
+        self._manifest()
+        refined = refine(union_by_name(self._no_bronze_rows(), bronze), self._dataset)
+        self._upserts.add(refined.withColumn(DELIVERY, F.lit(delivery)))
 
     def release(self, rules: Sequence[Rule]) -> DataFrame:
         """Move the quarantined rows that meet other rules to silver.
 
         Returns all rows that were in quarantine, with the number of ``broken_rules``.
         """
-        checked = with_expressions(self.quarantine(), {"broken_rules": broken_count(rules)})
-        self._upserts.add(mark_valid(checked.where("broken_rules = 0").drop("broken_rules")))
+        checked = self.quarantine().withColumn("broken_rules", broken_count(rules))
+        passed = checked.where(F.col("broken_rules") == 0).drop("broken_rules")
+        self._upserts.add(mark_valid(passed))
         return checked
 
+    def snapshot(self, workspace: Workspace) -> "SilverStore":
+        """Write the current tables to another workspace as plain folders, without increments."""
+        own = self._workspace
+        if {workspace.silver, workspace.quarantine} & {own.silver, own.quarantine}:
+            raise ValueError("a snapshot cannot replace the tables that it is read from")
+        rows = self.rows()
+        write_parquet(valid_rows(rows), workspace.silver)
+        write_parquet(quarantined_rows(rows), workspace.quarantine)
+        copy = SilverStore(self._spark, self._dataset, workspace)
+        copy._upserts.create(rows.schema)
+        return copy
+
     def silver(self) -> DataFrame:
         """The current valid rows."""
         return valid_rows(self.rows())
@@ -87,39 +116,48 @@ class SilverStore:
         """The current failing rows, with their reasons."""
         return quarantined_rows(self.rows())
 
+    def sizes(self) -> dict[str, int]:
+        """The current ``rows_valid`` and ``rows_quarantined``."""
+        counts = self.rows().agg(
+            F.count_if(~F.col(FLAG)).alias("rows_valid"), F.count_if(FLAG).alias("rows_quarantined")
+        )
+        return counts.first().asDict()
+
     def rows(self) -> DataFrame:
         """The current row of every key, with the quarantine columns and ``_delivery``."""
-        built, upserts = self._full_build(), self._upserts.increments()
-        if built is None and upserts is None:
-            raise FileNotFoundError(f"no silver layer is stored in {self._workspace.silver}")
-        if upserts is None:
+        manifest = self._manifest()
+        built = self._full_build(manifest.schema)
+        if manifest.row_count == 0:
             return built
-        if built is None:
-            return self._winners(upserts)
-        # Only keys with an upsert are ranked again; the rest of the build passes through.
-        keys = self._dataset.keys
-        rivals = with_keys_in(built, upserts, keys).unionByName(upserts, allowMissingColumns=True)
-        untouched = without_keys_in(built, upserts, keys)
-        return untouched.unionByName(self._winners(rivals), allowMissingColumns=True)
+        upserts = self._upserts.increments()
+        if manifest.row_count > joins.BROADCAST_ROW_LIMIT:
+            return self._winners(built.unionByName(upserts))
+        # Few keys have changed, so the rest of the build passes through without a shuffle.
+        keys, changed = self._dataset.keys, F.broadcast(upserts.select(*self._dataset.keys))
+        contested = joins.with_keys_in(built, changed, keys).unionByName(upserts)
+        return joins.without_keys_in(built, changed, keys).unionByName(self._winners(contested))
+
+    def _manifest(self) -> Manifest:
+        manifest = self._upserts.manifest()
+        if manifest is None:
+            raise FileNotFoundError(f"no complete silver layer is in {self._workspace.silver}")
+        return manifest
+
+    def _full_build(self, schema: StructType) -> DataFrame:
+        reader = self._spark.read.schema(schema)
+        # With constant flags, the optimizer drops the folder that a query does not need.
+        failing = reader.parquet(self._workspace.quarantine).withColumn(FLAG, F.lit(True))
+        both = failing.unionByName(mark_valid(reader.parquet(self._workspace.silver)))
+        delivery = F.zeroifnull(DELIVERY) if DELIVERY in schema.names else F.lit(0)
+        return both.withColumn(DELIVERY, delivery)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         # Load positions are comparable only within a delivery.
         order = [column for column in self._dataset.recency if column != ROW_SEQ] + [DELIVERY]
         order += [column for column in self._dataset.recency if column == ROW_SEQ]
         # A released row differs from its quarantined self by the flag alone.
-        ranked = versions.selectExpr("*", f"NOT {FLAG} AS _is_valid")
+        ranked = versions.withColumn("_is_valid", ~F.col(FLAG))
         return keep_last(ranked, self._dataset.keys, [*order, "_is_valid"]).drop("_is_valid")
 
-    def _full_build(self) -> DataFrame | None:
-        silver, quarantine = self._workspace.silver, self._workspace.quarantine
-        if not (is_complete(self._spark, silver) and is_complete(self._spark, quarantine)):
-            if storage.exists(self._spark, quarantine):
-                raise FileNotFoundError(f"the last build of {silver} did not finish")
-            return None
-        no_rows = flag_rows(empty_table(self._spark, self._dataset.bronze_schema), ())
-        layout = with_expressions(no_rows, self._dataset.derived)
-        failing = self._spark.read.schema(layout.schema).parquet(quarantine)
-        valid = self._spark.read.schema(valid_rows(layout).schema).parquet(silver)
-        # With constant flags, the optimizer drops the folder that a reader does not need.
-        both = with_expressions(failing, {FLAG: "true"}).unionByName(mark_valid(valid))
-        return both.selectExpr("*", f"0 AS {DELIVERY}")
+    def _no_bronze_rows(self) -> DataFrame:
+        return small_frame(self._spark, [], self._dataset.bronze_schema)

@@ -1,6 +1,6 @@
 """Where a job keeps its outputs."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from typing import Self
 
 
@@ -10,6 +10,7 @@ class Workspace:
 
     bronze: str
     rejects: str
+    later_deliveries: str
     silver: str
     quarantine: str
     gold: str
@@ -21,6 +22,11 @@ class Workspace:
         usual = {folder.name: f"{root.rstrip('/')}/{folder.name}" for folder in fields(cls)}
         return cls(**usual | elsewhere)
 
+    def for_delivery(self, number: int) -> Self:
+        """The same workspace, with the bronze and rejects folders of a later delivery."""
+        folder = f"{self.later_deliveries}/{number:06d}"
+        return replace(self, bronze=f"{folder}/bronze", rejects=f"{folder}/rejects")
+
     @property
     def summary_file(self) -> str:
         """The JSON array with one entry per run."""

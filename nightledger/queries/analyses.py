@@ -1,18 +1,18 @@
 """The gold tables and other analyses of each person's latest valid answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightledger.datasets import sleep
-from nightledger.operators.correlation import correlations, strongest
-from nightledger.operators.factors import group_means, variance_shares
-from nightledger.operators.frames import columns_of
+from nightledger.datasets.sleep import CORRELATIONS, LIFESTYLE, OUTCOMES, RISK, RISK_PROFILE, SLEEP
+from nightledger.operators.correlation import correlations
+from nightledger.operators.factors import group_means
 from nightledger.plans.layers import to_silver
-from nightledger.queries.layers import fresh_job
+from nightledger.queries.jobs import scratch_job
 from nightledger.queries.tables import updates, valid_responses
 
 
 def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    job = fresh_job(spark)
+    job = scratch_job(spark)
     job.publish(name, valid_responses(spark, data_dir))
     return job.gold(name)
 
@@ -34,48 +34,49 @@ def gold_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_correlations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The strongest relations between measures."""
-    return strongest(sleep.correlation_matrix(valid_responses(spark, data_dir)), count)
+    return CORRELATIONS.strongest(valid_responses(spark, data_dir), count)
 
 
 def correlations_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation table of each country on its own."""
     located = valid_responses(spark, data_dir).where("country IS NOT NULL")
-    return correlations(located, sleep.MEASURES, sleep.CORRELATION_THRESHOLD, by="country")
+    return correlations(located, CORRELATIONS.columns, CORRELATIONS.threshold, by="country")
 
 
 def lifestyle_impact_missing_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifestyle table of the later delivery alone, whose form no longer asks about naps."""
-    return sleep.lifestyle_impact(to_silver(updates(spark, data_dir), sleep.SLEEP))
+    return LIFESTYLE.build(to_silver(updates(spark, data_dir), SLEEP))
 
 
 def outcomes_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean sleep outcomes of each occupation, with and without shift work."""
     keys = ["occupation", "shift_work"]
-    return group_means(valid_responses(spark, data_dir), keys, sleep.OUTCOMES)
+    return group_means(valid_responses(spark, data_dir), keys, OUTCOMES)
 
 
 def lifestyle_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each outcome's variance each lifestyle factor explains."""
-    shares = variance_shares(
-        valid_responses(spark, data_dir), sleep.LIFESTYLE_FACTORS, list(sleep.OUTCOMES.values())
-    )
-    return shares.withColumnRenamed("factor_name", "lifestyle_factor")
+    return LIFESTYLE.variance_shares(valid_responses(spark, data_dir))
 
 
 def risk_feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each risk level lies from the healthy group on every feature."""
-    return sleep.RISK_PROFILE.separation(valid_responses(spark, data_dir), baseline="Healthy")
+    return RISK_PROFILE.separation(valid_responses(spark, data_dir), baseline="Healthy")
 
 
 def risk_prevalence_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of people at moderate or severe risk by age, BMI and gender, with all subtotals."""
     segments = ["age_group", "bmi_category", "gender"]
-    at_risk = f"count_if({sleep.RISK} IN ('Moderate', 'Severe'))"
-    figures = {
-        "sample_count": "count(*)",
-        "at_risk_count": at_risk,
-        "at_risk_share": f"{at_risk} / count(*)",
-        "avg_sleep_efficiency": "avg(sleep_efficiency)",
-    }
-    people = valid_responses(spark, data_dir).fillna("Unbinned", segments)
-    return people.cube(*segments).agg(*columns_of(figures)).fillna("All", segments)
+    at_risk = F.count_if(F.col(RISK).isin("Moderate", "Severe"))
+    return (
+        valid_responses(spark, data_dir)
+        .fillna("Unbinned", segments)
+        .cube(segments)
+        .agg(
+            F.count("*").alias("sample_count"),
+            at_risk.alias("at_risk_count"),
+            (at_risk / F.count("*")).alias("at_risk_share"),
+            F.avg("sleep_efficiency").alias("avg_sleep_efficiency"),
+        )
+        .fillna("All", segments)
+    )

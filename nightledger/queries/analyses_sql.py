@@ -120,7 +120,8 @@ LIFESTYLE_FACTOR_RANKING = f"""{WITH_RESPONSES},
 RISK_FEATURE_SEPARATION = f"""{WITH_RESPONSES}, risk_groups AS ({_RISK_GROUPS})
     SELECT own.risk_level, feature, own.mean - healthy.mean AS mean_difference,
            mean_difference / nullif(sqrt(
-               (own.scatter + healthy.scatter) / nullif(own.n + healthy.n - 2, 0)), 0) AS effect_size
+               (own.scatter + healthy.scatter) / nullif(own.n + healthy.n - 2, 0)), 0)
+               AS effect_size
     FROM risk_groups AS own JOIN risk_groups AS healthy USING (feature)
     WHERE healthy.risk_level = 'Healthy' AND own.risk_level <> 'Healthy'"""
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.datasets.sleep import SCHEMA
 from nightledger.queries.tables import csv_lines, responses
 from nightledger.sources.csv_lines import CsvLines
-from nightledger.sources.scratch import fresh_folder
+from nightledger.sources.scratch import scratch_folder
 from nightledger.sources.tables import read_csv, read_parquet, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every line and cell that ingestion cannot read, so no loss is silent."""
     problems = CsvLines(csv_lines(spark, data_dir), SCHEMA).problems()
-    folder = fresh_folder(spark, "rejects")
+    folder = scratch_folder(spark, "rejects")
     write_parquet(problems, folder)
     return read_parquet(spark, folder, problems.schema)
 
@@ -30,7 +30,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export bronze as CSV, check that no row is lost and return what the files hold."""
     bronze = responses(spark, data_dir)
-    folder = fresh_folder(spark, "export")
+    folder = scratch_folder(spark, "export")
     written = write_csv(bronze, folder)
     exported = read_csv(spark, folder, bronze.schema)
     found = exported.count()

@@ -7,13 +7,15 @@ _INTEGER_COLUMNS = [name for name in NUMBERS if ANSWER_TYPES[name] == "bigint"]
 # The common table expressions headers, lines (without headers and blanks) and csv_cells.
 CSV_CELLS = r"""
     split AS (
-        SELECT *, regexp_full_match(bare, '("([^"]|"")*"|[^",]*)(,("([^"]|"")*"|[^",]*))*') AS sound,
+        SELECT *,
+               regexp_full_match(bare, '("([^"]|"")*"|[^",]*)(,("([^"]|"")*"|[^",]*))*') AS sound,
                list_transform(
                    regexp_extract_all(bare || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
                    lambda cell: CASE WHEN cell LIKE '"%' THEN replace(cell[2:-2], '""', '"')
                                      ELSE cell END) AS texts
         FROM (SELECT *, line_id = min(line_id) OVER (PARTITION BY source_file) AS is_header,
-                     CASE WHEN is_header AND line[1] = chr(65279) THEN line[2:] ELSE line END AS bare
+                     CASE WHEN is_header AND line[1] = chr(65279) THEN line[2:]
+                          ELSE line END AS bare
               FROM survey_csv_lines WHERE replace(line, ' ', '') <> '')),
     headers AS (SELECT source_file, texts AS names FROM split WHERE is_header),
     lines AS (

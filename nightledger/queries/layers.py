@@ -1,105 +1,93 @@
 """Runs of the layered job: whole, layer by layer, and with later changes."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.datasets.sleep import DERIVED, PERSON, RISK, SCHEMA, SLEEP
-from nightledger.functions.sql import as_rows, literal, literal_array
+from nightledger.functions.columns import item_at
 from nightledger.operators.books import read_rule_book, usable_rules
 from nightledger.operators.dedup import keep_last
-from nightledger.operators.frames import stack_tables, with_expressions
-from nightledger.operators.validation import FLAG, REASON
+from nightledger.operators.enrichment import enrich
+from nightledger.operators.frames import stack_tables
+from nightledger.operators.profiling import shape
+from nightledger.operators.validation import REASON, destination
 from nightledger.plans.audits import merge_preview, monthly_snapshots
-from nightledger.plans.dataset import INGESTED_AT, Dataset
-from nightledger.plans.job import LayeredJob
+from nightledger.plans.dataset import INGESTED_AT
 from nightledger.plans.silver_store import DELIVERY
-from nightledger.plans.workspace import Workspace
-from nightledger.queries.tables import csv_lines, responses, table, table_path, updates
-from nightledger.sources.deliveries import ROW_SEQ, CsvArchive
-from nightledger.sources.scratch import fresh_folder
+from nightledger.queries.jobs import archived_csv, job_with_silver, scratch_job
+from nightledger.queries.tables import responses, table, updates
+from nightledger.sources.deliveries import ROW_SEQ
 
 log = logging.getLogger(__name__)
 
-DESTINATION = f"if({FLAG}, 'quarantine', 'silver') AS destination"
-
 # The stored responses are delivery 0 and the updates delivery 1.
 _DELIVERIES = ("survey_responses", "survey_updates")
 
 
-def fresh_job(spark: SparkSession, dataset: Dataset = SLEEP, **elsewhere: str) -> LayeredJob:
-    """The job in a new, empty workspace in the shared folder."""
-    return LayeredJob(spark, dataset, Workspace.under(fresh_folder(spark, "layers"), **elsewhere))
-
-
-def archived_csv(spark: SparkSession, data_dir: str) -> CsvArchive:
-    """The CSV deliveries as a source for the bronze layer."""
-    return CsvArchive(csv_lines(spark, data_dir), "survey_csv_lines")
-
-
-def _job_with_silver(spark: SparkSession, data_dir: str) -> LayeredJob:
-    job = fresh_job(spark, bronze=table_path(data_dir, "survey_responses"))
-    job.run(layer="silver")
-    return job
-
-
 def all_layers_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the CSV deliveries through all layers and return the counters of the stored summary."""
-    job = fresh_job(spark)
+    job = scratch_job(spark)
     job.run(archived_csv(spark, data_dir))
-    return job.counters().selectExpr("layer", "metric", "value", "status")
+    return job.counters().select("layer", "metric", "value", "status")
 
 
 def bronze_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV deliveries into bronze, typed and stamped but not cleaned, and return it."""
-    job = fresh_job(spark)
+    job = scratch_job(spark)
     job.run(archived_csv(spark, data_dir), layer="bronze")
     return job.bronze().withColumnRenamed(ROW_SEQ, "line_id")
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from stored bronze and return it: each person's latest row, if it is valid."""
-    return _job_with_silver(spark, data_dir).store.silver().drop(DELIVERY)
+    return job_with_silver(spark, data_dir).store.silver().drop(DELIVERY)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from stored bronze and return the rows that it refused, with their reasons."""
-    return _job_with_silver(spark, data_dir).store.quarantine().drop(DELIVERY)
+    return job_with_silver(spark, data_dir).store.quarantine().drop(DELIVERY)
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold from stored silver and return every numeric cell of the published files."""
-    job = _job_with_silver(spark, data_dir)
-    cells = []
+    job = job_with_silver(spark, data_dir)
+    cells = {}
     for name, row_count in job.run(layer="gold").layers["gold"].items():
         published = job.gold(name)
         log.info("%s has %d rows and %d columns", name, row_count, len(published.columns))
-        first, second, *measures = published.columns
-        cells.append(
-            published.selectExpr(
-                f"{literal(name)} AS dataset",
-                f"{first} AS name_1",
-                f"{second} AS name_2",
-                as_rows({"measure": literal(cell), "value": f"double({cell})"} for cell in measures),
-            )
-        )
-    return reduce(DataFrame.unionByName, cells)
+        by_cell = published.unpivot(published.columns[:2], None, "measure", "value")
+        cells[name] = by_cell.toDF("name_1", "name_2", "measure", "value")
+    return stack_tables(cells, origin="dataset")
+
+
+def stored_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold, and count the rows and columns that each stored table really has."""
+    job = job_with_silver(spark, data_dir)
+    job.run(layer="gold")
+    tables = {
+        "bronze": job.bronze(),
+        "silver": job.store.silver().drop(DELIVERY),
+        "quarantine": job.store.quarantine().drop(DELIVERY),
+        **{name: job.gold(name) for name in SLEEP.gold},
+    }
+    return stack_tables({name: shape(rows) for name, rows in tables.items()}, origin="table_name")
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later delivery into stored silver and tell where each person ends up, and why."""
-    store = _job_with_silver(spark, data_dir).store
+    store = job_with_silver(spark, data_dir).store
     store.merge(updates(spark, data_dir), delivery=1)
-    origin = f"{literal_array(_DELIVERIES)}[{DELIVERY}] AS origin"
-    return store.rows().selectExpr(
-        PERSON, origin, ROW_SEQ, INGESTED_AT, "nap_duration_mins", DESTINATION, REASON, *DERIVED
+    origin = item_at(_DELIVERIES, DELIVERY).alias("origin")
+    return store.rows().select(
+        PERSON, origin, ROW_SEQ, INGESTED_AT, "nap_duration_mins", destination(), REASON, *DERIVED
     )
 
 
 def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold, merge the later delivery, publish again and return the lifestyle table."""
-    job = _job_with_silver(spark, data_dir)
+    job = job_with_silver(spark, data_dir)
     job.run(layer="gold")
     job.merge(updates(spark, data_dir), delivery=1, label=_DELIVERIES[1])
     return job.gold("gold_lifestyle_impact")
@@ -108,23 +96,21 @@ def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_release(spark: SparkSession, data_dir: str, rule_set: str = "lenient") -> DataFrame:
     """Check the quarantine against a set from the rule book and move what passes to silver."""
     rules = usable_rules(read_rule_book(table(spark, data_dir, "rule_book"), SCHEMA), rule_set)
-    checked = _job_with_silver(spark, data_dir).store.release(rules)
-    return checked.selectExpr(
-        ROW_SEQ, PERSON, f"{REASON} AS old_reason", "broken_rules", "broken_rules = 0 AS released"
-    )
+    checked = job_with_silver(spark, data_dir).store.release(rules)
+    released = (F.col("broken_rules") == 0).alias("released")
+    old_reason = F.col(REASON).alias("old_reason")
+    return checked.select(ROW_SEQ, PERSON, old_reason, "broken_rules", released)
 
 
 def silver_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who would enter, leave or change in silver with the later delivery, and their risk levels."""
-    changes = merge_preview(responses(spark, data_dir), updates(spark, data_dir), SLEEP, [RISK])
-    return changes.withColumnsRenamed(
-        {f"{RISK}_before": "risk_before", f"{RISK}_after": "risk_after"}
-    )
+    stored, delivered = responses(spark, data_dir), updates(spark, data_dir)
+    return merge_preview(stored, delivered, SLEEP, watched={"risk": RISK})
 
 
 def silver_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of silver and quarantine, and the severe cases, as of the end of each month."""
-    severe = {"severe_rows": f"{RISK} = 'Severe'"}
+    severe = {"severe_rows": F.col(RISK) == "Severe"}
     return monthly_snapshots(responses(spark, data_dir), SLEEP, severe)
 
 
@@ -135,7 +121,7 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bands and the sleep efficiency of every row, valid or not."""
-    return with_expressions(responses(spark, data_dir), DERIVED).selectExpr(ROW_SEQ, *DERIVED)
+    return enrich(responses(spark, data_dir), DERIVED).select(ROW_SEQ, *DERIVED)
 
 
 def union_form_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,16 +20,20 @@ _GOLD_SIZES = union_all(
     f"SELECT 'gold', '{name}', count(*) FROM ({rows})" for name, rows in GOLD_TABLES.items()
 )
 
-ALL_LAYERS_RUN = f"""
-    WITH {CSV_CELLS}, bronze AS ({CSV_ROWS}), {layers(checked("bronze"), "line_id DESC")}
+# The counters of a whole run, from the relations checked, latest and silver.
+RUN_COUNTERS = f"""
     SELECT *, 'success' AS status FROM (
-        SELECT 'bronze' AS layer, 'rows_in' AS metric, count(*) AS value FROM bronze
-        UNION ALL SELECT 'bronze', 'rows_out', count(*) FROM bronze
-        UNION ALL SELECT 'silver', 'rows_in', count(*) FROM bronze
+        SELECT 'bronze' AS layer, 'rows_in' AS metric, count(*) AS value FROM checked
+        UNION ALL SELECT 'bronze', 'rows_out', count(*) FROM checked
+        UNION ALL SELECT 'silver', 'rows_in', count(*) FROM checked
         UNION ALL SELECT 'silver', 'rows_valid', count(*) FROM silver
         UNION ALL SELECT 'silver', 'rows_quarantined', count(*) FROM latest WHERE _is_quarantined
         UNION ALL {_GOLD_SIZES})"""
 
+ALL_LAYERS_RUN = f"""
+    WITH {CSV_CELLS}, bronze AS ({CSV_ROWS}), {layers(checked("bronze"), "line_id DESC")}
+    {RUN_COUNTERS}"""
+
 SILVER_BUILD = f"{WITH_RESPONSES} SELECT * FROM silver"
 
 SILVER_QUARANTINE = f"{WITH_RESPONSES} SELECT * FROM latest WHERE _is_quarantined"
@@ -43,6 +47,20 @@ _GOLD_CELLS = union_all(
 
 GOLD_PUBLISH = f"{WITH_RESPONSES} {_GOLD_CELLS}"
 
+_STORED_TABLES = {
+    "bronze": ("FROM survey_responses", 36),
+    "silver": ("FROM silver", 40),
+    "quarantine": ("FROM latest WHERE _is_quarantined", 42),
+    "gold_correlation_matrix": (GOLD_TABLES["gold_correlation_matrix"], 4),
+    "gold_lifestyle_impact": (GOLD_TABLES["gold_lifestyle_impact"], 6),
+    "gold_risk_profiles": (GOLD_TABLES["gold_risk_profiles"], 5),
+}
+
+STORED_TABLE_SHAPES = WITH_RESPONSES + union_all(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, {width} AS column_count FROM ({rows})"
+    for name, (rows, width) in _STORED_TABLES.items()
+)
+
 SILVER_INCREMENTAL_MERGE = f"""{WITH_BOTH_DELIVERIES}
     SELECT person_id, origin, row_seq, _ingested_at, nap_duration_mins,
            CASE WHEN _is_quarantined THEN 'quarantine' ELSE 'silver' END AS destination,

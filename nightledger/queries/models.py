@@ -1,15 +1,15 @@
 """Models of each person's latest valid answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.datasets.sleep import MEASURES, PERSON, RISK, RISK_FEATURES, RISK_LEVELS, SLEEP
 from nightledger.models.discriminant import Discriminant
 from nightledger.models.linear import least_squares, mahalanobis_distances, principal_components
 from nightledger.models.segments import assign_segments
-from nightledger.operators.frames import aggregate
 from nightledger.plans.layers import to_silver
 from nightledger.queries.tables import updates, valid_responses
-from nightledger.sources.scratch import fresh_folder
+from nightledger.sources.scratch import scratch_folder
 from nightledger.sources.tables import read_parquet, write_parquet
 
 SEGMENT_FEATURES = (
@@ -37,20 +37,20 @@ UNUSUAL_DISTANCE = 37.7
 
 def sleeper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster people into kinds of sleeper, store each person's segment and describe them."""
-    people = valid_responses(spark, data_dir).selectExpr(PERSON, RISK, *SEGMENT_FEATURES)
+    people = valid_responses(spark, data_dir).select(PERSON, RISK, *SEGMENT_FEATURES)
     assigned = assign_segments(people, SEGMENT_FEATURES, RISK, RISK_LEVELS, SEGMENT_ITERATIONS)
-    folder = fresh_folder(spark, "segments")
+    folder = scratch_folder(spark, "segments")
     write_parquet(assigned, folder)
-    return aggregate(
-        read_parquet(spark, folder, assigned.schema),
-        ["segment_no"],
-        {
-            "member_count": "count(*)",
-            "avg_sleep_duration": "avg(sleep_duration_hrs)",
-            "avg_sleep_quality": "avg(sleep_quality_score)",
-            "avg_stress": "avg(stress_score)",
-            "severe_share": f"count_if({RISK} = 'Severe') / count(*)",
-        },
+    return (
+        read_parquet(spark, folder, assigned.schema)
+        .groupBy("segment_no")
+        .agg(
+            F.count("*").alias("member_count"),
+            F.avg("sleep_duration_hrs").alias("avg_sleep_duration"),
+            F.avg("sleep_quality_score").alias("avg_sleep_quality"),
+            F.avg("stress_score").alias("avg_stress"),
+            (F.count_if(F.col(RISK) == "Severe") / F.count("*")).alias("severe_share"),
+        )
     )
 
 
@@ -67,12 +67,13 @@ def sleep_quality_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn risk levels from the stored responses and predict those of the later delivery."""
     model = Discriminant.fit(valid_responses(spark, data_dir), RISK_FEATURES, RISK, RISK_LEVELS)
-    return model.predict(to_silver(updates(spark, data_dir), SLEEP)).selectExpr(
-        PERSON, f"{RISK} AS actual_risk", "prediction AS predicted_risk", "confidence"
+    scored = model.predict(to_silver(updates(spark, data_dir), SLEEP))
+    return scored.select(PERSON, RISK, "prediction", "confidence").withColumnsRenamed(
+        {RISK: "actual_risk", "prediction": "predicted_risk"}
     )
 
 
 def unusual_response_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How implausible each person's combination of answers is, though every single one is legal."""
     distances = mahalanobis_distances(valid_responses(spark, data_dir), PERSON, RISK_FEATURES)
-    return distances.selectExpr("*", f"squared_distance > {UNUSUAL_DISTANCE}D AS is_unusual")
+    return distances.withColumn("is_unusual", F.col("squared_distance") > UNUSUAL_DISTANCE)

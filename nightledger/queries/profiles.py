@@ -5,9 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.datasets.sleep import MEASURES, PERSON, RULES, SCHEMA, TEXT_ANSWERS
-from nightledger.operators import profiling
 from nightledger.operators.books import read_bin_book
-from nightledger.operators.histograms import bin_counts, clipped_ranges
+from nightledger.operators.clipping import clipped_ranges
+from nightledger.operators.histograms import bin_counts, category_counts
+from nightledger.operators.profiling import column_profile, drift, first_rows
+from nightledger.operators.sketches import approximate_percentiles, frequent_keys, monthly_distinct
 from nightledger.plans.dataset import BATCH_ID, INGESTED_AT
 from nightledger.queries.tables import responses, table
 from nightledger.sources.deliveries import ROW_SEQ
@@ -17,25 +19,25 @@ log = logging.getLogger(__name__)
 
 def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows in loading order."""
-    return profiling.first_rows(responses(spark, data_dir), [ROW_SEQ])
+    return first_rows(responses(spark, data_dir), [ROW_SEQ])
 
 
 def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, gaps and exact distribution of every answer; the preview goes to the log."""
     for row in raw_preview(spark, data_dir).collect():
         log.info("Preview: %s", row.asDict())
-    return profiling.column_profile(responses(spark, data_dir).selectExpr(*SCHEMA.names))
+    return column_profile(responses(spark, data_dir).select(SCHEMA.names))
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of every measure, from a single pass."""
     percentiles = (1, 25, 50, 75, 99)
-    return profiling.approximate_percentiles(responses(spark, data_dir), MEASURES, percentiles)
+    return approximate_percentiles(responses(spark, data_dir), MEASURES, percentiles)
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the text answers, with its count and whether validation accepts it."""
-    return profiling.category_counts(responses(spark, data_dir), TEXT_ANSWERS, RULES)
+    return category_counts(responses(spark, data_dir), TEXT_ANSWERS, RULES)
 
 
 def bin_book_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +48,12 @@ def bin_book_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each batch's measures differ from the whole table's, to find empty or misscaled ones."""
-    return profiling.drift(responses(spark, data_dir), BATCH_ID, MEASURES)
+    return drift(responses(spark, data_dir), BATCH_ID, MEASURES)
 
 
 def approx_distinct_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people answered in each month, and up to its end."""
-    months = profiling.monthly_distinct(responses(spark, data_dir), PERSON, INGESTED_AT)
+    months = monthly_distinct(responses(spark, data_dir), PERSON, INGESTED_AT)
     return months.withColumnsRenamed(
         {"in_month": "approx_people", "to_date": "approx_people_to_date"}
     )
@@ -59,7 +61,7 @@ def approx_distinct_respondents(spark: SparkSession, data_dir: str) -> DataFrame
 
 def frequent_respondents(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Ids with a suspicious share of all rows: shared accounts, which deduplication collapses."""
-    frequent = profiling.frequent_keys(responses(spark, data_dir), PERSON, share)
+    frequent = frequent_keys(responses(spark, data_dir), PERSON, share)
     return frequent.withColumnRenamed("row_count", "approx_rows")
 
 

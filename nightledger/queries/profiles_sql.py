@@ -12,18 +12,24 @@ from nightledger.queries.tables_sql import (
     union_all,
 )
 
+
+def profile_table(table: str, types: dict[str, str]) -> str:
+    """The profile of each column, given with its type."""
+    return union_all(
+        f"""SELECT '{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count,
+                   count({name}) AS non_null_count, avg(x) AS mean_value,
+                   stddev_samp(x) AS std_value, min(x) AS min_value, quantile_cont(x, 0.25) AS p25,
+                   quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value
+            FROM (SELECT *, {"NULL" if kind == "string" else name}::DOUBLE AS x FROM {table})"""
+        for name, kind in types.items()
+    )
+
+
 RAW_PREVIEW = f"""{WITH_RESPONSES}
     SELECT * EXCLUDE (_is_quarantined, _quarantine_reason, {DERIVED_NAMES})
     FROM checked ORDER BY row_seq LIMIT 5"""
 
-RAW_PROFILE_REPORT = WITH_RESPONSES + union_all(
-    f"""SELECT '{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count,
-               count({name}) AS non_null_count, avg(x) AS mean_value, stddev_samp(x) AS std_value,
-               min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
-               quantile_cont(x, 0.75) AS p75, max(x) AS max_value
-        FROM (SELECT {name}, {"NULL" if kind == "string" else name}::DOUBLE AS x FROM checked)"""
-    for name, kind in ANSWER_TYPES.items()
-)
+RAW_PROFILE_REPORT = WITH_RESPONSES + profile_table("checked", ANSWER_TYPES)
 
 CATEGORY_VALUE_COUNTS = WITH_RESPONSES + union_all(
     f"""SELECT '{name}' AS column_name, {name} AS value, count(*) AS row_count,

@@ -1,6 +1,7 @@
 """Validation findings and audits of the bronze layer."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.datasets.sleep import PERSON, RULES, SCHEMA, SLEEP
 from nightledger.operators.books import read_rule_book, try_rule_book
@@ -18,7 +19,7 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's verdict and all its reasons."""
-    return _flagged(spark, data_dir).selectExpr(ROW_SEQ, PERSON, FLAG, REASON)
+    return _flagged(spark, data_dir).select(ROW_SEQ, PERSON, FLAG, REASON)
 
 
 def validation_debug_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def validation_debug_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_sample(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The first failing rows in loading order, for a quick look."""
     failing = quarantined_rows(_flagged(spark, data_dir))
-    shown = failing.selectExpr(ROW_SEQ, PERSON, "age", "bmi", f"{REASON} AS reason")
+    shown = failing.select(ROW_SEQ, PERSON, "age", "bmi", F.col(REASON).alias("reason"))
     return first_rows(shown, [ROW_SEQ], count)
 
 
@@ -38,7 +39,7 @@ def stratified_review_sample(
 ) -> DataFrame:
     """A repeatable random sample of failing rows that covers every combination of reasons."""
     drawn = sample_by_reason(_flagged(spark, data_dir), ROW_SEQ, size, seed)
-    return drawn.selectExpr(ROW_SEQ, PERSON, f"{REASON} AS reason", "stratum_rows")
+    return drawn.select(ROW_SEQ, PERSON, F.col(REASON).alias("reason"), "stratum_rows")
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,20 @@
 
 from nightledger.queries.tables_sql import ANSWERS, CHECKS, RULE_BREACHES, WITH_RESPONSES, union_all
 
+
+def failure_table(table: str, checks: dict[str, str]) -> str:
+    """The failure counts of each check, given by its reason."""
+    broken = " + ".join(f"(({check}) IS NOT TRUE)::INTEGER" for check in checks.values())
+    return union_all(
+        f"""SELECT '{reason}' AS reason, count(*) FILTER (({check}) IS NOT TRUE) AS failed_rows,
+                   count(*) FILTER ({reason.split()[0]} IS NULL) AS null_rows,
+                   count(*) FILTER (({check}) IS NOT TRUE AND {broken} = 1) AS sole_rows,
+                   failed_rows / nullif(count(*), 0) AS failure_rate
+            FROM {table}"""
+        for reason, check in checks.items()
+    )
+
+
 VALIDATE_RESPONSES = f"""{WITH_RESPONSES}
     SELECT row_seq, person_id, _is_quarantined, _quarantine_reason FROM checked"""
 
@@ -16,14 +30,7 @@ FLAGGED_SAMPLE = f"""{WITH_RESPONSES}
     SELECT row_seq, person_id, age, bmi, _quarantine_reason AS reason
     FROM checked WHERE _is_quarantined ORDER BY row_seq LIMIT 20"""
 
-RULE_FAILURE_COUNTS = WITH_RESPONSES + union_all(
-    f"""SELECT '{reason}' AS reason, count(*) FILTER (({check}) IS NOT TRUE) AS failed_rows,
-               count(*) FILTER ({reason.split()[0]} IS NULL) AS null_rows,
-               count(*) FILTER (_quarantine_reason = '{reason}') AS sole_rows,
-               failed_rows / nullif(count(*), 0) AS failure_rate
-        FROM checked"""
-    for reason, check in CHECKS.items()
-)
+RULE_FAILURE_COUNTS = WITH_RESPONSES + failure_table("checked", CHECKS)
 
 RULE_BOOK_TRIAL = f"""{WITH_RESPONSES}, {RULE_BREACHES}
     SELECT rule_id, rule_set, is_usable,

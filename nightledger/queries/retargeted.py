@@ -1,4 +1,4 @@
-"""The same job and operators on other data: orders, order lines and user events."""
+"""The same job and operators on other data: orders, order lines, parts and user events."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,29 +6,56 @@ from nightledger.datasets.orders import ORDERS
 from nightledger.functions.bins import Bins
 from nightledger.operators.correlation import correlations
 from nightledger.operators.dedup import keep_last
-from nightledger.operators.factors import factor_impact
-from nightledger.operators.frames import with_expressions
+from nightledger.operators.enrichment import enrich
+from nightledger.operators.factors import FactorImpact, group_means
 from nightledger.operators.groups import GroupProfile
-from nightledger.operators.validation import REASON
-from nightledger.queries.layers import DESTINATION, fresh_job
+from nightledger.operators.profiling import column_profile
+from nightledger.operators.quality import rule_failures
+from nightledger.operators.validation import REASON, InRange, NotNull, OneOf, destination
+from nightledger.queries.jobs import scratch_job
 from nightledger.queries.tables import table, table_path
 from nightledger.sources.deliveries import ParquetExport
 
 LINE_MEASURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
-LINE_FACTORS = ("l_returnflag", "l_linestatus", "l_linenumber", "quantity_band")
-LINE_OUTCOMES = {"avg_price": "l_extendedprice", "avg_quantity": "l_quantity"}
+
+LINE_RULES = (
+    InRange("l_quantity", 1, 45),
+    InRange("l_extendedprice", low=1_000),
+    InRange("l_discount", 0, 0.08),
+    OneOf("l_returnflag", ("A", "N", "R")),
+    NotNull("l_partkey"),
+)
+
 QUANTITY_BANDS = Bins(
     "l_quantity", (0, 10, 30, 50), ("Small", "Medium", "Large"), right_closed=True
 )
+LINE_IMPACT = FactorImpact(
+    factors=("l_returnflag", "l_linestatus", "l_linenumber", "quantity_band"),
+    outcomes={"avg_price": "l_extendedprice", "avg_quantity": "l_quantity"},
+    level_orders={"quantity_band": QUANTITY_BANDS.labels},
+)
+
+SIZE_BANDS = Bins("p_size", (1, 10, 25, 51), ("Small", "Medium", "Large"))
 
 EVENT_TYPES = ("view", "click", "signup", "purchase", "error", "refund")
+EVENT_PROFILE = GroupProfile("event_type", EVENT_TYPES, ["value"], label="event_type")
 
 
 def orders_layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the orders through bronze and silver, and tell where each customer's latest went."""
-    job = fresh_job(spark, ORDERS)
+    job = scratch_job(spark, ORDERS)
     job.run(ParquetExport(spark, table_path(data_dir, "orders")))
-    return job.store.rows().selectExpr("o_orderkey", "o_custkey", "price_band", DESTINATION, REASON)
+    return job.store.rows().select("o_orderkey", "o_custkey", "price_band", destination(), REASON)
+
+
+def lineitem_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many order lines fall outside the usual amounts, flags and references."""
+    return rule_failures(table(spark, data_dir, "lineitem"), LINE_RULES)
+
+
+def lineitem_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact distribution of the amounts of order lines, whose prices hardly ever repeat."""
+    return column_profile(table(spark, data_dir, "lineitem").select(*LINE_MEASURES))
 
 
 def lineitem_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +65,18 @@ def lineitem_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineitem_factor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean price and quantity of order lines by flag, status, line number and size."""
-    bands = {"quantity_band": QUANTITY_BANDS.label}
-    lines = with_expressions(table(spark, data_dir, "lineitem"), bands)
-    label_orders = {"quantity_band": QUANTITY_BANDS.labels}
-    return factor_impact(lines, LINE_FACTORS, LINE_OUTCOMES, label_orders)
+    lines = enrich(table(spark, data_dir, "lineitem"), {"quantity_band": QUANTITY_BANDS})
+    return LINE_IMPACT.build(lines)
+
+
+def part_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and mean price of small, medium and large parts."""
+    parts = enrich(table(spark, data_dir, "part"), {"size_band": SIZE_BANDS})
+    return group_means(parts, ["size_band"], {"avg_price": "p_retailprice"})
 
 
 def events_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of the value of each user's latest event of each type."""
     events = table(spark, data_dir, "events")
     latest = keep_last(events, ["user_id", "event_type"], ["ts", "event_id", "value"])
-    profile = GroupProfile("event_type", EVENT_TYPES, ["value"], label="event_type")
-    return profile.of_rows(latest).drop("feature")
+    return EVENT_PROFILE.build(latest).drop("feature")

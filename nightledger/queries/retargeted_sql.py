@@ -1,9 +1,11 @@
 """The results of ``retargeted``, in DuckDB's SQL."""
 
 from nightledger.queries.analyses_sql import correlation_table
+from nightledger.queries.profiles_sql import profile_table
+from nightledger.queries.quality_sql import failure_table
 from nightledger.queries.tables_sql import rounded, union_all, without_nan
 
-ORDERS_LAYERED_RUN = """
+ORDERS_LAYERED_RUN = f"""
     SELECT o_orderkey, o_custkey,
            CASE WHEN o_totalprice >= 0 AND o_totalprice < 100000 THEN 'Low'
                 WHEN o_totalprice >= 100000 AND o_totalprice < 300000 THEN 'Medium'
@@ -16,30 +18,50 @@ ORDERS_LAYERED_RUN = """
               CASE WHEN (o_orderstatus IN ('F', 'O')) IS NOT TRUE
                    THEN 'o_orderstatus invalid value' END,
               CASE WHEN o_custkey IS NULL THEN 'o_custkey is null' END) AS why
-          FROM orders)
+          FROM (SELECT * REPLACE ({without_nan("o_totalprice")} AS o_totalprice) FROM orders))
     QUALIFY row_number() OVER (
         PARTITION BY o_custkey ORDER BY o_orderdate DESC NULLS LAST, o_orderkey DESC) = 1"""
 
-LINEITEM_CORRELATIONS = correlation_table(
-    "lineitem", ["l_quantity", "l_extendedprice", "l_discount", "l_tax"], 0
+_AMOUNTS = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
+
+_WITH_LINES = f"""
+    WITH lines AS (
+        SELECT *, CASE WHEN l_quantity > 0 AND l_quantity <= 10 THEN 'Small'
+                       WHEN l_quantity > 10 AND l_quantity <= 30 THEN 'Medium'
+                       WHEN l_quantity > 30 AND l_quantity <= 50 THEN 'Large' END AS quantity_band
+        FROM (SELECT * REPLACE ({", ".join(f"{without_nan(name)} AS {name}" for name in _AMOUNTS)})
+              FROM lineitem))"""
+
+LINEITEM_RULE_FAILURES = _WITH_LINES + failure_table(
+    "lines",
+    {
+        "l_quantity out of range": "l_quantity BETWEEN 1 AND 45",
+        "l_extendedprice out of range": "l_extendedprice >= 1000",
+        "l_discount out of range": "l_discount BETWEEN 0 AND 0.08",
+        "l_returnflag invalid value": "l_returnflag IN ('A', 'N', 'R')",
+        "l_partkey is null": "l_partkey IS NOT NULL",
+    },
 )
 
-LINEITEM_FACTOR_IMPACT = f"""
-    WITH banded AS (
-        SELECT *, {without_nan("l_extendedprice")} AS price,
-               {without_nan("l_quantity")} AS quantity,
-               CASE WHEN quantity > 0 AND quantity <= 10 THEN 'Small'
-                    WHEN quantity > 10 AND quantity <= 30 THEN 'Medium'
-                    WHEN quantity > 30 AND quantity <= 50 THEN 'Large' END AS quantity_band
-        FROM lineitem)""" + union_all(
+LINEITEM_PROFILE = _WITH_LINES + profile_table("lines", dict.fromkeys(_AMOUNTS, "double"))
+
+LINEITEM_CORRELATIONS = _WITH_LINES + correlation_table("lines", _AMOUNTS, 0)
+
+LINEITEM_FACTOR_IMPACT = _WITH_LINES + union_all(
     f"""SELECT '{factor}' AS factor_name, {factor}::VARCHAR AS factor_level,
-               {rounded("avg(price)", 2)} AS avg_price,
-               {rounded("avg(quantity)", 2)} AS avg_quantity,
-               count(*) AS sample_count
-        FROM banded WHERE {factor} IS NOT NULL GROUP BY {factor}"""
+               {rounded("avg(l_extendedprice)", 2)} AS avg_price,
+               {rounded("avg(l_quantity)", 2)} AS avg_quantity, count(*) AS sample_count
+        FROM lines WHERE {factor} IS NOT NULL GROUP BY {factor}"""
     for factor in ("l_returnflag", "l_linestatus", "l_linenumber", "quantity_band")
 )
 
+PART_SIZE_BANDS = f"""
+    SELECT CASE WHEN p_size < 10 THEN 'Small' WHEN p_size < 25 THEN 'Medium' ELSE 'Large' END
+               AS size_band,
+           {rounded("avg(price)", 2)} AS avg_price, count(*) AS sample_count
+    FROM (SELECT p_size, {without_nan("p_retailprice")} AS price FROM part)
+    WHERE p_size BETWEEN 1 AND 50 GROUP BY size_band"""
+
 EVENTS_LATEST_PROFILE = f"""
     WITH latest AS (
         SELECT event_type, event_id, {without_nan("value")} AS x FROM events

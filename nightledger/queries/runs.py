@@ -1,11 +1,12 @@
 """Reports on the logs and run summaries of all sites."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.queries.tables import log_lines, summary_writes, table
-from nightledger.runs import records, reports, summaries
+from nightledger.runs import records, reports, summaries, writes
 from nightledger.runs.templates import message_templates
-from nightledger.sources.scratch import fresh_folder
+from nightledger.sources.scratch import scratch_folder
 from nightledger.sources.tables import write_parquet
 
 _OUTCOME = ("source_file", "status", "elapsed_seconds", "rows_valid")
@@ -16,7 +17,7 @@ def _stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.apply_writes(_stored_entries(spark, data_dir), summary_writes(spark, data_dir))
+    return writes.apply_writes(_stored_entries(spark, data_dir), summary_writes(spark, data_dir))
 
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +27,9 @@ def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_run_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run of every record, and whether the record names it itself."""
-    own_ids = log_parse(spark, data_dir).selectExpr(
-        "line_id", *records.RUN, "run_id IS NOT NULL AS has_own_id"
-    )
-    return records.attribute_runs(own_ids).selectExpr(*own_ids.columns)
+    has_own_id = F.isnotnull("run_id").alias("has_own_id")
+    own_ids = log_parse(spark, data_dir).select("line_id", *records.RUN, has_own_id)
+    return records.attribute_runs(own_ids).select(own_ids.columns)
 
 
 def log_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def log_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary files as a typed history of runs."""
     entries = _stored_entries(spark, data_dir)
-    return entries.selectExpr("site_id", "position", "run_id", "started_at", *_OUTCOME)
+    return entries.select("site_id", "position", "run_id", "started_at", *_OUTCOME)
 
 
 def summary_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,8 @@ def summary_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the sent summaries to the stored files, store the new files and list their entries."""
     entries = _current_entries(spark, data_dir)
-    write_parquet(summaries.as_files(entries), fresh_folder(spark, "summary-files"))
-    return entries.selectExpr("site_id", "position", "run_id", *_OUTCOME, "origin")
+    write_parquet(summaries.as_files(entries), scratch_folder(spark, "summary-files"))
+    return entries.select("site_id", "position", "run_id", *_OUTCOME, "origin")
 
 
 def run_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +94,4 @@ def run_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes, median duration and quarantine rate of each day's runs."""
-    return summaries.daily_health(summary_writes(spark, data_dir))
+    return writes.daily_health(summary_writes(spark, data_dir))

@@ -172,8 +172,8 @@ RUN_SUMMARY_UPSERT = f"""
                 WHERE site_id = writes.site_id AND run_id = writes.run_id) AS position
         FROM ({LATEST_WRITES}) AS writes)
     SELECT site_id,
-           (row_number() OVER (
-               PARTITION BY site_id ORDER BY position NULLS LAST, first_write))::INTEGER AS position,
+           row_number() OVER (
+               PARTITION BY site_id ORDER BY position NULLS LAST, first_write)::INTEGER AS position,
            run_id, source_file, status, elapsed_seconds, rows_valid, origin
     FROM (SELECT *, 'stored' AS origin FROM stored ANTI JOIN written USING (site_id, position)
           UNION ALL BY NAME SELECT * FROM written)"""

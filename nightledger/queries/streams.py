@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.datasets.sleep import DERIVED, PERSON, RISK, RISK_PROFILE, SLEEP
 from nightledger.plans.dataset import INGESTED_AT
 from nightledger.queries.tables import csv_lines, log_lines, responses, summary_writes
+from nightledger.runs.records import RUN
+from nightledger.runs.writes import gold_rows
 from nightledger.sources.deliveries import ROW_SEQ
-from nightledger.sources.scratch import fresh_folder
+from nightledger.sources.scratch import scratch_folder
 from nightledger.streaming.layers import BronzeIngest, LiveProfile, SilverUpsert, ValidationRouter
 from nightledger.streaming.replay import replay_files, replay_in_order, replay_shuffled
 from nightledger.streaming.runs import AlertFilter, LevelCounter, RunFollower, SummaryUpsert
@@ -14,28 +16,28 @@ from nightledger.streaming.runs import AlertFilter, LevelCounter, RunFollower, S
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV files as they land, and report what was stored for each."""
-    job = BronzeIngest(spark, fresh_folder(spark, "stream"), SLEEP)
+    job = BronzeIngest(spark, scratch_folder(spark, "stream"), SLEEP)
     replay_files(job, csv_lines(spark, data_dir))
     return job.file_report().withColumnRenamed("key_count", "person_count")
 
 
 def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving rows by their validity, and report each day's quality."""
-    job = ValidationRouter(spark, fresh_folder(spark, "stream"), SLEEP)
+    job = ValidationRouter(spark, scratch_folder(spark, "stream"), SLEEP)
     replay_shuffled(job, responses(spark, data_dir), ROW_SEQ)
     return job.daily_quality()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver current from rows that arrive out of order, and return who is in it."""
-    job = SilverUpsert(spark, fresh_folder(spark, "stream"), SLEEP)
+    job = SilverUpsert(spark, scratch_folder(spark, "stream"), SLEEP)
     replay_shuffled(job, responses(spark, data_dir), ROW_SEQ)
-    return job.store.silver().selectExpr(PERSON, ROW_SEQ, INGESTED_AT, RISK, *DERIVED)
+    return job.store.silver().select(PERSON, ROW_SEQ, INGESTED_AT, RISK, *DERIVED)
 
 
 def stream_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the risk profiles current while answers replace earlier ones, and return them."""
-    folder = fresh_folder(spark, "stream")
+    folder = scratch_folder(spark, "stream")
     job = LiveProfile(spark, folder, SLEEP, RISK_PROFILE, "gold_risk_profiles")
     replay_shuffled(job, responses(spark, data_dir), ROW_SEQ)
     return job.published()
@@ -43,14 +45,14 @@ def stream_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_follow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the growing logs, and return every run's size, current layer and status."""
-    job = RunFollower(spark, fresh_folder(spark, "stream"))
+    job = RunFollower(spark, scratch_folder(spark, "stream"))
     replay_in_order(job, log_lines(spark, data_dir), "line_id")
     return job.runs()
 
 
 def stream_log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving log records by level and layer, and return the final counts."""
-    job = LevelCounter(spark, fresh_folder(spark, "stream"))
+    job = LevelCounter(spark, scratch_folder(spark, "stream"))
     replay_shuffled(job, log_lines(spark, data_dir), "line_id")
     return job.counts()
 
@@ -59,18 +61,17 @@ def stream_log_alerts(
     spark: SparkSession, data_dir: str, level: str = "error", text: str = "FAILED"
 ) -> DataFrame:
     """Deliver each matching log record once, by default the errors about failures."""
-    job = AlertFilter(spark, fresh_folder(spark, "stream"), level, text)
+    job = AlertFilter(spark, scratch_folder(spark, "stream"), level, text)
     replay_shuffled(job, log_lines(spark, data_dir), "line_id")
     return job.alerts()
 
 
 def stream_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each run's latest summary from repeated and late writes, and return its key figures."""
-    job = SummaryUpsert(spark, fresh_folder(spark, "stream"))
+    job = SummaryUpsert(spark, scratch_folder(spark, "stream"))
     replay_shuffled(job, summary_writes(spark, data_dir), "write_id")
-    add_known = "(total, size) -> coalesce(total + size, total, size)"
-    return job.summaries().selectExpr(
-        *("site_id", "run_id", "write_id", "started_at", "status", "elapsed_seconds"),
-        "layers.silver.rows_quarantined",
-        f"aggregate(layers.gold.row_count, bigint(NULL), {add_known}) AS gold_rows",
+    return job.summaries().select(
+        *RUN,
+        *("write_id", "started_at", "status", "elapsed_seconds", "layers.silver.rows_quarantined"),
+        gold_rows().alias("gold_rows"),
     )

@@ -100,8 +100,8 @@ def union_all(selects) -> str:
 
 
 def without_nan(value: str) -> str:
-    """Null for NaN. DuckDB would optimize a comparison with NaN away by Parquet's statistics."""
-    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+    """Null for NaN. DuckDB drops direct tests for it, as Parquet's statistics never show NaN."""
+    return f"CASE WHEN {value}::VARCHAR NOT LIKE '%nan' THEN {value} END"
 
 
 def rounded(value: str, decimals: int) -> str:

@@ -12,17 +12,23 @@ Shorter lines, such as those of a traceback, are not records.
 """
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import all_of, evaluated_once, is_in, literal, named
+from nightledger.functions.columns import all_of, evaluated_once
 from nightledger.functions.text import mentions, strip
 from nightledger.functions.times import parse_utc_time
 from nightledger.operators.ordered import carry_forward
 
 FIELD_SEPARATOR = " | "
+CURRENT_LAYOUT = 7
+OLDEST_LAYOUT = 5
+
 LAYERS = ("bronze", "silver", "gold")
 GENERAL_LAYER = "general"
+LEVELS = ("debug", "info", "warning", "error")
 ALL_LEVELS = "all"
 
 # Run ids are unique only within a site.
@@ -40,95 +46,101 @@ STATUS_PHRASES = {
 }
 STILL_RUNNING = "running"
 
-# Expressions over a record.
-IS_RECORD = "layout IS NOT NULL"
-IS_REAL_RUN = f"NOT {is_in('run_id', (BETWEEN_RUNS, NO_RUN))}"
-SEVERITY = """CASE
-    WHEN level IN ('debug', 'info', 'warning', 'error') THEN level
-    WHEN level = 'critical' THEN 'error'
-    ELSE 'other'
-END"""
-ANNOUNCED_STATUS = "CASE {} END".format(
-    " ".join(
-        f"WHEN {mentions('msg', phrase)} THEN {literal(status)}"
-        for phrase, status in STATUS_PHRASES.items()
-    )
-)
-
+# How the messages of the oldest layout name their run and layer.
 RUN_ID_TAG = r"\[run_id=([0-9a-f]+)\]"
 LAYER_TAG = rf"(?i)^\[({'|'.join(LAYERS)})\]"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the fields of each line's record. ``layout`` and all of them are null for other lines."""
+    pieces = F.split("line", re.escape(FIELD_SEPARATOR), CURRENT_LAYOUT)
+    split = lines.withColumn("pieces", evaluated_once(pieces)).withColumn(
+        "fields", F.when(F.size("pieces") >= OLDEST_LAYOUT, F.col("pieces"))
+    )
 
-    def field(place: int | str) -> str:
-        return strip(f"get(fields, {place})")
-
-    def tag(pattern: str) -> str:
-        return f"regexp_extract({field(4)}, {literal(pattern)}, 1)"
-
-    split = f"split(line, {literal(re.escape(FIELD_SEPARATOR))}, 7)"
-    general = literal(GENERAL_LAYER)
-    record = {
-        "layout": "array_size(fields)",
-        "ts": field(0),
-        "logged_at": parse_utc_time(field(0)),
-        "level": f"lower({field(1)})",
-        "run_id": f"nullif(if(array_size(fields) = 5, {tag(RUN_ID_TAG)}, {field(2)}), '')",
-        "layer": f"""CASE array_size(fields)
-            WHEN 7 THEN lower({field(3)})
-            WHEN 6 THEN {general}
-            WHEN 5 THEN coalesce(nullif(lower({tag(LAYER_TAG)}), ''), {general})
-        END""",
-        "module": field("array_size(fields) - 3"),
-        "func": field("array_size(fields) - 2"),
-        "msg": field("array_size(fields) - 1"),
-    }
-    return (
-        lines.selectExpr("*", f"{evaluated_once(split)} AS pieces")
-        .selectExpr("*", "if(array_size(pieces) >= 5, pieces, NULL) AS fields")
-        .selectExpr(*lines.columns, *named(record))
+    def field(number: int) -> Column:
+        return strip(F.element_at("fields", number))
+
+    def tag(pattern: str) -> Column:
+        return F.get(F.regexp_extract_all(field(-1), F.lit(pattern)), 0)
+
+    layout = F.array_size("fields")
+    run_id = F.when(layout == OLDEST_LAYOUT, tag(RUN_ID_TAG)).when(field(3) != "", field(3))
+    layer = (
+        F.when(layout == CURRENT_LAYOUT, field(4))
+        .when(layout == OLDEST_LAYOUT, F.coalesce(tag(LAYER_TAG), F.lit(GENERAL_LAYER)))
+        .when(layout.isNotNull(), GENERAL_LAYER)
+    )
+    return split.select(
+        *lines.columns,
+        layout.alias("layout"),
+        field(1).alias("ts"),
+        parse_utc_time(field(1)).alias("logged_at"),
+        F.lower(field(2)).alias("level"),
+        run_id.alias("run_id"),
+        F.lower(layer).alias("layer"),
+        field(-3).alias("module"),
+        field(-2).alias("func"),
+        field(-1).alias("msg"),
     )
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """The records among the lines, without the raw text. Works on streams as well."""
-    return parse_lines(lines).where(IS_RECORD).drop("line")
+    return parse_lines(lines).where(is_record()).drop("line")
 
 
-def attribute_runs(records: DataFrame, also_carry: tuple[str, ...] = ()) -> DataFrame:
+def is_record() -> Column:
+    """Whether a result of ``parse_lines`` is a record."""
+    return F.isnotnull("layout")
+
+
+def is_real_run() -> Column:
+    """Whether the ``run_id`` names a run, and not the absence of one."""
+    return ~F.col("run_id").isin(BETWEEN_RUNS, NO_RUN)
+
+
+def severity() -> Column:
+    """The record's level if it is a usual one; 'error' for 'critical', and 'other' otherwise."""
+    level = F.col("level")
+    return F.when(level.isin(*LEVELS), level).when(level == "critical", "error").otherwise("other")
+
+
+def announced_status() -> Column:
+    """The status that the record's message gives its run, if any."""
+    return F.coalesce(
+        *(F.when(mentions("msg", phrase), status) for phrase, status in STATUS_PHRASES.items())
+    )
+
+
+def matches(level: str = ALL_LEVELS, text: str = "") -> Column:
+    """Whether a record has a level and its message contains a text, literally, in any case.
+
+    The level 'all' and the empty text each lift their part of the filter.
+    """
+    by_level = [] if level.lower() == ALL_LEVELS else [F.col("level") == level.lower()]
+    by_text = [mentions("msg", text)] if text else []
+    return all_of([*by_level, *by_text])
+
+
+def attribute_runs(records: DataFrame, also_carry: Sequence[str] = ()) -> DataFrame:
     """Give each record without a ``run_id`` the last one before it at its site, else 'no-id'.
 
-    The records are shuffled, so pass only the columns that are needed afterwards.
+    The records are shuffled, so reduce their texts to what is needed afterwards first.
     """
     carried = carry_forward(records, ["site_id"], ["line_id"], ["run_id", *also_carry])
     return carried.fillna(NO_RUN, "run_id")
 
 
-def attribute_matches(records: DataFrame, condition: str, columns: tuple[str, ...]) -> DataFrame:
+def attribute_matches(records: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
     """The records that meet a condition, with the given columns and their run among all records.
 
     The other records contribute their run id, if they have one, and nothing else.
     """
-    narrow = records.selectExpr(
-        "line_id", "site_id", "run_id", f"if({condition}, struct({', '.join(columns)}), NULL) AS hit"
-    )
-    hits = attribute_runs(narrow).where("hit IS NOT NULL")
-    return hits.selectExpr("line_id", "site_id", "run_id", "hit.*")
-
-
-def matches(level: str = ALL_LEVELS, text: str = "") -> str:
-    """Condition for records of a level whose message contains the text, literally, in any case.
-
-    The level 'all' and the empty text each lift their part of the filter.
-    """
-    conditions = [mentions("msg", text)] if text else []
-    if level.lower() != ALL_LEVELS:
-        conditions.insert(0, f"level = {literal(level.lower())}")
-    return all_of(conditions)
+    narrow = records.select("line_id", *RUN, F.when(condition, F.struct(*columns)).alias("hit"))
+    return attribute_runs(narrow).where(F.isnotnull("hit")).select("line_id", *RUN, "hit.*")
 
 
 def search(lines: DataFrame, level: str = ALL_LEVELS, text: str = "") -> DataFrame:
     """The records that ``matches`` selects, each with the run that it belongs to."""
-    return attribute_matches(parse_records(lines), matches(level, text), ("ts", "layer", "msg"))
+    return attribute_matches(parse_records(lines), matches(level, text), ["ts", "layer", "msg"])

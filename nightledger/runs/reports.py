@@ -1,60 +1,60 @@
 """Reports on runs, computed from raw log lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import is_in, literal
-from nightledger.functions.text import mentions, strip
-from nightledger.operators.frames import aggregate
+from nightledger.functions.columns import last_filled, named
+from nightledger.functions.text import strip
 from nightledger.operators.ordered import BLOCK, carry_forward, number_rows, stretches
 from nightledger.operators.quantiles import distribution
 from nightledger.runs.records import (
-    ANNOUNCED_STATUS,
     GENERAL_LAYER,
-    IS_REAL_RUN,
-    IS_RECORD,
     LAYERS,
+    LEVELS,
     NO_RUN,
     RUN,
-    SEVERITY,
     STILL_RUNNING,
+    announced_status,
     attribute_matches,
     attribute_runs,
+    is_real_run,
+    is_record,
+    matches,
     parse_lines,
     parse_records,
+    severity,
 )
-from nightledger.runs.summaries import last_per_logged_id
+from nightledger.runs.summaries import STARTED, last_per_logged_id
 from nightledger.sources.scratch import materialize
 
-LAST_STATUS = "max_by(status, if(status IS NULL, NULL, line_id))"
-
 
 def logged_runs(lines: DataFrame) -> DataFrame:
     """One row per site and run: its first line, time span, size, errors and last status."""
-    records = parse_records(lines).selectExpr(
-        "line_id", *RUN, "ts", f"{SEVERITY} = 'error' AS is_error", f"{ANNOUNCED_STATUS} AS status"
+    records = parse_records(lines).withColumns(
+        {"is_error": severity() == "error", "status": announced_status()}
     )
-    return aggregate(
-        attribute_runs(records),
-        RUN,
-        {
-            "first_line_id": "min(line_id)",
-            "first_ts": "min_by(ts, line_id)",
-            "last_ts": "max_by(ts, line_id)",
-            "line_count": "count(*)",
-            "error_count": "count_if(is_error)",
-            "status": f"coalesce({LAST_STATUS}, {literal(STILL_RUNNING)})",
-        },
+    return (
+        attribute_runs(records.select("line_id", *RUN, "ts", "is_error", "status"))
+        .groupBy(RUN)
+        .agg(
+            F.min("line_id").alias("first_line_id"),
+            F.min_by("ts", "line_id").alias("first_ts"),
+            F.max_by("ts", "line_id").alias("last_ts"),
+            F.count("*").alias("line_count"),
+            F.count_if("is_error").alias("error_count"),
+            F.coalesce(last_filled("status", "line_id"), F.lit(STILL_RUNNING)).alias("status"),
+        )
     )
 
 
 def run_overview(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``logged_runs``, numbered per site, with what their summary entries say, if any."""
     runs = number_rows(materialize(logged_runs(lines)), ["site_id"], ["first_line_id"], "run_no")
-    summaries = last_per_logged_id(entries).selectExpr(
-        *RUN, "status AS summary_status", "source_file", "elapsed_seconds"
+    summaries = last_per_logged_id(entries).select(
+        *RUN, F.col("status").alias("summary_status"), "source_file", "elapsed_seconds"
     )
     figures = ["run_no", "first_ts", "last_ts", "line_count", "error_count", "status"]
-    return runs.selectExpr(*RUN, *figures).join(summaries, RUN, "left")
+    return runs.select(*RUN, *figures).join(summaries, RUN, "left")
 
 
 def reconcile_statuses(lines: DataFrame, entries: DataFrame) -> DataFrame:
@@ -62,32 +62,31 @@ def reconcile_statuses(lines: DataFrame, entries: DataFrame) -> DataFrame:
 
     The ``verdict`` is 'agree', 'differ', 'no_summary' (a crash, or a lost entry) or 'no_log'.
     """
-    logged = logged_runs(lines).where(IS_REAL_RUN).selectExpr(*RUN, "status AS log_status")
-    summarized = last_per_logged_id(entries).selectExpr(
-        *RUN, "status AS summary_status", "true AS has_entry"
-    )
-    verdict = f"""CASE
-        WHEN has_entry IS NULL THEN 'no_summary'
-        WHEN log_status IS NULL THEN 'no_log'
-        WHEN log_status = summary_status THEN 'agree'
-        WHEN log_status = {literal(STILL_RUNNING)} AND summary_status = 'started' THEN 'agree'
-        ELSE 'differ'
-    END"""
-    return logged.join(summarized, RUN, "full").selectExpr(
-        *RUN, "log_status", "summary_status", f"{verdict} AS verdict"
+    status = F.col("status")
+    logged = logged_runs(lines).where(is_real_run()).select(*RUN, status.alias("log_status"))
+    stored = last_per_logged_id(entries).select(*RUN, status.alias("summary_status"), "position")
+
+    in_log, in_summary = F.col("log_status"), F.col("summary_status")
+    both_unfinished = (in_log == STILL_RUNNING) & (in_summary == STARTED)
+    verdict = (
+        F.when(F.isnull("position"), "no_summary")
+        .when(in_log.isNull(), "no_log")
+        .when((in_log == in_summary) | both_unfinished, "agree")
+        .otherwise("differ")
     )
+    return logged.join(stored, RUN, "full").withColumn("verdict", verdict).drop("position")
 
 
 def layer_segments(lines: DataFrame) -> DataFrame:
     """Each run's records, cut wherever the layer changes; other runs' lines cut nothing."""
-    records = attribute_runs(parse_records(lines).selectExpr("line_id", *RUN, "layer"))
-    return stretches(records, RUN, "line_id", "layer").selectExpr(
-        *RUN,
-        "stretch_no AS segment_no",
-        "layer",
-        "first_position AS first_line_id",
-        "last_position AS last_line_id",
-        "row_count AS line_count",
+    records = attribute_runs(parse_records(lines).select("line_id", *RUN, "layer"))
+    return stretches(records, RUN, "line_id", "layer").withColumnsRenamed(
+        {
+            "stretch_no": "segment_no",
+            "first_position": "first_line_id",
+            "last_position": "last_line_id",
+            "row_count": "line_count",
+        }
     )
 
 
@@ -97,41 +96,44 @@ def level_counts(lines: DataFrame) -> DataFrame:
     Carrying ids forward creates no new run, except 'no-id' if the site's first record has none.
     So two aggregations are enough, and the lines need not be put in order.
     """
-    counters = {"total_count": "count(layout)"}
-    for severity in ("debug", "info", "warning", "error"):
-        counters[f"{severity}_count"] = f"count_if(severity = {literal(severity)})"
-    counters["unparsed_count"] = f"count_if(NOT {IS_RECORD})"
-    by_own_id = aggregate(
-        parse_lines(lines).selectExpr("*", f"{SEVERITY} AS severity"),
-        RUN,
-        counters | {"first_record": f"min(if({IS_RECORD}, line_id, NULL))"},
+    counters = {
+        "total_count": F.count_if(is_record()),
+        **{f"{level}_count": F.count_if(F.col("severity") == level) for level in LEVELS},
+        "unparsed_count": F.count_if(~is_record()),
+    }
+    first_record = F.min(F.when(is_record(), F.col("line_id")))
+    by_own_id = (
+        parse_lines(lines)
+        .withColumn("severity", severity())
+        .groupBy(RUN)
+        .agg(*named(counters), first_record.alias("first_record"))
     )
-    has_no_run = (
-        "coalesce(min_by(run_id IS NULL, first_record), false)"
-        f" OR bool_or(run_id <=> {literal(NO_RUN)})"
-    )
-    run_count = f"count_if(run_id != {literal(NO_RUN)}) + int({has_no_run})"
-    totals = {name: f"sum({name})" for name in counters}
-    return aggregate(by_own_id, ["site_id"], totals | {"run_count": run_count})
+
+    run_id = F.col("run_id")
+    has_no_run = F.min_by(run_id.isNull(), "first_record") | F.bool_or(run_id == NO_RUN)
+    run_count = F.count_if(run_id != NO_RUN) + F.when(has_no_run, 1).otherwise(0)
+    totals = (F.sum(name).alias(name) for name in counters)
+    return by_own_id.groupBy("site_id").agg(*totals, run_count.alias("run_count"))
 
 
 def layer_durations(lines: DataFrame) -> DataFrame:
     """How long each layer takes at each site, from the earliest to the latest time in a run."""
-    timed = attribute_matches(
-        parse_records(lines), is_in("layer", LAYERS), ("layer", "logged_at")
-    ).where(f"logged_at IS NOT NULL AND {IS_REAL_RUN}")
-    durations = aggregate(
-        timed,
-        [*RUN, "layer"],
-        {"seconds": "unix_seconds(max(logged_at)) - unix_seconds(min(logged_at))"},
+    in_layer = F.col("layer").isin(*LAYERS)
+    second = F.unix_seconds("logged_at")
+    durations = (
+        attribute_matches(parse_records(lines), in_layer, ["layer", "logged_at"])
+        .where(second.isNotNull() & is_real_run())
+        .groupBy(*RUN, "layer")
+        .agg((F.max(second) - F.min(second)).alias("seconds"))
     )
-    return distribution(durations, ["site_id", "layer"], "seconds", {"median": 0.5}).selectExpr(
+    medians = distribution(durations, ["site_id", "layer"], "seconds", {"median_seconds": 0.5})
+    return medians.select(
         "site_id",
         "layer",
-        "value_count AS run_count",
-        "mean_value AS mean_seconds",
-        "median AS median_seconds",
-        "max_value AS max_seconds",
+        F.col("row_count").alias("run_count"),
+        F.col("mean_value").alias("mean_seconds"),
+        "median_seconds",
+        F.col("max_value").alias("max_seconds"),
     )
 
 
@@ -140,38 +142,36 @@ def failure_causes(lines: DataFrame) -> DataFrame:
 
     The traceback is the non-blank lines between the record and the site's next record.
     """
-    is_failure = f"level = 'error' AND {mentions('msg', 'pipeline failed')}"
-    entries = parse_lines(lines).selectExpr(
+    text = strip("line")
+    entries = parse_lines(lines).select(
         "line_id",
         *RUN,
-        f"nullif(layer, {literal(GENERAL_LAYER)}) AS layer",
-        f"if({IS_RECORD}, line_id, NULL) AS record_id",
-        f"{is_failure} AS in_failure",
-        f"if({IS_RECORD}, NULL, nullif({strip('line')}, '')) AS trace",
+        F.nullif("layer", F.lit(GENERAL_LAYER)).alias("layer"),
+        F.when(is_record(), F.col("line_id")).alias("record_id"),
+        matches("error", "pipeline failed").alias("in_failure"),
+        F.when(~is_record() & (text != ""), text).alias("trace"),
     )
-    attributed = attribute_runs(entries, also_carry=("record_id", "in_failure"))
+    attributed = attribute_runs(entries, also_carry=["record_id", "in_failure"])
 
     # A record's layer matters only if a failure, or the end of the block, follows it in its run.
-    following = f"lead(in_failure) OVER (PARTITION BY site_id, {BLOCK}, run_id ORDER BY line_id)"
+    in_failure = F.col("in_failure")
+    in_run = Window.partitionBy(*RUN, BLOCK).orderBy("line_id")
     relevant = materialize(
-        attributed.where("in_failure OR layer IS NOT NULL")
-        .selectExpr("*", f"{following} AS failure_follows")
-        .where("in_failure OR failure_follows IS NOT FALSE")
+        attributed.where(in_failure | F.isnotnull("layer"))
+        .withColumn("is_needed", F.lead(in_failure, default=True).over(in_run))
+        .where(in_failure | F.col("is_needed"))
     )
-    with_layers = carry_forward(relevant, RUN, ["line_id"], ["layer"], include_own=False)
-    return aggregate(
-        with_layers.where("in_failure"),
-        ["record_id", *RUN],
-        {
-            "failed_layer": "min_by(layer, line_id)",
-            "trace_lines": "count(trace)",
-            "cause": "max_by(trace, if(trace IS NULL, NULL, line_id))",
-        },
-    ).selectExpr(
-        "record_id AS line_id",
-        *RUN,
-        "failed_layer",
-        "trace_lines",
-        "cause",
-        "substring_index(cause, ':', 1) AS error_type",
+
+    cause = last_filled("trace", "line_id")
+    return (
+        carry_forward(relevant, RUN, ["line_id"], ["layer"], include_own=False)
+        .where(in_failure)
+        .groupBy("record_id", *RUN)
+        .agg(
+            F.min_by("layer", "line_id").alias("failed_layer"),
+            F.count("trace").alias("trace_lines"),
+            cause.alias("cause"),
+            F.substring_index(cause, ":", 1).alias("error_type"),
+        )
+        .withColumnRenamed("record_id", "line_id")
     )

@@ -1,29 +1,27 @@
-"""Run summaries of all sites: the stored JSON files and the writes that were sent since.
+"""The summary files that the sites have stored.
 
 *Files* are rows of ``site_id`` and ``content``. *Entries* are their items, with ``site_id``,
-``position``, the JSON ``entry`` and its typed fields. *Writes* are summaries sent as typed rows;
-they may repeat and arrive late, and ``write_id`` is the order in which they were sent.
+``position``, the JSON ``entry`` and its typed fields.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightledger.functions.json_values import (
     as_integer,
-    as_items,
     as_members,
     as_number,
     as_text,
     member,
-    parse_document,
+    parse_items,
 )
-from nightledger.functions.sql import evaluated_once, is_in, literal, record
-from nightledger.functions.times import parse_iso_time, utc_day
+from nightledger.functions.numbers import null_if_nan
+from nightledger.functions.times import parse_iso_time
 from nightledger.operators.dedup import keep_last
-from nightledger.operators.frames import aggregate, with_expressions
-from nightledger.operators.ordered import number_rows
-from nightledger.operators.quantiles import distribution
-from nightledger.runs.records import RUN, STATUS_PHRASES
-from nightledger.sources.scratch import materialize
+from nightledger.runs.records import RUN
+
+# The status of an entry whose run has not ended.
+STARTED = "started"
 
 # Logs show only the start of a longer run id.
 LOGGED_ID_LENGTH = 8
@@ -32,15 +30,6 @@ LOGGED_ID_LENGTH = 8
 # further files, told apart by ``first_position``, so that no value outgrows a task.
 ENTRIES_PER_FILE = 100_000
 
-_FIELDS = {
-    "run_id": as_text(member("entry", "run_id")),
-    "started_at": parse_iso_time(as_text(member("entry", "timestamp"))),
-    "source_file": as_text(member("entry", "source_file")),
-    "status": as_text(member("entry", "status")),
-    "elapsed_seconds": as_number(member("entry", "elapsed_seconds")),
-    "rows_valid": as_integer(member("entry", "layers", "silver", "rows_valid")),
-}
-
 
 def read_entries(files: DataFrame) -> DataFrame:
     """The objects in each file's JSON array; a lone object is an array of one.
@@ -48,148 +37,53 @@ def read_entries(files: DataFrame) -> DataFrame:
     A file that is not JSON from its first character to its last has no entries. Fields that are
     absent or of the wrong type are null.
     """
-    first_position = "first_position" if "first_position" in files.columns else "1"
-    items = f"coalesce({as_items('document')}, array(document))"
-    entries = (
-        files.selectExpr("*", f"{evaluated_once(parse_document('content'))} AS document")
-        .selectExpr("*", f"posexplode({items}) AS (place, entry)")
-        .where(f"{as_members('entry')} IS NOT NULL")
-        .selectExpr("site_id", f"{first_position} + place AS position", "entry")
+    first_position = F.col("first_position") if "first_position" in files.columns else 1
+    entry = F.col("entry")
+    return (
+        files.select("*", F.posexplode(parse_items(F.col("content"))).alias("place", "entry"))
+        .where(as_members(entry).isNotNull())
+        .select(
+            "site_id",
+            (F.col("place") + first_position).alias("position"),
+            as_text(member(entry, "run_id")).alias("run_id"),
+            parse_iso_time(as_text(member(entry, "timestamp"))).alias("started_at"),
+            as_text(member(entry, "source_file")).alias("source_file"),
+            as_text(member(entry, "status")).alias("status"),
+            null_if_nan(as_number(member(entry, "elapsed_seconds"))).alias("elapsed_seconds"),
+            as_integer(member(entry, "layers.silver.rows_valid")).alias("rows_valid"),
+            entry,
+        )
     )
-    return with_expressions(entries, _FIELDS)
 
 
-def as_files(entries: DataFrame, entries_per_file: int = ENTRIES_PER_FILE) -> DataFrame:
-    """Consecutively numbered entries as one JSON array per site; the inverse of ``read_entries``."""
-    texts = entries.selectExpr(
-        "site_id",
-        "position",
-        f"(position - 1) DIV {entries_per_file:d} AS file_no",
-        "to_json(entry) AS text",
-    )
-    in_order = "sort_array(collect_list(struct(position, text))).text"
-    return aggregate(
-        texts,
-        ["site_id", "file_no"],
-        {
-            "first_position": "min(position)",
-            "content": f"concat('[', array_join({in_order}, ','), ']')",
-        },
-    ).drop("file_no")
+def as_files(entries: DataFrame) -> DataFrame:
+    """Consecutively numbered entries as a JSON array per site; the inverse of ``read_entries``."""
+    place = F.col("position") - 1
+    first_position = (place - place % ENTRIES_PER_FILE + 1).alias("first_position")
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.to_json("entry").alias("text"))))
+    content = F.concat(F.lit("["), F.array_join(in_order["text"], ","), F.lit("]"))
+    return entries.groupBy("site_id", first_position).agg(content.alias("content"))
 
 
 def last_per_logged_id(entries: DataFrame) -> DataFrame:
     """Each site's last entry for every run id as the logs show it, which replaces ``run_id``."""
-    identified = entries.where("run_id != ''")
-    shortened = with_expressions(identified, {"run_id": f"left(run_id, {LOGGED_ID_LENGTH})"})
+    identified = entries.where(F.col("run_id") != "")
+    shortened = identified.withColumn("run_id", F.substring("run_id", 1, LOGGED_ID_LENGTH))
     return keep_last(shortened, RUN, ["position"])
 
 
 def layer_counters(entries: DataFrame) -> DataFrame:
     """One row per run, ``layer`` and ``metric``, with a ``label`` for display and the ``value``."""
-    table_name = "translate(regexp_replace(metric, '(?s)^(.*?)gold_', '$1'), '_', ' ')"
+    table_name = F.translate(F.regexp_replace("metric", "(?s)^(.*?)gold_", "$1"), "_", " ")
     return (
         last_per_logged_id(entries)
-        .selectExpr(*RUN, f"explode({as_members(member('entry', 'layers'))}) AS (layer, counters)")
-        .selectExpr(*RUN, "layer", f"explode({as_members('counters')}) AS (metric, counter)")
-        .selectExpr(
+        .select(*RUN, F.explode(as_members(member("entry", "layers"))).alias("layer", "counters"))
+        .select(*RUN, "layer", F.explode(as_members(F.col("counters"))).alias("metric", "counter"))
+        .select(
             *RUN,
             "layer",
             "metric",
-            f"if(layer = 'gold', {table_name}, metric) AS label",
-            f"{as_integer('counter')} AS value",
+            F.when(F.col("layer") == "gold", table_name).otherwise(F.col("metric")).alias("label"),
+            as_integer(F.col("counter")).alias("value"),
         )
     )
-
-
-def latest_writes(writes: DataFrame) -> DataFrame:
-    """The last write of each run, whole."""
-    return keep_last(writes, RUN, ["write_id"])
-
-
-def apply_writes(entries: DataFrame, writes: DataFrame) -> DataFrame:
-    """The entries after all writes, renumbered from 1, with ``origin`` 'stored' or 'written'.
-
-    A write replaces the site's first entry with its run id, or else is appended. So the writes
-    need not be replayed one by one: a run's last write gives its content, and a new run's first
-    write gives its place.
-    """
-    sent = aggregate(
-        writes.selectExpr(*RUN, "write_id", f"{_write_as_json()} AS text"),
-        RUN,
-        {"first_write": "min(write_id)", "text": "max_by(text, write_id)"},
-    )
-    first_stored = aggregate(entries, RUN, {"position": "min(position)"})
-    written = sent.join(first_stored, RUN, "left").selectExpr(
-        "site_id",
-        "position IS NULL AS is_appended",
-        "coalesce(position, first_write) AS place",
-        "text",
-        "true AS is_written",
-    )
-    stored = entries.selectExpr(
-        "site_id",
-        "false AS is_appended",
-        "bigint(position) AS place",
-        "to_json(entry) AS text",
-        "false AS is_written",
-    )
-    order = ["is_appended", "place"]
-    final = materialize(keep_last(stored.unionByName(written), ["site_id", *order], ["is_written"]))
-    numbered = number_rows(final, ["site_id"], order, "position").selectExpr(
-        "site_id",
-        "int(position) AS position",
-        "parse_json(text) AS entry",
-        "if(is_written, 'written', 'stored') AS origin",
-    )
-    return with_expressions(numbered, _FIELDS)
-
-
-def _write_as_json() -> str:
-    """A write in the form of a stored entry. Of gold tables with one name, the last counts."""
-    later_names = "slice(layers.gold.dataset, place + 2, size(layers.gold))"
-    tables = f"""filter(
-        layers.gold,
-        (item, place) -> item.dataset IS NOT NULL AND array_position({later_names}, item.dataset) = 0
-    )"""
-    layers = {
-        "bronze": "layers.bronze",
-        "silver": "layers.silver",
-        "gold": f"map_from_entries({tables})",
-    }
-    entry = {
-        "run_id": "run_id",
-        "timestamp": "started_at",
-        "source_file": "source_file",
-        "layers": record(layers),
-        "status": "status",
-        "elapsed_seconds": "elapsed_seconds",
-    }
-    time_format = literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
-    return f"to_json({record(entry)}, map('timeZone', 'UTC', 'timestampFormat', {time_format}))"
-
-
-def daily_health(writes: DataFrame) -> DataFrame:
-    """For each UTC day: how its runs ended, their median duration and the share quarantined."""
-    runs = latest_writes(writes).selectExpr(
-        f"{utc_day('started_at')} AS run_day",
-        "status",
-        "if(status = 'success', elapsed_seconds, NULL) AS seconds",
-        "layers.silver.rows_in",
-        "layers.silver.rows_quarantined",
-    )
-    endings = STATUS_PHRASES.values()
-    counts = {
-        "run_count": "count(*)",
-        **{f"{status}_count": f"count_if(status = {literal(status)})" for status in endings},
-        "unfinished_count": f"count(*) - count_if({is_in('status', endings)})",
-    }
-    rate = (
-        "try_divide(sum(if(rows_in IS NULL, NULL, double(rows_quarantined))),"
-        " sum(if(rows_quarantined IS NULL, NULL, double(rows_in))))"
-    )
-    days = aggregate(runs, ["run_day"], counts | {"quarantine_rate": rate})
-    medians = distribution(runs, ["run_day"], "seconds", {"median_seconds": 0.5})
-    return days.join(medians, "run_day", "left").selectExpr(
-        "run_day", *counts, "median_seconds", "quarantine_rate"
-    )

@@ -5,17 +5,18 @@ data: a place in a message is one if enough different words stand there while al
 agree. Messages are never compared in pairs; equal surroundings meet through a hash.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.sql import literal
-from nightledger.operators.frames import aggregate
 from nightledger.operators.joins import join_lookup
-from nightledger.runs.records import LAYER_TAG, RUN_ID_TAG, SEVERITY, parse_records
-from nightledger.sources.scratch import materialize
+from nightledger.runs.records import LAYER_TAG, RUN_ID_TAG, parse_records, severity
+from nightledger.sources.scratch import materialize, materialize_counted
 
 WILDCARD = "<*>"
 
+# Shorter messages have too little context to tell a parameter from another message.
+MIN_WORDS = 3
+
 # Applied in this order. The tags of the oldest layout are fields, not part of the message.
 _REWRITES = (
     (LAYER_TAG, ""),
@@ -34,62 +35,69 @@ def message_templates(
     Returns ``record_count``, its ``share`` of all records, ``is_rare`` (below ``rare_share``),
     ``problem_count`` (warnings and errors), and the ``first_line_id`` with its ``example``.
     """
-    masked = "msg"
-    for pattern, replacement in _REWRITES:
-        masked = f"regexp_replace({masked}, {literal(pattern)}, {literal(replacement)})"
-    records = parse_records(lines).selectExpr(
-        f"trim({masked}) AS template",
-        "1L AS record_count",
-        f"bigint({SEVERITY} IN ('warning', 'error')) AS problem_count",
-        "line_id AS first_line_id",
-        "msg AS example",
+    records = parse_records(lines).select(
+        _masked(F.col("msg")).alias("template"),
+        F.lit(1).alias("record_count"),
+        severity().isin("warning", "error").cast("int").alias("problem_count"),
+        F.col("line_id").alias("first_line_id"),
+        F.col("msg").alias("example"),
     )
     candidates = materialize(_total(records))
-    templates = _total(_generalize(candidates, min_variants))
-    all_records = candidates.selectExpr("sum(record_count)").scalar()
-    return templates.withColumn("share", F.col("record_count") / all_records).selectExpr(
-        "template",
-        "record_count",
-        "share",
-        f"share < {literal(rare_share)} AS is_rare",
-        "problem_count",
-        "first_line_id",
-        "example",
+    share = F.col("record_count") / candidates.agg(F.sum("record_count")).scalar()
+    return (
+        _total(_generalize(candidates, min_variants))
+        .withColumn("share", share)
+        .withColumn("is_rare", F.col("share") < rare_share)
+        .select(
+            *("template", "record_count", "share", "is_rare"),
+            *("problem_count", "first_line_id", "example"),
+        )
     )
 
 
+def _masked(message: Column) -> Column:
+    for pattern, replacement in _REWRITES:
+        message = F.regexp_replace(message, pattern, replacement)
+    return F.trim(message)
+
+
 def _total(counts: DataFrame) -> DataFrame:
-    return aggregate(
-        counts,
-        ["template"],
-        {
-            "record_count": "sum(record_count)",
-            "problem_count": "sum(problem_count)",
-            "first_line_id": "min(first_line_id)",
-            "example": "min_by(example, first_line_id)",
-        },
+    return counts.groupBy("template").agg(
+        F.sum("record_count").alias("record_count"),
+        F.sum("problem_count").alias("problem_count"),
+        F.min("first_line_id").alias("first_line_id"),
+        F.min_by("example", "first_line_id").alias("example"),
     )
 
 
 def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
     """Put wildcards in the places that vary. A template is identified by its first line."""
-    worded = templates.selectExpr("*", "split(template, ' ') AS words")
-    # XOR of all word hashes, less one word's, identifies that word's surroundings in linear time.
-    places = (
-        worded.where("size(words) >= 3")
-        .selectExpr("*", "transform(words, (word, place) -> xxhash64(place, word)) AS hashes")
-        .selectExpr("*", "aggregate(hashes, 0L, (whole, hash) -> whole ^ hash) AS whole")
-        .selectExpr("first_line_id", "whole", "posexplode(hashes) AS (place, hash)")
-        .selectExpr("first_line_id", "place", "whole ^ hash AS surroundings")
-    )
+    worded = templates.withColumn("words", F.split("template", " "))
+    slots = _slots(worded.where(F.size("words") >= MIN_WORDS))
     slot = ["surroundings", "place"]
-    varying = aggregate(places, slot, {"variants": "count(*)"}).where(f"variants >= {min_variants:d}")
-    parameters = aggregate(
-        join_lookup(places, materialize(varying), slot, spread_by="first_line_id"),
-        ["first_line_id"],
-        {"parameters": "collect_list(place)"},
+    varying, varying_count = materialize_counted(
+        slots.groupBy(slot).count().where(F.col("count") >= min_variants)
     )
-    general = f"(word, place) -> if(array_contains(parameters, place), {literal(WILDCARD)}, word)"
-    return worded.join(parameters, "first_line_id", "left").withColumn(
-        "template", F.expr(f"array_join(transform(words, {general}), ' ')")
+    parameters = (
+        join_lookup(slots, varying, varying_count, slot, weight="count")
+        .groupBy("first_line_id")
+        .agg(F.collect_list("place").alias("parameters"))
+    )
+
+    def unless_parameter(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("parameters", place), WILDCARD).otherwise(word)
+
+    general = F.array_join(F.transform("words", unless_parameter), " ")
+    return worded.join(parameters, "first_line_id", "left").withColumn("template", general)
+
+
+def _slots(worded: DataFrame) -> DataFrame:
+    """Each word's ``place``, and as its ``surroundings`` the XOR of all other words' hashes."""
+    hashes = F.transform("words", lambda word, place: F.xxhash64(place, word))
+    whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    return (
+        worded.withColumn("hashes", hashes)
+        .withColumn("whole", whole)
+        .select("first_line_id", "whole", F.posexplode("hashes").alias("place", "hash"))
+        .withColumn("surroundings", F.col("whole").bitwiseXOR(F.col("hash")))
     )

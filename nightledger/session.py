@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -12,10 +11,15 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Of two equal keys in a summary's JSON, the last counts, instead of the file being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # One run generates more classes than the default cache holds, and every micro-batch needs them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream gets a class loader of its own and compiles everything again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column costs ten times as much as building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. No result depends on these defaults being used."""
-    conf = SparkConf().setAll([*{**DEFAULTS, **(settings or {})}.items()])
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """The active session, or a new one. The library also works in a session made elsewhere."""
+    return SparkSession.builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

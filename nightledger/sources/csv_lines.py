@@ -1,25 +1,31 @@
 """Reading CSV files that are given as a table of lines: ``source_file``, ``line_id``, ``line``."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StringType, StructType
+import math
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
+
+from nightledger.functions.columns import evaluated_once, item_at, named
 from nightledger.functions.csv_text import (
-    cell_text,
+    cell_count,
     cell_value,
+    has_broken_quoting,
     header_names,
     is_missing,
     split_record,
 )
 from nightledger.functions.numbers import parse_digits, parse_double
-from nightledger.functions.sql import evaluated_once, is_in, literal, literal_array, named
-from nightledger.operators.frames import aggregate
 from nightledger.operators.joins import join_lookup
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import materialize_counted
+
+# From narrow to wide; a column is as wide as its widest cell.
+_INFERRED_TYPES = ("bigint", "double", "string")
 
-_LINE_PROBLEM = """CASE
-    WHEN cells IS NULL THEN 'broken quoting'
-    WHEN size(cells) > width THEN 'too many cells'
-END"""
+# About how many lines are worth a task of their own, and how many Spark reads in one.
+_FEWEST_LINES_PER_TASK = 10_000
+_LINES_PER_SPLIT = 100_000
 
 
 class CsvLines:
@@ -27,29 +33,34 @@ class CsvLines:
 
     Blank lines are skipped, and the first other line of a file is its header. Only the headers
     are grouped by file: the other lines are parsed where they lie, so a huge file is no burden.
+    ``only`` is a table whose ``source_file`` names the files to read, if not all of them.
     """
 
-    def __init__(self, lines: DataFrame, schema: StructType) -> None:
+    def __init__(self, lines: DataFrame, schema: StructType, only: DataFrame | None = None) -> None:
         self._schema = schema
-        filled = lines.where("trim(line) != ''")
-        first_lines = aggregate(
-            filled, ["source_file"], {"header_id": "min(line_id)", "line": "min_by(line, line_id)"}
-        )
-        self._headers = materialize(
-            first_lines.selectExpr("source_file", "header_id", f"{header_names('line')} AS names")
+        self._names_by_type: dict[DataType, list[str]] = {}
+        for field in schema:
+            self._names_by_type.setdefault(field.dataType, []).append(field.name)
+
+        filled = lines.where(F.trim("line") != "")
+        total = Observation()
+        self._headers, file_count = materialize_counted(
+            _headers(filled, only).observe(total, F.zeroifnull(F.sum("line_count")).alias("lines"))
         )
-        places = (f"int(array_position(names, {literal(name)})) - 1" for name in schema.names)
-        layouts = self._headers.selectExpr(
-            "source_file",
-            "header_id",
-            "size(names) AS width",
-            f"array({', '.join(places)}) AS places",
+        places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
+        layouts = self._headers.withColumns(
+            {"width": F.size("names"), "places": places.cast("array<int>")}
+        ).drop("names")
+
+        line = F.col("line")
+        problem = F.when(has_broken_quoting(line), "broken quoting").when(
+            cell_count(line) > F.col("width"), "too many cells"
         )
-        self._records = (
-            join_lookup(filled, layouts, ["source_file"], spread_by="line_id")
-            .where("line_id != header_id")
-            .selectExpr("*", f"{evaluated_once(split_record('line'))} AS cells")
-            .selectExpr("*", f"{_LINE_PROBLEM} AS problem")
+        spread = _spread_if_few(filled, total.get["lines"])
+        self._lines = (
+            join_lookup(spread, layouts, file_count, ["source_file"], weight="line_count")
+            .where(F.col("line_id") != F.col("header_id"))
+            .withColumn("problem", problem)
         )
 
     def rows(self) -> DataFrame:
@@ -57,17 +68,19 @@ class CsvLines:
 
         Cells that are absent, marked as missing or not of their column's type are null.
         """
-        values = {
-            field.name: cell_value(f"_cell_{number}", field.dataType)
-            for number, field in enumerate(self._schema)
-        }
-        accepted = self._with_cells(self._records.where("problem IS NULL"))
-        return accepted.selectExpr("line_id", "source_file", *named(values))
+        arrays, columns = {}, {}
+        for number, (data_type, names) in enumerate(self._names_by_type.items()):
+            array = f"_values_{number}"
+            arrays[array] = self._map_cells(data_type, cell_value)
+            columns |= {name: F.get(array, place) for place, name in enumerate(names)}
+        in_schema_order = named({name: columns[name] for name in self._schema.names})
+        converted = self._accepted().withColumns(arrays)
+        return converted.select("line_id", "source_file", *in_schema_order)
 
     def rejected_lines(self) -> DataFrame:
         """The lines that give no row: ``line_id``, ``source_file``, ``problem`` and ``line``."""
-        rejected = self._records.where("problem IS NOT NULL")
-        return rejected.selectExpr("line_id", "source_file", "problem", "line")
+        rejected = self._lines.where(F.isnotnull("problem"))
+        return rejected.select("line_id", "source_file", "problem", "line")
 
     def problems(self) -> DataFrame:
         """Everything that ``rows`` loses: one row per rejected line and per unreadable cell.
@@ -75,25 +88,24 @@ class CsvLines:
         Returns ``line_id``, ``source_file``, ``problem``, ``column_name`` (empty for a whole
         line) and ``raw_text``.
         """
-        names, kinds, texts = [""], [None], ["if(problem IS NULL, NULL, line)"]
-        for number, field in enumerate(self._schema):
-            if isinstance(field.dataType, StringType):
-                continue
-            cell = f"_cell_{number}"
-            is_lost = f"{cell_value(cell, field.dataType)} IS NULL AND NOT {is_missing(cell)}"
-            names.append(field.name)
-            kinds.append("bad number" if isinstance(field.dataType, NumericType) else "bad value")
-            texts.append(f"if(problem IS NULL AND {is_lost}, {cell_text(cell)}, NULL)")
+        is_rejected, line = F.isnotnull("problem"), F.col("line")
+        names, kinds, texts = [""], [""], [F.array(F.when(is_rejected, line))]
+        for data_type, of_type in self._names_by_type.items():
+            if not isinstance(data_type, StringType):
+                kind = "bad number" if isinstance(data_type, NumericType) else "bad value"
+                names += of_type
+                kinds += [kind] * len(of_type)
+                texts.append(self._map_cells(data_type, _unreadable_text))
+        cells = F.when(~is_rejected, split_record(line))
         return (
-            self._with_cells(self._records)
-            .selectExpr("line_id", "source_file", "problem", f"array({', '.join(texts)}) AS texts")
-            .selectExpr("*", "posexplode_outer(texts) AS (place, raw_text)")
-            .where("raw_text IS NOT NULL")
-            .selectExpr(
+            self._lines.withColumn("cells", evaluated_once(cells))
+            .select("*", F.posexplode(F.concat(*texts)).alias("place", "raw_text"))
+            .where(F.isnotnull("raw_text"))
+            .select(
                 "line_id",
                 "source_file",
-                f"coalesce(problem, {literal_array(kinds)}[place]) AS problem",
-                f"{literal_array(names)}[place] AS column_name",
+                F.coalesce("problem", item_at(kinds, "place")).alias("problem"),
+                item_at(names, "place").alias("column_name"),
                 "raw_text",
             )
         )
@@ -105,33 +117,61 @@ class CsvLines:
         the name), ``inferred_type`` and ``missing_count``. As in dataframe tools, integers with
         gaps are inferred as double.
         """
-        cells = (
-            self._records.where("problem IS NULL")
-            .selectExpr("source_file", "cells", "explode(sequence(1, width)) AS position")
-            .selectExpr("source_file", "position", "get(cells, position - 1) AS cell")
+        keys = ["source_file", "place"]
+        cell = F.get("cells", "place")
+        type_no = (
+            F.when(F.col("is_missing"), _INFERRED_TYPES.index("double"))
+            .when(parse_digits(cell).isNotNull(), _INFERRED_TYPES.index("bigint"))
+            .when(parse_double(cell).isNotNull(), _INFERRED_TYPES.index("double"))
+            .otherwise(_INFERRED_TYPES.index("string"))
         )
-        # From narrow to wide; a column is as wide as its widest cell.
-        types = ["bigint", "double", "string"]
-        width = f"""CASE
-            WHEN {parse_digits("cell")} IS NOT NULL THEN 0
-            WHEN {parse_double("cell")} IS NOT NULL OR {is_missing("cell")} THEN 1
-            ELSE 2
-        END"""
-        keys = ["source_file", "position"]
-        evidence = aggregate(
-            cells, keys, {"widest": f"max({width})", "missing": f"count_if({is_missing('cell')})"}
+        evidence = (
+            self._accepted()
+            .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+            .withColumn("is_missing", is_missing(cell))
+            .groupBy(keys)
+            .agg(F.max(type_no).alias("widest"), F.count_if("is_missing").alias("missing_count"))
         )
-        columns = self._headers.selectExpr(
-            "source_file", "posexplode(names) AS (place, column_name)"
-        ).selectExpr("source_file", "place + 1 AS position", "column_name")
-        return columns.join(evidence, keys, "left").selectExpr(
-            *keys,
+        columns = self._headers.select("*", F.posexplode("names").alias("place", "column_name"))
+        return columns.join(evidence, keys, "left").select(
+            "source_file",
+            (F.col("place") + 1).alias("position"),
             "column_name",
-            f"{is_in('column_name', self._schema.names)} AS is_expected",
-            f"coalesce(get({literal_array(types)}, widest), 'string') AS inferred_type",
-            "coalesce(missing, 0) AS missing_count",
+            F.col("column_name").isin(self._schema.names).alias("is_expected"),
+            F.coalesce(item_at(_INFERRED_TYPES, "widest"), F.lit("string")).alias("inferred_type"),
+            F.zeroifnull("missing_count").alias("missing_count"),
         )
 
-    def _with_cells(self, records: DataFrame) -> DataFrame:
-        picks = (f"get(cells, places[{n}]) AS _cell_{n}" for n in range(len(self._schema)))
-        return records.selectExpr("*", *picks)
+    def _accepted(self) -> DataFrame:
+        accepted = self._lines.where(F.isnull("problem"))
+        return accepted.withColumn("cells", evaluated_once(split_record(F.col("line"))))
+
+    def _map_cells(self, data_type: DataType, read: Callable[[Column, DataType], Column]) -> Column:
+        """Apply ``read`` to the cells of all columns of one type, giving an array.
+
+        With an expression per column, the generated method grows too long for the JVM to compile.
+        """
+        numbers = [self._schema.names.index(name) for name in self._names_by_type[data_type]]
+        cells = F.transform(F.lit(numbers), lambda number: F.get("cells", F.get("places", number)))
+        return F.transform(cells, lambda cell: read(cell, data_type))
+
+
+def _headers(lines: DataFrame, only: DataFrame | None) -> DataFrame:
+    headers = lines.groupBy("source_file").agg(
+        F.min("line_id").alias("header_id"),
+        header_names(F.min_by("line", "line_id")).alias("names"),
+        F.count("*").alias("line_count"),
+    )
+    return headers if only is None else headers.join(only, "source_file", "left_semi")
+
+
+def _spread_if_few(lines: DataFrame, line_count: int) -> DataFrame:
+    """Text compresses so well that one task would read a small delivery and parse it alone."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if not _FEWEST_LINES_PER_TASK < line_count < cores * _LINES_PER_SPLIT:
+        return lines
+    return lines.repartition(min(cores, math.ceil(line_count / _FEWEST_LINES_PER_TASK)), "line_id")
+
+
+def _unreadable_text(cell: Column, data_type: DataType) -> Column:
+    return F.when(cell_value(cell, data_type).isNull() & ~is_missing(cell), cell)

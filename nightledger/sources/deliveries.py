@@ -7,16 +7,15 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightledger.functions.sql import literal, quoted
 from nightledger.operators.frames import small_frame
-from nightledger.operators.joins import join_lookup
 from nightledger.sources import storage
 from nightledger.sources.csv_lines import CsvLines
-from nightledger.sources.scratch import materialize
 from nightledger.sources.tables import read_parquet
-from nightledger.sources.text_files import FILE_NAME, list_files, number_lines, read_text
+from nightledger.sources.text_files import file_name, list_files, number_lines, read_text
+from nightledger.sources.wrapped_lines import join_wrapped_lines
 
 ROW_SEQ = "row_seq"
 SOURCE_FILE = "_source_file"
@@ -48,25 +47,30 @@ class Source(ABC):
         """The source's rows, with the columns of the schema."""
 
 
-def csv_delivery(lines: DataFrame, schema: StructType) -> Delivery:
-    """Parse numbered CSV lines. A row's ``row_seq`` is the id of its line."""
-    files = CsvLines(lines, schema)
+def csv_delivery(lines: DataFrame, schema: StructType, only: DataFrame | None = None) -> Delivery:
+    """Parse numbered lines as ``CsvLines`` does. A row's ``row_seq`` is the id of its line."""
+    files = CsvLines(lines, schema, only)
     rows = files.rows().withColumnsRenamed({"line_id": ROW_SEQ, "source_file": SOURCE_FILE})
     return Delivery(rows, files.rejected_lines())
 
 
 def csv_file_lines(text: DataFrame, batch_id: int = 0) -> DataFrame:
     """Number the lines of CSV files in the order of the files' names, which must be distinct."""
-    return number_lines(text, {"source_file": FILE_NAME}, FILE_NAME, batch_id)
+    return number_lines(text, {"source_file": file_name()}, file_name(), batch_id)
 
 
 @dataclass(frozen=True)
 class CsvFolder(Source):
-    """CSV files in a folder: those named, or else all of them."""
+    """CSV files in a folder: those named, or else all of them.
+
+    With ``multiline``, quoted cells may hold line breaks. Leave it off where they do not: a line
+    that is cut inside quotes then costs one row, and not the rows after it as well.
+    """
 
     spark: SparkSession
     folder: str
     names: Sequence[str] = ()
+    multiline: bool = False
 
     @property
     def label(self) -> str:
@@ -74,14 +78,15 @@ class CsvFolder(Source):
 
     def availability(self) -> DataFrame:
         if not self.names and storage.exists(self.spark, self.folder):
-            return list_files(self.spark, self.folder).selectExpr("*", "true AS source_exists")
+            return _all_present(list_files(self.spark, self.folder))
         found = ((name, storage.exists(self.spark, path)) for name, path in self._paths().items())
         return small_frame(self.spark, found, _AVAILABILITY)
 
     def read(self, schema: StructType) -> Delivery:
         # Spark takes paths as glob patterns.
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in self._paths().values()]
-        return csv_delivery(csv_file_lines(read_text(self.spark, paths)), schema)
+        lines = csv_file_lines(read_text(self.spark, paths))
+        return csv_delivery(join_wrapped_lines(lines) if self.multiline else lines, schema)
 
     def _paths(self) -> dict[str, str]:
         return {name: f"{self.folder}/{name}" for name in self.names} or {self.folder: self.folder}
@@ -99,22 +104,15 @@ class CsvManifest(Source):
         return self.folder
 
     def availability(self) -> DataFrame:
-        present = list_files(self.manifest.sparkSession, self.folder)
-        return (
-            self._names()
-            .join(present.selectExpr("source_file", "true AS found"), "source_file", "left")
-            .selectExpr("source_file", "found IS NOT NULL AS source_exists")
-        )
+        present = _all_present(list_files(self.manifest.sparkSession, self.folder))
+        listed = self.manifest.select("source_file").distinct()
+        return listed.join(present, "source_file", "left").fillna(False)
 
     def read(self, schema: StructType) -> Delivery:
-        if missing := self.availability().where("NOT source_exists").first():
+        if missing := self.availability().where(~F.col("source_exists")).first():
             raise FileNotFoundError(f"{missing.source_file} is not in {self.folder}")
         lines = csv_file_lines(read_text(self.manifest.sparkSession, [self.folder]))
-        listed = join_lookup(lines, materialize(self._names()), ["source_file"], "line_id")
-        return csv_delivery(listed, schema)
-
-    def _names(self) -> DataFrame:
-        return self.manifest.select("source_file").distinct()
+        return csv_delivery(lines, schema, self.manifest)
 
 
 @dataclass(frozen=True)
@@ -129,7 +127,7 @@ class CsvArchive(Source):
         return self.name
 
     def availability(self) -> DataFrame:
-        return self.lines.selectExpr("source_file", "true AS source_exists").distinct()
+        return _all_present(self.lines.select("source_file").distinct())
 
     def read(self, schema: StructType) -> Delivery:
         return csv_delivery(self.lines, schema)
@@ -151,9 +149,10 @@ class ParquetExport(Source):
         return small_frame(self.spark, [(self.label, found)], _AVAILABILITY)
 
     def read(self, schema: StructType) -> Delivery:
-        typed = (
-            f"cast({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in schema
-        )
-        origin = f"{literal(self.label)} AS {SOURCE_FILE}"
-        return Delivery(read_parquet(self.spark, self.path).selectExpr(*typed, origin))
+        typed = (F.col(field.name).cast(field.dataType) for field in schema)
+        origin = F.lit(self.label).alias(SOURCE_FILE)
+        return Delivery(read_parquet(self.spark, self.path).select(*typed, origin))
+
+
+def _all_present(files: DataFrame) -> DataFrame:
+    return files.withColumn("source_exists", F.lit(True))

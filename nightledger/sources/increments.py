@@ -7,19 +7,31 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nightledger.operators.frames import union_by_name
 from nightledger.sources import storage
 from nightledger.sources.tables import write_parquet
 
+# With this many parts, the next increment absorbs the small ones.
 MAX_PARTS = 16
 
 
 @dataclass
-class _Manifest:
+class Manifest:
     """The last increment's number, the live part folders with their row counts, and the columns."""
 
     number: int = -1
     parts: dict[str, int] = field(default_factory=dict)
-    schema: dict = field(default_factory=StructType().jsonValue)
+    columns: dict = field(default_factory=StructType().jsonValue)
+
+    @property
+    def row_count(self) -> int:
+        """The rows in all live parts."""
+        return sum(self.parts.values())
+
+    @property
+    def schema(self) -> StructType:
+        """Every column that the table has been given."""
+        return StructType.fromJson(self.columns)
 
 
 @dataclass(frozen=True)
@@ -35,11 +47,19 @@ class IncrementalTable:
     spark: SparkSession
     folder: str
     combine: Callable[[DataFrame], DataFrame]
-    max_parts: int = MAX_PARTS
+
+    def manifest(self) -> Manifest | None:
+        """What the table consists of now; None if it has been neither created nor added to."""
+        content = storage.read_bytes(self.spark, self._manifest_path)
+        return None if content is None else Manifest(**json.loads(content))
+
+    def create(self, schema: StructType) -> None:
+        """Start the table with columns but no rows."""
+        self._commit(Manifest(columns=schema.jsonValue()))
 
     def increments(self) -> DataFrame | None:
         """All stored rows, not yet combined; None before the first increment."""
-        manifest = self._manifest()
+        manifest = self.manifest() or Manifest()
         return self._scan(list(manifest.parts), manifest) if manifest.parts else None
 
     def read(self) -> DataFrame:
@@ -51,57 +71,55 @@ class IncrementalTable:
 
     def has(self, number: int) -> bool:
         """Whether the increment with this number has been added."""
-        return number <= self._manifest().number
+        return number <= (self.manifest() or Manifest()).number
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Store an increment, which may lack or add columns.
 
         A stream passes its batch id as the number, so that a replayed batch is ignored.
         """
-        manifest = self._manifest()
+        manifest = self.manifest() or Manifest()
         number = manifest.number + 1 if number is None else number
         if number <= manifest.number:
             return
-        folded = self._parts_to_fold(manifest)
-        if folded:
-            earlier = self._scan(folded, manifest)
-            rows = self.combine(earlier.unionByName(rows, allowMissingColumns=True))
+        absorbed = _parts_to_absorb(manifest.parts)
+        if absorbed:
+            rows = self.combine(union_by_name(self._scan(absorbed, manifest), rows))
 
         name = f"part-{number:010d}"
-        parts = {part: size for part, size in manifest.parts.items() if part not in folded}
+        parts = {part: size for part, size in manifest.parts.items() if part not in absorbed}
         parts[name] = write_parquet(rows, f"{self.folder}/{name}")
-        known = StructType.fromJson(manifest.schema)
+        known = manifest.schema
         schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
-        updated = _Manifest(number, parts, schema.jsonValue())
-        storage.write_text(self.spark, self._manifest_path, json.dumps(asdict(updated)))
+        self._commit(Manifest(number, parts, schema.jsonValue()))
 
     def obsolete_parts(self) -> list[str]:
-        """Folders that later parts have replaced. They are left for readers that still use them."""
-        live = self._manifest().parts
+        """Folders that later parts have absorbed. They are left for readers that still use them."""
+        live = (self.manifest() or Manifest()).parts
         return [
             f"{self.folder}/{name}"
             for name in storage.list_names(self.spark, self.folder)
             if name.startswith("part-") and name not in live and name < max(live, default="")
         ]
 
-    def _parts_to_fold(self, manifest: _Manifest) -> list[str]:
-        """When the parts are too many: all but the old ones that outweigh everything after them."""
-        if len(manifest.parts) < self.max_parts:
-            return []
-        sizes = list(manifest.parts.values())
-        settled = 0
-        while settled < self.max_parts // 2 and sizes[settled] > sum(sizes[settled + 1 :]):
-            settled += 1
-        return list(manifest.parts)[settled:]
-
-    def _scan(self, parts: list[str], manifest: _Manifest) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        return reader.parquet(*(f"{self.folder}/{part}" for part in parts))
-
     @property
     def _manifest_path(self) -> str:
         return f"{self.folder}/_manifest.json"
 
-    def _manifest(self) -> _Manifest:
-        content = storage.read_bytes(self.spark, self._manifest_path)
-        return _Manifest() if content is None else _Manifest(**json.loads(content))
+    def _commit(self, manifest: Manifest) -> None:
+        storage.write_text(self.spark, self._manifest_path, json.dumps(asdict(manifest)))
+
+    def _scan(self, parts: list[str], manifest: Manifest) -> DataFrame:
+        reader = self.spark.read.schema(manifest.schema)
+        return reader.parquet(*(f"{self.folder}/{part}" for part in parts))
+
+
+def _parts_to_absorb(parts: dict[str, int]) -> list[str]:
+    """When the parts are too many: all but the old ones that outweigh everything after them."""
+    if len(parts) < MAX_PARTS:
+        return []
+    sizes = list(parts.values())
+    settled = 0
+    while settled < MAX_PARTS // 2 and sizes[settled] > sum(sizes[settled + 1 :]):
+        settled += 1
+    return list(parts)[settled:]

@@ -1,12 +1,12 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.sources import storage
+from nightledger.sources.tables import save_counted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -20,22 +20,27 @@ def shared_root(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     machine_folder = Path(tempfile.gettempdir()).as_uri()
-    context.setCheckpointDir(storage.make_transient_folder(spark, machine_folder))
+    context.setCheckpointDir(storage.make_transient_folder(spark, machine_folder, "nightledger"))
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one, which lasts until the application ends."""
+    return storage.make_transient_folder(spark, shared_root(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, as a Parquet table that lasts until the application ends.
+    """Compute the rows now, as a Parquet table in a scratch folder.
 
     Unlike a cache, the table survives the loss of executors, needs no release and fixes the
     result of non-deterministic steps for all of its readers.
     """
+    return materialize_counted(rows)[0]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows at no further cost."""
     spark = rows.sparkSession
-    folder = f"{storage.make_transient_folder(spark, shared_root(spark))}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = f"{scratch_folder(spark, 'step')}/rows"
+    row_count = save_counted(rows, folder, format="parquet")
+    return spark.read.schema(rows.schema).parquet(folder), row_count

@@ -5,32 +5,38 @@ those of site 0. Log files follow each other in the order of their names, except
 files (``job.log.2``, ``job.log.1``) come before the live one (``job.log``).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import literal
-from nightledger.sources.text_files import number_lines, read_text
+from nightledger.sources.text_files import number_lines, read_text, stream_text
 
-
-def _number_in_path(pattern: str) -> str:
-    return f"coalesce(try_cast(regexp_extract(path, {literal(pattern)}, 1) AS bigint), 0)"
-
-
-_SITE = _number_in_path("/site_id=(-?[0-9]+)/")
-_ROTATIONS = _number_in_path(r"\.([0-9]+)$")
+_LOG_FILES = "*.{log,log.*}"
+_SITE_FOLDER = "/site_id=(-?[0-9]+)/"
+_ROTATION_SUFFIX = r"\.([0-9]+)$"
 
 
 def log_lines(text: DataFrame, batch_id: int = 0) -> DataFrame:
     """A text frame of log files as ``line_id``, ``site_id`` and ``line``."""
-    return number_lines(text, {"site_id": _SITE}, f"{_ROTATIONS} DESC", batch_id)
+    site, rotations = _number_in("path", _SITE_FOLDER), _number_in("path", _ROTATION_SUFFIX)
+    return number_lines(text, {"site_id": site}, rotations.desc(), batch_id)
 
 
 def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all log files below a folder."""
-    return log_lines(read_text(spark, [folder]))
+    return log_lines(read_text(spark, [folder], _LOG_FILES))
+
+
+def stream_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of the log files that land below a folder. Each must have a name of its own."""
+    return stream_text(spark, folder, _LOG_FILES)
 
 
 def read_summary_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``site_id`` and ``content`` of a summary file, or of each site's one below a folder."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    located = files.selectExpr("_metadata.file_path AS path", "value AS content")
-    return located.selectExpr(f"{_SITE} AS site_id", "content")
+    site = _number_in("_metadata.file_path", _SITE_FOLDER)
+    return files.select(site.alias("site_id"), F.col("value").alias("content"))
+
+
+def _number_in(path: str, pattern: str) -> Column:
+    return F.zeroifnull(F.regexp_extract(path, pattern, 1).try_cast("bigint"))

@@ -62,6 +62,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8", "backslashreplace"))
     finally:
         stream.close()
+    if file_system.rename(draft, location):
+        return
+    # Some file systems rename onto an existing file only through this interface.
     options = _hadoop_class(spark, "Options$Rename")
     overwrite = spark.sparkContext._gateway.new_array(options, 1)
     overwrite[0] = options.OVERWRITE
@@ -71,9 +74,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     )
 
 
-def make_transient_folder(spark: SparkSession, parent: str) -> str:
+def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder that is removed when the application ends."""
-    folder = f"{parent}/transient-{uuid.uuid4().hex}"
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

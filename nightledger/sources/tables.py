@@ -8,9 +8,9 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import StructType
 
-from nightledger.functions.sql import quoted
+from nightledger.functions.numbers import null_if_nan
 from nightledger.sources import storage
 
 log = logging.getLogger(__name__)
@@ -34,22 +34,8 @@ _CSV_ROWS_PER_FILE = 500_000
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Replace NaN with null in every floating-point column."""
-    return rows.selectExpr(
-        *(
-            f"if(isnan({quoted(field.name)}), NULL, {quoted(field.name)}) AS {quoted(field.name)}"
-            if isinstance(field.dataType, (DoubleType, FloatType))
-            else quoted(field.name)
-            for field in rows.schema
-        )
-    )
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table with columns but no rows, which the optimizer removes from any union."""
-    columns = (
-        f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema
-    )
-    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+    floating = (name for name, data_type in rows.dtypes if data_type in ("double", "float"))
+    return rows.withColumns({name: null_if_nan(f"`{name}`") for name in floating})
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -93,10 +79,14 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     )
 
 
-def _overwrite(rows: DataFrame, folder: str, file_format: str, **options: str | int) -> int:
+def save_counted(rows: DataFrame, folder: str, **options: str | int) -> int:
+    """Save the rows with the given options of Spark's writer, and return their number."""
     written = Observation()
-    counted = rows.observe(written, F.expr("count(*) AS row_count"))
-    counted.write.save(folder, format=file_format, mode="overwrite", **options)
-    row_count = written.get["row_count"]
+    rows.observe(written, F.count("*").alias("row_count")).write.save(folder, **options)
+    return written.get["row_count"]
+
+
+def _overwrite(rows: DataFrame, folder: str, file_format: str, **options: str | int) -> int:
+    row_count = save_counted(rows, folder, format=file_format, mode="overwrite", **options)
     log.info("Stored %d rows in %s", row_count, folder)
     return row_count

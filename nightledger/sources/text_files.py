@@ -9,75 +9,64 @@ order of their names. That is how ``write_named_files`` writes files too large f
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import literal, named
-from nightledger.operators.frames import aggregate
+from nightledger.functions.columns import named
 from nightledger.operators.joins import join_lookup
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import materialize, materialize_counted
 
 # Each micro-batch has a range of this many line ids to itself.
-_IDS_PER_BATCH = 1 << 36
+_IDS_PER_BATCH = 1 << 40
 
 
-def _percent_decoded(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
+def read_text(spark: SparkSession, paths: Sequence[str], names: str = "*") -> DataFrame:
+    """The lines of files, and of all files below folders, whose names match a glob pattern."""
+    return _located(spark.read.text(list(paths), pathGlobFilter=names, recursiveFileLookup=True))
 
 
-_PARTS_FOLDER = f"regexp_extract(path, {literal('/source_file=([^/]+)/[^/]+$')}, 1)"
-
-# Expression for the name of the file at ``path``. Paths are URIs, and Spark has escaped the
-# names of part folders once before that.
-FILE_NAME = f"""if(
-    {_PARTS_FOLDER} = '',
-    {_percent_decoded("substring_index(path, '/', -1)")},
-    {_percent_decoded(_percent_decoded(_PARTS_FOLDER))}
-)"""
-
-
-def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of files, and of all files below folders."""
-    return _located(spark.read.text(list(paths), recursiveFileLookup=True))
-
-
-def stream_text(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """The lines of the files that land below a folder. Files must land whole, by renaming."""
-    return _located(spark.readStream.text(folder, recursiveFileLookup=True))
-
-
-def _located(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(
-        "value AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS block_start"
-    )
+    return _located(spark.readStream.text(folder, pathGlobFilter=names, recursiveFileLookup=True))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``source_file`` names of the non-empty files below a folder, without reading them."""
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    paths = files.selectExpr("_metadata.file_path AS path")
-    return paths.selectExpr(f"{FILE_NAME} AS source_file").distinct()
+    return files.select(file_name("_metadata.file_path").alias("source_file")).distinct()
+
+
+def file_name(path: str = "path") -> Column:
+    """The name of the file, or of the folder of parts, at a URI."""
+    parts_folder = F.regexp_extract(path, "/source_file=([^/]+)/[^/]+$", 1)
+    # Spark escapes the names of such folders, and the URI escapes them once more.
+    return F.when(parts_folder != "", _unescaped(_unescaped(parts_folder))).otherwise(
+        _unescaped(F.substring_index(path, "/", -1))
+    )
 
 
 def number_lines(
-    text: DataFrame, labels: Mapping[str, str], file_order: str = "path", batch_id: int = 0
+    text: DataFrame, labels: Mapping[str, Column], file_order: Column, batch_id: int = 0
 ) -> DataFrame:
     """Give a text frame consecutive ``line_id`` values, file after file, without sorting it.
 
-    ``labels`` and ``file_order`` are expressions over ``path``; the labels become columns. Only
-    the list of blocks is ordered, which is no longer than Spark's own list of input splits. The
-    ids of a later micro-batch are greater than those of all earlier ones.
+    ``labels`` and ``file_order`` are computed from ``path``; the labels become columns. Only the
+    list of blocks is ordered, which is no longer than Spark's own list of input splits. The ids
+    of a later micro-batch are greater than those of all earlier ones.
     """
     # Two scans may split files differently, so the order of arrival is recorded once and stored.
-    stored = materialize(text.selectExpr("*", "monotonically_increasing_id() AS arrival"))
+    stored = materialize(text.withColumn("arrival", F.monotonically_increasing_id()))
     block = ["path", "block_start"]
-    blocks = aggregate(stored, block, {"size": "count(*)", "first_arrival": "min(arrival)"})
-    first_id = batch_id * _IDS_PER_BATCH
-    lines_before = f"sum(size) OVER (ORDER BY {file_order}, path, block_start) - size"
-    shifts = blocks.selectExpr(
-        *block, f"{literal(first_id)} + {lines_before} - first_arrival AS shift", *named(labels)
+    lines_before = F.sum("size").over(Window.orderBy(file_order, *block)) - F.col("size")
+    shift = lines_before + batch_id * _IDS_PER_BATCH - F.col("first_arrival")
+    shifts, block_count = materialize_counted(
+        stored.groupBy(block)
+        .agg(F.count("*").alias("size"), F.min("arrival").alias("first_arrival"))
+        .select(*block, "size", shift.alias("shift"), *named(labels))
+    )
+    return join_lookup(stored, shifts, block_count, block, weight="size").select(
+        (F.col("arrival") + F.col("shift")).alias("line_id"), *labels, "line"
     )
-    located = join_lookup(stored, materialize(shifts), block, spread_by="arrival")
-    return located.selectExpr("arrival + shift AS line_id", *labels, "line")
 
 
 def write_named_files(lines: DataFrame, folder: str, group_by: Sequence[str] = ()) -> None:
@@ -85,6 +74,15 @@ def write_named_files(lines: DataFrame, folder: str, group_by: Sequence[str] = (
 
     ``group_by`` columns become subfolders. The lines of a large file are written by many tasks.
     """
-    order = [*group_by, "source_file", "line_id"]
-    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select(*order[:-1], "line").write.partitionBy(*order[:-1]).text(folder)
+    file = [*group_by, "source_file"]
+    in_order = lines.repartitionByRange(*file, "line_id").sortWithinPartitions(*file, "line_id")
+    in_order.select(*file, "line").write.partitionBy(file).text(folder)
+
+
+def _located(lines: DataFrame) -> DataFrame:
+    located = lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+    return located.toDF("line", "path", "block_start")
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -3,14 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import quoted
 from nightledger.functions.times import utc_day
-from nightledger.operators.dedup import keep_last
-from nightledger.operators.frames import aggregate
+from nightledger.operators.dedup import keep_last, latest_first
+from nightledger.operators.frames import stack_tables, union_by_name
 from nightledger.operators.groups import GroupProfile, add_value_counts
 from nightledger.operators.joins import with_keys_in
-from nightledger.operators.validation import FLAG, flag_rows, quarantined_rows, valid_rows
+from nightledger.operators.validation import (
+    FLAG,
+    flag_rows,
+    mark_valid,
+    quarantined_rows,
+    valid_rows,
+)
 from nightledger.plans.concurrency import run_together
 from nightledger.plans.dataset import BATCH_ID, INGESTED_AT, Dataset
 from nightledger.plans.layers import to_bronze
@@ -18,9 +24,8 @@ from nightledger.plans.silver_store import SilverStore
 from nightledger.plans.workspace import Workspace
 from nightledger.sources.deliveries import SOURCE_FILE, csv_delivery, csv_file_lines
 from nightledger.sources.increments import IncrementalTable
-from nightledger.sources.scratch import materialize
 from nightledger.sources.tables import read_csv, write_csv
-from nightledger.streaming.base import StreamJob, append_batch, read_appended
+from nightledger.streaming.base import StreamJob, append_batch, cached, read_appended
 
 
 class LayerStream(StreamJob):
@@ -49,31 +54,32 @@ class BronzeIngest(LayerStream):
 
     def file_report(self) -> DataFrame:
         """For each file: its stored rows, rejected lines, distinct keys and distinct batch ids."""
-        keys = [quoted(key) for key in self.dataset.keys]
-        written = read_appended(self.spark, self.workspace.bronze).selectExpr(
-            f"{SOURCE_FILE} AS source_file", BATCH_ID, *keys
-        )
-        rejected = read_appended(self.spark, self.workspace.rejects).select("source_file", "problem")
-        return aggregate(
-            written.unionByName(rejected, allowMissingColumns=True),
-            ["source_file"],
-            {
-                "rows_written": f"count({BATCH_ID})",
-                "rows_rejected": "count(problem)",
-                "key_count": f"count(DISTINCT {', '.join(keys)})",
-                "batch_count": f"count(DISTINCT {BATCH_ID})",
-            },
+        keys = self.dataset.keys
+        written = read_appended(self.spark, self.workspace.bronze)
+        rejected = read_appended(self.spark, self.workspace.rejects)
+        loaded = written.select(F.col(SOURCE_FILE).alias("source_file"), BATCH_ID, *keys)
+        return (
+            union_by_name(loaded, rejected.select("source_file", "problem"))
+            .groupBy("source_file")
+            .agg(
+                F.count(BATCH_ID).alias("rows_written"),
+                F.count("problem").alias("rows_rejected"),
+                F.count_distinct(*keys).alias("key_count"),
+                F.count_distinct(BATCH_ID).alias("batch_count"),
+            )
         )
 
 
 class ValidationRouter(LayerStream):
     """Sends each arriving bronze row to the accepted or the quarantined output, at once."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return flag_rows(stream, self.dataset.rules)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_rows(batch, self.dataset.rules)
         routes = {
-            f"{self.folder}/accepted": valid_rows(flagged),
-            f"{self.folder}/quarantined": quarantined_rows(flagged),
+            f"{self.folder}/accepted": valid_rows(batch),
+            f"{self.folder}/quarantined": quarantined_rows(batch),
         }
         self._append(routes, batch_id)
 
@@ -87,16 +93,11 @@ class ValidationRouter(LayerStream):
 
     def daily_quality(self) -> DataFrame:
         """The rows in each output by UTC day of ingestion; late rows count on their own day."""
-        day = f"{utc_day(INGESTED_AT)} AS ingest_day"
-        routed = self.quarantined().selectExpr(day, FLAG)
-        return aggregate(
-            routed.unionByName(self.accepted().selectExpr(day, f"false AS {FLAG}")),
-            ["ingest_day"],
-            {
-                "accepted_rows": f"count_if(NOT {FLAG})",
-                "flagged_rows": f"count_if({FLAG})",
-                "flagged_ratio": f"count_if({FLAG}) / count(*)",
-            },
+        routed = self.quarantined().unionByName(mark_valid(self.accepted()))
+        return routed.groupBy(utc_day(INGESTED_AT).alias("ingest_day")).agg(
+            F.count_if(~F.col(FLAG)).alias("accepted_rows"),
+            F.count_if(FLAG).alias("flagged_rows"),
+            (F.count_if(FLAG) / F.count("*")).alias("flagged_ratio"),
         )
 
 
@@ -109,6 +110,8 @@ class SilverUpsert(LayerStream):
         return SilverStore(self.spark, self.dataset, self.workspace)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.store.exists():
+            self.store.create()
         # All batches are parts of one delivery, so their order has no say in which row wins.
         self.store.merge(batch, delivery=0)
 
@@ -117,7 +120,7 @@ class LiveProfile(LayerStream):
     """Publishes a group profile of each key's latest valid row after every micro-batch.
 
     The job keeps the latest rows and the counts of their values. A batch takes back the counts of
-    its keys' previous rows and adds those of their current ones; no other row is ranked or
+    the rows that it replaces and adds those of their successors; no other row is ranked or
     counted again, and whole counts cannot drift the way running sums would.
     """
 
@@ -126,7 +129,7 @@ class LiveProfile(LayerStream):
     ) -> None:
         super().__init__(spark, folder, dataset)
         self._profile = profile
-        self._name = name
+        self._output = self.workspace.gold_table(name)
         self._latest = partial(keep_last, keys=dataset.keys, order=dataset.recency)
         self._rows = IncrementalTable(spark, f"{folder}/state/{name}/rows", self._latest)
         self._counts = IncrementalTable(spark, f"{folder}/state/{name}/counts", add_value_counts)
@@ -134,29 +137,31 @@ class LiveProfile(LayerStream):
     def prepare(self, stream: DataFrame) -> DataFrame:
         dataset, profile = self.dataset, self._profile
         needed = dict.fromkeys([*dataset.keys, *dataset.recency, profile.column, *profile.features])
-        return flag_rows(stream, dataset.rules).selectExpr(*map(quoted, needed), FLAG)
+        return flag_rows(stream, dataset.rules).select(*needed, FLAG)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The rows are committed last, so a replay still finds them as they were before the batch.
         if not self._rows.has(batch_id):
-            arrived = materialize(self._latest(batch))
-            changes = valid_rows(self._changes(arrived))
-            self._counts.add(self._profile.value_counts(changes, "weight"), batch_id)
-            self._rows.add(arrived, batch_id)
-        profile = self._profile.of_value_counts(self._counts.read())
-        write_csv(profile, self.workspace.gold_table(self._name))
+            with cached(self._latest(batch)) as arrived:
+                changes = valid_rows(self._changes(arrived))
+                self._counts.add(self._profile.value_counts(changes, "weight"), batch_id)
+                self._rows.add(arrived, batch_id)
+        write_csv(self._profile.from_value_counts(self._counts.read()), self._output)
 
     def published(self) -> DataFrame:
         """The profile as it was last published."""
-        schema = self.dataset.gold[self._name].schema
-        return read_csv(self.spark, self.workspace.gold_table(self._name), schema)
+        return read_csv(self.spark, self._output, self._profile.schema)
 
     def _changes(self, arrived: DataFrame) -> DataFrame:
+        """The rows that become current, with the ``weight`` 1, and those they replace, with -1."""
         stored = self._rows.increments()
         if stored is None:
-            return arrived.selectExpr("*", "1 AS weight")
-        previous = self._latest(with_keys_in(stored, arrived, self.dataset.keys))
-        current = self._latest(previous.unionByName(arrived))
-        return current.selectExpr("*", "1 AS weight").unionByName(
-            previous.selectExpr("*", "-1 AS weight")
-        )
+            return arrived.withColumn("weight", F.lit(1))
+        keys = self.dataset.keys
+        versions = stack_tables({"new": arrived, "old": with_keys_in(stored, arrived, keys)})
+        # A row that comes again ranks behind its stored copy, as 'old' is greater than 'new'.
+        ranking = latest_first(keys, [*self.dataset.recency, "origin"])
+        rank = F.row_number().over(ranking)
+        is_won = F.first("origin").over(ranking) == "new"
+        weight = F.when(is_won & (rank == 1), 1).when(is_won & (rank == 2), -1)
+        return versions.withColumn("weight", weight).where(F.isnotnull("weight"))

@@ -4,9 +4,10 @@ The rows land in waves. The job is started for each wave and stops after it, so
 first is resumed from the checkpoint.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import count_true, literal, quoted
+from nightledger.functions.columns import count_true
 from nightledger.sources import storage
 from nightledger.sources.tables import stream_parquet
 from nightledger.sources.text_files import stream_text, write_named_files
@@ -23,23 +24,22 @@ def replay_shuffled(job: StreamJob, rows: DataFrame, row_id: str, waves: int = W
 def replay_in_order(job: StreamJob, rows: DataFrame, position: str, waves: int = WAVES) -> None:
     """Replay rows in waves of rising ``position`` and about equal size."""
     borders = rows.approxQuantile(position, [n / waves for n in range(1, waves)], 0.01)
-    wave = count_true(f"{quoted(position)} > {literal(border)}" for border in borders)
-    _replay_rows(job, rows, wave)
+    _replay_rows(job, rows, count_true(F.col(position) > border for border in borders))
 
 
 def replay_files(job: StreamJob, lines: DataFrame, waves: int = WAVES) -> None:
     """Replay archived ``source_file``, ``line_id`` and ``line`` rows as whole text files."""
-    in_waves = lines.selectExpr("*", f"{_by_hash('source_file', waves)} AS wave")
+    in_waves = lines.withColumn("wave", _by_hash("source_file", waves))
     write_named_files(in_waves, _staging(job), group_by=["wave"])
     _land_waves(job, stream_text(job.spark, _landing(job)))
 
 
-def _by_hash(column: str, waves: int) -> str:
-    return f"pmod(xxhash64({quoted(column)}), {waves:d})"
+def _by_hash(column: str, waves: int) -> Column:
+    return F.pmod(F.xxhash64(column), waves)
 
 
-def _replay_rows(job: StreamJob, rows: DataFrame, wave: str) -> None:
-    rows.selectExpr("*", f"{wave} AS wave").write.partitionBy("wave").parquet(_staging(job))
+def _replay_rows(job: StreamJob, rows: DataFrame, wave: Column) -> None:
+    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(_staging(job))
     _land_waves(job, stream_parquet(job.spark, _landing(job), rows.schema))
 
 

@@ -1,30 +1,31 @@
 """Live views of the sites' logs and run summaries.
 
-The log jobs take a stream of ``line_id``, ``site_id`` and ``line``, or a ``stream_text`` of the
+The log jobs take a stream of ``line_id``, ``site_id`` and ``line``, or a ``stream_logs`` of the
 folder in which the sites' log files land.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from nightledger.functions.sql import literal
+from nightledger.functions.columns import last_filled
 from nightledger.operators.dedup import keep_last
-from nightledger.operators.frames import aggregate
+from nightledger.operators.frames import union_by_name
 from nightledger.operators.ordered import BLOCK
 from nightledger.runs.records import (
-    ANNOUNCED_STATUS,
     RUN,
-    SEVERITY,
     STILL_RUNNING,
+    announced_status,
     attribute_runs,
     matches,
     parse_records,
+    severity,
 )
-from nightledger.runs.summaries import latest_writes
+from nightledger.runs.writes import latest_writes
 from nightledger.sources.increments import IncrementalTable
 from nightledger.sources.site_files import log_lines
-from nightledger.streaming.base import StreamJob, append_batch, read_appended
+from nightledger.streaming.base import StreamJob, append_batch, cached, read_appended
 
 
 def _records(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -41,59 +42,56 @@ class RunFollower(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        last_of_site = partial(keep_last, keys=["site_id"], order=["line_id"])
-        self._last_ids = IncrementalTable(spark, f"{folder}/last_run_ids", last_of_site)
+        self._last_ids = IncrementalTable(spark, f"{folder}/last_run_ids", _last_run_ids)
         self._progress = IncrementalTable(spark, f"{folder}/runs", _join_progress)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = _records(batch, batch_id).selectExpr(
+        one = F.lit(1).cast("bigint")
+        records = _records(batch, batch_id).select(
             *RUN,
             "line_id",
-            "1L AS line_count",
-            "ts AS last_ts",
-            "layer AS first_layer",
-            "layer AS current_layer",
-            "1L AS segment_count",
-            f"{ANNOUNCED_STATUS} AS status",
+            one.alias("line_count"),
+            F.col("ts").alias("last_ts"),
+            F.col("layer").alias("first_layer"),
+            F.col("layer").alias("current_layer"),
+            one.alias("segment_count"),
+            announced_status().alias("status"),
         )
         known = self._last_ids.increments()
-        preceded = records if known is None else records.unionByName(known, allowMissingColumns=True)
-        attributed = attribute_runs(preceded).where("line_count IS NOT NULL")
-        self._progress.add(_join_progress(attributed, within=(BLOCK,)), batch_id)
-
+        preceded = records if known is None else union_by_name(records, known)
+        attributed = attribute_runs(preceded).where(F.isnotnull("line_count"))
         # The ids are committed last, so a replay still finds them as they were before the batch.
-        own_ids = records.where("run_id IS NOT NULL").select(*RUN, "line_id")
-        self._last_ids.add(self._last_ids.combine(own_ids), batch_id)
+        with cached(_join_progress(attributed, BLOCK)) as progress:
+            self._progress.add(progress, batch_id)
+            self._last_ids.add(_last_run_ids(progress), batch_id)
 
     def runs(self) -> DataFrame:
         """One row per site and run seen so far."""
-        return self._progress.read().selectExpr(
-            *RUN,
-            "line_count",
-            "last_ts",
-            "current_layer",
-            "segment_count",
-            f"coalesce(status, {literal(STILL_RUNNING)}) AS status",
-        )
+        return self._progress.read().drop("line_id", "first_layer").fillna(STILL_RUNNING, "status")
+
 
+def _last_run_ids(progress: DataFrame) -> DataFrame:
+    return keep_last(progress.select(*RUN, "line_id"), ["site_id"], ["line_id"])
 
-def _join_progress(stretches: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+
+def _join_progress(stretches: DataFrame, *within: str) -> DataFrame:
     """Join each run's consecutive stretches, which ``line_id``, their last line, puts in order."""
-    keys = [*RUN, *within]
-    previous_layer = f"lag(current_layer) OVER (PARTITION BY {', '.join(keys)} ORDER BY line_id)"
-    return aggregate(
-        stretches.selectExpr("*", f"first_layer <=> {previous_layer} AS continues"),
-        keys,
-        {
-            "line_id": "max(line_id)",
-            "line_count": "sum(line_count)",
-            "last_ts": "max_by(last_ts, line_id)",
-            "first_layer": "min_by(first_layer, line_id)",
-            "current_layer": "max_by(current_layer, line_id)",
-            "segment_count": "sum(segment_count) - count_if(continues)",
-            "status": "max_by(status, if(status IS NULL, NULL, line_id))",
-        },
-    ).drop(*within)
+    in_run = Window.partitionBy(*RUN, *within).orderBy("line_id")
+    continues = F.equal_null("first_layer", F.lag("current_layer").over(in_run))
+    return (
+        stretches.withColumn("continues", continues)
+        .groupBy(*RUN, *within)
+        .agg(
+            F.max("line_id").alias("line_id"),
+            F.sum("line_count").alias("line_count"),
+            F.max_by("last_ts", "line_id").alias("last_ts"),
+            F.min_by("first_layer", "line_id").alias("first_layer"),
+            F.max_by("current_layer", "line_id").alias("current_layer"),
+            (F.sum("segment_count") - F.count_if("continues")).alias("segment_count"),
+            last_filled("status", "line_id").alias("status"),
+        )
+        .drop(*within)
+    )
 
 
 class LevelCounter(StreamJob):
@@ -105,9 +103,11 @@ class LevelCounter(StreamJob):
         self._counts = IncrementalTable(spark, f"{folder}/level_counts", newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        records = parse_records(stream).selectExpr(f"{SEVERITY} AS level", "layer", "logged_at")
-        totals = {"line_count": "count(*)", "last_logged_at": "max(logged_at)"}
-        return aggregate(records, ["level", "layer"], totals)
+        return (
+            parse_records(stream)
+            .groupBy(severity().alias("level"), "layer")
+            .agg(F.count("*").alias("line_count"), F.max("logged_at").alias("last_logged_at"))
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A replayed batch is stored again: Spark saves its state only when the batch is computed.
@@ -127,7 +127,7 @@ class AlertFilter(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hits = _records(batch, batch_id).where(self._condition)
-        alerts = hits.selectExpr("line_id", "site_id", "ts", "run_id", "msg")
+        alerts = hits.select("line_id", "site_id", "ts", "run_id", "msg")
         append_batch(alerts, f"{self.folder}/alerts", batch_id)
 
     def alerts(self) -> DataFrame:

@@ -18,10 +18,13 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def as_tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows, in their order. Timestamps are in UTC whatever the session's zone is."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def _sort_key(row: tuple) -> tuple[str, str]:
@@ -36,10 +39,16 @@ def _same_cell(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual, expected) -> None:
-    """Equal rows in any order, up to floating-point noise; tables also need equal column names."""
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return [(field.name, field.type) for field in table.schema]
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+    """Equal rows in any order, up to floating-point noise; tables also need equal columns."""
+    actual = _as_arrow(actual)
     if not isinstance(expected, list):
-        assert actual.schema.names == expected.schema.names
+        expected = _as_arrow(expected)
+        assert _columns(actual) == _columns(expected)
         expected = as_tuples(expected)
     found, wanted = sorted(as_tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):

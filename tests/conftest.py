@@ -5,7 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from nightledger.operators import dedup, joins, ordered
+from nightledger.runs import summaries
 from nightledger.session import get_session
+from nightledger.sources import increments
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -26,9 +31,38 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables in several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """The folder of the sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A folder of small tables in which nearly every row has something odd about it."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request) -> str:
+    """The sample tables, and then the odd ones as if they were huge."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_huge")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch, settings):
+    """Shrink every size limit, so that a few rows take the paths that are meant for billions."""
+    monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 2)
+    monkeypatch.setattr(dedup, "CROWDED_KEY_ROWS", 3)
+    monkeypatch.setattr(dedup, "MAX_CROWDED_KEYS", 2)
+    monkeypatch.setattr(summaries, "ENTRIES_PER_FILE", 2)
+    monkeypatch.setattr(increments, "MAX_PARTS", 2)
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionNum": "3"})
 
 
 @pytest.fixture

@@ -1,39 +1,28 @@
 """Every query that has SQL must return what its SQL does."""
 
-import inspect
-import pkgutil
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from nightledger import queries
 from nightledger.queries import layers, layers_sql
+from nightledger.queries.catalog import QUERIES
 from tests.compare import assert_same_rows, run_sql
 
 
-def _queries_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if found.name.endswith("_sql"):
-            statements = import_module(found.name)
-            module = import_module(found.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                if not name.startswith("_") and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+def sql_of(name: str) -> str | None:
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.fixture(params=["sample"])
-def data_dir(request, data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    expected = run_sql(sql, data_dir)
-    assert_same_rows(query(spark, data_dir), expected)
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_equals_its_sql(spark, data_dir, name):
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir))
 
 
 def test_ingested_bronze_equals_its_sql_and_has_one_stamp(spark, data_dir):
     bronze = layers.bronze_ingest_csv(spark, data_dir)
     stamps = ["_ingested_at", "_batch_id"]
     assert_same_rows(bronze.drop(*stamps), run_sql(layers_sql.UNSTAMPED_BRONZE, data_dir))
-    assert bronze.select(stamps).dropna().distinct().count() == min(bronze.count(), 1)
+    [stamp] = bronze.select(stamps).distinct().collect()
+    assert None not in stamp
