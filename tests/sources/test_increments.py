@@ -1,0 +1,63 @@
+from pathlib import Path
+
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+
+from nightledger.operators.frames import small_frame
+from nightledger.sources import increments
+from nightledger.sources.increments import IncrementalTable
+from tests.compare import assert_same_rows
+
+
+@pytest.fixture
+def counters(spark, tmp_path) -> IncrementalTable:
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    return IncrementalTable(spark, str(tmp_path), add_up)
+
+
+def ones(spark, keys):
+    return small_frame(spark, ((key, 1) for key in keys), "key string, n bigint")
+
+
+def test_a_table_without_increments_cannot_be_read(counters):
+    assert counters.increments() is None
+    with pytest.raises(FileNotFoundError):
+        counters.read()
+
+
+def test_a_replayed_increment_is_ignored(spark, counters):
+    for number, keys in [(0, "ab"), (1, "b"), (1, "b"), (0, "ab")]:
+        counters.add(ones(spark, keys), number)
+    assert_same_rows(counters.read(), [("a", 1), ("b", 2)])
+    assert counters.has(1) and not counters.has(2)
+
+
+def test_a_write_that_stops_midway_changes_nothing(spark, counters):
+    counters.add(ones(spark, "a"))
+    failing = ones(spark, "abc").repartition(3, "key")
+    with pytest.raises(SparkRuntimeException):
+        counters.add(failing.withColumn("check", F.assert_true(F.col("key") != "c").cast("int")))
+    assert_same_rows(counters.read(), [("a", 1)])
+    counters.add(ones(spark, "b"))
+    assert_same_rows(counters.increments(), [("a", 1), ("b", 1)])
+
+
+def test_increments_may_add_and_lack_columns(spark, counters):
+    counters.add(ones(spark, "a"))
+    counters.add(small_frame(spark, [("new", "b")], "note string, key string"))
+    assert_same_rows(counters.increments(), [("a", 1, None), ("b", None, "new")])
+
+
+def test_small_parts_are_absorbed_and_a_large_one_is_not_rewritten(spark, counters, monkeypatch):
+    monkeypatch.setattr(increments, "MAX_PARTS", 3)
+    counters.add(ones(spark, "abcdefgh"))
+    for _ in range(5):
+        counters.add(ones(spark, "a"))
+
+    assert_same_rows(counters.read(), [("a", 6), *((key, 1) for key in "bcdefgh")])
+    assert counters.manifest().parts == {"part-0000000000": 8, "part-0000000005": 1}
+    obsolete = [Path(part).name for part in counters.obsolete_parts()]
+    assert obsolete == [f"part-{number:010d}" for number in (1, 2, 3, 4)]

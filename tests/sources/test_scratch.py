@@ -1,0 +1,30 @@
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from nightledger.sources import storage
+from nightledger.sources.scratch import SHARED_FOLDER_SETTING, materialize_counted, shared_root
+
+
+def test_steps_are_stored_in_the_shared_folder(spark):
+    stored, row_count = materialize_counted(spark.range(7).withColumn("noise", F.rand()))
+    assert row_count == stored.count() == 7
+    assert stored.inputFiles()
+    assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_small_file_is_replaced_whole_and_leaves_no_draft(spark, tmp_path):
+    path = str(tmp_path / "new" / "note.txt")
+    assert storage.read_bytes(spark, path) is None
+    storage.write_text(spark, path, "a longer first text")
+    storage.write_text(spark, path, "é")
+    assert storage.read_bytes(spark, path) == "é".encode()
+    assert storage.list_names(spark, str(tmp_path / "new")) == ["note.txt"]

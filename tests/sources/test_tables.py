@@ -1,0 +1,45 @@
+import math
+from datetime import UTC, datetime
+
+import pytest
+
+from nightledger.operators.frames import small_frame
+from nightledger.sources.tables import read_csv, read_parquet, write_csv, write_parquet
+from tests.compare import as_tuples
+from tests.odd_tables import ODD_TEXTS
+
+
+@pytest.mark.parametrize(("write", "read"), [(write_parquet, read_parquet), (write_csv, read_csv)])
+def test_writing_creates_the_folder_and_replaces_its_rows(spark, tmp_path, write, read):
+    folder = str(tmp_path / "not" / "yet" / "there")
+    for size in (5, 2, 0):
+        assert write(spark.range(size), folder) == size
+        assert sorted(as_tuples(read(spark, folder, "id bigint"))) == list(zip(range(size)))
+
+
+def test_reading_turns_nan_into_null_whatever_the_column_is_called(spark, tmp_path):
+    rows = small_frame(spark, [(math.nan, math.nan), (1.5, math.inf)], "`a.b` float, c double")
+    write_parquet(rows.coalesce(1), str(tmp_path))
+    stored = read_parquet(spark, str(tmp_path))
+    assert stored.dtypes == rows.dtypes
+    assert as_tuples(stored) == [(None, None), (1.5, math.inf)]
+
+
+def test_csv_keeps_every_text_but_the_empty_one(spark, tmp_path):
+    texts = [*ODD_TEXTS, '"', '""', ",", "\n", "\r", "\\", "\t", "\0", "\N{BYTE ORDER MARK}", None]
+    schema = "first string, id int, last string"
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    write_csv(small_frame(spark, rows, schema), str(tmp_path))
+    expected = [(text or None, number, text or None) for text, number, _ in rows]
+    assert as_tuples(read_csv(spark, str(tmp_path), schema).orderBy("id")) == expected
+
+
+def test_csv_keeps_numbers_and_times_exactly(spark, tmp_path):
+    rows = [
+        (-(2**63), 5e-324, datetime(1900, 1, 1, microsecond=1, tzinfo=UTC)),
+        (0, -math.inf, None),
+        (2**63 - 1, 0.1 + 0.2, datetime(2025, 4, 5, 13, 59, 59, 999_999, UTC)),
+    ]
+    schema = "n bigint, x double, at timestamp"
+    write_csv(small_frame(spark, rows, schema), str(tmp_path))
+    assert as_tuples(read_csv(spark, str(tmp_path), schema).orderBy("n")) == rows
