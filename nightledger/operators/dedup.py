@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import all_of
-from nightledger.operators.joins import with_keys_in, without_keys_in
+from nightledger.operators.joins import heavy_rows, with_keys_in, without_keys_in
 
 SURVIVOR = "survivor"
 
-# Keys with more rows than this are handled apart, up to the given number of the largest ones.
+# A key is crowded if it has more rows than this, and a share that only so many keys can have.
 CROWDED_KEY_ROWS = 10_000
 MAX_CROWDED_KEYS = 10_000
 
@@ -38,11 +38,8 @@ def superseded_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     keys are not shuffled at all: their few survivors are broadcast to them.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    crowded_keys = F.broadcast(
-        sizes.where(F.col("_size") > CROWDED_KEY_ROWS)
-        .orderBy(F.desc("_size"), *keys)
-        .limit(MAX_CROWDED_KEYS)
-    )
+    heavy = heavy_rows(sizes, "_size", at_most=MAX_CROWDED_KEYS)
+    crowded_keys = F.broadcast(heavy.where(F.col("_size") > CROWDED_KEY_ROWS))
     whole_row = F.struct(*rows.columns)
 
     so_far = latest_first(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -23,9 +23,15 @@ def join_lookup(
     keys = list(keys)
     if lookup_size <= BROADCAST_ROW_LIMIT:
         return rows.join(F.broadcast(lookup), keys)
-    heaviest = F.broadcast(lookup.orderBy(F.desc(weight), *keys).limit(BROADCAST_ROW_LIMIT))
-    others = rows.join(heaviest, keys, "left_anti").join(lookup.hint("merge"), keys)
-    return rows.join(heaviest, keys).unionByName(others)
+    heavy = F.broadcast(heavy_rows(lookup, weight, at_most=BROADCAST_ROW_LIMIT))
+    others = rows.join(heavy, keys, "left_anti").join(lookup.hint("merge"), keys)
+    return rows.join(heavy, keys).unionByName(others)
+
+
+def heavy_rows(rows: DataFrame, weight: str, at_most: int) -> DataFrame:
+    """The rows with more than ``1 / at_most`` of the total weight, so never more than that many."""
+    total = rows.agg(F.sum(weight)).scalar()
+    return rows.where(F.col(weight) > total / at_most)
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,9 +15,14 @@ from nightledger.sources.scratch import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def first_rows(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
-    """The first rows in an order; each task keeps only its own first few, so nothing is sorted."""
-    return rows.orderBy(*order).limit(count)
+def preview(rows: DataFrame, position: str, count: int = 5) -> DataFrame:
+    """The first rows by a non-null position.
+
+    The last wanted position is found from that column alone. As a filter, it then lets a Parquet
+    scan skip all but a few row groups of the other columns.
+    """
+    last = rows.select(position).orderBy(position).limit(count).agg(F.max(position)).scalar()
+    return rows.where(F.col(position) <= last).orderBy(position).limit(count)
 
 
 def shape(rows: DataFrame) -> DataFrame:

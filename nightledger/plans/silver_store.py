@@ -24,7 +24,7 @@ from nightledger.plans.workspace import Workspace
 from nightledger.sources import storage
 from nightledger.sources.deliveries import ROW_SEQ
 from nightledger.sources.increments import IncrementalTable, Manifest
-from nightledger.sources.tables import write_parquet
+from nightledger.sources.tables import nan_to_null, write_parquet
 
 # Which delivery a row came with: 0 for the full build, then as numbered by ``merge``.
 DELIVERY = "_delivery"
@@ -82,8 +82,8 @@ class SilverStore:
         Only the new rows are read and written. They may lack or add columns. Where recency cannot
         decide, the higher delivery number wins; merging a delivery again changes nothing.
         """
-        self._manifest()
-        refined = refine(union_by_name(self._no_bronze_rows(), bronze), self._dataset)
+        self._require_manifest()
+        refined = refine(union_by_name(self._no_bronze_rows(), nan_to_null(bronze)), self._dataset)
         self._upserts.add(refined.withColumn(DELIVERY, F.lit(delivery)))
 
     def release(self, rules: Sequence[Rule]) -> DataFrame:
@@ -125,19 +125,19 @@ class SilverStore:
 
     def rows(self) -> DataFrame:
         """The current row of every key, with the quarantine columns and ``_delivery``."""
-        manifest = self._manifest()
+        manifest = self._require_manifest()
         built = self._full_build(manifest.schema)
         if manifest.row_count == 0:
             return built
         upserts = self._upserts.increments()
         if manifest.row_count > joins.BROADCAST_ROW_LIMIT:
-            return self._winners(built.unionByName(upserts))
+            return self._winners(union_by_name(built, upserts))
         # Few keys have changed, so the rest of the build passes through without a shuffle.
         keys, changed = self._dataset.keys, F.broadcast(upserts.select(*self._dataset.keys))
-        contested = joins.with_keys_in(built, changed, keys).unionByName(upserts)
-        return joins.without_keys_in(built, changed, keys).unionByName(self._winners(contested))
+        contested = union_by_name(joins.with_keys_in(built, changed, keys), upserts)
+        return union_by_name(joins.without_keys_in(built, changed, keys), self._winners(contested))
 
-    def _manifest(self) -> Manifest:
+    def _require_manifest(self) -> Manifest:
         manifest = self._upserts.manifest()
         if manifest is None:
             raise FileNotFoundError(f"no complete silver layer is in {self._workspace.silver}")

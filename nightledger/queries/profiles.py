@@ -8,7 +8,7 @@ from nightledger.datasets.sleep import MEASURES, PERSON, RULES, SCHEMA, TEXT_ANS
 from nightledger.operators.books import read_bin_book
 from nightledger.operators.clipping import clipped_ranges
 from nightledger.operators.histograms import bin_counts, category_counts
-from nightledger.operators.profiling import column_profile, drift, first_rows
+from nightledger.operators.profiling import column_profile, drift, preview
 from nightledger.operators.sketches import approximate_percentiles, frequent_keys, monthly_distinct
 from nightledger.plans.dataset import BATCH_ID, INGESTED_AT
 from nightledger.queries.tables import responses, table
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows in loading order."""
-    return first_rows(responses(spark, data_dir), [ROW_SEQ])
+    return preview(responses(spark, data_dir), ROW_SEQ)
 
 
 def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from nightledger.datasets.sleep import PERSON, RULES, SCHEMA, SLEEP
 from nightledger.operators.books import read_rule_book, try_rule_book
-from nightledger.operators.profiling import first_rows
 from nightledger.operators.quality import reason_counts, rule_failures, sample_by_reason
 from nightledger.operators.validation import FLAG, REASON, flag_rows, quarantined_rows
 from nightledger.plans.audits import batch_accounts, stamp_consistency, superseded_audit
@@ -31,7 +30,7 @@ def flagged_sample(spark: SparkSession, data_dir: str, count: int = 20) -> DataF
     """The first failing rows in loading order, for a quick look."""
     failing = quarantined_rows(_flagged(spark, data_dir))
     shown = failing.select(ROW_SEQ, PERSON, "age", "bmi", F.col(REASON).alias("reason"))
-    return first_rows(shown, [ROW_SEQ], count)
+    return shown.orderBy(ROW_SEQ).limit(count)
 
 
 def stratified_review_sample(

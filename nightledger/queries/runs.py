@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.queries.tables import log_lines, summary_writes, table
+from nightledger.queries.tables import log_lines, summary_files, summary_writes
 from nightledger.runs import records, reports, summaries, writes
 from nightledger.runs.templates import message_templates
 from nightledger.sources.scratch import scratch_folder
-from nightledger.sources.tables import write_parquet
 
 _OUTCOME = ("source_file", "status", "elapsed_seconds", "rows_valid")
 
 
 def _stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.read_entries(table(spark, data_dir, "run_summary_files"))
-
-
-def _current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return writes.apply_writes(_stored_entries(spark, data_dir), summary_writes(spark, data_dir))
+    return summaries.read_entries(summary_files(spark, data_dir))
 
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +77,15 @@ def summary_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the sent summaries to the stored files, store the new files and list their entries."""
-    entries = _current_entries(spark, data_dir)
-    write_parquet(summaries.as_files(entries), scratch_folder(spark, "summary-files"))
+    stored, sent = summary_files(spark, data_dir), summary_writes(spark, data_dir)
+    entries = writes.store_updated_files(stored, sent, scratch_folder(spark, "summary-files"))
     return entries.select("site_id", "position", "run_id", *_OUTCOME, "origin")
 
 
 def run_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's log and current summary tell the same story."""
-    return reports.reconcile_statuses(log_lines(spark, data_dir), _current_entries(spark, data_dir))
+    entries = writes.apply_writes(_stored_entries(spark, data_dir), summary_writes(spark, data_dir))
+    return reports.reconcile_statuses(log_lines(spark, data_dir), entries)
 
 
 def run_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,11 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "run_logs")
 
 
+def summary_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary file that each site has stored."""
+    return table(spark, data_dir, "run_summary_files")
+
+
 def summary_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run summaries that sites have sent since their summary files were stored."""
     return table(spark, data_dir, "run_summary_writes")

@@ -14,7 +14,9 @@ from nightledger.operators.frames import stack_tables
 from nightledger.operators.ordered import number_rows
 from nightledger.operators.quantiles import distribution
 from nightledger.runs.records import RUN, STATUS_PHRASES
+from nightledger.runs.summaries import as_files, read_entries
 from nightledger.sources.scratch import materialize
+from nightledger.sources.tables import write_parquet
 
 _JSON_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
@@ -53,6 +55,16 @@ def apply_writes(entries: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
+def store_updated_files(files: DataFrame, writes: DataFrame, folder: str) -> DataFrame:
+    """Replace a table of summary files with the given ones after the writes; return its entries.
+
+    Every site's entries become a JSON array, also where its file was a lone object or unreadable.
+    """
+    entries = apply_writes(read_entries(files), writes)
+    write_parquet(as_files(entries), folder)
+    return entries
+
+
 def daily_health(writes: DataFrame) -> DataFrame:
     """For each UTC day: how its runs ended, their median duration and the share quarantined."""
     status = F.col("status")

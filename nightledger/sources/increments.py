@@ -74,7 +74,7 @@ class IncrementalTable:
         return number <= (self.manifest() or Manifest()).number
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
-        """Store an increment, which may lack or add columns.
+        """Store an increment, which may lack or add columns but not change their types.
 
         A stream passes its batch id as the number, so that a replayed batch is ignored.
         """
@@ -82,6 +82,7 @@ class IncrementalTable:
         number = manifest.number + 1 if number is None else number
         if number <= manifest.number:
             return
+        schema = _extended(manifest.schema, rows.schema)
         absorbed = _parts_to_absorb(manifest.parts)
         if absorbed:
             rows = self.combine(union_by_name(self._scan(absorbed, manifest), rows))
@@ -89,8 +90,6 @@ class IncrementalTable:
         name = f"part-{number:010d}"
         parts = {part: size for part, size in manifest.parts.items() if part not in absorbed}
         parts[name] = write_parquet(rows, f"{self.folder}/{name}")
-        known = manifest.schema
-        schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
         self._commit(Manifest(number, parts, schema.jsonValue()))
 
     def obsolete_parts(self) -> list[str]:
@@ -114,6 +113,15 @@ class IncrementalTable:
         return reader.parquet(*(f"{self.folder}/{part}" for part in parts))
 
 
+def _extended(known: StructType, given: StructType) -> StructType:
+    """The known columns and the new ones. Parts of different types could not be read together."""
+    for name in set(known.names) & set(given.names):
+        old, new = (schema[name].dataType.simpleString() for schema in (known, given))
+        if old != new:
+            raise ValueError(f"{name} is stored as {old} and cannot take {new}")
+    return StructType([*known, *(column for column in given if column.name not in known.names)])
+
+
 def _parts_to_absorb(parts: dict[str, int]) -> list[str]:
     """When the parts are too many: all but the old ones that outweigh everything after them."""
     if len(parts) < MAX_PARTS:

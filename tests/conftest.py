@@ -56,9 +56,9 @@ def data_dir(request) -> str:
 def as_if_huge(monkeypatch, settings):
     """Shrink every size limit, so that a few rows take the paths that are meant for billions."""
     monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 2)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 3)
     monkeypatch.setattr(dedup, "CROWDED_KEY_ROWS", 3)
-    monkeypatch.setattr(dedup, "MAX_CROWDED_KEYS", 2)
+    monkeypatch.setattr(dedup, "MAX_CROWDED_KEYS", 15)
     monkeypatch.setattr(summaries, "ENTRIES_PER_FILE", 2)
     monkeypatch.setattr(increments, "MAX_PARTS", 2)
     settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})

@@ -6,7 +6,7 @@ import pytest
 
 from nightledger.operators.clipping import clipped_ranges
 from nightledger.operators.frames import small_frame
-from nightledger.operators.profiling import column_profile, drift, first_rows, shape
+from nightledger.operators.profiling import column_profile, drift, preview, shape
 from nightledger.operators.quantiles import distribution
 from tests.brute_force import clip
 from tests.compare import as_tuples, assert_same_rows
@@ -49,8 +49,8 @@ def test_an_empty_table_still_has_a_profile_and_a_shape(spark):
     assert as_tuples(shape(table)) == [(0, 2)]
 
 
-def test_first_rows_follow_the_order_and_not_the_storage(spark):
-    assert as_tuples(first_rows(spark.range(9, 0, -1), ["id"], 2)) == [(1,), (2,)]
+def test_a_preview_follows_the_order_and_not_the_storage(spark):
+    assert as_tuples(preview(spark.range(9, 0, -1), "id", 2)) == [(1,), (2,)]
 
 
 def test_drift_shows_an_empty_column_and_a_wrong_unit_but_nothing_for_a_constant(spark):

@@ -51,6 +51,13 @@ def test_increments_may_add_and_lack_columns(spark, counters):
     assert_same_rows(counters.increments(), [("a", 1, None), ("b", None, "new")])
 
 
+def test_an_increment_cannot_change_the_type_of_a_column(spark, counters):
+    counters.add(ones(spark, "a"))
+    with pytest.raises(ValueError, match="n is stored as bigint"):
+        counters.add(small_frame(spark, [("a", 0.5)], "key string, n double"))
+    assert_same_rows(counters.read(), [("a", 1)])
+
+
 def test_small_parts_are_absorbed_and_a_large_one_is_not_rewritten(spark, counters, monkeypatch):
     monkeypatch.setattr(increments, "MAX_PARTS", 3)
     counters.add(ones(spark, "abcdefgh"))
