@@ -35,6 +35,11 @@ def member(value: Column | str, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "variant")
 
 
+def is_object(value: Column) -> Column:
+    """Whether a value is a JSON object; nothing else can be cast to a struct."""
+    return value.try_cast("struct<any: variant>").isNotNull()
+
+
 def as_text(value: Column) -> Column:
     """A JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

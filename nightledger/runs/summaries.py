@@ -12,6 +12,7 @@ from nightledger.functions.json_values import (
     as_members,
     as_number,
     as_text,
+    is_object,
     member,
     parse_items,
 )
@@ -35,13 +36,15 @@ def read_entries(files: DataFrame) -> DataFrame:
     """The objects in each file's JSON array; a lone object is an array of one.
 
     A file that is not JSON from its first character to its last has no entries. Fields that are
-    absent or of the wrong type are null.
+    absent or of the wrong type are null. One task cuts a file into items; reading their fields is
+    the larger part of the work and is spread over all tasks.
     """
     first_position = F.col("first_position") if "first_position" in files.columns else 1
     entry = F.col("entry")
     return (
         files.select("*", F.posexplode(parse_items(F.col("content"))).alias("place", "entry"))
-        .where(as_members(entry).isNotNull())
+        .where(is_object(entry))
+        .repartition("site_id", "place")
         .select(
             "site_id",
             (F.col("place") + first_position).alias("position"),

@@ -1,6 +1,5 @@
 """Reading CSV files that are given as a table of lines: ``source_file``, ``line_id``, ``line``."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -23,9 +22,8 @@ from nightledger.sources.scratch import materialize_counted
 # From narrow to wide; a column is as wide as its widest cell.
 _INFERRED_TYPES = ("bigint", "double", "string")
 
-# About how many lines are worth a task of their own, and how many Spark reads in one.
-_FEWEST_LINES_PER_TASK = 10_000
-_LINES_PER_SPLIT = 100_000
+# About how many lines are worth a task of their own.
+_LINES_PER_TASK = 5_000
 
 
 class CsvLines:
@@ -43,10 +41,8 @@ class CsvLines:
             self._names_by_type.setdefault(field.dataType, []).append(field.name)
 
         filled = lines.where(F.trim("line") != "")
-        total = Observation()
-        self._headers, file_count = materialize_counted(
-            _headers(filled, only).observe(total, F.zeroifnull(F.sum("line_count")).alias("lines"))
-        )
+        scan = Observation()
+        self._headers, file_count = materialize_counted(_headers(filled, only, scan))
         places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
         layouts = self._headers.withColumns(
             {"width": F.size("names"), "places": places.cast("array<int>")}
@@ -56,7 +52,7 @@ class CsvLines:
         problem = F.when(has_broken_quoting(line), "broken quoting").when(
             cell_count(line) > F.col("width"), "too many cells"
         )
-        spread = _spread_if_few(filled, total.get["lines"])
+        spread = _spread(filled, **scan.get)
         self._lines = (
             join_lookup(spread, layouts, file_count, ["source_file"], weight="line_count")
             .where(F.col("line_id") != F.col("header_id"))
@@ -156,21 +152,32 @@ class CsvLines:
         return F.transform(cells, lambda cell: read(cell, data_type))
 
 
-def _headers(lines: DataFrame, only: DataFrame | None) -> DataFrame:
-    headers = lines.groupBy("source_file").agg(
-        F.min("line_id").alias("header_id"),
-        header_names(F.min_by("line", "line_id")).alias("names"),
-        F.count("*").alias("line_count"),
+def _headers(lines: DataFrame, only: DataFrame | None, scan: Observation) -> DataFrame:
+    """Each file's header. ``scan`` learns how many lines there are and how many tasks read them."""
+    headers = (
+        lines.withColumn("task", F.spark_partition_id())
+        .groupBy("source_file")
+        .agg(
+            F.min("line_id").alias("header_id"),
+            header_names(F.min_by("line", "line_id")).alias("names"),
+            F.count("*").alias("line_count"),
+            F.min("task").alias("first_task"),
+            F.max("task").alias("last_task"),
+        )
     )
-    return headers if only is None else headers.join(only, "source_file", "left_semi")
-
-
-def _spread_if_few(lines: DataFrame, line_count: int) -> DataFrame:
-    """Text compresses so well that one task would read a small delivery and parse it alone."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if not _FEWEST_LINES_PER_TASK < line_count < cores * _LINES_PER_SPLIT:
-        return lines
-    return lines.repartition(min(cores, math.ceil(line_count / _FEWEST_LINES_PER_TASK)), "line_id")
+    if only is not None:
+        headers = headers.join(only, "source_file", "left_semi")
+    return headers.observe(
+        scan,
+        F.zeroifnull(F.sum("line_count")).alias("line_count"),
+        F.zeroifnull(F.max("last_task") - F.min("first_task") + 1).alias("task_count"),
+    ).drop("first_task", "last_task")
+
+
+def _spread(lines: DataFrame, line_count: int, task_count: int) -> DataFrame:
+    """Share out lines that come in so few pieces, as in a gzip file, that most cores would idle."""
+    useful = min(lines.sparkSession.sparkContext.defaultParallelism, line_count // _LINES_PER_TASK)
+    return lines.repartition(useful, "line_id") if useful > 2 * task_count else lines
 
 
 def _unreadable_text(cell: Column, data_type: DataType) -> Column:

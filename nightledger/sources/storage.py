@@ -34,13 +34,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that is still free."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _hadoop_class(spark, "Path")(target)):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     """The content of a small file, or None if there is no such file."""
     file_system, location = _locate(spark, path)

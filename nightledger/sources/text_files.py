@@ -69,14 +69,11 @@ def number_lines(
     )
 
 
-def write_named_files(lines: DataFrame, folder: str, group_by: Sequence[str] = ()) -> None:
-    """Write ``source_file``, ``line_id`` and ``line`` rows as files in a new folder.
-
-    ``group_by`` columns become subfolders. The lines of a large file are written by many tasks.
-    """
-    file = [*group_by, "source_file"]
-    in_order = lines.repartitionByRange(*file, "line_id").sortWithinPartitions(*file, "line_id")
-    in_order.select(*file, "line").write.partitionBy(file).text(folder)
+def write_named_files(lines: DataFrame, folder: str) -> None:
+    """Write ``source_file``, ``line_id`` and ``line`` rows as files in a new folder."""
+    order = ["source_file", "line_id"]
+    in_order = lines.repartitionByRange(*order).sortWithinPartitions(order)
+    in_order.select("source_file", "line").write.partitionBy("source_file").text(folder)
 
 
 def _located(lines: DataFrame) -> DataFrame:

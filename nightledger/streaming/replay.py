@@ -1,7 +1,7 @@
-"""Feeding stored tables to streaming jobs, to backfill them or to rehearse a restart.
+"""Feeding stored tables to streaming jobs, to backfill them with the history so far.
 
-The rows land in waves. The job is started for each wave and stops after it, so every wave but the
-first is resumed from the checkpoint.
+The rows land unchanged, in waves. The job is started for each wave and stops after it, so every
+wave but the first is resumed from the checkpoint.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,48 +18,40 @@ WAVES = 2
 
 def replay_shuffled(job: StreamJob, rows: DataFrame, row_id: str, waves: int = WAVES) -> None:
     """Replay rows in no particular order, so that many of them arrive late."""
-    _replay_rows(job, rows, _by_hash(row_id, waves))
+    _replay_rows(job, rows, _by_hash(row_id, waves), waves)
 
 
 def replay_in_order(job: StreamJob, rows: DataFrame, position: str, waves: int = WAVES) -> None:
     """Replay rows in waves of rising ``position`` and about equal size."""
     borders = rows.approxQuantile(position, [n / waves for n in range(1, waves)], 0.01)
-    _replay_rows(job, rows, count_true(F.col(position) > border for border in borders))
+    _replay_rows(job, rows, count_true(F.col(position) > border for border in borders), waves)
 
 
 def replay_files(job: StreamJob, lines: DataFrame, waves: int = WAVES) -> None:
     """Replay archived ``source_file``, ``line_id`` and ``line`` rows as whole text files."""
-    in_waves = lines.withColumn("wave", _by_hash("source_file", waves))
-    write_named_files(in_waves, _staging(job), group_by=["wave"])
-    _land_waves(job, stream_text(job.spark, _landing(job)))
-
-
-def _by_hash(column: str, waves: int) -> Column:
-    return F.pmod(F.xxhash64(column), waves)
+    landing = _landing_folder(job)
+    # With an empty file there is a batch, and so there are outputs, even if no line follows.
+    storage.write_text(job.spark, f"{landing}/empty", "")
+    stream = stream_text(job.spark, landing)
+    for number in range(waves):
+        wave = lines.where(_by_hash("source_file", waves) == number)
+        write_named_files(wave, f"{landing}/wave-{number}")
+        job.start(stream).awaitTermination()
 
 
-def _replay_rows(job: StreamJob, rows: DataFrame, wave: Column) -> None:
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(_staging(job))
-    _land_waves(job, stream_parquet(job.spark, _landing(job), rows.schema))
+def _replay_rows(job: StreamJob, rows: DataFrame, wave_no: Column, waves: int) -> None:
+    landing = _landing_folder(job)
+    stream = stream_parquet(job.spark, landing, rows.schema)
+    for number in range(waves):
+        rows.where(wave_no == number).write.parquet(f"{landing}/wave-{number}")
+        job.start(stream).awaitTermination()
 
 
-def _staging(job: StreamJob) -> str:
-    return f"{job.folder}/staging"
+def _by_hash(column: str, waves: int) -> Column:
+    return F.pmod(F.xxhash64(column), waves)
 
 
-def _landing(job: StreamJob) -> str:
+def _landing_folder(job: StreamJob) -> str:
     folder = f"{job.folder}/landing"
     storage.make_folder(job.spark, folder)
     return folder
-
-
-def _land_waves(job: StreamJob, stream: DataFrame) -> None:
-    staging, landing = _staging(job), _landing(job)
-    waves = [name for name in storage.list_names(job.spark, staging) if name.startswith("wave=")]
-    for wave in sorted(waves, key=lambda name: int(name.removeprefix("wave="))):
-        storage.move(job.spark, f"{staging}/{wave}", f"{landing}/{wave}")
-        job.start(stream).awaitTermination()
-    if not waves:
-        # An empty file makes one empty batch, from which the job creates its outputs.
-        storage.write_text(job.spark, f"{landing}/empty", "")
-        job.start(stream).awaitTermination()

@@ -49,8 +49,9 @@ def test_fields_of_the_wrong_type_are_null(spark):
         {"run_id": null, "elapsed_seconds": NaN, "layers": {"silver": [3]}},
         {"elapsed_seconds": 1e-3, "layers": {"silver": {"rows_valid": 99999999999999999999}}}
     ]"""
-    entries = read_entries(files(spark, content)).select("run_id", "elapsed_seconds", "rows_valid")
-    assert as_tuples(entries) == [("7", 2.0, 3), (None,) * 3, (None,) * 3, (None, 0.001, None)]
+    entries = read_entries(files(spark, content)).orderBy("position")
+    fields = entries.select("run_id", "elapsed_seconds", "rows_valid")
+    assert as_tuples(fields) == [("7", 2.0, 3), (None,) * 3, (None,) * 3, (None, 0.001, None)]
 
 
 def test_writes_replace_in_place_or_append_in_the_order_of_first_sending(stored, writes):
