@@ -21,8 +21,8 @@ from nightledger.runs.templates import message_templates
 from nightledger.session import get_session
 from nightledger.sources.deliveries import CsvFolder
 from nightledger.sources.site_files import read_logs, read_summary_files
-from nightledger.sources.tables import read_parquet
 from nightledger.sources.text_files import stream_text
+from nightledger.storage.tables import read_parquet
 from nightledger.streaming.layers import BronzeIngest
 
 # Reports on log lines alone, and on log lines together with summary entries.

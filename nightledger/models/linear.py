@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.columns import total_of
 from nightledger.models.scatter import complete_rows, scatter_of, weighted_sum
 from nightledger.operators.frames import small_frame
-from nightledger.sources.scratch import materialize
+from nightledger.storage.scratch import materialize
 
 # An eigenvalue of a correlation matrix below this is rounding noise, not variance.
 RANK_TOLERANCE = 1e-11

@@ -13,7 +13,7 @@ from nightledger.functions.columns import evaluated_once, item_at, named, place_
 from nightledger.models.scatter import complete_rows, scaled_columns
 from nightledger.operators.frames import stack_numbers
 from nightledger.operators.spreads import sample_std, spread_of
-from nightledger.sources.scratch import materialize
+from nightledger.storage.scratch import materialize
 
 # Centres that move less than this differ only by the order in which their members were summed.
 _STANDSTILL = 1e-13

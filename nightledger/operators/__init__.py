@@ -1,4 +1,4 @@
 """DataFrame operators that know nothing about a particular dataset.
 
-They expect null, not NaN, for missing numbers; the readers in ``nightledger.sources`` see to that.
+They expect null, not NaN, for missing numbers; the readers in ``nightledger.storage`` see to that.
 """

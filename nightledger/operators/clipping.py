@@ -11,7 +11,7 @@ from nightledger.functions.columns import item_at
 from nightledger.functions.numbers import is_finite
 from nightledger.operators.frames import small_frame, stack_numbers
 from nightledger.operators.spreads import pool_counts
-from nightledger.sources.scratch import materialize
+from nightledger.storage.scratch import materialize
 
 
 @dataclass

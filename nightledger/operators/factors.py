@@ -11,7 +11,7 @@ from nightledger.functions.columns import item_at, record_array
 from nightledger.functions.numbers import null_if_nan, plain_decimal, round_half_even
 from nightledger.operators.frames import small_frame
 from nightledger.operators.spreads import pool, spread_of
-from nightledger.sources.scratch import materialize
+from nightledger.storage.scratch import materialize
 
 DECIMALS = 2
 

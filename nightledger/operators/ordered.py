@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.columns import last_filled
 from nightledger.operators.frames import union_by_name
-from nightledger.sources.scratch import materialize
+from nightledger.storage.scratch import materialize
 
 BLOCK = "_block"
 BLOCK_BITS = 16

@@ -10,7 +10,7 @@ from nightledger.functions.columns import item_at, named
 from nightledger.operators.frames import small_frame, stack_numbers
 from nightledger.operators.quantiles import distribution
 from nightledger.operators.spreads import pool, sample_std, spread_of
-from nightledger.sources.scratch import materialize
+from nightledger.storage.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import null_if_nan
-from nightledger.sources.scratch import materialize
+from nightledger.storage.scratch import materialize
 
 
 def distribution(

@@ -14,26 +14,38 @@ from nightledger.plans.run_record import RunSummary, load_summaries, recorded_ru
 from nightledger.plans.silver_store import SilverStore
 from nightledger.plans.workspace import Workspace
 from nightledger.runs.records import LAYERS
-from nightledger.sources import storage
 from nightledger.sources.deliveries import Source
-from nightledger.sources.tables import is_complete, read_csv, read_parquet, write_csv, write_parquet
+from nightledger.storage import files
+from nightledger.storage.tables import is_complete, read_csv, read_parquet, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
 ALL_LAYERS = "all"
 
+_MISSING_FILES_TO_LOG = 20
+
 
 class LayeredJob:
     """One dataset's layers in one workspace.
 
     Every layer reads what the layer before it has stored and replaces its own outputs. So a run
     can be repeated, and a failed one can be resumed at the layer where it stopped.
+
+    ``given_bronze`` is the path of a bronze table that another job keeps. It is only ever read,
+    and the job then has no bronze layer of its own.
     """
 
-    def __init__(self, spark: SparkSession, dataset: Dataset, workspace: Workspace) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        dataset: Dataset,
+        workspace: Workspace,
+        given_bronze: str | None = None,
+    ) -> None:
         self.spark = spark
         self.dataset = dataset
         self.workspace = workspace
+        self.given_bronze = given_bronze
         self.store = SilverStore(spark, dataset, workspace)
 
     def run(
@@ -44,9 +56,10 @@ class LayeredJob:
         Only bronze needs a source. A dry run checks that the source's files exist and runs no
         layer. An error is recorded and then passed on.
         """
-        if layer not in (ALL_LAYERS, *LAYERS):
-            raise ValueError(f"layer must be {ALL_LAYERS} or one of {', '.join(LAYERS)}")
-        chosen = LAYERS if layer == ALL_LAYERS else (layer,)
+        layers = LAYERS[1:] if self.given_bronze else LAYERS
+        if layer not in (ALL_LAYERS, *layers):
+            raise ValueError(f"layer must be {ALL_LAYERS} or one of {', '.join(layers)}")
+        chosen = layers if layer == ALL_LAYERS else (layer,)
         if source is None and (dry_run or "bronze" in chosen):
             raise ValueError("the bronze layer and dry runs need a source")
 
@@ -90,8 +103,8 @@ class LayeredJob:
 
     def bronze(self) -> DataFrame:
         """The stored bronze rows."""
-        path = self.workspace.bronze
-        if storage.exists(self.spark, path):
+        path = self.given_bronze or self.workspace.bronze
+        if files.exists(self.spark, path):
             rows = read_parquet(self.spark, path, self.dataset.bronze_schema)
             # A write that was cut short leaves a folder without data files.
             if is_complete(self.spark, path) or rows.inputFiles():
@@ -122,8 +135,10 @@ class LayeredJob:
     def _check(self, source: Source) -> None:
         report = self.workspace.source_check
         requested = write_parquet(source.availability(), report)
-        missing = self.spark.read.parquet(report).where(~F.col("source_exists")).count()
-        log.info("[Dry-run] %s: %d of %d files are missing", source.label, missing, requested)
+        missing = self.spark.read.parquet(report).where(~F.col("source_exists"))
+        log.info("[Dry-run] Checked %d files of %s; see %s", requested, source.label, report)
+        for file in missing.take(_MISSING_FILES_TO_LOG):
+            log.warning("[Dry-run] %s is missing", file.source_file)
         for name in ("bronze", "silver", "quarantine", "gold"):
             log.info("[Dry-run] Would write %s to %s", name, getattr(self.workspace, name))
 

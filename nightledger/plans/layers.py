@@ -6,9 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.dedup import keep_last
+from nightledger.operators.dedup import keep_last, keep_last_if
 from nightledger.operators.enrichment import enrich
-from nightledger.operators.validation import flag_rows, valid_rows
+from nightledger.operators.validation import breaks_any, flag_rows, valid_rows
 from nightledger.plans.dataset import BATCH_ID, INGESTED_AT, Dataset
 
 
@@ -47,6 +47,15 @@ def to_silver(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     return valid_rows(refine(bronze, dataset))
 
 
+def to_quarantine(bronze: DataFrame, dataset: Dataset) -> DataFrame:
+    """The failing rows of ``refine``, without shuffling the answers of all the others."""
+    return (
+        bronze.transform(keep_last_if, dataset.keys, dataset.recency, breaks_any(dataset.rules))
+        .transform(flag_rows, dataset.rules)
+        .transform(enrich, dataset.derived)
+    )
+
+
 def to_gold(silver: DataFrame, dataset: Dataset) -> dict[str, DataFrame]:
     """Every gold table of the dataset, by name."""
     return {name: table.build(silver) for name, table in dataset.gold.items()}

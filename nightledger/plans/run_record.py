@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from nightledger.plans.workspace import Workspace
 from nightledger.runs.records import BETWEEN_RUNS, FIELD_SEPARATOR, GENERAL_LAYER
 from nightledger.runs.summaries import STARTED
-from nightledger.sources import storage
+from nightledger.storage import files
 
 log = logging.getLogger(__name__)
 
@@ -82,13 +82,13 @@ def recorded_run(
         finally:
             summary.elapsed_seconds = round(time.monotonic() - clock, 2)
             store_summary(spark, workspace.summary_file, summary)
-            storage.write_text(spark, log_file, lines.getvalue())
+            files.write_text(spark, log_file, lines.getvalue())
 
 
 def load_summaries(spark: SparkSession, path: str) -> list[dict]:
     """The entries of a summary file; one for a single object, none if it is missing or damaged."""
     try:
-        content = json.loads(storage.read_bytes(spark, path) or b"")
+        content = json.loads(files.read_bytes(spark, path) or b"")
     except ValueError:
         return []
     items = content if isinstance(content, list) else [content]
@@ -100,7 +100,7 @@ def store_summary(spark: SparkSession, path: str, summary: RunSummary) -> None:
     entries = load_summaries(spark, path)
     place = [*(entry.get("run_id") for entry in entries), summary.run_id].index(summary.run_id)
     entries[place : place + 1] = [asdict(summary)]
-    storage.write_text(spark, path, json.dumps(entries, indent=2))
+    files.write_text(spark, path, json.dumps(entries, indent=2))
 
 
 @contextmanager

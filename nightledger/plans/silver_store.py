@@ -1,6 +1,7 @@
 """The stored silver and quarantine tables, which together hold one row per key."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +13,19 @@ from nightledger.operators.frames import small_frame, union_by_name
 from nightledger.operators.validation import (
     FLAG,
     Rule,
-    breaks_any,
     broken_count,
     mark_valid,
     quarantined_rows,
     valid_rows,
 )
+from nightledger.plans.concurrency import run_together
 from nightledger.plans.dataset import Dataset
-from nightledger.plans.layers import refine, to_silver
+from nightledger.plans.layers import refine, to_quarantine, to_silver
 from nightledger.plans.workspace import Workspace
-from nightledger.sources import storage
 from nightledger.sources.deliveries import ROW_SEQ
-from nightledger.sources.increments import IncrementalTable, Manifest
-from nightledger.sources.tables import nan_to_null, write_parquet
+from nightledger.storage import files
+from nightledger.storage.increments import IncrementalTable, Manifest
+from nightledger.storage.tables import nan_to_null, write_parquet
 
 # Which delivery a row came with: 0 for the full build, then as numbered by ``merge``.
 DELIVERY = "_delivery"
@@ -52,29 +53,15 @@ class SilverStore:
     def create(self) -> None:
         """Start both tables without rows, in folders that do not exist yet."""
         folders = (self._workspace.silver, self._workspace.quarantine)
-        if any(storage.list_names(self._spark, folder) for folder in folders):
+        if any(files.list_names(self._spark, folder) for folder in folders):
             raise FileExistsError(f"{' or '.join(folders)} is not empty")
         for folder in folders:
-            storage.make_folder(self._spark, folder)
+            files.make_folder(self._spark, folder)
         self._upserts.create(refine(self._no_bronze_rows(), self._dataset).schema)
 
     def rebuild(self, bronze: DataFrame) -> dict[str, int]:
-        """Replace both tables with what the bronze rows give, and return their ``sizes``.
-
-        The rows are neither cached nor shuffled twice. A key that silver lacks has a failing
-        latest row, so the quarantine needs only the failing rows and silver's keys.
-        """
-        dataset, workspace = self._dataset, self._workspace
-        valid = to_silver(bronze, dataset)
-        rows_valid = write_parquet(valid, workspace.silver)
-
-        stored = self._spark.read.schema(valid.schema).parquet(workspace.silver)
-        last_failing = refine(bronze.where(breaks_any(dataset.rules)), dataset)
-        refused = joins.without_keys_in(last_failing, stored, dataset.keys)
-        rows_quarantined = write_parquet(refused, workspace.quarantine)
-
-        self._upserts.create(refused.schema)
-        return {"rows_valid": rows_valid, "rows_quarantined": rows_quarantined}
+        """Replace both tables with what the bronze rows give, and return their ``sizes``."""
+        return self._replace(to_silver(bronze, self._dataset), to_quarantine(bronze, self._dataset))
 
     def merge(self, bronze: DataFrame, delivery: int) -> None:
         """Upsert bronze rows, with the outcome of a full build from old and new rows together.
@@ -101,11 +88,8 @@ class SilverStore:
         own = self._workspace
         if {workspace.silver, workspace.quarantine} & {own.silver, own.quarantine}:
             raise ValueError("a snapshot cannot replace the tables that it is read from")
-        rows = self.rows()
-        write_parquet(valid_rows(rows), workspace.silver)
-        write_parquet(quarantined_rows(rows), workspace.quarantine)
-        copy = SilverStore(self._spark, self._dataset, workspace)
-        copy._upserts.create(rows.schema)
+        rows, copy = self.rows(), SilverStore(self._spark, self._dataset, workspace)
+        copy._replace(valid_rows(rows), quarantined_rows(rows))
         return copy
 
     def silver(self) -> DataFrame:
@@ -137,6 +121,17 @@ class SilverStore:
         contested = union_by_name(joins.with_keys_in(built, changed, keys), upserts)
         return union_by_name(joins.without_keys_in(built, changed, keys), self._winners(contested))
 
+    def _replace(self, valid: DataFrame, failing: DataFrame) -> dict[str, int]:
+        # Until both folders are written, a reader would find keys in both or in neither.
+        self._upserts.withdraw()
+        writes = {
+            "rows_valid": partial(write_parquet, valid, self._workspace.silver),
+            "rows_quarantined": partial(write_parquet, failing, self._workspace.quarantine),
+        }
+        sizes = run_together(self._spark, writes)
+        self._upserts.create(failing.schema)
+        return sizes
+
     def _require_manifest(self) -> Manifest:
         manifest = self._upserts.manifest()
         if manifest is None:

@@ -17,10 +17,9 @@ class Workspace:
     logs: str
 
     @classmethod
-    def under(cls, root: str, **elsewhere: str) -> Self:
-        """The usual layout below one folder, except for the folders that are given by name."""
-        usual = {folder.name: f"{root.rstrip('/')}/{folder.name}" for folder in fields(cls)}
-        return cls(**usual | elsewhere)
+    def under(cls, root: str) -> Self:
+        """The usual layout: one folder of each name below the root."""
+        return cls(*(f"{root.rstrip('/')}/{folder.name}" for folder in fields(cls)))
 
     def for_delivery(self, number: int) -> Self:
         """The same workspace, with the bronze and rejects folders of a later delivery."""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.datasets.sleep import SCHEMA
 from nightledger.queries.tables import csv_lines, responses
 from nightledger.sources.csv_lines import CsvLines
-from nightledger.sources.scratch import scratch_folder
-from nightledger.sources.tables import read_csv, read_parquet, write_csv, write_parquet
+from nightledger.storage.scratch import scratch_folder
+from nightledger.storage.tables import read_csv, read_parquet, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 

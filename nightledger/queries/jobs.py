@@ -8,17 +8,20 @@ from nightledger.plans.job import LayeredJob
 from nightledger.plans.workspace import Workspace
 from nightledger.queries.tables import csv_lines, table_path
 from nightledger.sources.deliveries import CsvArchive
-from nightledger.sources.scratch import scratch_folder
+from nightledger.storage.scratch import scratch_folder
 
 
-def scratch_job(spark: SparkSession, dataset: Dataset = SLEEP, **elsewhere: str) -> LayeredJob:
+def scratch_job(
+    spark: SparkSession, dataset: Dataset = SLEEP, given_bronze: str | None = None
+) -> LayeredJob:
     """The job in a new, empty workspace in the shared folder."""
-    return LayeredJob(spark, dataset, Workspace.under(scratch_folder(spark, "layers"), **elsewhere))
+    workspace = Workspace.under(scratch_folder(spark, "layers"))
+    return LayeredJob(spark, dataset, workspace, given_bronze)
 
 
 def job_with_silver(spark: SparkSession, data_dir: str) -> LayeredJob:
     """The job after its silver layer has been built from the stored responses."""
-    job = scratch_job(spark, bronze=table_path(data_dir, "survey_responses"))
+    job = scratch_job(spark, given_bronze=table_path(data_dir, "survey_responses"))
     job.run(layer="silver")
     return job
 

@@ -9,8 +9,8 @@ from nightledger.models.linear import least_squares, mahalanobis_distances, prin
 from nightledger.models.segments import assign_segments
 from nightledger.plans.layers import to_silver
 from nightledger.queries.tables import updates, valid_responses
-from nightledger.sources.scratch import scratch_folder
-from nightledger.sources.tables import read_parquet, write_parquet
+from nightledger.storage.scratch import scratch_folder
+from nightledger.storage.tables import read_parquet, write_parquet
 
 SEGMENT_FEATURES = (
     "sleep_duration_hrs",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nightledger.queries.tables import log_lines, summary_files, summary_writes
 from nightledger.runs import records, reports, summaries, writes
 from nightledger.runs.templates import message_templates
-from nightledger.sources.scratch import scratch_folder
+from nightledger.storage.scratch import scratch_folder
 
 _OUTCOME = ("source_file", "status", "elapsed_seconds", "rows_valid")
 

@@ -8,7 +8,7 @@ from nightledger.queries.tables import csv_lines, log_lines, responses, summary_
 from nightledger.runs.records import RUN
 from nightledger.runs.writes import gold_rows
 from nightledger.sources.deliveries import ROW_SEQ
-from nightledger.sources.scratch import scratch_folder
+from nightledger.storage.scratch import scratch_folder
 from nightledger.streaming.layers import BronzeIngest, LiveProfile, SilverUpsert, ValidationRouter
 from nightledger.streaming.replay import replay_files, replay_in_order, replay_shuffled
 from nightledger.streaming.runs import AlertFilter, LevelCounter, RunFollower, SummaryUpsert

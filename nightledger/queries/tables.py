@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.datasets.sleep import SLEEP
 from nightledger.plans.layers import to_silver
-from nightledger.sources.tables import read_parquet
+from nightledger.storage.tables import read_parquet
 
 # Tables whose columns change over time, such as later deliveries, are read with their own schema.
 SCHEMAS = {

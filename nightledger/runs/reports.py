@@ -25,7 +25,7 @@ from nightledger.runs.records import (
     severity,
 )
 from nightledger.runs.summaries import STARTED, last_per_logged_id
-from nightledger.sources.scratch import materialize
+from nightledger.storage.scratch import materialize
 
 
 def logged_runs(lines: DataFrame) -> DataFrame:

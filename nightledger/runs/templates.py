@@ -1,30 +1,38 @@
 """Learning the templates behind log messages.
 
 Words that hold a digit are taken for parameters outright. Other parameters are learned from the
-data: a place in a message is one if enough different words stand there while all other words
-agree. Messages are never compared in pairs; equal surroundings meet through a hash.
+data: a word, or a long text after a colon, is one if enough different ones stand there while the
+rest of the message agrees. Messages are never compared in pairs; equal rests meet through a hash.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.joins import join_lookup
 from nightledger.runs.records import LAYER_TAG, RUN_ID_TAG, parse_records, severity
-from nightledger.sources.scratch import materialize, materialize_counted
+from nightledger.storage.scratch import materialize, materialize_counted
 
 WILDCARD = "<*>"
 
 # Shorter messages have too little context to tell a parameter from another message.
 MIN_WORDS = 3
 
-# Applied in this order. The tags of the oldest layout are fields, not part of the message.
-_REWRITES = (
-    (LAYER_TAG, ""),
-    (RUN_ID_TAG, ""),
-    (r"(?U)(?<![\w./-])(?=[\w./-]*?\d)[\w./-]++", WILDCARD),
-    (r"(?U)\s++", " "),
-    (r"<\*>(?:[,;]? ?<\*>)++", WILDCARD),
-)
+# Less text than this after a colon is more likely a message of its own, such as an error's cause.
+FREE_TEXT_WORDS = 20
+
+# The tags of the oldest layout are fields, not part of the message.
+_MASKS = {
+    f"{RUN_ID_TAG}|{LAYER_TAG}": "",
+    r"(?U)(?<![\w./-])(?=[\w./-]*?\d)[\w./-]++": WILDCARD,
+}
+
+# Runs of white space, lists of parameters, and what is left over at the ends.
+_TIDYING = {r"(?U)\s++": " ", r"<\*>(?:[,;]? ?<\*>)++": WILDCARD, r"^ | \|?$": ""}
+
+# While it is being learned, a template is identified by the first line that has it.
+_ID = "first_line_id"
 
 
 def message_templates(
@@ -32,72 +40,79 @@ def message_templates(
 ) -> DataFrame:
     """One row per learned ``template``; every record counts under exactly one.
 
-    Returns ``record_count``, its ``share`` of all records, ``is_rare`` (below ``rare_share``),
-    ``problem_count`` (warnings and errors), and the ``first_line_id`` with its ``example``.
+    Returns ``record_count``, ``problem_count`` (warnings and errors), the ``first_line_id`` with
+    its ``example``, the ``share`` of all records and ``is_rare`` (below ``rare_share``). No two
+    lines may have the same ``line_id``, even at different sites.
     """
     records = parse_records(lines).select(
-        _masked(F.col("msg")).alias("template"),
+        _rewritten(F.col("msg"), _MASKS).alias("template"),
         F.lit(1).alias("record_count"),
         severity().isin("warning", "error").cast("int").alias("problem_count"),
-        F.col("line_id").alias("first_line_id"),
+        F.col("line_id").alias(_ID),
         F.col("msg").alias("example"),
     )
-    candidates = materialize(_total(records))
+    tidied = _total(records).withColumn("template", _rewritten(F.col("template"), _TIDYING))
+    candidates = materialize(_total(tidied))
     share = F.col("record_count") / candidates.agg(F.sum("record_count")).scalar()
-    return (
-        _total(_generalize(candidates, min_variants))
-        .withColumn("share", share)
-        .withColumn("is_rare", F.col("share") < rare_share)
-        .select(
-            *("template", "record_count", "share", "is_rare"),
-            *("problem_count", "first_line_id", "example"),
-        )
-    )
+    templates = _total(_generalize(candidates, min_variants))
+    return templates.withColumn("share", share).withColumn("is_rare", F.col("share") < rare_share)
 
 
-def _masked(message: Column) -> Column:
-    for pattern, replacement in _REWRITES:
-        message = F.regexp_replace(message, pattern, replacement)
-    return F.trim(message)
+def _rewritten(text: Column, replacements: Mapping[str, str]) -> Column:
+    for pattern, replacement in replacements.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
 
 
 def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy("template").agg(
         F.sum("record_count").alias("record_count"),
         F.sum("problem_count").alias("problem_count"),
-        F.min("first_line_id").alias("first_line_id"),
-        F.min_by("example", "first_line_id").alias("example"),
+        F.min(_ID).alias(_ID),
+        F.min_by("example", _ID).alias("example"),
     )
 
 
 def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
-    """Put wildcards in the places that vary. A template is identified by its first line."""
-    worded = templates.withColumn("words", F.split("template", " "))
-    slots = _slots(worded.where(F.size("words") >= MIN_WORDS))
-    slot = ["surroundings", "place"]
+    """Put wildcards in the slots that enough templates with the same ``rest`` fill differently."""
+    worded = templates.withColumns(
+        {"words": F.split("template", " "), "label": F.substring_index("template", ": ", 1)}
+    )
+    slots = _word_slots(worded).unionByName(_free_text_slots(worded), allowMissingColumns=True)
     varying, varying_count = materialize_counted(
-        slots.groupBy(slot).count().where(F.col("count") >= min_variants)
+        slots.groupBy("rest").count().where(F.col("count") >= min_variants)
     )
     parameters = (
-        join_lookup(slots, varying, varying_count, slot, weight="count")
-        .groupBy("first_line_id")
-        .agg(F.collect_list("place").alias("parameters"))
+        join_lookup(slots, varying, varying_count, ["rest"], weight="count")
+        .groupBy(_ID)
+        .agg(F.collect_list("place").alias("places"), F.bool_or("is_text").alias("has_text"))
     )
 
     def unless_parameter(word: Column, place: Column) -> Column:
-        return F.when(F.array_contains("parameters", place), WILDCARD).otherwise(word)
+        return F.when(F.array_contains("places", place), WILDCARD).otherwise(word)
 
-    general = F.array_join(F.transform("words", unless_parameter), " ")
-    return worded.join(parameters, "first_line_id", "left").withColumn("template", general)
+    general = F.when(F.col("has_text"), F.concat("label", F.lit(f": {WILDCARD}"))).otherwise(
+        F.array_join(F.transform("words", unless_parameter), " ")
+    )
+    return worded.join(parameters, _ID, "left").withColumn("template", general)
 
 
-def _slots(worded: DataFrame) -> DataFrame:
-    """Each word's ``place``, and as its ``surroundings`` the XOR of all other words' hashes."""
+def _word_slots(worded: DataFrame) -> DataFrame:
+    """Each word's ``place``. The XOR of all word hashes, less its own, identifies the rest."""
     hashes = F.transform("words", lambda word, place: F.xxhash64(place, word))
     whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     return (
-        worded.withColumn("hashes", hashes)
+        worded.where(F.size("words") >= MIN_WORDS)
+        .withColumn("hashes", hashes)
         .withColumn("whole", whole)
-        .select("first_line_id", "whole", F.posexplode("hashes").alias("place", "hash"))
-        .withColumn("surroundings", F.col("whole").bitwiseXOR(F.col("hash")))
+        .select(_ID, "whole", F.posexplode("hashes").alias("place", "hash"))
+        .select(_ID, F.col("whole").bitwiseXOR(F.col("hash")).alias("rest"), "place")
+    )
+
+
+def _free_text_slots(worded: DataFrame) -> DataFrame:
+    """The long texts after a first colon. The label before it is the rest."""
+    text_words = F.size("words") - F.size(F.split("label", " "))
+    return worded.where(text_words >= FREE_TEXT_WORDS).select(
+        _ID, F.xxhash64("label").alias("rest"), F.lit(True).alias("is_text")
     )

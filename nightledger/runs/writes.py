@@ -15,8 +15,8 @@ from nightledger.operators.ordered import number_rows
 from nightledger.operators.quantiles import distribution
 from nightledger.runs.records import RUN, STATUS_PHRASES
 from nightledger.runs.summaries import as_files, read_entries
-from nightledger.sources.scratch import materialize
-from nightledger.sources.tables import write_parquet
+from nightledger.storage.scratch import materialize
+from nightledger.storage.tables import write_parquet
 
 _JSON_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 

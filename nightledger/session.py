@@ -13,8 +13,6 @@ DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # One run generates more classes than the default cache holds, and every micro-batch needs them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Otherwise each stream gets a class loader of its own and compiles everything again.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs ten times as much as building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

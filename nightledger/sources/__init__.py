@@ -1 +1 @@
-"""Readers, writers and stored tables. Everything that touches a file system lives here."""
+"""Reading what others deliver: CSV files, Parquet exports, and the sites' logs and summaries."""

@@ -17,7 +17,7 @@ from nightledger.functions.csv_text import (
 )
 from nightledger.functions.numbers import parse_digits, parse_double
 from nightledger.operators.joins import join_lookup
-from nightledger.sources.scratch import materialize_counted
+from nightledger.storage.scratch import materialize_counted
 
 # From narrow to wide; a column is as wide as its widest cell.
 _INFERRED_TYPES = ("bigint", "double", "string")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger.operators.frames import small_frame
-from nightledger.sources import storage
 from nightledger.sources.csv_lines import CsvLines
-from nightledger.sources.tables import read_parquet
 from nightledger.sources.text_files import file_name, list_files, number_lines, read_text
 from nightledger.sources.wrapped_lines import join_wrapped_lines
+from nightledger.storage import files
+from nightledger.storage.tables import read_parquet
 
 ROW_SEQ = "row_seq"
 SOURCE_FILE = "_source_file"
@@ -77,9 +77,9 @@ class CsvFolder(Source):
         return ", ".join(self.names) or self.folder
 
     def availability(self) -> DataFrame:
-        if not self.names and storage.exists(self.spark, self.folder):
+        if not self.names and files.exists(self.spark, self.folder):
             return _all_present(list_files(self.spark, self.folder))
-        found = ((name, storage.exists(self.spark, path)) for name, path in self._paths().items())
+        found = ((name, files.exists(self.spark, path)) for name, path in self._paths().items())
         return small_frame(self.spark, found, _AVAILABILITY)
 
     def read(self, schema: StructType) -> Delivery:
@@ -145,7 +145,7 @@ class ParquetExport(Source):
         return self.path.rstrip("/").rpartition("/")[2]
 
     def availability(self) -> DataFrame:
-        found = storage.exists(self.spark, self.path)
+        found = files.exists(self.spark, self.path)
         return small_frame(self.spark, [(self.label, found)], _AVAILABILITY)
 
     def read(self, schema: StructType) -> Delivery:

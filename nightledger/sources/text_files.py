@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.columns import named
 from nightledger.operators.joins import join_lookup
-from nightledger.sources.scratch import materialize, materialize_counted
+from nightledger.storage.scratch import materialize, materialize_counted
 
 # Each micro-batch has a range of this many line ids to itself.
 _IDS_PER_BATCH = 1 << 40

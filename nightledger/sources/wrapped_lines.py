@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.ordered import number_rows
-from nightledger.sources.scratch import materialize
+from nightledger.storage.scratch import materialize
 
 # A quote that stays open for longer is taken for a stray one, and its lines are read one by one.
 MAX_RECORD_LINES = 1_000

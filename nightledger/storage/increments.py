@@ -7,9 +7,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nightledger.operators.frames import union_by_name
-from nightledger.sources import storage
-from nightledger.sources.tables import write_parquet
+from nightledger.storage import files
+from nightledger.storage.tables import write_parquet
 
 # With this many parts, the next increment absorbs the small ones.
 MAX_PARTS = 16
@@ -49,14 +48,18 @@ class IncrementalTable:
     combine: Callable[[DataFrame], DataFrame]
 
     def manifest(self) -> Manifest | None:
-        """What the table consists of now; None if it has been neither created nor added to."""
-        content = storage.read_bytes(self.spark, self._manifest_path)
-        return None if content is None else Manifest(**json.loads(content))
+        """What the table consists of now; None if it does not exist."""
+        content = files.read_bytes(self.spark, self._manifest_path)
+        return Manifest(**json.loads(content)) if content else None
 
     def create(self, schema: StructType) -> None:
         """Start the table with columns but no rows."""
         self._commit(Manifest(columns=schema.jsonValue()))
 
+    def withdraw(self) -> None:
+        """Make the table cease to exist for readers, by emptying its manifest."""
+        files.write_text(self.spark, self._manifest_path, "")
+
     def increments(self) -> DataFrame | None:
         """All stored rows, not yet combined; None before the first increment."""
         manifest = self.manifest() or Manifest()
@@ -85,7 +88,8 @@ class IncrementalTable:
         schema = _extended(manifest.schema, rows.schema)
         absorbed = _parts_to_absorb(manifest.parts)
         if absorbed:
-            rows = self.combine(union_by_name(self._scan(absorbed, manifest), rows))
+            earlier = self._scan(absorbed, manifest)
+            rows = self.combine(earlier.unionByName(rows, allowMissingColumns=True))
 
         name = f"part-{number:010d}"
         parts = {part: size for part, size in manifest.parts.items() if part not in absorbed}
@@ -97,7 +101,7 @@ class IncrementalTable:
         live = (self.manifest() or Manifest()).parts
         return [
             f"{self.folder}/{name}"
-            for name in storage.list_names(self.spark, self.folder)
+            for name in files.list_names(self.spark, self.folder)
             if name.startswith("part-") and name not in live and name < max(live, default="")
         ]
 
@@ -106,7 +110,7 @@ class IncrementalTable:
         return f"{self.folder}/_manifest.json"
 
     def _commit(self, manifest: Manifest) -> None:
-        storage.write_text(self.spark, self._manifest_path, json.dumps(asdict(manifest)))
+        files.write_text(self.spark, self._manifest_path, json.dumps(asdict(manifest)))
 
     def _scan(self, parts: list[str], manifest: Manifest) -> DataFrame:
         reader = self.spark.read.schema(manifest.schema)

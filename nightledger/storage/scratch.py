@@ -5,8 +5,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.sources import storage
-from nightledger.sources.tables import save_counted
+from nightledger.storage import files
+from nightledger.storage.tables import save_counted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -20,13 +20,13 @@ def shared_root(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     machine_folder = Path(tempfile.gettempdir()).as_uri()
-    context.setCheckpointDir(storage.make_transient_folder(spark, machine_folder, "nightledger"))
+    context.setCheckpointDir(files.make_transient_folder(spark, machine_folder, "nightledger"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared one, which lasts until the application ends."""
-    return storage.make_transient_folder(spark, shared_root(spark), purpose)
+    return files.make_transient_folder(spark, shared_root(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

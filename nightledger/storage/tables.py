@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger.functions.numbers import null_if_nan
-from nightledger.sources import storage
+from nightledger.storage import files
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a folder exists and no write to it is under way or was cut short."""
-    return storage.exists(spark, f"{folder}/_SUCCESS")
+    return files.exists(spark, f"{folder}/_SUCCESS")
 
 
 def read_parquet(

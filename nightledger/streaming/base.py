@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.sources.tables import write_parquet
+from nightledger.storage.tables import write_parquet
 
 
 class StreamJob(ABC):

@@ -23,8 +23,8 @@ from nightledger.plans.layers import to_bronze
 from nightledger.plans.silver_store import SilverStore
 from nightledger.plans.workspace import Workspace
 from nightledger.sources.deliveries import SOURCE_FILE, csv_delivery, csv_file_lines
-from nightledger.sources.increments import IncrementalTable
-from nightledger.sources.tables import read_csv, write_csv
+from nightledger.storage.increments import IncrementalTable
+from nightledger.storage.tables import read_csv, write_csv
 from nightledger.streaming.base import StreamJob, append_batch, cached, read_appended
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import count_true
-from nightledger.sources import storage
-from nightledger.sources.tables import stream_parquet
 from nightledger.sources.text_files import stream_text, write_named_files
+from nightledger.storage import files
+from nightledger.storage.tables import stream_parquet
 from nightledger.streaming.base import StreamJob
 
 WAVES = 2
@@ -31,7 +31,7 @@ def replay_files(job: StreamJob, lines: DataFrame, waves: int = WAVES) -> None:
     """Replay archived ``source_file``, ``line_id`` and ``line`` rows as whole text files."""
     landing = _landing_folder(job)
     # With an empty file there is a batch, and so there are outputs, even if no line follows.
-    storage.write_text(job.spark, f"{landing}/empty", "")
+    files.write_text(job.spark, f"{landing}/empty", "")
     stream = stream_text(job.spark, landing)
     for number in range(waves):
         wave = lines.where(_by_hash("source_file", waves) == number)
@@ -53,5 +53,5 @@ def _by_hash(column: str, waves: int) -> Column:
 
 def _landing_folder(job: StreamJob) -> str:
     folder = f"{job.folder}/landing"
-    storage.make_folder(job.spark, folder)
+    files.make_folder(job.spark, folder)
     return folder

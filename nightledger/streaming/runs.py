@@ -23,8 +23,8 @@ from nightledger.runs.records import (
     severity,
 )
 from nightledger.runs.writes import latest_writes
-from nightledger.sources.increments import IncrementalTable
 from nightledger.sources.site_files import log_lines
+from nightledger.storage.increments import IncrementalTable
 from nightledger.streaming.base import StreamJob, append_batch, cached, read_appended
 
 

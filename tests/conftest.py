@@ -8,7 +8,7 @@ import pytest
 from nightledger.operators import dedup, joins, ordered
 from nightledger.runs import summaries
 from nightledger.session import get_session
-from nightledger.sources import increments
+from nightledger.storage import increments
 from tests.odd_tables import write_odd_tables
 
 

@@ -1,8 +1,11 @@
+import subprocess
+import sys
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from nightledger.datasets.sleep import CORRELATIONS
 from nightledger.operators import moments
@@ -84,3 +87,9 @@ def test_the_strongest_come_first_and_ties_go_by_name(spark):
         (2, "z", "a", 1.0, 1.0),
         (3, "z", "b", -1.0, 1.0),
     ]
+
+
+def test_the_task_code_loads_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['nightledger'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps(moments._reduce_task)
+    subprocess.run([sys.executable, "-c", load], input=task, check=True)

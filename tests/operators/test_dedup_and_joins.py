@@ -3,7 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.operators.dedup import keep_last, superseded_rows
+from nightledger.operators.dedup import keep_last, keep_last_if, superseded_rows
 from nightledger.operators.frames import small_frame
 from nightledger.operators.joins import join_lookup, with_keys_in, without_keys_in
 from tests.compare import assert_same_rows
@@ -37,6 +37,11 @@ def test_copies_of_a_row_count_once(spark, versions):
     assert_same_rows(kept, list(survivors(versions).values()))
 
 
+def test_a_row_that_meets_the_condition_still_loses_to_a_later_one(spark, versions):
+    kept = keep_last_if(frame(spark, versions), KEYS, ORDER, F.col("id") % 2 == 0)
+    assert_same_rows(kept, [row for row in survivors(versions).values() if row[3] % 2 == 0])
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_superseded_rows_are_all_the_others_with_their_survivor(spark, request, versions, crowded):
     if crowded:

@@ -133,6 +133,13 @@ def test_a_dry_run_reports_missing_files_and_touches_no_layer(spark, tmp_path, j
     assert reports.logged_runs(read_logs(spark, job.workspace.logs)).first().status == "dry_run"
 
 
+def test_a_given_bronze_table_is_read_and_never_replaced(spark, job, finished, source):
+    borrower = LayeredJob(spark, SLEEP, job.workspace, given_bronze=finished.workspace.bronze)
+    assert borrower.run(layer="silver").layers == {"silver": COUNTERS["silver"]}
+    with pytest.raises(ValueError, match="one of silver, gold"):
+        borrower.run(source, layer="bronze")
+
+
 @pytest.mark.parametrize("arguments", [{"layer": "platinum"}, {"layer": "bronze"}, {}])
 def test_wrong_arguments_start_no_run(job, arguments):
     with pytest.raises(ValueError):

@@ -6,7 +6,7 @@ from nightledger.operators.validation import FLAG, InRange
 from nightledger.plans import silver_store
 from nightledger.plans.silver_store import DELIVERY, SilverStore
 from nightledger.plans.workspace import Workspace
-from nightledger.sources.tables import write_parquet
+from nightledger.storage.tables import write_parquet
 from tests.compare import assert_same_rows
 from tests.rows import LOADED_AT, bronze
 

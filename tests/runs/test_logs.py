@@ -79,21 +79,25 @@ def test_a_failure_takes_its_own_runs_layer_and_the_end_of_a_long_traceback(spar
     assert_same_rows(reports.failure_causes(log(spark, lines)), expected)
 
 
-def test_templates_learn_numbers_and_varying_words_and_keep_the_rare_message(spark):
+def test_templates_absorb_numbers_varying_words_and_free_text_but_no_rare_message(spark):
     messages = [
         *(f"Stored {n} rows in out/part-{n}.csv" for n in range(30)),
         *(f"Mixed types in column {name}" for name in ["age", "bmi", "season", "country"] * 5),
         *(f"Door is {state}" for state in ["open", "shut"] * 4),
         "[Gold] Stored 7 rows in out/part-0.csv [run_id=ff]",
-        "The disk is on fire",
+        "Stored 8 rows in out/part-0.csv |",
+        *(f"Comment: {'very ' * n}tired" for n in range(20, 25)),
+        *(f"Error: {cause}" for cause in ["disk on fire", "no network at all"]),
     ]
     templates = message_templates(log(spark, map(record, messages)), rare_share=0.02)
     expected = [
-        ("Stored <*> rows in <*>", 31, False),
+        ("Stored <*> rows in <*>", 32, False),
         ("Mixed types in column <*>", 20, False),
         ("Door is open", 4, False),
         ("Door is shut", 4, False),
-        ("The disk is on fire", 1, True),
+        ("Comment: <*>", 5, False),
+        ("Error: disk on fire", 1, True),
+        ("Error: no network at all", 1, True),
     ]
     assert_same_rows(templates.select("template", "record_count", "is_rare"), expected)
 

@@ -5,8 +5,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from nightledger.operators.frames import small_frame
-from nightledger.sources import increments
-from nightledger.sources.increments import IncrementalTable
+from nightledger.storage import increments
+from nightledger.storage.increments import IncrementalTable
 from tests.compare import assert_same_rows
 
 

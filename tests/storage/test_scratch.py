@@ -3,8 +3,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.sources import storage
-from nightledger.sources.scratch import SHARED_FOLDER_SETTING, materialize_counted, shared_root
+from nightledger.storage import files
+from nightledger.storage.scratch import SHARED_FOLDER_SETTING, materialize_counted, shared_root
 
 
 def test_steps_are_stored_in_the_shared_folder(spark):
@@ -23,8 +23,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 def test_a_small_file_is_replaced_whole_and_leaves_no_draft(spark, tmp_path):
     path = str(tmp_path / "new" / "note.txt")
-    assert storage.read_bytes(spark, path) is None
-    storage.write_text(spark, path, "a longer first text")
-    storage.write_text(spark, path, "é")
-    assert storage.read_bytes(spark, path) == "é".encode()
-    assert storage.list_names(spark, str(tmp_path / "new")) == ["note.txt"]
+    assert files.read_bytes(spark, path) is None
+    files.write_text(spark, path, "a longer first text")
+    files.write_text(spark, path, "é")
+    assert files.read_bytes(spark, path) == "é".encode()
+    assert files.list_names(spark, str(tmp_path / "new")) == ["note.txt"]

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 import pytest
 
 from nightledger.operators.frames import small_frame
-from nightledger.sources.tables import read_csv, read_parquet, write_csv, write_parquet
+from nightledger.storage.tables import read_csv, read_parquet, write_csv, write_parquet
 from tests.compare import as_tuples
 from tests.odd_tables import ODD_TEXTS
 

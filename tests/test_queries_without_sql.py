@@ -96,8 +96,9 @@ def test_the_regression_equals_least_squares_in_numpy(spark, data_dir, silver):
 
 def test_unusual_scores_equal_mahalanobis_distances_in_numpy(spark, data_dir, silver):
     complete = silver.set_index("person_id")[list(RISK_FEATURES)].dropna()
-    gaps = (complete - complete.mean()).to_numpy()
-    distances = (gaps @ np.linalg.pinv(complete.cov(), rcond=1e-13) * gaps).sum(axis=1)
+    scores = ((complete - complete.mean()) / complete.std()).to_numpy()
+    leverages = (scores * np.linalg.pinv(scores, rcond=1e-10).T).sum(axis=1)
+    distances = leverages * (len(complete) - 1)
     expected = [(person, d, d > 37.7) for person, d in zip(complete.index, distances)]
     assert_same_rows(models.unusual_response_scores(spark, data_dir), expected)
 

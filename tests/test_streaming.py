@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 from nightledger.datasets.sleep import RISK_PROFILE, SLEEP
 from nightledger.plans.layers import to_silver
 from nightledger.queries import streams, streams_sql
-from nightledger.sources.increments import IncrementalTable
 from nightledger.sources.site_files import stream_logs
 from nightledger.sources.text_files import stream_text
+from nightledger.storage.increments import IncrementalTable
 from nightledger.streaming.base import StreamJob, read_appended
 from nightledger.streaming.layers import BronzeIngest, LiveProfile, SilverUpsert
 from nightledger.streaming.replay import replay_in_order
