@@ -20,10 +20,11 @@ from nightledger.runs.summaries import layer_counters, read_entries
 from nightledger.runs.templates import message_templates
 from nightledger.session import get_session
 from nightledger.sources.deliveries import CsvFolder
-from nightledger.sources.site_files import read_logs, read_summary_files
+from nightledger.sources.site_files import read_logs, read_summary_files, stream_logs
 from nightledger.sources.text_files import stream_text
 from nightledger.storage.tables import read_parquet
 from nightledger.streaming.layers import BronzeIngest
+from nightledger.streaming.runs import RunFollower
 
 # Reports on log lines alone, and on log lines together with summary entries.
 LOG_REPORTS = {
@@ -79,6 +80,13 @@ def logs(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(report, args)
 
 
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show where every run stands, reading only the log files that are new since the last call."""
+    follower = RunFollower(spark, args.state)
+    follower.start(stream_logs(spark, args.folder)).awaitTermination()
+    _deliver(follower.runs(), args)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a folder of Parquet tables."""
     _deliver(QUERIES[args.name](spark, args.tables), args)
@@ -131,6 +139,10 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--level", default=ALL_LEVELS, help="the level to search")
     argument("--text", default="", help="the text to search for")
 
+    argument = add(follow, output)
+    argument("folder", help="a workspace's logs folder, or one with a folder site_id=N per site")
+    argument("--state", required=True, help="the folder in which progress is kept between calls")
+
     argument = add(query, output)
     argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     argument("tables", help="the folder of the tables")

@@ -68,34 +68,34 @@ class LayeredJob:
             "silver": self._build_silver,
             "gold": self._publish_gold,
         }
-        with recorded_run(self.spark, self.workspace, source and source.label) as summary:
+        with recorded_run(self.spark, self.workspace, source and source.label) as run:
             if dry_run:
                 self._check(source)
-                summary.status = "dry_run"
+                run.end("dry_run")
             else:
                 for name in chosen:
-                    summary.record(name, steps[name])
-        return summary
+                    run.layer(name, steps[name])
+        return run.summary
 
     def merge(self, bronze: DataFrame, delivery: int, label: str) -> RunSummary:
         """Upsert a later delivery's bronze rows into silver and quarantine, and publish gold again.
 
         Number deliveries from 1 in the order in which they were made; see ``SilverStore.merge``.
         """
-        with recorded_run(self.spark, self.workspace, label) as summary:
-            summary.record("silver", partial(self._merge_silver, bronze, delivery))
-            summary.record("gold", self._publish_gold)
-        return summary
+        with recorded_run(self.spark, self.workspace, label) as run:
+            run.layer("silver", partial(self._merge_silver, bronze, delivery))
+            run.layer("gold", self._publish_gold)
+        return run.summary
 
     def merge_source(self, source: Source, delivery: int) -> RunSummary:
         """Load a later delivery into a bronze folder of its own, and ``merge`` it from there."""
         own = self.workspace.for_delivery(delivery)
-        with recorded_run(self.spark, self.workspace, source.label) as summary:
-            summary.record("bronze", partial(self._load_bronze, source, own))
+        with recorded_run(self.spark, self.workspace, source.label) as run:
+            run.layer("bronze", partial(self._load_bronze, source, own))
             bronze = read_parquet(self.spark, own.bronze, self.dataset.bronze_schema)
-            summary.record("silver", partial(self._merge_silver, bronze, delivery))
-            summary.record("gold", self._publish_gold)
-        return summary
+            run.layer("silver", partial(self._merge_silver, bronze, delivery))
+            run.layer("gold", self._publish_gold)
+        return run.summary
 
     def publish(self, name: str, silver: DataFrame) -> int:
         """Replace one gold table with its analysis of the given valid rows; return its size."""
@@ -151,7 +151,7 @@ class LayeredJob:
             writes["rejects"] = partial(write_parquet, rejects, target.rejects)
         written = run_together(self.spark, writes)
         if written.get("rejects"):
-            log.warning("Set %d unreadable lines aside", written["rejects"])
+            log.warning("Set %d unreadable lines aside in %s", written["rejects"], target.rejects)
         return {"rows_in": written["rows"], "rows_out": written["rows"]}
 
     def _build_silver(self) -> dict[str, int]:

@@ -1,9 +1,8 @@
-"""What every run leaves behind: an entry in the JSON summary file and a log file.
+"""What every run leaves behind: an entry in the JSON summary file, and log files.
 
 Both are in the formats that ``nightledger.runs`` analyses.
 """
 
-import io
 import json
 import logging
 import secrets
@@ -13,6 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -48,41 +48,63 @@ class RunSummary:
     status: str = STARTED
     elapsed_seconds: float | None = None
 
-    def record(self, layer: str, step: Callable[[], dict[str, int]]) -> None:
+
+class Run:
+    """A run under way.
+
+    Its summary and log are stored whenever a layer starts. So it can be followed while it lasts,
+    and it leaves a trace even if its process dies.
+    """
+
+    def __init__(self, spark: SparkSession, workspace: Workspace, source: str | None) -> None:
+        began, run_id = datetime.now(UTC), secrets.token_hex(4)
+        self.summary = RunSummary(run_id, began.isoformat(timespec="microseconds"), source)
+        self.log_lines = _RunLines(run_id)
+        self._spark = spark
+        self._summary_file = workspace.summary_file
+        self._log_files = (
+            f"{workspace.run_logs}/{began:%Y%m%dT%H%M%S%f}-{run_id}-{part:02d}.log"
+            for part in count()
+        )
+        self._began = time.monotonic()
+
+    def layer(self, name: str, step: Callable[[], dict[str, int]]) -> None:
         """Run a layer's step, logging under its name, and keep the counters that it returns."""
-        with _setting(_layer, layer):
-            log.info("Starting the %s layer", layer)
-            self.layers[layer] = step()
+        with _setting(_layer, name):
+            log.info("Starting the %s layer", name)
+            self.store()
+            self.summary.layers[name] = step()
 
+    def end(self, status: str) -> None:
+        """Fix the run's duration and, unless it already has one, its outcome."""
+        self.summary.elapsed_seconds = round(time.monotonic() - self._began, 2)
+        if self.summary.status == STARTED:
+            self.summary.status = status
 
-@contextmanager
-def recorded_run(
-    spark: SparkSession, workspace: Workspace, source: str | None
-) -> Iterator[RunSummary]:
-    """Give the enclosed work a run id, and store its summary and log however it ends.
+    def store(self) -> None:
+        """Upsert the summary, and put the lines logged since the last time in a new file."""
+        store_summary(self._spark, self._summary_file, self.summary)
+        files.write_text(self._spark, next(self._log_files), self.log_lines.take())
 
-    The summary is first stored as 'started', so even a run whose process dies leaves a trace.
-    """
-    began, clock = datetime.now(UTC), time.monotonic()
-    summary = RunSummary(secrets.token_hex(4), began.isoformat(timespec="microseconds"), source)
-    log_file = f"{workspace.run_logs}/{began:%Y%m%dT%H%M%S%f}-{summary.run_id}.log"
-    with _setting(_run_id, summary.run_id), _captured_log(summary.run_id) as lines:
+
+@contextmanager
+def recorded_run(spark: SparkSession, workspace: Workspace, source: str | None) -> Iterator[Run]:
+    """Give the enclosed work a run id, and store its summary and log however it ends."""
+    run = Run(spark, workspace, source)
+    with _setting(_run_id, run.summary.run_id), _listening(run.log_lines):
         log.info("Run begins")
-        store_summary(spark, workspace.summary_file, summary)
         try:
-            yield summary
+            yield run
         except BaseException:
-            summary.status = "failed"
-            log.exception("Pipeline failed after %.1fs", time.monotonic() - clock)
+            run.end("failed")
+            log.exception("Pipeline failed after %.1fs", run.summary.elapsed_seconds)
             raise
         else:
-            if summary.status == STARTED:
-                summary.status = "success"
-                log.info("Pipeline complete in %.1fs", time.monotonic() - clock)
+            run.end("success")
+            if run.summary.status == "success":
+                log.info("Pipeline complete in %.1fs", run.summary.elapsed_seconds)
         finally:
-            summary.elapsed_seconds = round(time.monotonic() - clock, 2)
-            store_summary(spark, workspace.summary_file, summary)
-            files.write_text(spark, log_file, lines.getvalue())
+            run.store()
 
 
 def load_summaries(spark: SparkSession, path: str) -> list[dict]:
@@ -103,6 +125,25 @@ def store_summary(spark: SparkSession, path: str, summary: RunSummary) -> None:
     files.write_text(spark, path, json.dumps(entries, indent=2))
 
 
+class _RunLines(logging.Handler):
+    """Gathers what the library logs for one run, also while other runs are under way."""
+
+    def __init__(self, run_id: str) -> None:
+        super().__init__()
+        self.setFormatter(RunFormatter())
+        self._run_id = run_id
+        self._lines: list[str] = []
+
+    def emit(self, record: logging.LogRecord) -> None:
+        if _run_id.get() == self._run_id:
+            self._lines.append(f"{self.format(record)}\n")
+
+    def take(self) -> str:
+        """The lines since the last call."""
+        lines, self._lines = self._lines, []
+        return "".join(lines)
+
+
 @contextmanager
 def _setting(variable: ContextVar[str], value: str) -> Iterator[None]:
     token = variable.set(value)
@@ -113,17 +154,13 @@ def _setting(variable: ContextVar[str], value: str) -> Iterator[None]:
 
 
 @contextmanager
-def _captured_log(run_id: str) -> Iterator[io.StringIO]:
-    """Gather what the library logs for one run, also while other runs are under way."""
+def _listening(handler: logging.Handler) -> Iterator[None]:
+    """Let a handler hear the library's steps, unless its logger has been silenced on purpose."""
     library = logging.getLogger(__name__.partition(".")[0])
     if library.level == logging.NOTSET and not library.isEnabledFor(logging.INFO):
         library.setLevel(logging.INFO)
-    lines = io.StringIO()
-    handler = logging.StreamHandler(lines)
-    handler.setFormatter(RunFormatter())
-    handler.addFilter(lambda _: _run_id.get() == run_id)
     library.addHandler(handler)
     try:
-        yield lines
+        yield
     finally:
         library.removeHandler(handler)

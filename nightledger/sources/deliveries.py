@@ -1,6 +1,5 @@
 """The kinds of source that a bronze layer can be loaded from."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -49,19 +48,19 @@ class Source(ABC):
 
 def csv_delivery(lines: DataFrame, schema: StructType, only: DataFrame | None = None) -> Delivery:
     """Parse numbered lines as ``CsvLines`` does. A row's ``row_seq`` is the id of its line."""
-    files = CsvLines(lines, schema, only)
-    rows = files.rows().withColumnsRenamed({"line_id": ROW_SEQ, "source_file": SOURCE_FILE})
-    return Delivery(rows, files.rejected_lines())
+    parsed = CsvLines(lines, schema, only)
+    rows = parsed.rows().withColumnsRenamed({"line_id": ROW_SEQ, "source_file": SOURCE_FILE})
+    return Delivery(rows, parsed.rejected_lines())
 
 
 def csv_file_lines(text: DataFrame, batch_id: int = 0) -> DataFrame:
-    """Number the lines of CSV files in the order of the files' names, which must be distinct."""
+    """Number the lines of CSV files in the order of the files' names."""
     return number_lines(text, {"source_file": file_name()}, file_name(), batch_id)
 
 
 @dataclass(frozen=True)
 class CsvFolder(Source):
-    """CSV files in a folder: those named, or else all of them.
+    """CSV files in a folder: those named, or else all of them, subfolders included.
 
     With ``multiline``, quoted cells may hold line breaks. Leave it off where they do not: a line
     that is cut inside quotes then costs one row, and not the rows after it as well.
@@ -79,18 +78,18 @@ class CsvFolder(Source):
     def availability(self) -> DataFrame:
         if not self.names and files.exists(self.spark, self.folder):
             return _all_present(list_files(self.spark, self.folder))
-        found = ((name, files.exists(self.spark, path)) for name, path in self._paths().items())
+        paths = {name: f"{self.folder}/{name}" for name in self.names} or {self.folder: self.folder}
+        found = ((name, files.exists(self.spark, path)) for name, path in paths.items())
         return small_frame(self.spark, found, _AVAILABILITY)
 
     def read(self, schema: StructType) -> Delivery:
-        # Spark takes paths as glob patterns.
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in self._paths().values()]
-        lines = csv_file_lines(read_text(self.spark, paths))
+        text = read_text(self.spark, self.folder, self.names)
+        if text.isEmpty():
+            # Loading nothing would replace every layer with nothing.
+            raise FileNotFoundError(f"there is not a single line in {self.label}")
+        lines = csv_file_lines(text)
         return csv_delivery(join_wrapped_lines(lines) if self.multiline else lines, schema)
 
-    def _paths(self) -> dict[str, str]:
-        return {name: f"{self.folder}/{name}" for name in self.names} or {self.folder: self.folder}
-
 
 @dataclass(frozen=True)
 class CsvManifest(Source):
@@ -111,7 +110,7 @@ class CsvManifest(Source):
     def read(self, schema: StructType) -> Delivery:
         if missing := self.availability().where(~F.col("source_exists")).first():
             raise FileNotFoundError(f"{missing.source_file} is not in {self.folder}")
-        lines = csv_file_lines(read_text(self.manifest.sparkSession, [self.folder]))
+        lines = csv_file_lines(read_text(self.manifest.sparkSession, self.folder))
         return csv_delivery(lines, schema, self.manifest)
 
 
@@ -135,7 +134,10 @@ class CsvArchive(Source):
 
 @dataclass(frozen=True)
 class ParquetExport(Source):
-    """A table that another system has exported as Parquet."""
+    """A table that another system has exported as Parquet.
+
+    Its rows have no loading order, so the dataset's ``recency`` must name columns of the table.
+    """
 
     spark: SparkSession
     path: str
@@ -154,5 +156,5 @@ class ParquetExport(Source):
         return Delivery(read_parquet(self.spark, self.path).select(*typed, origin))
 
 
-def _all_present(files: DataFrame) -> DataFrame:
-    return files.withColumn("source_exists", F.lit(True))
+def _all_present(names: DataFrame) -> DataFrame:
+    return names.withColumn("source_exists", F.lit(True))

@@ -8,10 +8,10 @@ files (``job.log.2``, ``job.log.1``) come before the live one (``job.log``).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.sources.text_files import number_lines, read_text, stream_text
+from nightledger.sources.text_files import number_lines, path_below, read_text, stream_text
 
 _LOG_FILES = "*.{log,log.*}"
-_SITE_FOLDER = "/site_id=(-?[0-9]+)/"
+_SITE_FOLDER = "(?:^|/)site_id=(-?[0-9]+)/"
 _ROTATION_SUFFIX = r"\.([0-9]+)$"
 
 
@@ -23,7 +23,7 @@ def log_lines(text: DataFrame, batch_id: int = 0) -> DataFrame:
 
 def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all log files below a folder."""
-    return log_lines(read_text(spark, [folder], _LOG_FILES))
+    return log_lines(read_text(spark, folder, pattern=_LOG_FILES))
 
 
 def stream_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,12 +31,13 @@ def stream_logs(spark: SparkSession, folder: str) -> DataFrame:
     return stream_text(spark, folder, _LOG_FILES)
 
 
-def read_summary_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``site_id`` and ``content`` of a summary file, or of each site's one below a folder."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    site = _number_in("_metadata.file_path", _SITE_FOLDER)
-    return files.select(site.alias("site_id"), F.col("value").alias("content"))
+def read_summary_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``site_id`` and ``content`` of the JSON files below a folder, one for each site."""
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    found = reader.text(folder, wholetext=True)
+    site = _number_in(path_below(spark, folder), _SITE_FOLDER)
+    return found.select(site.alias("site_id"), F.col("value").alias("content"))
 
 
-def _number_in(path: str, pattern: str) -> Column:
+def _number_in(path: Column | str, pattern: str) -> Column:
     return F.zeroifnull(F.regexp_extract(path, pattern, 1).try_cast("bigint"))

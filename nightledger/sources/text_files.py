@@ -1,12 +1,14 @@
 """Text files as tables of numbered lines.
 
-A *text* frame has one row per line: ``line``, the file's ``path`` and the ``block_start`` of the
-piece that a task read it from. Large files are read in many such blocks at once.
+A *text* frame has one row per line: ``line``, the ``path`` of its file below the folder that was
+read (escaped as in a URI), and the ``block_start`` of the piece that a task read it from. Large
+files are read in many such blocks at once.
 
 A named file may also be a folder ``source_file=<name>`` of parts that follow each other in the
 order of their names. That is how ``write_named_files`` writes files too large for one task.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,34 +16,52 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.columns import named
 from nightledger.operators.joins import join_lookup
+from nightledger.storage import files
 from nightledger.storage.scratch import materialize, materialize_counted
 
 # Each micro-batch has a range of this many line ids to itself.
 _IDS_PER_BATCH = 1 << 40
 
+# What Spark writes into a folder's name in the place of an empty value.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
-def read_text(spark: SparkSession, paths: Sequence[str], names: str = "*") -> DataFrame:
-    """The lines of files, and of all files below folders, whose names match a glob pattern."""
-    return _located(spark.read.text(list(paths), pathGlobFilter=names, recursiveFileLookup=True))
+
+def read_text(
+    spark: SparkSession, folder: str, names: Sequence[str] = (), pattern: str = "*"
+) -> DataFrame:
+    """The lines of the named files of a folder, or of all below it whose names match a glob."""
+    paths = [f"{folder}/{name}" for name in names] or [folder]
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _located(reader.text([_glob_escaped(path) for path in paths]), folder)
 
 
-def stream_text(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+def stream_text(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The lines of the files that land below a folder. Files must land whole, by renaming."""
-    return _located(spark.readStream.text(folder, pathGlobFilter=names, recursiveFileLookup=True))
+    reader = spark.readStream.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _located(reader.text(_glob_escaped(folder)), folder)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``source_file`` names of the non-empty files below a folder, without reading them."""
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return files.select(file_name("_metadata.file_path").alias("source_file")).distinct()
+    found = spark.read.load(_glob_escaped(folder), format="binaryFile", recursiveFileLookup=True)
+    paths = found.select(path_below(spark, folder).alias("path"))
+    return paths.select(file_name().alias("source_file")).distinct()
+
 
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """The path of the file that a row is read from, without the folder that holds all files."""
+    prefix = files.uri_path(spark, folder).rstrip("/") + "/"
+    return F.substr("_metadata.file_path", F.instr("_metadata.file_path", prefix) + len(prefix))
 
-def file_name(path: str = "path") -> Column:
-    """The name of the file, or of the folder of parts, at a URI."""
-    parts_folder = F.regexp_extract(path, "/source_file=([^/]+)/[^/]+$", 1)
-    # Spark escapes the names of such folders, and the URI escapes them once more.
-    return F.when(parts_folder != "", _unescaped(_unescaped(parts_folder))).otherwise(
-        _unescaped(F.substring_index(path, "/", -1))
+
+def file_name() -> Column:
+    """The name of the file at ``path``. It includes subfolders, so that no two files share one."""
+    parts_folder = F.regexp_extract("path", "(?:^|/)source_file=([^/]+)/[^/]+$", 1)
+    return (
+        F.when(parts_folder == "", _unescaped(F.col("path")))
+        .when(parts_folder == _EMPTY_NAME, "")
+        # Spark escapes the names of such folders, and the URI escapes them once more.
+        .otherwise(_unescaped(_unescaped(parts_folder)))
     )
 
 
@@ -76,10 +96,15 @@ def write_named_files(lines: DataFrame, folder: str) -> None:
     in_order.select("source_file", "line").write.partitionBy("source_file").text(folder)
 
 
-def _located(lines: DataFrame) -> DataFrame:
-    located = lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+def _located(lines: DataFrame, folder: str) -> DataFrame:
+    path = path_below(lines.sparkSession, folder)
+    located = lines.select("value", path, "_metadata.file_block_start")
     return located.toDF("line", "path", "block_start")
 
 
+def _glob_escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path as it stands in a URI, without scheme and host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder of few entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

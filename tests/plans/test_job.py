@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from nightledger import CsvFolder, LayeredJob, Workspace
 from nightledger.datasets.sleep import SLEEP
 from nightledger.operators.validation import FLAG, REASON
-from nightledger.plans.run_record import RunSummary, store_summary
+from nightledger.plans.run_record import RunSummary, recorded_run, store_summary
 from nightledger.runs import reports
 from nightledger.runs.summaries import read_entries
 from nightledger.sources.site_files import read_logs, read_summary_files
@@ -116,6 +116,20 @@ def test_a_failed_run_is_recorded_and_can_be_resumed_layer_by_layer(spark, job,
     assert "made-up outage" in failure.cause
 
 
+def test_a_run_can_be_seen_while_it_lasts(spark, job):
+    def look_around() -> dict[str, int]:
+        [entry] = job.summaries()
+        assert (entry["status"], entry["layers"]) == ("started", {"bronze": {"rows_in": 1}})
+        segments = reports.layer_segments(read_logs(spark, job.workspace.logs))
+        assert_same_rows(segments.select("layer"), [("general",), ("bronze",), ("silver",)])
+        return {}
+
+    with recorded_run(spark, job.workspace, "march.csv") as run:
+        run.layer("bronze", lambda: {"rows_in": 1})
+        run.layer("silver", look_around)
+    assert [entry["status"] for entry in job.summaries()] == ["success"]
+
+
 @pytest.mark.parametrize(("layer", "missing"), [("silver", "bronze"), ("gold", "silver")])
 def test_a_layer_fails_without_the_one_before_it(job, layer, missing):
     Path(getattr(job.workspace, missing), "_temporary").mkdir(parents=True)

@@ -60,6 +60,22 @@ def test_names_are_taken_literally_and_only_named_files_are_read(spark, tmp_path
     assert in_order(delivery) == [(name, 1, None) for name in sorted(ODD_NAMES)]
 
 
+def test_files_of_one_name_in_different_subfolders_stay_apart(spark, tmp_path):
+    folder = tmp_path / "in [é] 100%"
+    for month, content in {"01": "id,note\n1,a\n", "02": "note,id\nb,2\n"}.items():
+        (folder / month).mkdir(parents=True)
+        (folder / month / "export.csv").write_text(content)
+    source = CsvFolder(spark, f"{folder}/")
+    assert in_order(source.read(SCHEMA)) == [("01/export.csv", 1, "a"), ("02/export.csv", 2, "b")]
+    assert_same_rows(source.availability(), [("01/export.csv", True), ("02/export.csv", True)])
+
+
+def test_a_folder_without_a_single_line_is_not_loaded(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    with pytest.raises(FileNotFoundError, match="not a single line"):
+        CsvFolder(spark, str(tmp_path)).read(SCHEMA)
+
+
 def test_a_missing_file_is_reported_by_a_check_and_fails_a_load(spark, tmp_path):
     (tmp_path / "here.csv").touch()
     source = CsvFolder(spark, str(tmp_path), ["here.csv", "HERE.csv"])
@@ -96,7 +112,7 @@ def test_quoted_line_breaks_are_joined_but_a_stray_quote_swallows_nothing(
 
 
 def test_archived_lines_come_back_from_files_as_they_were(spark, tmp_path, as_if_huge):
-    files = {name: ["id", *map(str, range(40))] for name in sorted([*ODD_NAMES, "_a/b=c"])}
+    files = {name: ["id", *map(str, range(40))] for name in sorted([*ODD_NAMES, "_a/b=c", ""])}
     lines = [(name, line) for name, content in files.items() for line in content]
     numbered = ((3 * number, *line) for number, line in enumerate(lines))
     archive = small_frame(spark, numbered, "line_id bigint, source_file string, line string")

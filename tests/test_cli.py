@@ -46,6 +46,8 @@ def test_a_run_a_merge_and_a_release_all_reach_gold_and_the_logs(spark, tmp_path
 
     nightledger("logs", "search", workspace / "logs", "--text", "pipeline complete")
     assert capsys.readouterr().out.count("Pipeline complete") == 3
+    nightledger("follow", workspace / "logs", "--state", tmp_path / "progress")
+    assert capsys.readouterr().out.count("success") == 3
 
 
 def test_silver_can_be_built_from_watched_files(tmp_path, folder):

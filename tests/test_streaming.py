@@ -100,7 +100,7 @@ def test_a_late_good_row_does_not_undo_a_newer_bad_one(spark, tmp_path):
 
 
 def test_landing_files_are_loaded_once_and_later_ones_follow_earlier_ones(spark, tmp_path):
-    landing = tmp_path / "landing"
+    landing = tmp_path / "landing [1]"
     landing.mkdir()
     job = BronzeIngest(spark, str(tmp_path / "workspace"), SLEEP)
     for name, age in [("z.csv", 20), ("a.csv", 30)]:
