@@ -49,10 +49,14 @@ def has_broken_quoting(line: Column) -> Column:
 
 
 def split_record(line: Column) -> Column:
-    """The unquoted cells of a line whose quoting is sound."""
+    """The cells of a line whose quoting is sound, to be read with ``cell_text``."""
     insides = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL))
-    unescaped = F.transform(insides, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
-    return F.when(line.contains('"'), unescaped).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), insides).otherwise(F.split(line, ","))
+
+
+def cell_text(cell: Column) -> Column:
+    """The text of an item of ``split_record``, with doubled quotes made single."""
+    return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
 def cell_count(line: Column) -> Column:
@@ -66,7 +70,8 @@ def cell_count(line: Column) -> Column:
 def header_names(line: Column) -> Column:
     """The column names in a header line; one with broken quoting is cut at every comma."""
     bare = F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")
-    return F.when(has_broken_quoting(bare), F.split(bare, ",")).otherwise(split_record(bare))
+    names = F.transform(split_record(bare), cell_text)
+    return F.when(has_broken_quoting(bare), F.split(bare, ",")).otherwise(names)
 
 
 def is_missing(cell: Column) -> Column:

@@ -13,7 +13,9 @@ DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # One run generates more classes than the default cache holds, and every micro-batch needs them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column costs ten times as much as building it.
+    # Loading the ICU tables holds up the first lower() of every JVM for seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Recording the Python call site of every column costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

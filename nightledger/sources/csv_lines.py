@@ -1,14 +1,16 @@
 """Reading CSV files that are given as a table of lines: ``source_file``, ``line_id``, ``line``."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
-from nightledger.functions.columns import evaluated_once, item_at, named
+from nightledger.functions.columns import evaluated_once, item_at, record_array
 from nightledger.functions.csv_text import (
     cell_count,
+    cell_text,
     cell_value,
     has_broken_quoting,
     header_names,
@@ -26,6 +28,21 @@ _INFERRED_TYPES = ("bigint", "double", "string")
 _LINES_PER_TASK = 5_000
 
 
+class _TypeGroup(NamedTuple):
+    """The columns of one type, whose cells are converted together in the array column ``array``.
+
+    With an expression for each column, the generated method grows too long for the JVM to compile.
+    """
+
+    data_type: DataType
+    names: list[str]
+    array: str
+
+    def map(self, read: Callable[[Column, DataType], Column]) -> Column:
+        """Apply a function of a cell and its type to each of the cells."""
+        return F.transform(self.array, lambda cell: read(cell, self.data_type))
+
+
 class CsvLines:
     """CSV files with one record per line, read into a schema by the names in each file's header.
 
@@ -36,47 +53,41 @@ class CsvLines:
 
     def __init__(self, lines: DataFrame, schema: StructType, only: DataFrame | None = None) -> None:
         self._schema = schema
-        self._names_by_type: dict[DataType, list[str]] = {}
-        for field in schema:
-            self._names_by_type.setdefault(field.dataType, []).append(field.name)
+        self._groups = [
+            _TypeGroup(kind, [f.name for f in schema if f.dataType == kind], f"_of_type_{number}")
+            for number, kind in enumerate(dict.fromkeys(field.dataType for field in schema))
+        ]
 
-        filled = lines.where(F.trim("line") != "")
-        scan = Observation()
+        filled, scan = lines.where(F.trim("line") != ""), Observation()
         self._headers, file_count = materialize_counted(_headers(filled, only, scan))
         places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
         layouts = self._headers.withColumns(
             {"width": F.size("names"), "places": places.cast("array<int>")}
         ).drop("names")
-
-        line = F.col("line")
-        problem = F.when(has_broken_quoting(line), "broken quoting").when(
-            cell_count(line) > F.col("width"), "too many cells"
-        )
-        spread = _spread(filled, **scan.get)
-        self._lines = (
-            join_lookup(spread, layouts, file_count, ["source_file"], weight="line_count")
-            .where(F.col("line_id") != F.col("header_id"))
-            .withColumn("problem", problem)
-        )
+        self._lines = join_lookup(
+            _spread(filled, **scan.get), layouts, file_count, ["source_file"], weight="line_count"
+        ).where(F.col("line_id") != F.col("header_id"))
 
     def rows(self) -> DataFrame:
         """``line_id``, ``source_file`` and the schema's columns, for every line that is accepted.
 
         Cells that are absent, marked as missing or not of their column's type are null.
         """
-        arrays, columns = {}, {}
-        for number, (data_type, names) in enumerate(self._names_by_type.items()):
-            array = f"_values_{number}"
-            arrays[array] = self._map_cells(data_type, cell_value)
-            columns |= {name: F.get(array, place) for place, name in enumerate(names)}
-        in_schema_order = named({name: columns[name] for name in self._schema.names})
-        converted = self._accepted().withColumns(arrays)
-        return converted.select("line_id", "source_file", *in_schema_order)
+        values = {
+            name: F.get(group.array, place)
+            for group in self._groups
+            for place, name in enumerate(group.names)
+        }
+        return (
+            self._with_groups(self._accepted(), "line_id", "source_file")
+            .withColumns({group.array: group.map(cell_value) for group in self._groups})
+            .select("line_id", "source_file", *(values[n].alias(n) for n in self._schema.names))
+        )
 
     def rejected_lines(self) -> DataFrame:
         """The lines that give no row: ``line_id``, ``source_file``, ``problem`` and ``line``."""
-        rejected = self._lines.where(F.isnotnull("problem"))
-        return rejected.select("line_id", "source_file", "problem", "line")
+        checked = self._lines.select("line_id", "source_file", _line_problem(), "line")
+        return checked.where(F.isnotnull("problem"))
 
     def problems(self) -> DataFrame:
         """Everything that ``rows`` loses: one row per rejected line and per unreadable cell.
@@ -86,15 +97,16 @@ class CsvLines:
         """
         is_rejected, line = F.isnotnull("problem"), F.col("line")
         names, kinds, texts = [""], [""], [F.array(F.when(is_rejected, line))]
-        for data_type, of_type in self._names_by_type.items():
-            if not isinstance(data_type, StringType):
-                kind = "bad number" if isinstance(data_type, NumericType) else "bad value"
-                names += of_type
-                kinds += [kind] * len(of_type)
-                texts.append(self._map_cells(data_type, _unreadable_text))
-        cells = F.when(~is_rejected, split_record(line))
+        for group in self._groups:
+            if not isinstance(group.data_type, StringType):
+                kind = "bad number" if isinstance(group.data_type, NumericType) else "bad value"
+                names += group.names
+                kinds += [kind] * len(group.names)
+                texts.append(group.map(_unreadable_text))
         return (
-            self._lines.withColumn("cells", evaluated_once(cells))
+            self._lines.select("*", _line_problem())
+            .withColumn("cells", evaluated_once(F.when(~is_rejected, split_record(line))))
+            .transform(self._with_groups, "line_id", "source_file", "problem", "line")
             .select("*", F.posexplode(F.concat(*texts)).alias("place", "raw_text"))
             .where(F.isnotnull("raw_text"))
             .select(
@@ -139,17 +151,32 @@ class CsvLines:
         )
 
     def _accepted(self) -> DataFrame:
-        accepted = self._lines.where(F.isnull("problem"))
-        return accepted.withColumn("cells", evaluated_once(split_record(F.col("line"))))
-
-    def _map_cells(self, data_type: DataType, read: Callable[[Column, DataType], Column]) -> Column:
-        """Apply ``read`` to the cells of all columns of one type, giving an array.
+        """The lines without a ``_line_problem``, split into ``cells``."""
+        line = F.col("line")
+        return (
+            self._lines.where(~has_broken_quoting(line))
+            .withColumn("cells", evaluated_once(split_record(line)))
+            .where(F.size("cells") <= F.col("width"))
+        )
 
-        With an expression per column, the generated method grows too long for the JVM to compile.
-        """
-        numbers = [self._schema.names.index(name) for name in self._names_by_type[data_type]]
-        cells = F.transform(F.lit(numbers), lambda number: F.get("cells", F.get("places", number)))
-        return F.transform(cells, lambda cell: read(cell, data_type))
+    def _with_groups(self, split: DataFrame, *keep: str) -> DataFrame:
+        """Sort the ``cells`` of split lines into the arrays of the type groups."""
+        cells, places = F.col("cells"), F.col("places")
+        texts = {
+            name: cell_text(F.get(cells, F.get(places, number)))
+            for number, name in enumerate(self._schema.names)
+        }
+        arrays = {group.array: F.array(*map(texts.get, group.names)) for group in self._groups}
+        return split.select(*keep, F.inline(record_array([arrays])))
+
+
+def _line_problem() -> Column:
+    line = F.col("line")
+    return (
+        F.when(has_broken_quoting(line), "broken quoting")
+        .when(cell_count(line) > F.col("width"), "too many cells")
+        .alias("problem")
+    )
 
 
 def _headers(lines: DataFrame, only: DataFrame | None, scan: Observation) -> DataFrame:

@@ -4,11 +4,13 @@ import csv
 from datetime import date
 from itertools import product
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType
 
 from nightledger.functions.csv_text import (
     MISSING_MARKERS,
     cell_count,
+    cell_text,
     cell_value,
     has_broken_quoting,
     header_names,
@@ -29,6 +31,10 @@ def cells_of(line: str) -> list[str] | None:
     return cells if line in map(",".join, product(*spellings)) else None
 
 
+def read_cells(line):
+    return F.transform(split_record(line), cell_text)
+
+
 def test_exactly_the_illegal_lines_have_broken_quoting(spark):
     found = apply_to(spark, has_broken_quoting, ALL_SHORT_LINES, "string")
     assert found == [cells_of(line) is None for line in ALL_SHORT_LINES]
@@ -36,14 +42,14 @@ def test_exactly_the_illegal_lines_have_broken_quoting(spark):
 
 def test_sound_lines_are_split_and_counted_as_python_does(spark):
     sound = {line: cells for line in ALL_SHORT_LINES if (cells := cells_of(line))}
-    assert apply_to(spark, split_record, sound, "string") == [*sound.values()]
+    assert apply_to(spark, read_cells, sound, "string") == [*sound.values()]
     assert apply_to(spark, cell_count, sound, "string") == [*map(len, sound.values())]
 
 
 def test_a_huge_line_is_read_whole(spark):
     line = '"' + 'x"", ' * 100_000 + '"' + ',"y"' * 50_000
     assert apply_to(spark, has_broken_quoting, [line], "string") == [False]
-    assert apply_to(spark, split_record, [line], "string") == [['x", ' * 100_000] + ["y"] * 50_000]
+    assert apply_to(spark, read_cells, [line], "string") == [['x", ' * 100_000] + ["y"] * 50_000]
 
 
 def test_headers_lose_the_byte_order_mark_and_survive_broken_quoting(spark):

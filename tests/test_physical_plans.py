@@ -39,6 +39,10 @@ def shuffles(plan: str) -> list[str]:
     return [re.sub(r"#\d+L?|, \d+", "", partitioning) for partitioning in found]
 
 
+def longest_method(code: str) -> int:
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -56,9 +60,11 @@ def test_row_by_row_work_needs_no_shuffle_and_no_python(spark, odd_dir, explain,
 
 
 def test_csv_lines_are_split_once_where_they_lie(spark, odd_dir, explain):
-    plan = explain(CsvLines(csv_lines(spark, odd_dir), SCHEMA).rows())
+    rows = CsvLines(csv_lines(spark, odd_dir), SCHEMA).rows()
+    plan = explain(rows)
     assert shuffles(plan) == []
     assert plan.count("split(line") == 1
+    assert longest_method(explain(rows, "codegen")) <= LONGEST_COMPILED_METHOD
 
 
 def test_deduplication_drops_rows_before_its_only_shuffle(spark, odd_dir, explain):
@@ -103,5 +109,4 @@ def test_reading_silver_does_not_open_the_quarantine(spark, odd_dir, explain):
 )
 def test_wide_queries_generate_methods_that_the_jvm_compiles(spark, sample_dir, explain, name):
     code = explain(QUERIES[name](spark, sample_dir), "codegen")
-    sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))
-    assert max(sizes) <= LONGEST_COMPILED_METHOD
+    assert longest_method(code) <= LONGEST_COMPILED_METHOD
