@@ -108,7 +108,7 @@ class LayeredJob:
             rows = read_parquet(self.spark, path, self.dataset.bronze_schema)
             # A write that was cut short leaves a folder without data files.
             if is_complete(self.spark, path) or rows.inputFiles():
-                return rows
+                return rows.select(self.dataset.bronze_schema.names)
         raise FileNotFoundError(f"no bronze layer is stored in {path}")
 
     def gold(self, name: str) -> DataFrame:

@@ -20,6 +20,7 @@ from nightledger.plans.workspace import Workspace
 from nightledger.runs.records import BETWEEN_RUNS, FIELD_SEPARATOR, GENERAL_LAYER
 from nightledger.runs.summaries import STARTED
 from nightledger.storage import files
+from nightledger.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +71,7 @@ class Run:
 
     def layer(self, name: str, step: Callable[[], dict[str, int]]) -> None:
         """Run a layer's step, logging under its name, and keep the counters that it returns."""
-        with _setting(_layer, name):
+        with _setting(_layer, name), scratch_scope():
             log.info("Starting the %s layer", name)
             self.store()
             self.summary.layers[name] = step()

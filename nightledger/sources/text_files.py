@@ -18,6 +18,7 @@ from nightledger.functions.columns import named
 from nightledger.operators.joins import join_lookup
 from nightledger.storage import files
 from nightledger.storage.scratch import materialize, materialize_counted
+from nightledger.storage.tables import LANDING_FOLDER
 
 # Each micro-batch has a range of this many line ids to itself.
 _IDS_PER_BATCH = 1 << 40
@@ -37,7 +38,7 @@ def read_text(
 
 def stream_text(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The lines of the files that land below a folder. Files must land whole, by renaming."""
-    reader = spark.readStream.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.readStream.options(**LANDING_FOLDER, pathGlobFilter=pattern)
     return _located(reader.text(_glob_escaped(folder)), folder)
 
 

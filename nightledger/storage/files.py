@@ -2,16 +2,24 @@
 
 import uuid
 
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+_HADOOP = "org.apache.hadoop.fs"
 
-def _hadoop_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"{_HADOOP}.{name}")
 
-def _locate(spark: SparkSession, path: str):
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its terms."""
     location = _hadoop_class(spark, "Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # A checksum in a file of its own would make a file that was edited by hand unreadable.
+    if is_instance_of(spark.sparkContext._gateway, file_system, f"{_HADOOP}.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
+    return file_system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -73,10 +81,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     )
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder that is removed when the application ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TransientFolder:
+    """A new, uniquely named folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object created, with its content."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

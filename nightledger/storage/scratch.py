@@ -1,6 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from nightledger.storage.tables import save_counted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -20,13 +25,27 @@ def shared_root(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     machine_folder = Path(tempfile.gettempdir()).as_uri()
-    context.setCheckpointDir(files.make_transient_folder(spark, machine_folder, "nightledger"))
+    context.setCheckpointDir(files.TransientFolder(spark, machine_folder, "nightledger").path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared one, which lasts until the application ends."""
-    return files.make_transient_folder(spark, shared_root(spark), purpose)
+    """A new, empty folder in the shared one.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    folder = files.TransientFolder(spark, shared_root(spark), purpose)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the enclosed work makes, once it has stored its results."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

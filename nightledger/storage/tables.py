@@ -31,6 +31,9 @@ _CSV_FORMAT = {
 # Cells may hold line breaks, so a CSV file is read by a single task and must stay small.
 _CSV_ROWS_PER_FILE = 500_000
 
+# Options for file streams. By default they skip a file that is a week older than the newest one.
+LANDING_FOLDER = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Replace NaN with null in every floating-point column."""
@@ -55,7 +58,7 @@ def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files that land anywhere below a folder, ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(**LANDING_FOLDER)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return nan_to_null(reader.parquet(folder))

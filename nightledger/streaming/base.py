@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.storage.scratch import scratch_scope
 from nightledger.storage.tables import write_parquet
 
 
@@ -29,7 +30,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoints/{type(self).__name__}")
             .trigger(**trigger)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_clean_up)
             .start()
         )
 
@@ -41,6 +42,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle a micro-batch. After a failure, the same rows come again under the same id."""
 
+    def _process_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, batch_id)
+
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> int:
     """Add a micro-batch to a Parquet folder as a partition of its own, which a replay replaces."""

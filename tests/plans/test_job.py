@@ -171,6 +171,7 @@ def test_wrong_arguments_start_no_run(job, arguments):
 )
 def test_a_summary_replaces_its_first_namesake_or_is_appended(spark, tmp_path, content, expected):
     path = tmp_path / "summary.json"
+    store_summary(spark, str(path), RunSummary("z", "2025-02-01T12:00:00+00:00", "edited away"))
     path.write_text(content)
     store_summary(spark, str(path), RunSummary("a", "2025-03-01T12:00:00+00:00", "new"))
     entries = json.loads(path.read_text())

@@ -1,10 +1,17 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from nightledger.storage import files
-from nightledger.storage.scratch import SHARED_FOLDER_SETTING, materialize_counted, shared_root
+from nightledger.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize_counted,
+    scratch_folder,
+    scratch_scope,
+    shared_root,
+)
 
 
 def test_steps_are_stored_in_the_shared_folder(spark):
@@ -14,6 +21,16 @@ def test_steps_are_stored_in_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_folders_and_no_others_even_after_an_error(spark):
+    before = scratch_folder(spark, "before")
+    with pytest.raises(OSError, match="outage"), scratch_scope():
+        inside = scratch_folder(spark, "inside")
+        Path(inside, "rows").touch()
+        raise OSError("made-up outage")
+    after = scratch_folder(spark, "after")
+    assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -3,6 +3,7 @@
 All rows and log lines here are made up for the tests.
 """
 
+import os
 from contextlib import suppress
 
 import pytest
@@ -10,10 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from nightledger.datasets.sleep import RISK_PROFILE, SLEEP
 from nightledger.plans.layers import to_silver
+from nightledger.plans.silver_store import DELIVERY
 from nightledger.queries import streams, streams_sql
 from nightledger.sources.site_files import stream_logs
 from nightledger.sources.text_files import stream_text
+from nightledger.storage.files import list_names
 from nightledger.storage.increments import IncrementalTable
+from nightledger.storage.scratch import shared_root
+from nightledger.storage.tables import stream_parquet
 from nightledger.streaming.base import StreamJob, read_appended
 from nightledger.streaming.layers import BronzeIngest, LiveProfile, SilverUpsert
 from nightledger.streaming.replay import replay_in_order
@@ -99,16 +104,30 @@ def test_a_late_good_row_does_not_undo_a_newer_bad_one(spark, tmp_path):
         assert job.store.sizes() == {"rows_valid": valid, "rows_quarantined": 1 - valid}
 
 
+def test_many_small_batches_give_the_silver_of_one_build(spark, tmp_path, as_if_huge):
+    rows = bronze(spark, *({"person_id": n % 7, "age": 5 * n} for n in range(28)))
+    rows.repartition(4, "row_seq").write.parquet(str(tmp_path / "landing"))
+    job = SilverUpsert(spark, str(tmp_path / "workspace"), SLEEP)
+    query = job.start(stream_parquet(spark, str(tmp_path / "landing"), rows.schema, max_files=1))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 4
+    assert_same_rows(job.store.silver().drop(DELIVERY), to_silver(rows, SLEEP))
+
+
 def test_landing_files_are_loaded_once_and_later_ones_follow_earlier_ones(spark, tmp_path):
     landing = tmp_path / "landing [1]"
     landing.mkdir()
     job = BronzeIngest(spark, str(tmp_path / "workspace"), SLEEP)
-    for name, age in [("z.csv", 20), ("a.csv", 30)]:
+    scratch_before = list_names(spark, shared_root(spark))
+    # A file that is moved into the folder keeps the time of its last change, however long ago.
+    for name, age, changed_at in [("z.csv", 20, 1.7e9), ("a.csv", 30, 1.6e9)]:
         (landing / name).write_text(csv_text({"age": age}, {"age": age + 1}))
+        os.utime(landing / name, (changed_at, changed_at))
         job.start(stream_text(spark, str(landing))).awaitTermination()
     stored = read_appended(spark, job.workspace.bronze).orderBy("row_seq")
     expected = [("z.csv", 20), ("z.csv", 21), ("a.csv", 30), ("a.csv", 31)]
     assert as_tuples(stored.select("_source_file", "age")) == expected
+    assert list_names(spark, shared_root(spark)) == scratch_before
 
 
 def test_a_running_query_follows_log_files_across_a_rotation(spark, tmp_path):
