@@ -1,8 +1,7 @@
 """General ways to combine columns."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions, true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _combined(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def total_of(terms: Iterable[Column]) -> Column:
     """The sum of the terms within a row, 0 if there are none."""
-    return reduce(operator.add, terms, F.lit(0))
+    return _combined(operator.add, list(terms) or [F.lit(0)])
 
 
 def count_true(conditions: Iterable[Column]) -> Column:
@@ -55,3 +54,11 @@ def evaluated_once(value: Column) -> Column:
     again in each of them. Nothing is copied through a generator.
     """
     return F.explode(F.array(value))
+
+
+def _combined(combine: Callable[[Column, Column], Column], columns: list[Column]) -> Column:
+    """Combine half with half. Planning a chain instead takes minutes once it is hundreds deep."""
+    if len(columns) == 1:
+        return columns[0]
+    middle = len(columns) // 2
+    return combine(_combined(combine, columns[:middle]), _combined(combine, columns[middle:]))

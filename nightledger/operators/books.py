@@ -1,7 +1,7 @@
 """Rules and bins that analysts keep in tables ("books") instead of code.
 
 A book is configuration: it is fetched, checked against the schema and compiled into expressions,
-so that any number of its entries costs one scan of the data.
+so that all of its entries together cost one scan of the data.
 """
 
 import logging
@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from nightledger.functions.bins import Bins
-from nightledger.functions.columns import record_array
+from nightledger.functions.columns import named, record_array
 from nightledger.operators.frames import collect_at_most, small_frame
 from nightledger.operators.validation import InRange, NotNull, OneOf, Rule, breaks_any
 
 log = logging.getLogger(__name__)
 
-MAX_BOOK_ROWS = 1_000
+# Every entry becomes part of the query plan.
+MAX_BOOK_ROWS = 250
+
+_TRIAL_SCHEMA = (
+    "rule_id bigint, rule_set string, is_usable boolean, failed_rows bigint, set_failed_rows bigint"
+)
 
 
 class BookRule(NamedTuple):
@@ -60,27 +65,22 @@ def usable_rules(book: Sequence[BookRule], rule_set: str) -> list[Rule]:
 def try_rule_book(rows: DataFrame, book: Sequence[BookRule]) -> DataFrame:
     """How many rows each rule would flag, and how many its whole set would."""
     if not book:
-        return small_frame(
-            rows.sparkSession,
-            [],
-            "rule_id bigint, rule_set string, is_usable boolean, "
-            "failed_rows bigint, set_failed_rows bigint",
-        )
-    by_set = {
-        name: F.count_if(breaks_any(usable_rules(book, name)))
-        for name in {entry.rule_set for entry in book}
-    }
+        return small_frame(rows.sparkSession, [], _TRIAL_SCHEMA)
+    sets = sorted({entry.rule_set for entry in book})
+    checks = {f"set_{n}": breaks_any(usable_rules(book, name)) for n, name in enumerate(sets)}
+    checks |= {f"rule_{n}": ~entry.rule.holds for n, entry in enumerate(book) if entry.rule}
+    failures = rows.agg(*named({name: F.count_if(check) for name, check in checks.items()}))
     per_rule = record_array(
         {
-            "rule_id": F.lit(rule_id).cast("bigint"),
+            "rule_id": F.lit(rule_id),
             "rule_set": F.lit(rule_set),
             "is_usable": F.lit(rule is not None),
-            "failed_rows": F.count_if(~rule.holds) if rule else F.lit(None).cast("bigint"),
-            "set_failed_rows": by_set[rule_set],
+            "failed_rows": F.col(f"rule_{n}") if rule else F.lit(None),
+            "set_failed_rows": F.col(f"set_{sets.index(rule_set)}"),
         }
-        for rule_id, rule_set, rule in book
+        for n, (rule_id, rule_set, rule) in enumerate(book)
     )
-    return rows.select(F.inline(per_rule))
+    return failures.select(F.inline(per_rule.cast(f"array<struct<{_TRIAL_SCHEMA}>>")))
 
 
 def read_bin_book(book: DataFrame, schema: StructType) -> dict[int, Bins]:

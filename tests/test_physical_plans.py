@@ -100,6 +100,8 @@ def test_reading_silver_does_not_open_the_quarantine(spark, odd_dir, explain):
     "name",
     [
         "log_parse",
+        "bin_book_histograms",
+        "rule_book_trial",
         "rule_failure_counts",
         "silver_change_report",
         "superseded_row_audit",
