@@ -107,7 +107,8 @@ class CsvLines:
             self._lines.select("*", _line_problem())
             .withColumn("cells", evaluated_once(F.when(~is_rejected, split_record(line))))
             .transform(self._with_groups, "line_id", "source_file", "problem", "line")
-            .select("*", F.posexplode(F.concat(*texts)).alias("place", "raw_text"))
+            .withColumn("texts", F.concat(*texts))
+            .select("*", F.posexplode_outer("texts").alias("place", "raw_text"))
             .where(F.isnotnull("raw_text"))
             .select(
                 "line_id",
