@@ -60,6 +60,11 @@ def release(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run(layer="gold")
 
 
+def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write silver and quarantine, with all merges and releases, as plain Parquet folders."""
+    _job(spark, args).store.snapshot(Workspace.under(args.to))
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the CSV files that land in a folder to bronze, each exactly once."""
     ingest = BronzeIngest(spark, args.workspace, args.dataset)
@@ -129,6 +134,9 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--rule-book", required=True, help="a Parquet table of rules")
     argument("--rule-set", required=True)
 
+    argument = add(snapshot, job)
+    argument("--to", required=True, help="a new workspace")
+
     argument = add(watch, job)
     argument("--input", required=True, help="the folder in which the CSV files land")
     argument("--every", help="how often, such as '1 minute' (default: load what is there and stop)")

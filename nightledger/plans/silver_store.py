@@ -51,12 +51,8 @@ class SilverStore:
         return self._upserts.manifest() is not None
 
     def create(self) -> None:
-        """Start both tables without rows, in folders that do not exist yet."""
-        folders = (self._workspace.silver, self._workspace.quarantine)
-        if any(files.list_names(self._spark, folder) for folder in folders):
-            raise FileExistsError(f"{' or '.join(folders)} is not empty")
-        for folder in folders:
-            files.make_folder(self._spark, folder)
+        """Start both tables without rows, in folders that hold nothing yet."""
+        self._claim_folders()
         self._upserts.create(refine(self._no_bronze_rows(), self._dataset).schema)
 
     def rebuild(self, bronze: DataFrame) -> dict[str, int]:
@@ -84,11 +80,9 @@ class SilverStore:
         return checked
 
     def snapshot(self, workspace: Workspace) -> "SilverStore":
-        """Write the current tables to another workspace as plain folders, without increments."""
-        own = self._workspace
-        if {workspace.silver, workspace.quarantine} & {own.silver, own.quarantine}:
-            raise ValueError("a snapshot cannot replace the tables that it is read from")
+        """Write the current tables to a new workspace as plain folders, without increments."""
         rows, copy = self.rows(), SilverStore(self._spark, self._dataset, workspace)
+        copy._claim_folders()
         copy._replace(valid_rows(rows), quarantined_rows(rows))
         return copy
 
@@ -121,6 +115,12 @@ class SilverStore:
         contested = union_by_name(joins.with_keys_in(built, changed, keys), upserts)
         return union_by_name(joins.without_keys_in(built, changed, keys), self._winners(contested))
 
+    def _claim_folders(self) -> None:
+        for folder in (self._workspace.silver, self._workspace.quarantine):
+            if files.list_names(self._spark, folder):
+                raise FileExistsError(f"{folder} is not empty")
+            files.make_folder(self._spark, folder)
+
     def _replace(self, valid: DataFrame, failing: DataFrame) -> dict[str, int]:
         # Until both folders are written, a reader would find keys in both or in neither.
         self._upserts.withdraw()

@@ -85,6 +85,15 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the later delivery, write silver as a plain folder and return what any tool reads."""
+    store = job_with_silver(spark, data_dir).store
+    store.merge(updates(spark, data_dir), delivery=1)
+    copy = scratch_job(spark).workspace
+    store.snapshot(copy)
+    return spark.read.parquet(copy.silver)
+
+
 def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold, merge the later delivery, publish again and return the lifestyle table."""
     job = job_with_silver(spark, data_dir)

@@ -67,6 +67,9 @@ SILVER_INCREMENTAL_MERGE = f"""{WITH_BOTH_DELIVERIES}
            _quarantine_reason, {DERIVED_NAMES}
     FROM latest"""
 
+SILVER_SNAPSHOT = f"""{WITH_BOTH_DELIVERIES}
+    SELECT * EXCLUDE (origin), (origin = 'survey_updates')::INTEGER AS _delivery FROM silver"""
+
 GOLD_REFRESH_AFTER_MERGE = f"{WITH_BOTH_DELIVERIES} {GOLD_TABLES['gold_lifestyle_impact']}"
 
 QUARANTINE_RELEASE = f"""{WITH_RESPONSES}, {RULE_BREACHES}

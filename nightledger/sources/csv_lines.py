@@ -74,7 +74,7 @@ class CsvLines:
         Cells that are absent, marked as missing or not of their column's type are null.
         """
         values = {
-            name: F.get(group.array, place)
+            name: F.col(group.array)[place]
             for group in self._groups
             for place, name in enumerate(group.names)
         }
@@ -164,7 +164,7 @@ class CsvLines:
         """Sort the ``cells`` of split lines into the arrays of the type groups."""
         cells, places = F.col("cells"), F.col("places")
         texts = {
-            name: cell_text(F.get(cells, F.get(places, number)))
+            name: cell_text(F.get(cells, places[number]))
             for number, name in enumerate(self._schema.names)
         }
         arrays = {group.array: F.array(*map(texts.get, group.names)) for group in self._groups}

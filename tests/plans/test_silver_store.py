@@ -85,9 +85,10 @@ def test_a_snapshot_is_plain_parquet_and_merges_on_as_the_original(spark, tmp_pa
     assert_same_rows(copy.rows(), store.rows())
 
 
-def test_a_snapshot_cannot_overwrite_its_source(spark, workspace):
-    with pytest.raises(ValueError, match="read from"):
-        SilverStore(spark, SLEEP, workspace).snapshot(workspace)
+def test_a_snapshot_cannot_overwrite_its_source_under_any_name(tmp_path, store):
+    with pytest.raises(FileExistsError):
+        store.snapshot(Workspace.under(f"file://{tmp_path}/live/"))
+    assert len(people(store)) == len(STORED_AGES)
 
 
 def test_a_rebuild_forgets_earlier_merges(spark, store, update):

@@ -6,7 +6,7 @@ from nightledger.cli import find_dataset, main
 from nightledger.datasets import ORDERS
 from nightledger.operators.frames import small_frame
 from nightledger.queries.tables import SCHEMAS
-from tests.rows import csv_text
+from tests.rows import csv_text, record
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -44,6 +44,9 @@ def test_a_run_a_merge_and_a_release_all_reach_gold_and_the_logs(spark, tmp_path
     profiles = spark.read.csv(str(workspace / "gold" / "gold_risk_profiles"), header=True)
     assert profiles.where(profiles.risk_level == "Mild").first().sample_count == "2"
 
+    nightledger("snapshot", workspace, "--to", tmp_path / "copy")
+    assert spark.read.parquet(str(tmp_path / "copy" / "silver")).count() == 2
+
     nightledger("logs", "search", workspace / "logs", "--text", "pipeline complete")
     assert capsys.readouterr().out.count("Pipeline complete") == 3
     nightledger("follow", workspace / "logs", "--state", tmp_path / "progress")
@@ -58,6 +61,16 @@ def test_silver_can_be_built_from_watched_files(tmp_path, folder):
     assert built == {"silver": {"rows_in": 4, "rows_valid": 1, "rows_quarantined": 2}}
 
 
+@pytest.mark.parametrize("report", ["overview", "counters", "levels"])
+def test_log_reports_read_the_files_of_each_site(tmp_path, capsys, report):
+    site = tmp_path / "site_id=4711"
+    site.mkdir()
+    (site / "job.log").write_text(record(run="a"))
+    (site / "summary.json").write_text('{"run_id": "a", "layers": {"bronze": {"rows_in": 1}}}')
+    nightledger("logs", report, tmp_path)
+    assert capsys.readouterr().out.count("|4711") == 1
+
+
 def test_a_query_result_can_be_stored(spark, tmp_path, odd_dir):
     nightledger("query", "rule_failure_counts", odd_dir, "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 13
