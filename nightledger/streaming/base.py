@@ -1,8 +1,6 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -55,12 +53,3 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> int:
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     """All rows that ``append_batch`` has added to a folder."""
     return spark.read.parquet(folder).drop("micro_batch")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch's rows while several outputs are written from them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

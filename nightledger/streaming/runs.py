@@ -25,7 +25,8 @@ from nightledger.runs.records import (
 from nightledger.runs.writes import latest_writes
 from nightledger.sources.site_files import log_lines
 from nightledger.storage.increments import IncrementalTable
-from nightledger.streaming.base import StreamJob, append_batch, cached, read_appended
+from nightledger.storage.scratch import materialize
+from nightledger.streaming.base import StreamJob, append_batch, read_appended
 
 
 def _records(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -60,10 +61,10 @@ class RunFollower(StreamJob):
         known = self._last_ids.increments()
         preceded = records if known is None else union_by_name(records, known)
         attributed = attribute_runs(preceded).where(F.isnotnull("line_count"))
+        progress = materialize(_join_progress(attributed, BLOCK))
         # The ids are committed last, so a replay still finds them as they were before the batch.
-        with cached(_join_progress(attributed, BLOCK)) as progress:
-            self._progress.add(progress, batch_id)
-            self._last_ids.add(_last_run_ids(progress), batch_id)
+        self._progress.add(progress, batch_id)
+        self._last_ids.add(_last_run_ids(progress), batch_id)
 
     def runs(self) -> DataFrame:
         """One row per site and run seen so far."""

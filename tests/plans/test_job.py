@@ -1,3 +1,5 @@
+"""The deliveries and summaries here are made up for the tests, and some are cut on purpose."""
+
 import csv
 import json
 from dataclasses import replace

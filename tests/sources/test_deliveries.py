@@ -128,7 +128,7 @@ def test_a_delivery_that_arrives_in_one_piece_is_parsed_by_several_tasks(spark):
     lines = spark.range(30_001, numPartitions=1).select("id", F.lit("a.csv"), line)
     rows = CsvLines(lines.toDF("line_id", "source_file", "line"), SCHEMA).rows()
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("id").alias("rows")).collect()
-    assert len(tasks) == min(6, spark.sparkContext.defaultParallelism)
+    assert len(tasks) == 6
     assert sum(task.rows for task in tasks) == 30_000
 
 

@@ -1,3 +1,5 @@
+"""The commands, run on deliveries and logs that are made up for the tests."""
+
 import json
 
 import pytest
