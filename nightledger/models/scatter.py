@@ -48,7 +48,7 @@ def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def scatter_of(rows: DataFrame, columns: Sequence[str]) -> Scatter:
     """The scatter of the columns, from one pass over the rows."""
-    return _assemble(pair_moments(rows, columns).collect(), len(columns))
+    return _assemble(pair_moments(rows, columns).collect(), columns)
 
 
 def scatter_by_level(
@@ -57,12 +57,13 @@ def scatter_by_level(
     """The scatter of the columns at each listed level, from one pass over the rows."""
     pairs = pair_moments(rows.where(F.col(by).isin(*levels)), columns, by).collect()
     return {
-        level: _assemble((pair for pair in pairs if pair[by] == level), len(columns))
+        level: _assemble((pair for pair in pairs if pair[by] == level), columns)
         for level in levels
     }
 
 
-def _assemble(pairs: Iterable[Row], width: int) -> Scatter:
+def _assemble(pairs: Iterable[Row], columns: Sequence[str]) -> Scatter:
+    width = len(columns)
     mean, sizes, products = np.zeros(width), np.zeros((width, width)), np.zeros((width, width))
     for pair in pairs:
         both_ways = [pair.first, pair.second], [pair.second, pair.first]
@@ -70,6 +71,9 @@ def _assemble(pairs: Iterable[Row], width: int) -> Scatter:
         products[both_ways] = pair.co_scatter
         if pair.first == pair.second:
             mean[pair.first] = pair.mean_1
+    for column, scatter in zip(columns, np.diag(products)):
+        if not np.isfinite(scatter):
+            raise OverflowError(f"{column} has values too large to square; give it a range rule")
     return Scatter(mean, sizes, products)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from nightledger.functions.columns import item_at, named
+from nightledger.functions.numbers import null_if_nan
 from nightledger.operators.frames import small_frame, stack_numbers
 from nightledger.operators.quantiles import distribution
 from nightledger.operators.spreads import pool, sample_std, spread_of
@@ -69,6 +70,6 @@ def drift(rows: DataFrame, batch: str, columns: Sequence[str]) -> DataFrame:
         item_at(columns, "column_no").alias("column_name"),
         "row_count",
         ((F.col("row_count") - F.col("n")) / F.col("row_count")).alias("null_rate"),
-        F.col("mean").alias("batch_mean"),
+        null_if_nan("mean").alias("batch_mean"),
         F.try_divide(F.col("mean") - F.col("table_mean"), "table_std").alias("mean_shift"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.datasets.sleep import CORRELATIONS, LIFESTYLE, OUTCOMES, RISK, RISK_PROFILE, SLEEP
+from nightledger.functions.numbers import null_if_nan
 from nightledger.operators.correlation import correlations
 from nightledger.operators.factors import group_means
 from nightledger.plans.layers import to_silver
@@ -76,7 +77,7 @@ def risk_prevalence_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("sample_count"),
             at_risk.alias("at_risk_count"),
             (at_risk / F.count("*")).alias("at_risk_share"),
-            F.avg("sleep_efficiency").alias("avg_sleep_efficiency"),
+            null_if_nan(F.avg("sleep_efficiency")).alias("avg_sleep_efficiency"),
         )
         .fillna("All", segments)
     )

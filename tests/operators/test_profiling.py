@@ -68,6 +68,11 @@ def test_drift_shows_an_empty_column_and_a_wrong_unit_but_nothing_for_a_constant
     assert_same_rows(drift(table, "batch", ["x", "flat"]), expected)
 
 
+def test_opposite_infinities_have_no_mean(spark):
+    table = small_frame(spark, [("a", math.inf), ("a", -math.inf)], "batch string, x double")
+    assert_same_rows(drift(table, "batch", ["x"]), [("a", "x", 2, 0.0, None, None)])
+
+
 def test_clipping_repeats_until_each_column_has_settled(spark):
     random = np.random.default_rng(7)
     table = pd.DataFrame(

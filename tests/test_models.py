@@ -61,6 +61,12 @@ def test_too_few_complete_rows_give_empty_results(spark):
     assert assign_segments(none, ["x", "y"], "label", ["a"], iterations=3).isEmpty()
 
 
+def test_an_overflow_names_its_column(spark):
+    rows = table(spark, [(1, 1.0, 1e300, "a"), (2, 2.0, 0.0, "a")])
+    with pytest.raises(OverflowError, match="^y has"):
+        principal_components(rows, ["x", "y"], 1)
+
+
 def test_ties_go_to_the_lower_segment_and_absent_levels_give_none(spark):
     rows = [(1, -1.0, 5.0, "b"), (2, -1.0, 5.0, "c"), (3, 1.0, 5.0, "d"), (4, 1.0, 5.0, "other")]
     assigned = assign_segments(table(spark, rows), ["x", "y"], "label", "abcd", iterations=5)
