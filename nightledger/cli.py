@@ -102,9 +102,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nightledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable, *parents: argparse.ArgumentParser) -> Callable:
-        about = {"help": command.__doc__, "description": command.__doc__}
-        subparser = commands.add_parser(command.__name__, parents=parents, **about)
+    def add(command: Callable, *parents: argparse.ArgumentParser, epilog: str = "") -> Callable:
+        subparser = commands.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            parents=parents,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         return subparser.add_argument
 
@@ -151,8 +157,9 @@ def build_parser() -> argparse.ArgumentParser:
     argument("folder", help="a workspace's logs folder, or one with a folder site_id=N per site")
     argument("--state", required=True, help="the folder in which progress is kept between calls")
 
-    argument = add(query, output)
-    argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    purposes = (f"{name}: {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    argument = add(query, output, epilog="\n".join(purposes))
+    argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     argument("tables", help="the folder of the tables")
     return parser
 

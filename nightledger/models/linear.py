@@ -77,6 +77,7 @@ def mahalanobis_distances(rows: DataFrame, key: str, columns: Sequence[str]) ->
     # The triangular factor gives the same lengths with half the terms.
     per_unit = scatter.inverse_norms * np.sqrt(scatter.row_count - 1)
     directions = np.linalg.qr(whitening.T, mode="r") * per_unit
+    # No value is null, but only this tells Spark so and keeps the generated method short.
     gaps = {name: F.zeroifnull(name) - float(mean) for name, mean in zip(columns, scatter.mean)}
     terms = [F.col(name) for name in gaps]
     distance = total_of(weighted_sum(direction, terms) ** 2 for direction in directions)

@@ -19,17 +19,27 @@ def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def gold_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the correlations between all measures, without the weak ones."""
+    """Publish and return the correlations between all measures, without the weak ones.
+
+    Each pair uses the people who have both values, so a gap in one answer does not cost the others
+    their rows.
+    """
     return _published(spark, data_dir, "gold_correlation_matrix")
 
 
 def gold_lifestyle_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the mean sleep outcomes at each level of the lifestyle factors."""
+    """Publish and return the mean sleep outcomes at each level of the lifestyle factors.
+
+    Each factor is looked at alone. ``sleep_quality_regression`` holds the others equal.
+    """
     return _published(spark, data_dir, "gold_lifestyle_impact")
 
 
 def gold_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the mean and spread of each feature at each risk level."""
+    """Publish and return the mean and spread of each feature at each risk level.
+
+    Every level and feature is listed even without people, so reports can rely on the table's shape.
+    """
     return _published(spark, data_dir, "gold_risk_profiles")
 
 
@@ -39,7 +49,10 @@ def top_correlations(spark: SparkSession, data_dir: str, count: int = 5) -> Data
 
 
 def correlations_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation table of each country on its own."""
+    """The correlation table of each country on its own.
+
+    There is no minimum size, so read a small country's figures with their ``pair_count``.
+    """
     located = valid_responses(spark, data_dir).where("country IS NOT NULL")
     return correlations(located, CORRELATIONS.columns, CORRELATIONS.threshold, by="country")
 
@@ -56,17 +69,26 @@ def outcomes_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifestyle_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each outcome's variance each lifestyle factor explains."""
+    """How much of each outcome's variance each lifestyle factor explains.
+
+    A factor with many levels explains some by chance alone, so the ``level_count`` is given too.
+    """
     return LIFESTYLE.variance_shares(valid_responses(spark, data_dir))
 
 
 def risk_feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each risk level lies from the healthy group on every feature."""
+    """How far each risk level lies from the healthy group on every feature.
+
+    The effect size is free of units, which lets features be compared with each other.
+    """
     return RISK_PROFILE.separation(valid_responses(spark, data_dir), baseline="Healthy")
 
 
 def risk_prevalence_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of people at moderate or severe risk by age, BMI and gender, with all subtotals."""
+    """The share of people at moderate or severe risk by age, BMI and gender, with all subtotals.
+
+    A column that is summed over holds 'All', and people outside all bands count as 'Unbinned'.
+    """
     segments = ["age_group", "bmi_category", "gender"]
     at_risk = F.count_if(F.col(RISK).isin("Moderate", "Severe"))
     return (

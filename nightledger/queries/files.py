@@ -28,7 +28,10 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export bronze as CSV, check that no row is lost and return what the files hold."""
+    """Export bronze as CSV, check that no row is lost and return what the files hold.
+
+    Only NaN and the empty text change on the way: both come back as null.
+    """
     bronze = responses(spark, data_dir)
     folder = scratch_folder(spark, "export")
     written = write_csv(bronze, folder)

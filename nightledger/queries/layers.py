@@ -27,31 +27,51 @@ _DELIVERIES = ("survey_responses", "survey_updates")
 
 
 def all_layers_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the CSV deliveries through all layers and return the counters of the stored summary."""
+    """Take the CSV deliveries through all layers and return the counters of the stored summary.
+
+    This is the job as it runs for every delivery. The counters account for the rows: how many were
+    read, how many are valid or in quarantine after deduplication, and how large each gold table is.
+    """
     job = scratch_job(spark)
     job.run(archived_csv(spark, data_dir))
     return job.counters().select("layer", "metric", "value", "status")
 
 
 def bronze_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV deliveries into bronze, typed and stamped but not cleaned, and return it."""
+    """Load the CSV deliveries into bronze, typed and stamped but not cleaned, and return it.
+
+    Bronze keeps bad and repeated answers, so that silver can be built again under other rules
+    without the files. Lines that cannot be split into cells are set aside and do not fail the run.
+    """
     job = scratch_job(spark)
     job.run(archived_csv(spark, data_dir), layer="bronze")
     return job.bronze().withColumnRenamed(ROW_SEQ, "line_id")
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from stored bronze and return it: each person's latest row, if it is valid."""
+    """Build silver from stored bronze and return it: each person's latest row, if it is valid.
+
+    The rows gain their BMI, age and caffeine bands and their sleep efficiency. All analyses start
+    from here.
+    """
     return job_with_silver(spark, data_dir).store.silver().drop(DELIVERY)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from stored bronze and return the rows that it refused, with their reasons."""
+    """Build silver from stored bronze and return the rows that it refused, with their reasons.
+
+    The rows are complete, so they can be corrected or released later. Every person is either here
+    or in silver.
+    """
     return job_with_silver(spark, data_dir).store.quarantine().drop(DELIVERY)
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish gold from stored silver and return every numeric cell of the published files."""
+    """Publish gold from stored silver and return every numeric cell of the published files.
+
+    The cells are read back from the CSV files, so they are what an analyst gets. Each is named by
+    its table, the two text columns of its row and its own column.
+    """
     job = job_with_silver(spark, data_dir)
     cells = {}
     for name, row_count in job.run(layer="gold").layers["gold"].items():
@@ -76,7 +96,11 @@ def stored_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the later delivery into stored silver and tell where each person ends up, and why."""
+    """Merge the later delivery into stored silver and tell where each person ends up, and why.
+
+    The outcome is that of a rebuild from both deliveries. So an update with an older stamp loses,
+    and on equal stamps the later delivery wins.
+    """
     store = job_with_silver(spark, data_dir).store
     store.merge(updates(spark, data_dir), delivery=1)
     origin = item_at(_DELIVERIES, DELIVERY).alias("origin")
@@ -95,7 +119,10 @@ def silver_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish gold, merge the later delivery, publish again and return the lifestyle table."""
+    """Publish gold, merge the later delivery, publish again and return the lifestyle table.
+
+    Replaced answers no longer count, and a level that has lost all its people disappears.
+    """
     job = job_with_silver(spark, data_dir)
     job.run(layer="gold")
     job.merge(updates(spark, data_dir), delivery=1, label=_DELIVERIES[1])
@@ -103,7 +130,11 @@ def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_release(spark: SparkSession, data_dir: str, rule_set: str = "lenient") -> DataFrame:
-    """Check the quarantine against a set from the rule book and move what passes to silver."""
+    """Check the quarantine against a set from the rule book and move what passes to silver.
+
+    When a rule turns out to be too strict, this frees its rows without a rebuild. All rows that
+    were checked are returned.
+    """
     rules = usable_rules(read_rule_book(table(spark, data_dir, "rule_book"), SCHEMA), rule_set)
     checked = job_with_silver(spark, data_dir).store.release(rules)
     released = (F.col("broken_rules") == 0).alias("released")
@@ -112,13 +143,20 @@ def quarantine_release(spark: SparkSession, data_dir: str, rule_set: str = "leni
 
 
 def silver_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who would enter, leave or change in silver with the later delivery, and their risk levels."""
+    """Who would enter, leave or change in silver with the later delivery, and their risk levels.
+
+    Nothing is stored, so a delivery can be looked over before it is merged. New rows with the same
+    answers are no change.
+    """
     stored, delivered = responses(spark, data_dir), updates(spark, data_dir)
     return merge_preview(stored, delivered, SLEEP, watched={"risk": RISK})
 
 
 def silver_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of silver and quarantine, and the severe cases, as of the end of each month."""
+    """The sizes of silver and quarantine, and the severe cases, as of the end of each month.
+
+    Silver only holds the present. This recovers its history from the stamps in bronze.
+    """
     severe = {"severe_rows": F.col(RISK) == "Severe"}
     return monthly_snapshots(responses(spark, data_dir), SLEEP, severe)
 

@@ -36,7 +36,10 @@ UNUSUAL_DISTANCE = 37.7
 
 
 def sleeper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster people into kinds of sleeper, store each person's segment and describe them."""
+    """Cluster people into kinds of sleeper, store each person's segment and describe them.
+
+    Segments 1 to 4 start from the four risk levels, so their numbers mean the same from run to run.
+    """
     people = valid_responses(spark, data_dir).select(PERSON, RISK, *SEGMENT_FEATURES)
     assigned = assign_segments(people, SEGMENT_FEATURES, RISK, RISK_LEVELS, SEGMENT_ITERATIONS)
     folder = scratch_folder(spark, "segments")
@@ -55,7 +58,11 @@ def sleeper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three main components of the correlations between the measures."""
+    """The three main components of the correlations between the measures.
+
+    They condense the 190 pairs into a few directions in which people differ. Only people with all
+    measures count.
+    """
     return principal_components(valid_responses(spark, data_dir), MEASURES, count=3)
 
 
@@ -65,7 +72,11 @@ def sleep_quality_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn risk levels from the stored responses and predict those of the later delivery."""
+    """Learn risk levels from the stored responses and predict those of the later delivery.
+
+    The later delivery's own levels are only shown beside the predictions, so the two give held-out
+    accuracy.
+    """
     model = Discriminant.fit(valid_responses(spark, data_dir), RISK_FEATURES, RISK, RISK_LEVELS)
     scored = model.predict(to_silver(updates(spark, data_dir), SLEEP))
     return scored.select(PERSON, RISK, "prediction", "confidence").withColumnsRenamed(

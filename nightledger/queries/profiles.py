@@ -30,7 +30,11 @@ def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of every measure, from a single pass."""
+    """Approximate percentiles of every measure, from a single pass.
+
+    They miss their rank by less than a thousandth of the values, and suit tables too large for
+    ``raw_profile_report``.
+    """
     percentiles = (1, 25, 50, 75, 99)
     return approximate_percentiles(responses(spark, data_dir), MEASURES, percentiles)
 
@@ -41,7 +45,11 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bin_book_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A histogram for each usable scheme of the bin book."""
+    """A histogram for each usable scheme of the bin book.
+
+    Empty bins are listed, and bin 0 counts what a scheme does not cover, which shows whether its
+    edges are well chosen.
+    """
     schemes = read_bin_book(table(spark, data_dir, "bin_book"), SCHEMA)
     return bin_counts(responses(spark, data_dir), schemes)
 
@@ -52,7 +60,11 @@ def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different people answered in each month, and up to its end."""
+    """About how many different people answered in each month, and up to its end.
+
+    Beside the exact number of rows, this shows how much deduplication will remove, without running
+    it.
+    """
     months = monthly_distinct(responses(spark, data_dir), PERSON, INGESTED_AT)
     return months.withColumnsRenamed(
         {"in_month": "approx_people", "to_date": "approx_people_to_date"}

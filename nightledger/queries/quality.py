@@ -22,7 +22,10 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_debug_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each combination of reasons occurs, beside the flagged and total rows."""
+    """How often each combination of reasons occurs, beside the flagged and total rows.
+
+    The most frequent come first, as they are the place to start when too many rows fail.
+    """
     return reason_counts(_flagged(spark, data_dir))
 
 
@@ -47,21 +50,35 @@ def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_book_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bronze rows each rule and each set of the rule book would flag."""
+    """How many bronze rows each rule and each set of the rule book would flag.
+
+    Analysts can try rules out before silver depends on them. Entries that fit no column are
+    listed as unusable.
+    """
     book = read_rule_book(table(spark, data_dir, "rule_book"), SCHEMA)
     return try_rule_book(responses(spark, data_dir), book)
 
 
 def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each batch's rows."""
+    """What became of each batch's rows.
+
+    Each row is superseded, valid or quarantined, so the three counts add up to the rows that came
+    in.
+    """
     return batch_accounts(responses(spark, data_dir), SLEEP)
 
 
 def batch_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which source files were loaded more than once."""
+    """Which source files were loaded more than once.
+
+    A file should have exactly one batch id and one time. More point to a repeated or resumed load.
+    """
     return stamp_consistency(responses(spark, data_dir))
 
 
 def superseded_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that deduplication drops, and whether good data is lost with them."""
+    """The rows that deduplication drops, and whether good data is lost with them.
+
+    ``hides_valid`` marks the cases to look into: a valid answer that a failing one has replaced.
+    """
     return superseded_audit(responses(spark, data_dir), SLEEP)

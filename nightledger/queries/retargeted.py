@@ -42,7 +42,11 @@ EVENT_PROFILE = GroupProfile("event_type", EVENT_TYPES, ["value"], label="event_
 
 
 def orders_layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the orders through bronze and silver, and tell where each customer's latest went."""
+    """Take the orders through bronze and silver, and tell where each customer's latest went.
+
+    Only the configuration differs from the questionnaire's job; see
+    ``nightledger.datasets.orders``.
+    """
     job = scratch_job(spark, ORDERS)
     job.run(ParquetExport(spark, table_path(data_dir, "orders")))
     return job.store.rows().select("o_orderkey", "o_custkey", "price_band", destination(), REASON)

@@ -21,19 +21,31 @@ def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_run_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run of every record, and whether the record names it itself."""
+    """The run of every record, and whether the record names it itself.
+
+    Older layouts and some modules log no run id. Their records belong to the run that the site last
+    named.
+    """
     has_own_id = F.isnotnull("run_id").alias("has_own_id")
     own_ids = log_parse(spark, data_dir).select("line_id", *records.RUN, has_own_id)
     return records.attribute_runs(own_ids).select(own_ids.columns)
 
 
 def log_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's time span, size and status, beside its stored summary."""
+    """Each run's time span, size and status, beside its stored summary.
+
+    This is the overview that an operator opens first. A run that never announced its end is still
+    'running'.
+    """
     return reports.run_overview(log_lines(spark, data_dir), _stored_entries(spark, data_dir))
 
 
 def log_layer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consecutive stretches of one layer in each run."""
+    """The consecutive stretches of one layer in each run.
+
+    They are the sections by which a long log is folded for reading. A layer that comes back starts
+    a new one.
+    """
     return reports.layer_segments(log_lines(spark, data_dir))
 
 
@@ -50,7 +62,11 @@ def log_search(
 
 
 def log_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and why each failed run stopped."""
+    """Where and why each failed run stopped.
+
+    The place is the last layer that the run logged in, and the cause the last line of its
+    traceback.
+    """
     return reports.failure_causes(log_lines(spark, data_dir))
 
 
@@ -65,7 +81,10 @@ def log_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summary files as a typed history of runs."""
+    """The stored summary files as a typed history of runs.
+
+    A damaged file gives no entries and does not fail the query.
+    """
     entries = _stored_entries(spark, data_dir)
     return entries.select("site_id", "position", "run_id", "started_at", *_OUTCOME)
 
@@ -76,14 +95,20 @@ def summary_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the sent summaries to the stored files, store the new files and list their entries."""
+    """Apply the sent summaries to the stored files, store the new files and list their entries.
+
+    A summary replaces the entry of its run or is appended, so sending it again changes nothing.
+    """
     stored, sent = summary_files(spark, data_dir), summary_writes(spark, data_dir)
     entries = writes.store_updated_files(stored, sent, scratch_folder(spark, "summary-files"))
     return entries.select("site_id", "position", "run_id", *_OUTCOME, "origin")
 
 
 def run_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run's log and current summary tell the same story."""
+    """Whether each run's log and current summary tell the same story.
+
+    A run without a summary has probably crashed, and a summary without a run points to lost logs.
+    """
     entries = writes.apply_writes(_stored_entries(spark, data_dir), summary_writes(spark, data_dir))
     return reports.reconcile_statuses(log_lines(spark, data_dir), entries)
 

@@ -22,14 +22,20 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route arriving rows by their validity, and report each day's quality."""
+    """Route arriving rows by their validity, and report each day's quality.
+
+    Nothing is deduplicated, so a bad delivery shows at once, before silver is built.
+    """
     job = ValidationRouter(spark, scratch_folder(spark, "stream"), SLEEP)
     replay_shuffled(job, responses(spark, data_dir), ROW_SEQ)
     return job.daily_quality()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep silver current from rows that arrive out of order, and return who is in it."""
+    """Keep silver current from rows that arrive out of order, and return who is in it.
+
+    The result equals ``silver_build``: a late row never replaces a newer one.
+    """
     job = SilverUpsert(spark, scratch_folder(spark, "stream"), SLEEP)
     replay_shuffled(job, responses(spark, data_dir), ROW_SEQ)
     return job.store.silver().select(PERSON, ROW_SEQ, INGESTED_AT, RISK, *DERIVED)

@@ -7,6 +7,7 @@ import pytest
 from nightledger.cli import find_dataset, main
 from nightledger.datasets import ORDERS
 from nightledger.operators.frames import small_frame
+from nightledger.queries.catalog import QUERIES
 from nightledger.queries.tables import SCHEMAS
 from tests.rows import csv_text, record
 
@@ -78,6 +79,13 @@ def test_a_query_result_can_be_stored(spark, tmp_path, odd_dir):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 13
 
 
+def test_the_help_explains_every_query(capsys):
+    with pytest.raises(SystemExit):
+        nightledger("query", "--help")
+    explained = {line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()}
+    assert explained >= QUERIES.keys()
+
+
 def test_a_dataset_is_found_by_name_or_by_import_path():
     assert find_dataset("orders") is find_dataset("nightledger.datasets.orders:ORDERS") is ORDERS
 
