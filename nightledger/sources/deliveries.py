@@ -55,7 +55,9 @@ def csv_delivery(lines: DataFrame, schema: StructType, only: DataFrame | None =
 
 def csv_file_lines(text: DataFrame, batch_id: int = 0) -> DataFrame:
     """Number the lines of CSV files in the order of the files' names."""
-    return number_lines(text, {"source_file": file_name()}, file_name(), batch_id)
+    name = file_name()
+    # Among the parts of one file, the length puts part-99999 before part-100000.
+    return number_lines(text, {"source_file": name}, F.struct(name, F.length("path")), batch_id)
 
 
 @dataclass(frozen=True)

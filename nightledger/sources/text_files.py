@@ -5,7 +5,7 @@ read (escaped as in a URI), and the ``block_start`` of the piece that a task rea
 files are read in many such blocks at once.
 
 A named file may also be a folder ``source_file=<name>`` of parts that follow each other in the
-order of their names. That is how ``write_named_files`` writes files too large for one task.
+order of their numbers. That is how ``write_named_files`` writes files too large for one task.
 """
 
 import re

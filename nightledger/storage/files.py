@@ -1,25 +1,15 @@
 """Small file operations on whichever file system the cluster uses (local, HDFS, object store)."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 _HADOOP = "org.apache.hadoop.fs"
 
-
-def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, f"{_HADOOP}.{name}")
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system for a path, and the path in its terms."""
-    location = _hadoop_class(spark, "Path")(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    # A checksum in a file of its own would make a file that was edited by hand unreadable.
-    if is_instance_of(spark.sparkContext._gateway, file_system, f"{_HADOOP}.ChecksumFileSystem"):
-        file_system = file_system.getRawFileSystem()
-    return file_system, location
+# Here a write takes effect all at once, but a rename does not.
+_OBJECT_STORES = ("s3", "s3a", "gs")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -53,32 +43,21 @@ def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file under a draft name and rename it, so that nobody reads half."""
+    """Create or replace a small UTF-8 file in such a way that nobody reads half of it."""
     file_system, location = _locate(spark, path)
-    draft = _hadoop_class(spark, "Path")(location.getParent(), f".draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
-    try:
-        stream.write(text.encode("utf-8", "backslashreplace"))
-    finally:
-        stream.close()
-    if file_system.rename(draft, location):
+    content = text.encode("utf-8", "backslashreplace")
+    if file_system.getUri().getScheme() in _OBJECT_STORES:
+        _put(file_system, location, content)
         return
-    # Some file systems rename onto an existing file only through this interface.
-    options = _hadoop_class(spark, "Options$Rename")
-    overwrite = spark.sparkContext._gateway.new_array(options, 1)
-    overwrite[0] = options.OVERWRITE
-    context = _hadoop_class(spark, "FileContext")
-    context.getFileContext(file_system.getUri(), file_system.getConf()).rename(
-        draft, location, overwrite
-    )
+    draft = _hadoop_class(spark, "Path")(location.getParent(), f".draft-{uuid.uuid4().hex}")
+    _put(file_system, draft, content)
+    if not file_system.rename(draft, location):
+        _rename_over(spark, file_system, draft, location)
 
 
 class TransientFolder:
@@ -94,3 +73,34 @@ class TransientFolder:
         """Remove the folder that this object created, with its content."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"{_HADOOP}.{name}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its terms."""
+    location = _hadoop_class(spark, "Path")(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # A checksum in a file of its own would make a file that was edited by hand unreadable.
+    if is_instance_of(spark.sparkContext._gateway, file_system, f"{_HADOOP}.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
+    return file_system, location
+
+
+def _put(file_system: JavaObject, location: JavaObject, content: bytes) -> None:
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
+def _rename_over(
+    spark: SparkSession, file_system: JavaObject, source: JavaObject, target: JavaObject
+) -> None:
+    """Rename onto an existing file, which HDFS allows only through this interface."""
+    options = _hadoop_class(spark, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(options, 1)
+    overwrite[0] = options.OVERWRITE
+    contexts = _hadoop_class(spark, "FileContext")
+    context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(source, target, overwrite)

@@ -123,6 +123,15 @@ def test_archived_lines_come_back_from_files_as_they_were(spark, tmp_path, as_if
     assert in_order(from_files) == in_order(CsvArchive(archive, "archive").read(SCHEMA))
 
 
+def test_the_parts_of_a_file_follow_their_numbers(spark, tmp_path):
+    parts = tmp_path / "source_file=huge.csv"
+    parts.mkdir()
+    (parts / "part-99999.txt").write_text("id\n1\n")
+    (parts / "part-100000.txt").write_text("2\n")
+    delivery = CsvFolder(spark, str(tmp_path)).read(SCHEMA)
+    assert in_order(delivery) == [("huge.csv", 1, None), ("huge.csv", 2, None)]
+
+
 def test_a_delivery_that_arrives_in_one_piece_is_parsed_by_several_tasks(spark):
     line = F.when(F.col("id") == 0, "id").otherwise(F.col("id").cast("string"))
     lines = spark.range(30_001, numPartitions=1).select("id", F.lit("a.csv"), line)

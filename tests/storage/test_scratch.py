@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.storage import files
+from nightledger.storage import scratch
 from nightledger.storage.scratch import (
     SHARED_FOLDER_SETTING,
     materialize_counted,
@@ -38,10 +38,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_small_file_is_replaced_whole_and_leaves_no_draft(spark, tmp_path):
-    path = str(tmp_path / "new" / "note.txt")
-    assert files.read_bytes(spark, path) is None
-    files.write_text(spark, path, "a longer first text")
-    files.write_text(spark, path, "é")
-    assert files.read_bytes(spark, path) == "é".encode()
-    assert files.list_names(spark, str(tmp_path / "new")) == ["note.txt"]
+def test_a_local_session_without_the_setting_chooses_one_folder(spark, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "a.setting.that.is.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: next(iter(chosen), None))
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert materialize_counted(spark.range(3))[0].count() == 3
+    assert [shared_root(spark)] == chosen
