@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.columns import record_array
 from nightledger.operators.validation import REASON, Rule, broken_count, quarantined_rows
+from nightledger.storage.scratch import materialize
 
 
 def reason_counts(flagged: DataFrame) -> DataFrame:
@@ -45,8 +46,9 @@ def sample_by_reason(flagged: DataFrame, row_id: str, size: int, seed: int) -> D
 
     The rows with the smallest seeded hash of their unique id are drawn, so the sample depends on
     the data and the seed alone. Each map task forwards at most ``size`` rows per combination.
+    The failing rows are stored, so that counting and drawing share one scan of the table.
     """
-    failing = quarantined_rows(flagged)
+    failing = materialize(quarantined_rows(flagged))
     lottery = Window.partitionBy(REASON).orderBy(F.xxhash64(F.lit(seed), row_id), row_id)
     drawn = failing.withColumn("_draw", F.row_number().over(lottery)).where(F.col("_draw") <= size)
     strata = failing.groupBy(REASON).agg(F.count("*").alias("stratum_rows"))

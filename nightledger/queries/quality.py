@@ -40,7 +40,7 @@ def stratified_review_sample(
     spark: SparkSession, data_dir: str, size: int = 10, seed: int = 0
 ) -> DataFrame:
     """A repeatable random sample of failing rows that covers every combination of reasons."""
-    drawn = sample_by_reason(_flagged(spark, data_dir), ROW_SEQ, size, seed)
+    drawn = sample_by_reason(validate_responses(spark, data_dir), ROW_SEQ, size, seed)
     return drawn.select(ROW_SEQ, PERSON, F.col(REASON).alias("reason"), "stratum_rows")
 
 
