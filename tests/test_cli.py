@@ -56,6 +56,21 @@ def test_a_run_a_merge_and_a_release_all_reach_gold_and_the_logs(spark, tmp_path
     assert capsys.readouterr().out.count("success") == 3
 
 
+def test_another_dataset_brings_its_own_key_order_and_rules(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text(
+        "o_orderkey,o_custkey,o_orderstatus,o_totalprice,o_orderdate\n"
+        "1,7,F,200000,2024-05-02\n"
+        "2,7,O,9000,2024-05-01\n"
+        "3,8,P,9000,NA\n"
+    )
+    workspace = tmp_path / "workspace"
+    source = ["--input", tmp_path, "--source", "orders.csv"]
+    nightledger("run", workspace, "--dataset", "orders", *source)
+    [kept] = spark.read.parquet(str(workspace / "silver")).collect()
+    assert (kept.o_orderkey, kept.price_band) == (1, "Medium")
+    assert last_run(workspace)["layers"]["silver"]["rows_quarantined"] == 1
+
+
 def test_silver_can_be_built_from_watched_files(tmp_path, folder):
     workspace = tmp_path / "workspace"
     nightledger("watch", workspace, "--input", folder)
