@@ -1,15 +1,15 @@
 """Running computations along ordered sequences that are too long for one task.
 
-A plain window would send a whole sequence to one task. Here each sequence is cut into blocks of
-consecutive positions. Only one summary row per block meets the other blocks of its sequence; the
-rows themselves are windowed block by block.
+A plain window would send a whole sequence to one task. Here the sorted rows are cut into blocks
+of about equal size, one per shuffle partition, however dense or sparse their positions are. Only
+one summary row per block meets the other blocks of its sequence; the rows themselves are windowed
+block by block.
 
-``order`` lists the columns that order a sequence. The last one is an integer, and together they
-are unique within the sequence, so no block has more than ``2 ** BLOCK_BITS`` rows. Results keep
-the column ``_block``: a later window or grouping that includes it needs no new shuffle.
+``order`` lists the columns that order a sequence, which together are unique within it. Results
+keep the column ``_block``: a later window or grouping that includes it needs no new shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,11 +20,18 @@ from nightledger.operators.frames import union_by_name
 from nightledger.storage.scratch import materialize
 
 BLOCK = "_block"
-BLOCK_BITS = 16
 
 _PREVIOUS_ROW = -1
 
 
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the column ``_block``. The cuts come from a sample, so store the rows before using it.
+
+    The functions below do this themselves for rows that have no blocks yet.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
+
+
 def carry_forward(
     rows: DataFrame,
     keys: Sequence[str],
@@ -53,6 +60,15 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return _scan(ones, keys, order, [name], F.sum, F.sum, up_to=Window.currentRow)
 
 
+def totals_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name, the sum of an amount over the earlier rows of the row's sequence."""
+    names = list(amounts)
+    summed = _scan(rows.withColumns(amounts), keys, order, names, F.sum, F.sum, _PREVIOUS_ROW)
+    return summed.fillna(0, names)
+
+
 def stretches(rows: DataFrame, keys: Sequence[str], position: str, column: str) -> DataFrame:
     """The longest stretches of consecutive rows with one value; keys and values are not null.
 
@@ -62,7 +78,7 @@ def stretches(rows: DataFrame, keys: Sequence[str], position: str, column: str)
     block = [*keys, BLOCK]
     in_block = Window.partitionBy(block).orderBy(position)
     pieces = materialize(
-        _with_blocks(rows, position)
+        _with_blocks(rows, keys, [position])
         .withColumn("_starts", ~F.equal_null(column, F.lag(column).over(in_block)))
         .withColumn("_piece_no", F.count_if("_starts").over(in_block))
         .groupBy(*block, "_piece_no", column)
@@ -98,10 +114,8 @@ def stretches(rows: DataFrame, keys: Sequence[str], position: str, column: str)
     )
 
 
-def _with_blocks(rows: DataFrame, position: str) -> DataFrame:
-    if BLOCK in rows.columns:
-        return rows
-    return rows.withColumn(BLOCK, F.shiftright(position, BLOCK_BITS))
+def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows if BLOCK in rows.columns else materialize(cut_into_blocks(rows, keys, order))
 
 
 def _scan(
@@ -113,22 +127,18 @@ def _scan(
     accumulate: Callable[[str], Column],
     up_to: int,
 ) -> DataFrame:
-    """Start every block with an extra row that holds the result of all blocks before it.
-
-    The rows are read twice, but only one of the two passes shuffles them.
-    """
-    *sections, position = order
-    block = [*keys, *sections, BLOCK]
-    blocked = _with_blocks(rows, position)
+    """Start every block with an extra row that holds the result of all blocks before it."""
+    block = [*keys, BLOCK]
+    blocked = _with_blocks(rows, keys, order)
 
     def running(window: WindowSpec, last_row: int) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, last_row)
         return {name: accumulate(name).over(frame) for name in columns}
 
-    over_blocks = Window.partitionBy(*keys).orderBy(*sections, BLOCK)
+    over_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
     summaries = blocked.groupBy(block).agg(*(summarize(name).alias(name) for name in columns))
-    openers = summaries.withColumns(running(over_blocks, _PREVIOUS_ROW))
+    openers = summaries.withColumns({**running(over_blocks, _PREVIOUS_ROW), "_opens": F.lit(True)})
 
-    in_block = Window.partitionBy(block).orderBy(F.asc_nulls_first(position))
+    in_block = Window.partitionBy(block).orderBy(F.isnull("_opens"), *order)
     opened = union_by_name(blocked, openers)
-    return opened.withColumns(running(in_block, up_to)).where(F.isnotnull(position))
+    return opened.withColumns(running(in_block, up_to)).where(F.isnull("_opens")).drop("_opens")

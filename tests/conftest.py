@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from nightledger.operators import dedup, joins, ordered
+from nightledger.operators import dedup, joins
 from nightledger.runs import summaries
 from nightledger.session import get_session
 from nightledger.storage import increments
@@ -57,7 +57,6 @@ def data_dir(request) -> str:
 @pytest.fixture
 def as_if_huge(monkeypatch, settings):
     """Shrink every size limit, so that a few rows take the paths that are meant for billions."""
-    monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 3)
     monkeypatch.setattr(dedup, "CROWDED_KEY_ROWS", 3)
     monkeypatch.setattr(dedup, "MAX_CROWDED_KEYS", 15)
