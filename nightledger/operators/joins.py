@@ -10,6 +10,9 @@ from nightledger.functions.columns import all_of
 # Only keys and lookup rows of a few hundred bytes are broadcast, so this is under about 100 MB.
 BROADCAST_ROW_LIMIT = 250_000
 
+# A sieve has at most 2 ** 20 words of 64 bits, however many keys it is made of.
+_SIEVE_ADDRESS_BITS = 20
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, lookup_size: int, keys: Sequence[str], weight: str
@@ -34,6 +37,25 @@ def heavy_rows(rows: DataFrame, weight: str, at_most: int) -> DataFrame:
     return rows.where(F.col(weight) > total / at_most)
 
 
+def sifted(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``other``, and a few more, without a shuffle of the rows.
+
+    Put it before a join that few rows survive. The sieve is a Bloom filter of fixed size, which
+    lets more and more rows through once ``other`` has tens of millions of keys.
+    """
+    hashed = F.xxhash64(*keys)
+    address = F.shiftrightunsigned(hashed, 64 - _SIEVE_ADDRESS_BITS)
+    first_bit, second_bit = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), part.bitwiseAND(63).cast("int"))
+        for part in (hashed, F.shiftright(hashed, 6))
+    )
+    bits = first_bit.bitwiseOR(second_bit)
+    sieve = other.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word"))
+    marked = rows.withColumns({"_address": address, "_bits": bits})
+    passed = marked.join(F.broadcast(sieve), "_address").where("_word & _bits = _bits")
+    return passed.drop("_address", "_word", "_bits")
+
+
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``; null is a key like any other."""
     return _filter_by_keys(rows, other, keys, "left_semi")

@@ -49,8 +49,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file in such a way that nobody reads half of it."""
+    write_bytes(spark, path, text.encode("utf-8", "backslashreplace"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file in such a way that nobody reads half of it."""
     file_system, location = _locate(spark, path)
-    content = text.encode("utf-8", "backslashreplace")
     if file_system.getUri().getScheme() in _OBJECT_STORES:
         _put(file_system, location, content)
         return

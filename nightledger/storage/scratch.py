@@ -1,9 +1,10 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from nightledger.storage.tables import save_counted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -59,7 +62,37 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows at no further cost."""
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def in_stored_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator of many stored steps, whose first argument is a DataFrame.
+
+    It runs at once and leaves only its stored result behind. Each step's shuffle files go as soon
+    as the step is stored, so the disk that it needs is that of its largest step, not their sum.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, operator.__name__.strip("_"))
+        with scratch_scope(), _releasing_shuffles(spark):
+            return _store(operator(rows, *arguments, **options), folder)[0]
+
+    return run
+
+
+def _store(rows: DataFrame, parent: str) -> tuple[DataFrame, int]:
+    folder = f"{parent}/rows"
     row_count = save_counted(rows, folder, format="parquet")
-    return spark.read.schema(rows.schema).parquet(folder), row_count
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), row_count
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
