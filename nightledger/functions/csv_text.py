@@ -40,6 +40,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _BARE = r'[^",]*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"|{_BARE})'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_OPEN_RECORD = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
 _NEXT_CELL = rf'\G"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
 
 
@@ -48,6 +49,11 @@ def has_broken_quoting(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_RECORD)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """True if the quoting is sound but for the last cell, whose opening quote is not closed."""
+    return line.contains('"') & line.rlike(_OPEN_RECORD)
+
+
 def split_record(line: Column) -> Column:
     """The cells of a line whose quoting is sound, to be read with ``cell_text``."""
     insides = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL))
@@ -59,14 +65,6 @@ def cell_text(cell: Column) -> Column:
     return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
-def cell_count(line: Column) -> Column:
-    """The number of cells in a line whose quoting is sound, found without splitting it."""
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    quoted = F.array_join(F.regexp_extract_all(line, F.lit('"([^"]*+)"')), "")
-    quoted_commas = F.when(line.contains('"'), F.regexp_count(quoted, F.lit(","))).otherwise(0)
-    return commas - quoted_commas + 1
-
-
 def header_names(line: Column) -> Column:
     """The column names in a header line; one with broken quoting is cut at every comma."""
     bare = F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")

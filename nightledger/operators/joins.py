@@ -43,17 +43,12 @@ def sifted(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     Put it before a join that few rows survive. The sieve is a Bloom filter of fixed size, which
     lets more and more rows through once ``other`` has tens of millions of keys.
     """
-    hashed = F.xxhash64(*keys)
-    address = F.shiftrightunsigned(hashed, 64 - _SIEVE_ADDRESS_BITS)
-    first_bit, second_bit = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), part.bitwiseAND(63).cast("int"))
-        for part in (hashed, F.shiftright(hashed, 6))
-    )
-    bits = first_bit.bitwiseOR(second_bit)
-    sieve = other.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word"))
-    marked = rows.withColumns({"_address": address, "_bits": bits})
-    passed = marked.join(F.broadcast(sieve), "_address").where("_word & _bits = _bits")
-    return passed.drop("_address", "_word", "_bits")
+    return _sift(rows, other, keys, passing=True)
+
+
+def sifted_out(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``sifted`` leaves out, whose keys are sure not to occur in ``other``."""
+    return _sift(rows, other, keys, passing=False)
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,3 +65,17 @@ def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     aliases = [f"_other_{key}" for key in keys]
     same_key = all_of(F.equal_null(key, alias) for key, alias in zip(keys, aliases))
     return rows.join(other.select(*keys).toDF(*aliases), same_key, how)
+
+
+def _sift(rows: DataFrame, other: DataFrame, keys: Sequence[str], passing: bool) -> DataFrame:
+    hashed = F.xxhash64(*keys)
+    address = F.shiftrightunsigned(hashed, 64 - _SIEVE_ADDRESS_BITS)
+    first_bit, second_bit = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), part.bitwiseAND(63).cast("int"))
+        for part in (hashed, F.shiftright(hashed, 6))
+    )
+    bits = first_bit.bitwiseOR(second_bit)
+    sieve = other.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word"))
+    passes = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    probed = rows.join(F.broadcast(sieve), address == F.col("_address"), "left")
+    return probed.where(passes if passing else ~passes).drop("_address", "_word")

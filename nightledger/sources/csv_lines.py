@@ -1,15 +1,16 @@
 """Reading CSV files that are given as a table of lines: ``source_file``, ``line_id``, ``line``."""
 
-from collections.abc import Callable
+import re
+import zlib
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
 
 from nightledger.functions.columns import evaluated_once, item_at, record_array
 from nightledger.functions.csv_text import (
-    cell_count,
     cell_text,
     cell_value,
     has_broken_quoting,
@@ -21,6 +22,9 @@ from nightledger.functions.numbers import parse_digits, parse_double
 from nightledger.operators.joins import join_lookup
 from nightledger.storage.scratch import materialize_counted
 
+# Why a line gives no row, and its text; null if it is accepted.
+REJECTED = "_rejected"
+
 # From narrow to wide; a column is as wide as its widest cell.
 _INFERRED_TYPES = ("bigint", "double", "string")
 
@@ -49,18 +53,30 @@ class CsvLines:
     Blank lines are skipped, and the first other line of a file is its header. Only the headers
     are grouped by file: the other lines are parsed where they lie, so a huge file is no burden.
     ``only`` is a table whose ``source_file`` names the files to read, if not all of them.
+
+    Columns that the schema lacks are ignored, unless ``taken`` is given. They are then kept as
+    text, under names other than those in it.
     """
 
-    def __init__(self, lines: DataFrame, schema: StructType, only: DataFrame | None = None) -> None:
-        self._schema = schema
+    def __init__(
+        self,
+        lines: DataFrame,
+        schema: StructType,
+        only: DataFrame | None = None,
+        taken: Collection[str] | None = None,
+    ) -> None:
+        filled, scan = lines.where(F.trim("line") != ""), Observation()
+        self._headers, file_count = materialize_counted(_headers(filled, only, scan))
+        others = {} if taken is None else self._other_columns(schema, taken)
+        headings = [*schema.names, *others]
+        as_text = (StructField(name, StringType()) for name in others.values())
+        self._schema = schema = StructType([*schema, *as_text])
         self._groups = [
             _TypeGroup(kind, [f.name for f in schema if f.dataType == kind], f"_of_type_{number}")
             for number, kind in enumerate(dict.fromkeys(field.dataType for field in schema))
         ]
 
-        filled, scan = lines.where(F.trim("line") != ""), Observation()
-        self._headers, file_count = materialize_counted(_headers(filled, only, scan))
-        places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
+        places = F.transform(F.lit(headings), lambda name: F.array_position("names", name) - 1)
         layouts = self._headers.withColumns(
             {"width": F.size("names"), "places": places.cast("array<int>")}
         ).drop("names")
@@ -68,8 +84,8 @@ class CsvLines:
             _spread(filled, **scan.get), layouts, file_count, ["source_file"], weight="line_count"
         ).where(F.col("line_id") != F.col("header_id"))
 
-    def rows(self) -> DataFrame:
-        """``line_id``, ``source_file`` and the schema's columns, for every line that is accepted.
+    def records(self) -> DataFrame:
+        """``line_id``, ``source_file``, the columns and ``_rejected``, for every line.
 
         Cells that are absent, marked as missing or not of their column's type are null.
         """
@@ -78,16 +94,17 @@ class CsvLines:
             for group in self._groups
             for place, name in enumerate(group.names)
         }
+        rejected = F.when(F.isnotnull("problem"), F.struct("problem", "line")).alias(REJECTED)
+        columns = (values[name].alias(name) for name in self._schema.names)
         return (
-            self._with_groups(self._accepted(), "line_id", "source_file")
+            self._with_groups(self._split(), "line_id", "source_file", rejected)
             .withColumns({group.array: group.map(cell_value) for group in self._groups})
-            .select("line_id", "source_file", *(values[n].alias(n) for n in self._schema.names))
+            .select("line_id", "source_file", *columns, REJECTED)
         )
 
-    def rejected_lines(self) -> DataFrame:
-        """The lines that give no row: ``line_id``, ``source_file``, ``problem`` and ``line``."""
-        checked = self._lines.select("line_id", "source_file", _line_problem(), "line")
-        return checked.where(F.isnotnull("problem"))
+    def rows(self) -> DataFrame:
+        """The ``records`` of the lines that are accepted."""
+        return self.records().where(F.isnull(REJECTED)).drop(REJECTED)
 
     def problems(self) -> DataFrame:
         """Everything that ``rows`` loses: one row per rejected line and per unreadable cell.
@@ -104,8 +121,8 @@ class CsvLines:
                 kinds += [kind] * len(group.names)
                 texts.append(group.map(_unreadable_text))
         return (
-            self._lines.select("*", _line_problem())
-            .withColumn("cells", evaluated_once(F.when(~is_rejected, split_record(line))))
+            self._split()
+            .withColumn("cells", F.when(~is_rejected, F.col("cells")))
             .transform(self._with_groups, "line_id", "source_file", "problem", "line")
             .withColumn("texts", F.concat(*texts))
             .select("*", F.posexplode_outer("texts").alias("place", "raw_text"))
@@ -135,7 +152,8 @@ class CsvLines:
             .otherwise(_INFERRED_TYPES.index("string"))
         )
         evidence = (
-            self._accepted()
+            self._split()
+            .where(F.isnull("problem"))
             .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
             .withColumn("is_missing", is_missing(cell))
             .groupBy(keys)
@@ -151,16 +169,23 @@ class CsvLines:
             F.zeroifnull("missing_count").alias("missing_count"),
         )
 
-    def _accepted(self) -> DataFrame:
-        """The lines without a ``_line_problem``, split into ``cells``."""
+    def _other_columns(self, schema: StructType, taken: Collection[str]) -> dict[str, str]:
+        """The headings that the schema lacks, each with a name for its column."""
+        headings = self._headers.select(F.explode("names").alias("heading")).distinct()
+        others = headings.where(~F.col("heading").isin(schema.names)).collect()
+        in_use = ["line_id", "row_seq", "source_file", "micro_batch", *schema.names, *taken]
+        return _column_names(sorted(row.heading for row in others), in_use)
+
+    def _split(self) -> DataFrame:
+        """The lines with their ``cells``, if their quoting is sound, and their ``problem``."""
         line = F.col("line")
-        return (
-            self._lines.where(~has_broken_quoting(line))
-            .withColumn("cells", evaluated_once(split_record(line)))
-            .where(F.size("cells") <= F.col("width"))
+        cells = evaluated_once(F.when(~has_broken_quoting(line), split_record(line)))
+        problem = F.when(F.isnull("cells"), "broken quoting").when(
+            F.size("cells") > F.col("width"), "too many cells"
         )
+        return self._lines.withColumn("cells", cells).withColumn("problem", problem)
 
-    def _with_groups(self, split: DataFrame, *keep: str) -> DataFrame:
+    def _with_groups(self, split: DataFrame, *keep: Column | str) -> DataFrame:
         """Sort the ``cells`` of split lines into the arrays of the type groups."""
         cells, places = F.col("cells"), F.col("places")
         texts = {
@@ -171,13 +196,17 @@ class CsvLines:
         return split.select(*keep, F.inline(record_array([arrays])))
 
 
-def _line_problem() -> Column:
-    line = F.col("line")
-    return (
-        F.when(has_broken_quoting(line), "broken quoting")
-        .when(cell_count(line) > F.col("width"), "too many cells")
-        .alias("problem")
-    )
+def _column_names(headings: Iterable[str], in_use: Iterable[str]) -> dict[str, str]:
+    """Plain headings stay. Others get a checksum, which names them alike in every delivery."""
+    names, used = {}, {name.lower() for name in in_use}
+    for heading in headings:
+        name = heading
+        if not re.fullmatch(r"[^\W\d_]\w*", heading) or heading.lower() in used:
+            checksum = f"{zlib.crc32(heading.encode()):x}"
+            name = "_".join(["x", *re.findall(r"\w+", heading), checksum])
+        names[heading] = name
+        used.add(name.lower())
+    return names
 
 
 def _headers(lines: DataFrame, only: DataFrame | None, scan: Observation) -> DataFrame:

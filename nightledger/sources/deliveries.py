@@ -1,17 +1,25 @@
 """The kinds of source that a bronze layer can be loaded from."""
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightledger.functions.csv_text import ends_inside_quotes
 from nightledger.operators.frames import small_frame
-from nightledger.sources.csv_lines import CsvLines
-from nightledger.sources.text_files import file_name, list_files, number_lines, read_text
+from nightledger.sources.csv_lines import REJECTED, CsvLines
+from nightledger.sources.text_files import (
+    Reservation,
+    file_name,
+    is_hidden,
+    list_files,
+    number_lines,
+    read_text,
+)
 from nightledger.sources.wrapped_lines import join_wrapped_lines
 from nightledger.storage import files
 from nightledger.storage.tables import read_parquet
@@ -21,12 +29,33 @@ SOURCE_FILE = "_source_file"
 
 _AVAILABILITY = "source_file string, source_exists boolean"
 
+# Hidden files with other names are taken for markers and checksums, not for deliveries.
+_CSV_NAME = r"(?i)\.csv(\.(gz|bz2|zst))?$"
 
-class Delivery(NamedTuple):
-    """Rows with their ``_source_file`` and, if read from text, ``row_seq`` and rejected lines."""
 
-    rows: DataFrame
-    rejects: DataFrame | None = None
+@dataclass(frozen=True)
+class Delivery:
+    """Rows with their ``_source_file`` and, if read from text, ``row_seq`` and ``_rejected``."""
+
+    records: DataFrame
+
+    @property
+    def can_have_rejects(self) -> bool:
+        """Whether the records were read from text."""
+        return REJECTED in self.records.columns
+
+    @property
+    def rows(self) -> DataFrame:
+        """The accepted records."""
+        is_accepted = F.isnull(REJECTED) if self.can_have_rejects else F.lit(True)
+        return self.records.where(is_accepted).drop(REJECTED)
+
+    @property
+    def rejects(self) -> DataFrame:
+        """The lines that give no row: ``line_id``, ``source_file``, ``problem`` and ``line``."""
+        rejected = self.records.where(F.isnotnull(REJECTED))
+        origin = F.col(ROW_SEQ).alias("line_id"), F.col(SOURCE_FILE).alias("source_file")
+        return rejected.select(*origin, f"{REJECTED}.*")
 
 
 class Source(ABC):
@@ -42,36 +71,51 @@ class Source(ABC):
         """``source_file`` and ``source_exists`` for every file that a load would need."""
 
     @abstractmethod
-    def read(self, schema: StructType) -> Delivery:
-        """The source's rows, with the columns of the schema."""
+    def read(self, schema: StructType, taken: Collection[str] = ()) -> Delivery:
+        """The source's rows in the schema. Any further columns avoid the ``taken`` names."""
 
 
-def csv_delivery(lines: DataFrame, schema: StructType, only: DataFrame | None = None) -> Delivery:
-    """Parse numbered lines as ``CsvLines`` does. A row's ``row_seq`` is the id of its line."""
-    parsed = CsvLines(lines, schema, only)
-    rows = parsed.rows().withColumnsRenamed({"line_id": ROW_SEQ, "source_file": SOURCE_FILE})
-    return Delivery(rows, parsed.rejected_lines())
+def csv_delivery(parsed: CsvLines) -> Delivery:
+    """Parsed lines as a delivery. A row's ``row_seq`` is the id of its line."""
+    names = {"line_id": ROW_SEQ, "source_file": SOURCE_FILE}
+    return Delivery(parsed.records().withColumnsRenamed(names))
 
 
-def csv_file_lines(text: DataFrame, batch_id: int = 0) -> DataFrame:
-    """Number the lines of CSV files in the order of the files' names."""
-    name = file_name()
+def csv_file_lines(
+    text: DataFrame, multiline: bool, reserve: Reservation | None = None
+) -> DataFrame:
+    """The records of CSV files as numbered lines, in the order of the files' names."""
+    name, seen = file_name(), Observation()
+    watched = text.observe(seen, F.count_if(ends_inside_quotes(F.col("line"))).alias("open_lines"))
     # Among the parts of one file, the length puts part-99999 before part-100000.
-    return number_lines(text, {"source_file": name}, F.struct(name, F.length("path")), batch_id)
+    lines = number_lines(watched, {"source_file": name}, F.struct(name, F.length("path")), reserve)
+    return join_wrapped_lines(lines) if multiline and seen.get["open_lines"] else lines
+
+
+def refuse_hidden_files(folder: str, names: Iterable[str]) -> None:
+    """Fail with the names, if there are any, rather than let Spark leave those files out."""
+    if hidden := sorted(names):
+        raise OSError(f"rename {', '.join(hidden)} in {folder}: Spark skips '_' and '.' names")
+
+
+def hidden_deliveries(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files below a folder that Spark would skip."""
+    paths = files.walk(spark, folder)
+    return [path for path in paths if is_hidden(path) and re.search(_CSV_NAME, path)]
 
 
 @dataclass(frozen=True)
 class CsvFolder(Source):
     """CSV files in a folder: those named, or else all of them, subfolders included.
 
-    With ``multiline``, quoted cells may hold line breaks. Leave it off where they do not: a line
-    that is cut inside quotes then costs one row, and not the rows after it as well.
+    Columns that the schema lacks are kept as text. Quoted cells may hold line breaks, unless
+    ``multiline`` is off. Loading fails if a file's name starts with '_' or '.'.
     """
 
     spark: SparkSession
     folder: str
     names: Sequence[str] = ()
-    multiline: bool = False
+    multiline: bool = True
 
     @property
     def label(self) -> str:
@@ -79,46 +123,60 @@ class CsvFolder(Source):
 
     def availability(self) -> DataFrame:
         if not self.names and files.exists(self.spark, self.folder):
-            return _all_present(list_files(self.spark, self.folder))
+            is_delivery = ~F.col("is_hidden") | F.col("source_file").rlike(_CSV_NAME)
+            return _all_present(list_files(self.spark, self.folder).where(is_delivery))
         paths = {name: f"{self.folder}/{name}" for name in self.names} or {self.folder: self.folder}
         found = ((name, files.exists(self.spark, path)) for name, path in paths.items())
         return small_frame(self.spark, found, _AVAILABILITY)
 
-    def read(self, schema: StructType) -> Delivery:
+    def read(self, schema: StructType, taken: Collection[str] = ()) -> Delivery:
+        suspects = self.names or hidden_deliveries(self.spark, self.folder)
+        refuse_hidden_files(self.folder, filter(is_hidden, suspects))
         text = read_text(self.spark, self.folder, self.names)
-        if text.isEmpty():
+        lines = csv_file_lines(text, self.multiline, self._start_at_zero)
+        return csv_delivery(CsvLines(lines, schema, taken=taken))
+
+    def _start_at_zero(self, line_count: int) -> int:
+        if not line_count:
             # Loading nothing would replace every layer with nothing.
             raise FileNotFoundError(f"there is not a single line in {self.label}")
-        lines = csv_file_lines(text)
-        return csv_delivery(join_wrapped_lines(lines) if self.multiline else lines, schema)
+        return 0
 
 
 @dataclass(frozen=True)
 class CsvManifest(Source):
-    """The CSV files of a folder that a table lists in ``source_file``, however many they are."""
+    """The files of a folder that a table lists in ``source_file``, read as ``CsvFolder`` does."""
 
     folder: str
     manifest: DataFrame
+    multiline: bool = True
 
     @property
     def label(self) -> str:
         return self.folder
 
     def availability(self) -> DataFrame:
-        present = _all_present(list_files(self.manifest.sparkSession, self.folder))
-        listed = self.manifest.select("source_file").distinct()
-        return listed.join(present, "source_file", "left").fillna(False)
+        return self._listed().select("source_file", F.isnotnull("is_hidden").alias("source_exists"))
+
+    def read(self, schema: StructType, taken: Collection[str] = ()) -> Delivery:
+        if unreadable := self._listed().where(~F.col("is_hidden").eqNullSafe(False)).first():
+            if unreadable.is_hidden:
+                refuse_hidden_files(self.folder, [unreadable.source_file])
+            raise FileNotFoundError(f"{unreadable.source_file} is not in {self.folder}")
+        lines = csv_file_lines(read_text(self.manifest.sparkSession, self.folder), self.multiline)
+        return csv_delivery(CsvLines(lines, schema, self.manifest, taken))
 
-    def read(self, schema: StructType) -> Delivery:
-        if missing := self.availability().where(~F.col("source_exists")).first():
-            raise FileNotFoundError(f"{missing.source_file} is not in {self.folder}")
-        lines = csv_file_lines(read_text(self.manifest.sparkSession, self.folder))
-        return csv_delivery(lines, schema, self.manifest)
+    def _listed(self) -> DataFrame:
+        present = list_files(self.manifest.sparkSession, self.folder)
+        return self.manifest.select("source_file").distinct().join(present, "source_file", "left")
 
 
 @dataclass(frozen=True)
 class CsvArchive(Source):
-    """CSV files that are kept as a table of ``source_file``, ``line_id`` and ``line``."""
+    """CSV files that are kept as a table of ``source_file``, ``line_id`` and ``line``.
+
+    Each line is a record, and only the schema's columns are read: the archive keeps the others.
+    """
 
     lines: DataFrame
     name: str
@@ -130,8 +188,8 @@ class CsvArchive(Source):
     def availability(self) -> DataFrame:
         return _all_present(self.lines.select("source_file").distinct())
 
-    def read(self, schema: StructType) -> Delivery:
-        return csv_delivery(self.lines, schema)
+    def read(self, schema: StructType, taken: Collection[str] = ()) -> Delivery:
+        return csv_delivery(CsvLines(self.lines, schema))
 
 
 @dataclass(frozen=True)
@@ -152,11 +210,11 @@ class ParquetExport(Source):
         found = files.exists(self.spark, self.path)
         return small_frame(self.spark, [(self.label, found)], _AVAILABILITY)
 
-    def read(self, schema: StructType) -> Delivery:
+    def read(self, schema: StructType, taken: Collection[str] = ()) -> Delivery:
         typed = (F.col(field.name).cast(field.dataType) for field in schema)
         origin = F.lit(self.label).alias(SOURCE_FILE)
         return Delivery(read_parquet(self.spark, self.path).select(*typed, origin))
 
 
 def _all_present(names: DataFrame) -> DataFrame:
-    return names.withColumn("source_exists", F.lit(True))
+    return names.select("source_file", F.lit(True).alias("source_exists"))

@@ -1,27 +1,32 @@
 """Text files as tables of numbered lines.
 
-A *text* frame has one row per line: ``line``, the ``path`` of its file below the folder that was
-read (escaped as in a URI), and the ``block_start`` of the piece that a task read it from. Large
-files are read in many such blocks at once.
+A *text* frame has one row per line: ``line``, its ``ending`` (LF, CRLF or CR), the ``path`` of its
+file below the folder that was read (escaped as in a URI), and the ``block_start`` of the piece that
+a task read it from. Large files are read in many such blocks at once.
 
 A named file may also be a folder ``source_file=<name>`` of parts that follow each other in the
 order of their numbers. That is how ``write_named_files`` writes files too large for one task.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import named
+from nightledger.operators.frames import small_frame
 from nightledger.operators.joins import join_lookup
 from nightledger.storage import files
-from nightledger.storage.scratch import materialize, materialize_counted
+from nightledger.storage.scratch import materialize_counted
 from nightledger.storage.tables import LANDING_FOLDER
 
-# Each micro-batch has a range of this many line ids to itself.
-_IDS_PER_BATCH = 1 << 40
+# Takes a number of lines, and returns the id of the first.
+Reservation = Callable[[int], int]
+
+# Spark reads no file or folder whose name starts with a dot, or with an underscore and has no "=".
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
 
 # What Spark writes into a folder's name in the place of an empty value.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -32,21 +37,27 @@ def read_text(
 ) -> DataFrame:
     """The lines of the named files of a folder, or of all below it whose names match a glob."""
     paths = [f"{folder}/{name}" for name in names] or [folder]
-    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True, lineSep="\n")
     return _located(reader.text([_glob_escaped(path) for path in paths]), folder)
 
 
 def stream_text(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The lines of the files that land below a folder. Files must land whole, by renaming."""
-    reader = spark.readStream.options(**LANDING_FOLDER, pathGlobFilter=pattern)
+    reader = spark.readStream.options(**LANDING_FOLDER, pathGlobFilter=pattern, lineSep="\n")
     return _located(reader.text(_glob_escaped(folder)), folder)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``source_file`` names of the non-empty files below a folder, without reading them."""
-    found = spark.read.load(_glob_escaped(folder), format="binaryFile", recursiveFileLookup=True)
-    paths = found.select(path_below(spark, folder).alias("path"))
-    return paths.select(file_name().alias("source_file")).distinct()
+    """The ``source_file`` names below a folder, and whether Spark overlooks them: ``is_hidden``."""
+    found = ((quote(path, safe="/="), is_hidden(path)) for path in files.walk(spark, folder))
+    paths = small_frame(spark, found, "path string, is_hidden boolean")
+    by_name = paths.groupBy(file_name().alias("source_file"))
+    return by_name.agg(F.bool_and("is_hidden").alias("is_hidden"))
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers skip a relative path without a word, even if it is asked for."""
+    return bool(_HIDDEN.search(path))
 
 
 def path_below(spark: SparkSession, folder: str) -> Column:
@@ -67,26 +78,29 @@ def file_name() -> Column:
 
 
 def number_lines(
-    text: DataFrame, labels: Mapping[str, Column], file_order: Column, batch_id: int = 0
+    text: DataFrame,
+    labels: Mapping[str, Column],
+    file_order: Column,
+    reserve: Reservation | None = None,
 ) -> DataFrame:
     """Give a text frame consecutive ``line_id`` values, file after file, without sorting it.
 
     ``labels`` and ``file_order`` are computed from ``path``; the labels become columns. Only the
     list of blocks is ordered, which is no longer than Spark's own list of input splits. The ids
-    of a later micro-batch are greater than those of all earlier ones.
+    start at 0, or where ``reserve`` says.
     """
     # Two scans may split files differently, so the order of arrival is recorded once and stored.
-    stored = materialize(text.withColumn("arrival", F.monotonically_increasing_id()))
+    stored, count = materialize_counted(text.withColumn("arrival", F.monotonically_increasing_id()))
     block = ["path", "block_start"]
     lines_before = F.sum("size").over(Window.orderBy(file_order, *block)) - F.col("size")
-    shift = lines_before + batch_id * _IDS_PER_BATCH - F.col("first_arrival")
+    shift = lines_before + (reserve(count) if reserve else 0) - F.col("first_arrival")
     shifts, block_count = materialize_counted(
         stored.groupBy(block)
         .agg(F.count("*").alias("size"), F.min("arrival").alias("first_arrival"))
         .select(*block, "size", shift.alias("shift"), *named(labels))
     )
     return join_lookup(stored, shifts, block_count, block, weight="size").select(
-        (F.col("arrival") + F.col("shift")).alias("line_id"), *labels, "line"
+        (F.col("arrival") + F.col("shift")).alias("line_id"), *labels, "line", "ending"
     )
 
 
@@ -98,9 +112,17 @@ def write_named_files(lines: DataFrame, folder: str) -> None:
 
 
 def _located(lines: DataFrame, folder: str) -> DataFrame:
-    path = path_below(lines.sparkSession, folder)
-    located = lines.select("value", path, "_metadata.file_block_start")
-    return located.toDF("line", "path", "block_start")
+    """Spark has cut at line feeds only, as it would not tell which kind of ending it removed."""
+    ended = F.concat("value", F.lit("\n"))
+    has_lone_return = F.instr("value", "\r").between(1, F.length("value") - 1)
+    pieces = F.when(has_lone_return, F.split(ended, "(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    line = F.rtrim("piece", F.lit("\r\n"))
+    ending = F.substr("piece", F.length(line) + 1)
+    return lines.select(
+        F.explode(pieces).alias("piece"),
+        path_below(lines.sparkSession, folder).alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    ).select(line.alias("line"), ending.alias("ending"), "path", "block_start")
 
 
 def _glob_escaped(path: str) -> str:

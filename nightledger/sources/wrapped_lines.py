@@ -1,38 +1,83 @@
 """CSV records that run over several lines, because a quoted cell holds line breaks.
 
-Spark's ``multiLine`` option gives each file to a single task. Here files stay splittable: a record
-opens and closes on lines with an odd number of quotes, and only those few lines are put in order.
+Spark's ``multiLine`` option gives each file to a single task. Here files stay splittable. Each line
+is classified by how it ends when it is entered outside quotes and inside them, and these steps are
+composed block by block. A quote opens only at the start of a cell, and only if the lines after it
+close the record soundly. So a stray quote or a cut line costs that line and no other, and a cell
+may have any number of lines.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.ordered import number_rows
+from nightledger.functions.csv_text import ends_inside_quotes, has_broken_quoting
+from nightledger.operators.joins import sifted, sifted_out
+from nightledger.operators.ordered import BLOCK, carry_forward, totals_before
 from nightledger.storage.scratch import materialize
 
-# A quote that stays open for longer is taken for a stray one, and its lines are read one by one.
-MAX_RECORD_LINES = 1_000
+_FILE = ["source_file"]
+_BLOCK_BITS = 16
+_NEVER = -1
 
 
 def join_wrapped_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record into one, under the id of its first line.
+    """Join the lines of each record into one, with their own endings, under the first one's id.
 
-    The ``line_id`` values of a ``source_file`` must be consecutive, as ``number_lines`` makes them.
+    The ``line_id`` values must be consecutive, as ``number_lines`` makes them. Of the lines that
+    are records by themselves, few are shuffled and none is stored.
     """
-    unbalanced = lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1).drop("line")
-    first, last = F.col("first_id"), F.col("last_id")
     members = materialize(
-        number_rows(materialize(unbalanced), ["source_file"], ["line_id"], "number")
-        .groupBy("source_file", F.ceil(F.col("number") / 2))
-        .agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
-        .where(last - first < MAX_RECORD_LINES)
-        .select("source_file", first, F.explode(F.sequence(first, last)).alias("line_id"))
+        _wrapped_records(lines).select(
+            F.col("line_id").alias("first_id"),
+            F.explode(F.sequence("line_id", "last_id")).alias("line_id"),
+        )
     )
-    line = ["source_file", "line_id"]
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))
+    piece = F.struct("line_id", F.concat("line", "ending").alias("text"))
+    record = F.array_join(F.sort_array(F.collect_list(piece))["text"], "")
     joined = (
-        lines.join(members, line)
-        .groupBy("source_file", first.alias("line_id"))
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
+        sifted(lines, members, ["line_id"])
+        .join(members, "line_id", "left")
+        .groupBy("source_file", F.coalesce("first_id", "line_id").alias("line_id"))
+        .agg(F.rtrim(record, F.lit("\r\n")).alias("line"))
+    )
+    return sifted_out(lines, members, ["line_id"]).drop("ending").unionByName(joined)
+
+
+def _wrapped_records(lines: DataFrame) -> DataFrame:
+    """The ``line_id`` of each line that opens a record of several lines, and its ``last_id``.
+
+    A line that can only open a record leaves us inside quotes, and one that can only close leaves
+    us outside. One that can do both, such as a lone quote, flips the state. So the state is that
+    which the last line of the first two kinds left, flipped once for each of the third kind since.
+    """
+    can_open, can_close = F.col("last_id") != _NEVER, F.col("can_close")
+    steps = materialize(_with_record_ends(lines).where(can_open | can_close))
+    flips = can_open & can_close
+    counted = totals_before(steps, _FILE, ["line_id"], {"flips": flips.cast("bigint")})
+    settled = counted.withColumn("base", F.when(~flips, can_open.cast("int") - F.col("flips")))
+    entered = carry_forward(settled, _FILE, ["line_id"], ["base"], include_own=False)
+    return entered.where(can_open & ((F.zeroifnull("base") + F.col("flips")) % 2 == 0))
+
+
+def _with_record_ends(lines: DataFrame) -> DataFrame:
+    """For lines with quotes: whether they can close a record, and where one they open would end."""
+    line, line_id = F.col("line"), F.col("line_id")
+    continued = F.concat(F.lit('"'), line)
+    can_close = ~has_broken_quoting(continued)
+    ends_here = F.when(can_close, line_id).when(~ends_inside_quotes(continued), _NEVER)
+    backwards = lines.where(line.contains('"')).select(
+        "source_file",
+        line_id,
+        (-line_id).alias("from_end"),
+        (-F.shiftright(line_id, _BLOCK_BITS)).alias(BLOCK),
+        ends_inside_quotes(line).alias("is_open"),
+        can_close.alias("can_close"),
+        ends_here.alias("last_id"),
+    )
+    return carry_forward(backwards, _FILE, ["from_end"], ["last_id"], include_own=False).select(
+        "source_file",
+        line_id,
+        (-F.col(BLOCK)).alias(BLOCK),
+        "can_close",
+        F.coalesce(F.when(F.col("is_open"), F.col("last_id")), F.lit(_NEVER)).alias("last_id"),
     )
-    return materialize(lines.join(members, line, "left_anti").unionByName(joined))

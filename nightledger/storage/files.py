@@ -1,6 +1,8 @@
 """Small file operations on whichever file system the cluster uses (local, HDFS, object store)."""
 
+import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
@@ -24,14 +26,47 @@ def uri_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getRawPath()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI under which ``pyarrow.fs`` finds a path."""
+    file_system, location = _locate(spark, path)
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of few entries; none if the folder does not exist."""
+    """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The relative paths of all files below a folder, empty and hidden ones included."""
+    file_system, location = _locate(spark, folder)
+    pending = [("", location)] if file_system.exists(location) else []
+    while pending:
+        prefix, location = pending.pop()
+        for status in file_system.listStatus(location):
+            child = status.getPath()
+            if status.isDirectory():
+                pending.append((f"{prefix}{child.getName()}/", child))
+            else:
+                yield prefix + child.getName()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a free path on the same file system."""
+    file_system, old = _locate(spark, source)
+    new = _hadoop_class(spark, "Path")(target)
+    if file_system.exists(new):
+        raise FileExistsError(target)
+    if not file_system.exists(old):
+        raise FileNotFoundError(source)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents where they are missing."""
     file_system, location = _locate(spark, folder)

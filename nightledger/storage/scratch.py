@@ -90,9 +90,12 @@ def _store(rows: DataFrame, parent: str) -> tuple[DataFrame, int]:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    """Have Spark delete each query's shuffle files when it ends, unless the session has decided."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)

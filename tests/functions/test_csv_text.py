@@ -9,9 +9,9 @@ from pyspark.sql.types import DateType, IntegerType, StringType
 
 from nightledger.functions.csv_text import (
     MISSING_MARKERS,
-    cell_count,
     cell_text,
     cell_value,
+    ends_inside_quotes,
     has_broken_quoting,
     header_names,
     split_record,
@@ -40,10 +40,14 @@ def test_exactly_the_illegal_lines_have_broken_quoting(spark):
     assert found == [cells_of(line) is None for line in ALL_SHORT_LINES]
 
 
-def test_sound_lines_are_split_and_counted_as_python_does(spark):
+def test_sound_lines_are_split_as_python_does(spark):
     sound = {line: cells for line in ALL_SHORT_LINES if (cells := cells_of(line))}
     assert apply_to(spark, read_cells, sound, "string") == [*sound.values()]
-    assert apply_to(spark, cell_count, sound, "string") == [*map(len, sound.values())]
+
+
+def test_a_line_ends_inside_quotes_if_closing_them_makes_it_legal(spark):
+    found = apply_to(spark, ends_inside_quotes, ALL_SHORT_LINES, "string")
+    assert found == [cells_of(f'{line}a"') is not None for line in ALL_SHORT_LINES]
 
 
 def test_a_huge_line_is_read_whole(spark):

@@ -1,6 +1,8 @@
 """The files here are made up for the tests, and some are damaged on purpose."""
 
+import csv
 import gzip
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from nightledger.operators.frames import small_frame
-from nightledger.sources import wrapped_lines
 from nightledger.sources.csv_lines import CsvLines
 from nightledger.sources.deliveries import CsvArchive, CsvFolder, CsvManifest
 from nightledger.sources.text_files import write_named_files
@@ -28,17 +29,18 @@ def rejects(delivery) -> list[tuple]:
 
 def test_each_file_is_read_by_its_own_header_in_the_order_of_the_names(spark, tmp_path):
     (tmp_path / "1.csv").write_text('\N{BYTE ORDER MARK}id,note\r\n1,"a, ""b"""\r\n\r\n2.0,NA\r\n')
-    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b'note,extra,id\n x ,,3\nshort\n"cut\n,,,\n'))
-    (tmp_path / "3.csv").write_text("id\nfour")
+    packed = gzip.compress(b'note,extra,id\n x ,new,3\nshort\n"cut\n,,,\n')
+    (tmp_path / "2.csv.gz").write_bytes(packed)
+    (tmp_path / "3.csv").write_text("id\rfour")
 
     delivery = CsvFolder(spark, str(tmp_path)).read(SCHEMA)
 
     assert in_order(delivery) == [
-        ("1.csv", 1, 'a, "b"'),
-        ("1.csv", 2, None),
-        ("2.csv.gz", 3, " x "),
-        ("2.csv.gz", None, "short"),
-        ("3.csv", None, None),
+        ("1.csv", 1, 'a, "b"', None),
+        ("1.csv", 2, None, None),
+        ("2.csv.gz", 3, " x ", "new"),
+        ("2.csv.gz", None, "short", None),
+        ("3.csv", None, None, None),
     ]
     assert rejects(delivery) == [
         ("2.csv.gz", "broken quoting", '"cut'),
@@ -84,31 +86,76 @@ def test_a_missing_file_is_reported_by_a_check_and_fails_a_load(spark, tmp_path)
         source.read(SCHEMA)
 
 
-def test_a_manifest_selects_files_and_must_be_complete(spark, tmp_path):
-    (tmp_path / "listed.csv").write_text("id\n1\n")
-    (tmp_path / "other.csv").write_text("id\n2\n3,4\n")
+def manifest(spark, folder, *names: str) -> CsvManifest:
+    return CsvManifest(str(folder), small_frame(spark, zip(names), "source_file string"))
 
-    def manifest(*names: str) -> CsvManifest:
-        return CsvManifest(str(tmp_path), small_frame(spark, zip(names), "source_file string"))
 
-    delivery = manifest("listed.csv", "listed.csv").read(SCHEMA)
-    assert (in_order(delivery), rejects(delivery)) == ([("listed.csv", 1, None)], [])
+def test_a_manifest_selects_files_and_must_be_complete(spark, tmp_path):
+    (tmp_path / "listed.csv").write_text('id,note\n1,"a\nb"\n')
+    (tmp_path / "other.csv").write_text("id\n2\n3,4\n")
+    delivery = manifest(spark, tmp_path, "listed.csv", "listed.csv").read(SCHEMA)
+    assert (in_order(delivery), rejects(delivery)) == ([("listed.csv", 1, "a\nb")], [])
     with pytest.raises(FileNotFoundError, match="lost.csv"):
-        manifest("listed.csv", "lost.csv").read(SCHEMA)
+        manifest(spark, tmp_path, "listed.csv", "lost.csv").read(SCHEMA)
+
+
+def test_empty_and_hidden_files_exist_and_a_hidden_one_fails_a_load_by_name(spark, tmp_path):
+    contents = {"_a.csv": "id\n1\n", "b.csv": "id\n2\n", "empty.csv": ""}
+    for name, content in (contents | {"_SUCCESS": "", ".b.csv.tmp": "x"}).items():
+        (tmp_path / name).write_text(content)
+    folder, names = str(tmp_path), list(contents)
+    whole, named = CsvFolder(spark, folder), CsvFolder(spark, folder, names)
+    for source in (whole, named, manifest(spark, folder, *names)):
+        assert_same_rows(source.availability(), [(name, True) for name in names])
+        with pytest.raises(OSError, match="rename _a.csv in"):
+            source.read(SCHEMA)
+
+
+def test_a_cell_may_have_any_number_of_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100000"})
+    notes = ["\n".join(f'{n},"x"' for n in range(lines)) for lines in (5_000, 70_000)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([SCHEMA.names, *enumerate(notes)])
+    delivery = CsvFolder(spark, str(tmp_path)).read(SCHEMA)
+    assert in_order(delivery) == [("a.csv", *row) for row in enumerate(notes)]
+    assert rejects(delivery) == []
 
 
-def test_quoted_line_breaks_are_joined_but_a_stray_quote_swallows_nothing(
-    spark, tmp_path, monkeypatch, as_if_huge
-):
-    monkeypatch.setattr(wrapped_lines, "MAX_RECORD_LINES", 4)
-    (tmp_path / "a.csv").write_text('id,note\n1,"x\n\n""y"",\nz"\n2,plain\n3,"\n"\n4,"cut\n5,\n')
-    (tmp_path / "b.csv").write_text('id,note\n6,5" tall\n7,\n8,\n9,\n10,6" tall\n')
+def test_a_stray_quote_costs_its_own_line_alone(spark, tmp_path):
+    clean = "".join(f"{n},plain\n" for n in range(500))
+    (tmp_path / "a.csv").write_text(f'id,note\n1,5" tall\n{clean}500,"two\nlines"\n501,last\n')
+    delivery = CsvFolder(spark, str(tmp_path)).read(SCHEMA)
+    assert [row[1] for row in in_order(delivery)] == list(range(502))
+    assert rejects(delivery) == [("a.csv", "broken quoting", '1,5" tall')]
 
-    delivery = CsvFolder(spark, str(tmp_path), multiline=True).read(SCHEMA)
 
-    notes = {1: 'x\n\n"y",\nz', 2: "plain", 3: "\n", 5: None, 7: None, 8: None, 9: None}
+def test_a_line_that_is_cut_inside_quotes_swallows_nothing(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,"cut\n2,\n3,"x\n\n""y"",\nz"\n4,"cut\n5,\n')
+    (tmp_path / "b.csv").write_text('id,note\n6,"cut\n7,\n8,"whole"\n9,6" tall\n')
+    delivery = CsvFolder(spark, str(tmp_path)).read(SCHEMA)
+    notes = {2: None, 3: 'x\n\n"y",\nz', 5: None, 7: None, 8: "whole"}
     assert [row[1:] for row in in_order(delivery)] == list(notes.items())
-    assert [line for *_, line in rejects(delivery)] == ['4,"cut', '6,5" tall', '10,6" tall']
+    assert [line for *_, line in rejects(delivery)] == ['1,"cut', '4,"cut', '6,"cut', '9,6" tall']
+
+
+def test_any_mix_of_quotes_commas_and_line_breaks_comes_back(spark, tmp_path, settings, as_if_huge):
+    settings({"spark.sql.files.maxPartitionBytes": "5000"})
+    random = Random(1)
+    notes = ["".join(random.choices('a,"\n\n\r', k=random.randint(1, 5))) for _ in range(3000)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([SCHEMA.names, *enumerate(notes)])
+    delivery = CsvFolder(spark, str(tmp_path)).read(SCHEMA)
+    assert in_order(delivery) == [("a.csv", *row) for row in enumerate(notes)]
+
+
+def test_unknown_columns_are_kept_under_names_that_clash_with_nothing(spark, tmp_path):
+    header = "id,Device,ID,band,a.b c,,row_seq,_batch_id"
+    (tmp_path / "a.csv").write_text(f"{header}\n1,a,b,c,d,e,f,NA\n")
+    rows = CsvFolder(spark, str(tmp_path)).read(SCHEMA, taken=["band"]).rows
+    others = rows.drop("row_seq", "_source_file", *SCHEMA.names).first().asDict()
+    assert others.pop("Device") == "a"
+    assert set(others.values()) == {*"bcdef", None}
+    assert all(name.startswith("x_") and name.isidentifier() for name in others)
 
 
 def test_archived_lines_come_back_from_files_as_they_were(spark, tmp_path, as_if_huge):

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from nightledger.storage import scratch
 from nightledger.storage.scratch import (
     SHARED_FOLDER_SETTING,
+    in_stored_steps,
+    materialize,
     materialize_counted,
     scratch_folder,
     scratch_scope,
@@ -31,6 +33,18 @@ def test_a_scope_removes_its_own_folders_and_no_others_even_after_an_error(spark
     assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
 
 
+def test_an_operator_of_stored_steps_leaves_only_its_result(spark):
+    @in_stored_steps
+    def doubled(rows):
+        return materialize(materialize(rows).union(rows))
+
+    shared, settings = Path(shared_root(spark)), spark.conf.getAll
+    before = set(shared.iterdir())
+    assert doubled(spark.range(3)).count() == 6
+    assert [path.name.partition("-")[0] for path in set(shared.iterdir()) - before] == ["doubled"]
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
