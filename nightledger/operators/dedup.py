@@ -31,17 +31,6 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def keep_last_if(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], condition: Column
-) -> DataFrame:
-    """The rows of ``keep_last`` that meet a condition.
-
-    Rows that do not meet it still compete, but only their key and order are sorted and shuffled.
-    """
-    rivals = rows.select(*keys, *order, F.when(condition, F.struct("*")).alias("_row"))
-    return keep_last(rivals, keys, order).where(F.isnotnull("_row")).select("_row.*")
-
-
 def superseded_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that ``keep_last`` drops, each with the kept row in the struct ``survivor``.
 

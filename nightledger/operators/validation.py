@@ -14,6 +14,9 @@ FLAG = "_is_quarantined"
 REASON = "_quarantine_reason"
 REASON_SEPARATOR = "; "
 
+# Rules become part of a query's plan, so long lists of them are applied in several passes.
+RULES_PER_PASS = 100
+
 
 @dataclass(frozen=True)
 class Rule(ABC):

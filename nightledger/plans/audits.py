@@ -12,6 +12,7 @@ from nightledger.operators.frames import union_by_name
 from nightledger.operators.validation import FLAG, breaks_any
 from nightledger.plans.dataset import BATCH_ID, INGESTED_AT, Dataset
 from nightledger.sources.deliveries import ROW_SEQ, SOURCE_FILE
+from nightledger.storage.scratch import materialize
 
 
 def stamp_consistency(bronze: DataFrame) -> DataFrame:
@@ -47,6 +48,17 @@ def batch_accounts(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def faulty_batches(bronze: DataFrame, dataset: Dataset, percent: int = 150) -> DataFrame:
+    """The ids of the batches whose share of failing rows is over ``percent`` of the table's."""
+    counts = (count.cast("decimal(15, 0)") for count in (F.count("*"), F.count_if(FLAG)))
+    counted = _with_flag(bronze, dataset).groupBy(BATCH_ID).agg(*counts)
+    batches = materialize(counted.toDF(BATCH_ID, "rows_in", "failing"))
+    all_rows, all_failing = (batches.agg(F.sum(name)).scalar() for name in ("rows_in", "failing"))
+    # Multiplied out in whole numbers, so that a batch exactly at the limit stays.
+    is_over = F.col("failing") * all_rows * 100 > all_failing * F.col("rows_in") * percent
+    return batches.where(is_over).select(BATCH_ID)
+
+
 def superseded_audit(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """List the rows that deduplication drops.
 

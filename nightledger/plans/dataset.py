@@ -14,6 +14,9 @@ from nightledger.sources.deliveries import ROW_SEQ, SOURCE_FILE
 INGESTED_AT = "_ingested_at"
 BATCH_ID = "_batch_id"
 
+# Which delivery a row came with: 0 for the first load, then as numbered when it was merged.
+DELIVERY = "_delivery"
+
 STAMPS = (
     StructField(INGESTED_AT, TimestampType()),
     StructField(SOURCE_FILE, StringType()),

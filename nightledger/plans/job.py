@@ -1,22 +1,23 @@
 """The job that takes deliveries through bronze and silver to gold."""
 
 import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.frames import small_frame
+from nightledger.plans.bronze_store import BronzeStore
 from nightledger.plans.concurrency import run_together
-from nightledger.plans.dataset import Dataset
-from nightledger.plans.layers import to_bronze
+from nightledger.plans.dataset import BATCH_ID, Dataset
 from nightledger.plans.run_record import RunSummary, load_summaries, recorded_run
 from nightledger.plans.silver_store import SilverStore
 from nightledger.plans.workspace import Workspace
 from nightledger.runs.records import LAYERS
 from nightledger.sources.deliveries import Source
-from nightledger.storage import files
-from nightledger.storage.tables import is_complete, read_csv, read_parquet, write_csv, write_parquet
+from nightledger.storage.scratch import materialize, scratch_folder
+from nightledger.storage.tables import read_csv, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,8 @@ class LayeredJob:
     """One dataset's layers in one workspace.
 
     Every layer reads what the layer before it has stored and replaces its own outputs. So a run
-    can be repeated, and a failed one can be resumed at the layer where it stopped.
+    can be repeated, and a failed one can be resumed at the layer where it stopped. Silver is built
+    from all stored deliveries, and rows that were released from quarantine stay released.
 
     ``given_bronze`` is the path of a bronze table that another job keeps. It is only ever read,
     and the job then has no bronze layer of its own.
@@ -46,6 +48,7 @@ class LayeredJob:
         self.dataset = dataset
         self.workspace = workspace
         self.given_bronze = given_bronze
+        self.deliveries = BronzeStore(spark, dataset, workspace, given_bronze)
         self.store = SilverStore(spark, dataset, workspace)
 
     def run(
@@ -63,12 +66,12 @@ class LayeredJob:
         if source is None and (dry_run or "bronze" in chosen):
             raise ValueError("the bronze layer and dry runs need a source")
 
-        steps = {
-            "bronze": partial(self._load_bronze, source, self.workspace),
-            "silver": self._build_silver,
-            "gold": self._publish_gold,
-        }
         with recorded_run(self.spark, self.workspace, source and source.label) as run:
+            steps = {
+                "bronze": partial(self._load_bronze, source, 0),
+                "silver": partial(self._build_silver, run.summary),
+                "gold": self._publish_gold,
+            }
             if dry_run:
                 self._check(source)
                 run.end("dry_run")
@@ -78,38 +81,64 @@ class LayeredJob:
         return run.summary
 
     def merge(self, bronze: DataFrame, delivery: int, label: str) -> RunSummary:
-        """Upsert a later delivery's bronze rows into silver and quarantine, and publish gold again.
+        """Store a later delivery's bronze rows, upsert them into silver and publish gold again.
 
         Number deliveries from 1 in the order in which they were made; see ``SilverStore.merge``.
         """
+        return self._merge(lambda: _loaded(self.deliveries.keep(bronze, delivery)), delivery, label)
+
+    def merge_source(self, source: Source, delivery: int) -> RunSummary:
+        """Load a later delivery from a source, and ``merge`` it."""
+        return self._merge(partial(self._load_bronze, source, delivery), delivery, source.label)
+
+    def catch_up(self, label: str) -> RunSummary:
+        """Fold what a stream has loaded into silver, publish gold and record all layers' sizes."""
+
+        def fold() -> dict[str, int]:
+            self.store.fold()
+            return {"rows_in": _rows_loaded(run.summary)} | self.store.sizes()
+
         with recorded_run(self.spark, self.workspace, label) as run:
-            run.layer("silver", partial(self._merge_silver, bronze, delivery))
+            run.layer("bronze", lambda: _loaded(self.deliveries.all_rows().count()))
+            run.layer("silver", fold)
             run.layer("gold", self._publish_gold)
         return run.summary
 
-    def merge_source(self, source: Source, delivery: int) -> RunSummary:
-        """Load a later delivery into a bronze folder of its own, and ``merge`` it from there."""
-        own = self.workspace.for_delivery(delivery)
-        with recorded_run(self.spark, self.workspace, source.label) as run:
-            run.layer("bronze", partial(self._load_bronze, source, own))
-            bronze = read_parquet(self.spark, own.bronze, self.dataset.bronze_schema)
-            run.layer("silver", partial(self._merge_silver, bronze, delivery))
+    def roll_back(self, batch_ids: Sequence[str] | DataFrame) -> DataFrame:
+        """Withdraw batches from all layers, as if they had never been loaded.
+
+        Their rows move to the workspace's ``withdrawn``, and the rows that they had replaced come
+        back. If it stops midway, all layers stay readable; call it again to finish. Returns the
+        rows that were taken out of silver and quarantine.
+        """
+        if not isinstance(batch_ids, DataFrame):
+            batch_ids = small_frame(self.spark, zip(batch_ids), f"{BATCH_ID} string")
+        batch_ids = materialize(batch_ids.select(BATCH_ID))
+        report = scratch_folder(self.spark, "rollback")
+
+        def from_bronze() -> dict[str, int]:
+            withdrawn = self.deliveries.withdraw(batch_ids)
+            log.info("Moved %d rows to %s", withdrawn, self.workspace.withdrawn)
+            remaining = self.deliveries.all_rows().count()
+            return {"rows_in": remaining + withdrawn, "rows_out": remaining}
+
+        def from_silver() -> dict[str, int]:
+            write_parquet(self.store.withdraw(batch_ids, self.deliveries.all_rows()), report)
+            return {"rows_in": _rows_loaded(run.summary)} | self.store.sizes()
+
+        with recorded_run(self.spark, self.workspace, "rollback") as run:
+            run.layer("bronze", from_bronze)
+            run.layer("silver", from_silver)
             run.layer("gold", self._publish_gold)
-        return run.summary
+        return self.spark.read.parquet(report)
 
     def publish(self, name: str, silver: DataFrame) -> int:
         """Replace one gold table with its analysis of the given valid rows; return its size."""
         return write_csv(self.dataset.gold[name].build(silver), self.workspace.gold_table(name))
 
     def bronze(self) -> DataFrame:
-        """The stored bronze rows."""
-        path = self.given_bronze or self.workspace.bronze
-        if files.exists(self.spark, path):
-            rows = read_parquet(self.spark, path, self.dataset.bronze_schema)
-            # A write that was cut short leaves a folder without data files.
-            if is_complete(self.spark, path) or rows.inputFiles():
-                return rows.select(self.dataset.bronze_schema.names)
-        raise FileNotFoundError(f"no bronze layer is stored in {path}")
+        """The stored bronze rows, without those of later deliveries."""
+        return self.deliveries.rows()
 
     def gold(self, name: str) -> DataFrame:
         """A published gold table, read back from its files."""
@@ -137,37 +166,60 @@ class LayeredJob:
         requested = write_parquet(source.availability(), report)
         missing = self.spark.read.parquet(report).where(~F.col("source_exists"))
         log.info("[Dry-run] Checked %d files of %s; see %s", requested, source.label, report)
-        for file in missing.take(_MISSING_FILES_TO_LOG):
-            log.warning("[Dry-run] %s is missing", file.source_file)
+        if some := [file.source_file for file in missing.take(_MISSING_FILES_TO_LOG)]:
+            log.warning("[Dry-run] %d are missing, such as %s", missing.count(), ", ".join(some))
         for name in ("bronze", "silver", "quarantine", "gold"):
             log.info("[Dry-run] Would write %s to %s", name, getattr(self.workspace, name))
 
-    def _load_bronze(self, source: Source, target: Workspace) -> dict[str, int]:
+    def _load_bronze(self, source: Source, delivery: int) -> dict[str, int]:
         log.info("Reading %s", source.label)
-        rows, rejects = source.read(self.dataset.schema)
-        bronze = to_bronze(rows, self.dataset)
-        writes = {"rows": partial(write_parquet, bronze, target.bronze)}
-        if rejects is not None:
-            writes["rejects"] = partial(write_parquet, rejects, target.rejects)
-        written = run_together(self.spark, writes)
-        if written.get("rejects"):
-            log.warning("Set %d unreadable lines aside in %s", written["rejects"], target.rejects)
-        return {"rows_in": written["rows"], "rows_out": written["rows"]}
-
-    def _build_silver(self) -> dict[str, int]:
-        bronze = self.bronze()
-        actions = {"rows_in": bronze.count, "sizes": partial(self.store.rebuild, bronze)}
+        delivered = source.read(self.dataset.schema, taken=self.dataset.derived)
+        rows, rejects = self.deliveries.load(delivered, delivery)
+        if rejects:
+            log.warning("Set %d unreadable lines aside", rejects)
+        return _loaded(rows)
+
+    def _build_silver(self, so_far: RunSummary) -> dict[str, int]:
+        bronze, later = self.deliveries.all_rows(), self.deliveries.later_deliveries()
+        if lost := sorted(self.store.merged_deliveries().difference(later)):
+            raise FileNotFoundError(f"a rebuild would lose deliveries {lost}: no bronze is stored")
+        # A first load in this very run has counted its rows while writing them.
+        is_counted = "bronze" in so_far.layers and not later
+        actions = {
+            "rows_in": partial(_rows_loaded, so_far) if is_counted else bronze.count,
+            "sizes": partial(self.store.rebuild, bronze),
+        }
         rows_in, sizes = run_together(self.spark, actions).values()
+        if self.store.repeat_releases():
+            sizes = self.store.sizes()
         log.info("Dropped %d superseded rows", rows_in - sum(sizes.values()))
         log.info("Put %d rows in quarantine", sizes["rows_quarantined"])
         return {"rows_in": rows_in} | sizes
 
-    def _merge_silver(self, bronze: DataFrame, delivery: int) -> dict[str, int]:
-        self.store.merge(bronze, delivery)
-        return {"rows_in": bronze.count()} | self.store.sizes()
+    def _merge(self, load: Callable[[], dict[str, int]], delivery: int, label: str) -> RunSummary:
+        if delivery < 1:
+            raise ValueError("later deliveries are numbered from 1")
+
+        def upsert() -> dict[str, int]:
+            self.store.merge(self.deliveries.rows(delivery), delivery)
+            return {"rows_in": _rows_loaded(run.summary)} | self.store.sizes()
+
+        with recorded_run(self.spark, self.workspace, label) as run:
+            run.layer("bronze", load)
+            run.layer("silver", upsert)
+            run.layer("gold", self._publish_gold)
+        return run.summary
 
     def _publish_gold(self) -> dict[str, int]:
         silver = self.store.silver()
         return run_together(
             self.spark, {name: partial(self.publish, name, silver) for name in self.dataset.gold}
         )
+
+
+def _loaded(rows: int) -> dict[str, int]:
+    return {"rows_in": rows, "rows_out": rows}
+
+
+def _rows_loaded(summary: RunSummary) -> int:
+    return summary.layers["bronze"]["rows_out"]

@@ -1,15 +1,17 @@
 """The transformations between the layers. They are lazy and touch no file."""
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.dedup import keep_last, keep_last_if
+from nightledger.operators.dedup import keep_last
 from nightledger.operators.enrichment import enrich
-from nightledger.operators.validation import breaks_any, flag_rows, valid_rows
+from nightledger.operators.validation import flag_rows, valid_rows
 from nightledger.plans.dataset import BATCH_ID, INGESTED_AT, Dataset
+from nightledger.sources.deliveries import ROW_SEQ
 
 
 def to_bronze(
@@ -20,16 +22,19 @@ def to_bronze(
 ) -> DataFrame:
     """Stamp delivered rows with one time and one batch id, by default now and a new UUID.
 
-    The stamps are constants of the plan, so a task that is run again writes the same ones.
+    The stamps are constants of the plan, so a task that is run again writes the same ones. Columns
+    that the dataset does not know come last.
     """
     stamps = {
         INGESTED_AT: F.lit(ingested_at or datetime.now(UTC)),
         BATCH_ID: F.lit(batch_id or str(uuid.uuid4())),
     }
-    return delivered.withColumns(stamps).select(dataset.bronze_schema.names)
+    known = dataset.bronze_schema.names
+    others = [name for name in delivered.columns if name not in (*known, ROW_SEQ)]
+    return delivered.withColumns(stamps).select(*known, *others)
 
 
-def refine(bronze: DataFrame, dataset: Dataset) -> DataFrame:
+def refine(bronze: DataFrame, dataset: Dataset, recency: Sequence[str] = ()) -> DataFrame:
     """Validate, keep the latest row of each key and derive columns; failing rows stay, flagged.
 
     The latest row wins whether it is valid or not: a bad correction must not leave the answer
@@ -37,7 +42,7 @@ def refine(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """
     return (
         bronze.transform(flag_rows, dataset.rules)
-        .transform(keep_last, dataset.keys, dataset.recency)
+        .transform(keep_last, dataset.keys, recency or dataset.recency)
         .transform(enrich, dataset.derived)
     )
 
@@ -47,15 +52,6 @@ def to_silver(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     return valid_rows(refine(bronze, dataset))
 
 
-def to_quarantine(bronze: DataFrame, dataset: Dataset) -> DataFrame:
-    """The failing rows of ``refine``, without shuffling the answers of all the others."""
-    return (
-        bronze.transform(keep_last_if, dataset.keys, dataset.recency, breaks_any(dataset.rules))
-        .transform(flag_rows, dataset.rules)
-        .transform(enrich, dataset.derived)
-    )
-
-
 def to_gold(silver: DataFrame, dataset: Dataset) -> dict[str, DataFrame]:
     """Every gold table of the dataset, by name."""
     return {name: table.build(silver) for name, table in dataset.gold.items()}

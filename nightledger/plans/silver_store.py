@@ -1,53 +1,62 @@
 """The stored silver and quarantine tables, which together hold one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightledger.operators import joins
 from nightledger.operators.dedup import keep_last
 from nightledger.operators.frames import small_frame, union_by_name
+from nightledger.operators.joins import sifted, sifted_out, with_keys_in, without_keys_in
 from nightledger.operators.validation import (
     FLAG,
+    REASON,
+    RULES_PER_PASS,
     Rule,
     broken_count,
+    flag_rows,
     mark_valid,
     quarantined_rows,
     valid_rows,
 )
 from nightledger.plans.concurrency import run_together
-from nightledger.plans.dataset import Dataset
-from nightledger.plans.layers import refine, to_quarantine, to_silver
+from nightledger.plans.dataset import BATCH_ID, DELIVERY, Dataset
+from nightledger.plans.layers import refine
 from nightledger.plans.workspace import Workspace
 from nightledger.sources.deliveries import ROW_SEQ
 from nightledger.storage import files
 from nightledger.storage.increments import IncrementalTable, Manifest
-from nightledger.storage.tables import nan_to_null, write_parquet
+from nightledger.storage.scratch import materialize, materialize_counted, scratch_scope
+from nightledger.storage.switch import FileSwitch, Replacement
+from nightledger.storage.tables import nan_to_null, write_parquet, write_split
 
-# Which delivery a row came with: 0 for the full build, then as numbered by ``merge``.
-DELIVERY = "_delivery"
+_FILE = "_file"
 
 
 class SilverStore:
-    """Silver and quarantine of one workspace.
+    """Silver and quarantine of one workspace, as plain Parquet folders that any tool can read.
 
-    A full build writes both as plain Parquet folders. Later changes are stored as increments in
-    the silver folder's ``_upserts``, which the next full build replaces with everything else.
-    One increment carries the changes of both tables, so a key moves between them in one step and
-    is never in both or neither. After a merge, read through this class or make a ``snapshot``.
+    A change is first stored as an increment in the silver folder's ``_upserts``. One increment
+    carries the changes of both tables, so a key moves between them in one step. It is then folded
+    in: the files that hold its keys are written again, and switched for the old ones. Only streams
+    leave increments waiting; this class reads them along with the folders.
     """
 
     def __init__(self, spark: SparkSession, dataset: Dataset, workspace: Workspace) -> None:
         self._spark = spark
         self._dataset = dataset
         self._workspace = workspace
-        self._upserts = IncrementalTable(spark, f"{workspace.silver}/_upserts", self._winners)
+        self._folders = {False: workspace.silver, True: workspace.quarantine}
+        self._switch = FileSwitch(spark, workspace.changes)
+        self._upserts = self._upserts_in(workspace.silver)
+        self._released = IncrementalTable(spark, f"{workspace.changes}/released", _distinct)
 
     def exists(self) -> bool:
         """Whether the tables are stored, and their last full build has finished."""
+        self._switch.finish()
         return self._upserts.manifest() is not None
 
     def create(self) -> None:
@@ -57,33 +66,86 @@ class SilverStore:
 
     def rebuild(self, bronze: DataFrame) -> dict[str, int]:
         """Replace both tables with what the bronze rows give, and return their ``sizes``."""
-        return self._replace(to_silver(bronze, self._dataset), to_quarantine(bronze, self._dataset))
+        refined = self._refine(bronze)
+
+        def write_quarantine(failing: DataFrame) -> int:
+            explained = flag_rows(failing, self._dataset.rules).select(refined.columns)
+            return write_parquet(explained, self._workspace.quarantine)
+
+        # Until both folders are written, a reader would find keys in both or in neither.
+        if self.exists():
+            self._upserts.withdraw()
+        sizes = write_split(refined.drop(REASON), FLAG, self._workspace.silver, write_quarantine)
+        self._upserts.create(refined.schema)
+        return dict(zip(("rows_valid", "rows_quarantined"), sizes))
 
     def merge(self, bronze: DataFrame, delivery: int) -> None:
         """Upsert bronze rows, with the outcome of a full build from old and new rows together.
 
-        Only the new rows are read and written. They may lack or add columns. Where recency cannot
-        decide, the higher delivery number wins; merging a delivery again changes nothing.
+        They may lack or add columns. Where recency cannot decide, the higher delivery number wins;
+        merging a delivery again changes nothing.
         """
+        self.defer(bronze.withColumn(DELIVERY, F.lit(delivery)))
+        self.fold()
+
+    def defer(self, bronze: DataFrame) -> None:
+        """Upsert bronze rows at their own cost alone. The folders show them after ``fold``."""
         self._require_manifest()
-        refined = refine(union_by_name(self._no_bronze_rows(), nan_to_null(bronze)), self._dataset)
-        self._upserts.add(refined.withColumn(DELIVERY, F.lit(delivery)))
+        self._upserts.add(self._refine(union_by_name(self._no_bronze_rows(), nan_to_null(bronze))))
+
+    def waiting_share(self) -> float:
+        """The rows that wait to be folded in, as a share of all stored rows."""
+        manifest = self._require_manifest()
+        waiting, folded = manifest.row_count, self._folded(manifest.schema).count()
+        return waiting / max(waiting + folded, 1)
+
+    def fold(self) -> None:
+        """Bring the folders up to date with the waiting increments, if there are any."""
+        if self._require_manifest().parts:
+            changes = _with_delivery(self._upserts.increments())
+            self._rewrite(changes, lambda rivals: self._winners(union_by_name(rivals, changes)))
 
     def release(self, rules: Sequence[Rule]) -> DataFrame:
-        """Move the quarantined rows that meet other rules to silver.
+        """Move the quarantined rows that meet other rules to silver, and remember which they are.
 
         Returns all rows that were in quarantine, with the number of ``broken_rules``.
         """
-        checked = self.quarantine().withColumn("broken_rules", broken_count(rules))
-        passed = checked.where(F.col("broken_rules") == 0).drop("broken_rules")
-        self._upserts.add(mark_valid(passed))
+        broken = F.col("broken_rules")
+        checked = self.quarantine().withColumn("broken_rules", F.lit(0))
+        for some in list(batched(rules, RULES_PER_PASS)) or [()]:
+            checked = materialize(checked.withColumn("broken_rules", broken + broken_count(some)))
+        passed = checked.where(broken == 0).drop("broken_rules")
+        self._released.add(passed.select(self._identity))
+        self._admit(passed)
         return checked
 
+    def repeat_releases(self) -> bool:
+        """Release again the rows that a rebuild has put back; False if none was ever released."""
+        released = self._released.increments()
+        if released is not None:
+            self._admit(with_keys_in(self.quarantine(), released, self._identity))
+        return released is not None
+
+    def withdraw(self, batch_ids: DataFrame, remaining_bronze: DataFrame) -> DataFrame:
+        """Put each key's latest remaining row in the place of a stored row of the given batches.
+
+        Returns the rows that were taken out.
+        """
+        self.fold()
+        keys = self._dataset.keys
+        gone, row_count = materialize_counted(self.rows().join(batch_ids, BATCH_ID, "left_semi"))
+        if row_count:
+            latest = self._refine(sifted(remaining_bronze, gone, keys))
+            back = with_keys_in(_with_delivery(latest), gone, keys)
+            self._rewrite(gone, lambda rows: union_by_name(without_keys_in(rows, gone, keys), back))
+            self.repeat_releases()
+        return gone
+
     def snapshot(self, workspace: Workspace) -> "SilverStore":
-        """Write the current tables to a new workspace as plain folders, without increments."""
+        """Copy the current tables to a new workspace."""
         rows, copy = self.rows(), SilverStore(self._spark, self._dataset, workspace)
         copy._claim_folders()
-        copy._replace(valid_rows(rows), quarantined_rows(rows))
+        self._write(rows, workspace.silver, workspace.quarantine)
         return copy
 
     def silver(self) -> DataFrame:
@@ -101,58 +163,121 @@ class SilverStore:
         )
         return counts.first().asDict()
 
+    def merged_deliveries(self) -> set[int]:
+        """The numbers of the later deliveries that have rows in the tables."""
+        if not self.exists() or DELIVERY not in self._require_manifest().schema.names:
+            return set()
+        return {row[DELIVERY] for row in self.rows().select(DELIVERY).distinct().collect()} - {0}
+
     def rows(self) -> DataFrame:
         """The current row of every key, with the quarantine columns and ``_delivery``."""
         manifest = self._require_manifest()
-        built = self._full_build(manifest.schema)
-        if manifest.row_count == 0:
-            return built
-        upserts = self._upserts.increments()
-        if manifest.row_count > joins.BROADCAST_ROW_LIMIT:
-            return self._winners(union_by_name(built, upserts))
-        # Few keys have changed, so the rest of the build passes through without a shuffle.
-        keys, changed = self._dataset.keys, F.broadcast(upserts.select(*self._dataset.keys))
-        contested = union_by_name(joins.with_keys_in(built, changed, keys), upserts)
-        return union_by_name(joins.without_keys_in(built, changed, keys), self._winners(contested))
+        folded = self._folded(manifest.schema).drop(_FILE)
+        if not manifest.row_count:
+            return folded
+        changes, keys = _with_delivery(self._upserts.increments()), self._dataset.keys
+        winners = self._winners(union_by_name(sifted(folded, changes, keys), changes))
+        return union_by_name(sifted_out(folded, changes, keys), winners)
+
+    def _admit(self, quarantined: DataFrame) -> None:
+        self._upserts.add(mark_valid(quarantined).select(self._require_manifest().schema.names))
+        self.fold()
+
+    def _rewrite(self, changed: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows with changed keys, and a few more, through ``update`` and store them.
+
+        Other rows are not shuffled, and are copied only if they share a file with such a row.
+        """
+        schema, keys = self._require_manifest().schema, self._dataset.keys
+        outdated = self._files_to_rewrite(changed, schema)
+        stored = self._folded(schema, outdated).drop(_FILE)
+        staged = {flag: self._switch.staging_folder() for flag in self._folders}
+        with scratch_scope():
+            updated = materialize(update(sifted(stored, changed, keys)))
+            rows = union_by_name(sifted_out(stored, changed, keys), updated)
+            self._write(rows.select(schema.names), *staged.values())
+        self._switch.commit(
+            Replacement(self._folders[flag], outdated[flag], staged[flag]) for flag in staged
+        )
+
+    def _files_to_rewrite(self, changed: DataFrame, schema: StructType) -> dict[bool, list[str]]:
+        """Those that may hold a changed key; all if columns were added, as readers ask any file."""
+        present = {flag: self._data_files(folder) for flag, folder in self._folders.items()}
+        quarantine = self._workspace.quarantine
+        if not present[True] or self._spark.read.parquet(quarantine).columns != schema.names:
+            return present
+        rivals = sifted(self._folded(schema), changed, self._dataset.keys)
+        found = rivals.select(FLAG, _FILE).distinct().collect()
+        return {flag: [row[_FILE] for row in found if row[FLAG] == flag] for flag in present}
+
+    def _write(self, rows: DataFrame, silver: str, quarantine: str) -> None:
+        writes = {
+            "silver": partial(write_parquet, valid_rows(rows), silver),
+            "quarantine": partial(write_parquet, quarantined_rows(rows), quarantine),
+        }
+        run_together(self._spark, writes)
+        self._upserts_in(silver).create(rows.schema)
+
+    def _folded(self, schema: StructType, only: dict[bool, list[str]] | None = None) -> DataFrame:
+        """The rows of both folders, or of some of their files, with the name of their ``_file``."""
+
+        def read(flag: bool) -> DataFrame:
+            folder = self._folders[flag]
+            paths = [folder] if only is None else [f"{folder}/{name}" for name in only[flag]]
+            rows = self._spark.read.schema(schema).parquet(*(paths or [folder]))
+            located = rows.withColumn(_FILE, F.col("_metadata.file_name"))
+            return located if paths else located.limit(0)
+
+        # With constant flags, the optimizer drops the folder that a query does not need.
+        failing = read(True).withColumn(FLAG, F.lit(True))
+        return _with_delivery(failing.unionByName(mark_valid(read(False))))
+
+    def _refine(self, bronze: DataFrame) -> DataFrame:
+        return refine(bronze, self._dataset, self._recency if DELIVERY in bronze.columns else ())
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        # A released row differs from its quarantined self by the flag alone.
+        ranked = _with_delivery(versions).withColumn("_is_valid", ~F.col(FLAG))
+        winners = keep_last(ranked, self._dataset.keys, [*self._recency, "_is_valid"])
+        return winners.select(versions.columns)
+
+    @property
+    def _recency(self) -> list[str]:
+        """Load positions are comparable only within a delivery, so they come last."""
+        return sorted([*self._dataset.recency, DELIVERY], key=lambda column: column == ROW_SEQ)
+
+    @property
+    def _identity(self) -> list[str]:
+        return list(dict.fromkeys([*self._dataset.keys, *self._dataset.recency]))
+
+    def _upserts_in(self, silver: str) -> IncrementalTable:
+        return IncrementalTable(self._spark, f"{silver}/_upserts", self._winners)
+
+    def _data_files(self, folder: str) -> list[str]:
+        return [name for name in files.list_names(self._spark, folder) if name.endswith(".parquet")]
 
     def _claim_folders(self) -> None:
-        for folder in (self._workspace.silver, self._workspace.quarantine):
+        for folder in self._folders.values():
             if files.list_names(self._spark, folder):
                 raise FileExistsError(f"{folder} is not empty")
             files.make_folder(self._spark, folder)
 
-    def _replace(self, valid: DataFrame, failing: DataFrame) -> dict[str, int]:
-        # Until both folders are written, a reader would find keys in both or in neither.
-        self._upserts.withdraw()
-        writes = {
-            "rows_valid": partial(write_parquet, valid, self._workspace.silver),
-            "rows_quarantined": partial(write_parquet, failing, self._workspace.quarantine),
-        }
-        sizes = run_together(self._spark, writes)
-        self._upserts.create(failing.schema)
-        return sizes
-
     def _require_manifest(self) -> Manifest:
+        self._switch.finish()
         manifest = self._upserts.manifest()
         if manifest is None:
             raise FileNotFoundError(f"no complete silver layer is in {self._workspace.silver}")
         return manifest
 
-    def _full_build(self, schema: StructType) -> DataFrame:
-        reader = self._spark.read.schema(schema)
-        # With constant flags, the optimizer drops the folder that a query does not need.
-        failing = reader.parquet(self._workspace.quarantine).withColumn(FLAG, F.lit(True))
-        both = failing.unionByName(mark_valid(reader.parquet(self._workspace.silver)))
-        delivery = F.zeroifnull(DELIVERY) if DELIVERY in schema.names else F.lit(0)
-        return both.withColumn(DELIVERY, delivery)
-
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        # Load positions are comparable only within a delivery.
-        order = [column for column in self._dataset.recency if column != ROW_SEQ] + [DELIVERY]
-        order += [column for column in self._dataset.recency if column == ROW_SEQ]
-        # A released row differs from its quarantined self by the flag alone.
-        ranked = versions.withColumn("_is_valid", ~F.col(FLAG))
-        return keep_last(ranked, self._dataset.keys, [*order, "_is_valid"]).drop("_is_valid")
-
     def _no_bronze_rows(self) -> DataFrame:
         return small_frame(self._spark, [], self._dataset.bronze_schema)
+
+
+def _with_delivery(rows: DataFrame) -> DataFrame:
+    """Rows of the first load are stored without a delivery number."""
+    number = F.zeroifnull(DELIVERY) if DELIVERY in rows.columns else F.lit(0)
+    return rows.withColumn(DELIVERY, number)
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

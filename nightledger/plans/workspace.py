@@ -6,13 +6,15 @@ from typing import Self
 
 @dataclass(frozen=True)
 class Workspace:
-    """The folders of one installation of the job, on any file system that Spark can reach."""
+    """The folders of one installation of the job, on one file system that Spark can reach."""
 
     bronze: str
     rejects: str
     later_deliveries: str
     silver: str
     quarantine: str
+    withdrawn: str
+    changes: str
     gold: str
     logs: str
 

@@ -1,7 +1,7 @@
 """A Parquet table that takes changes without being rewritten."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,7 @@ class IncrementalTable:
     spark: SparkSession
     folder: str
     combine: Callable[[DataFrame], DataFrame]
+    writer_options: Mapping[str, int] = field(default_factory=dict)
 
     def manifest(self) -> Manifest | None:
         """What the table consists of now; None if it does not exist."""
@@ -65,6 +66,11 @@ class IncrementalTable:
         manifest = self.manifest() or Manifest()
         return self._scan(list(manifest.parts), manifest) if manifest.parts else None
 
+    def newest(self) -> DataFrame:
+        """The rows of the last increment, and of any that it has absorbed."""
+        manifest = self.manifest()
+        return self._scan([max(manifest.parts)], manifest)
+
     def read(self) -> DataFrame:
         """The table's content."""
         stored = self.increments()
@@ -85,7 +91,7 @@ class IncrementalTable:
         number = manifest.number + 1 if number is None else number
         if number <= manifest.number:
             return
-        schema = _extended(manifest.schema, rows.schema)
+        schema = extended_schema(manifest.schema, rows.schema)
         absorbed = _parts_to_absorb(manifest.parts)
         if absorbed:
             earlier = self._scan(absorbed, manifest)
@@ -93,7 +99,7 @@ class IncrementalTable:
 
         name = f"part-{number:010d}"
         parts = {part: size for part, size in manifest.parts.items() if part not in absorbed}
-        parts[name] = write_parquet(rows, f"{self.folder}/{name}")
+        parts[name] = write_parquet(rows, f"{self.folder}/{name}", **self.writer_options)
         self._commit(Manifest(number, parts, schema.jsonValue()))
 
     def obsolete_parts(self) -> list[str]:
@@ -117,13 +123,15 @@ class IncrementalTable:
         return reader.parquet(*(f"{self.folder}/{part}" for part in parts))
 
 
-def _extended(known: StructType, given: StructType) -> StructType:
+def extended_schema(known: StructType, given: StructType) -> StructType:
     """The known columns and the new ones. Parts of different types could not be read together."""
-    for name in set(known.names) & set(given.names):
-        old, new = (schema[name].dataType.simpleString() for schema in (known, given))
+    columns = {column.name.lower(): column for column in known}
+    for column in given:
+        stored = columns.setdefault(column.name.lower(), column)
+        old, new = stored.dataType.simpleString(), column.dataType.simpleString()
         if old != new:
-            raise ValueError(f"{name} is stored as {old} and cannot take {new}")
-    return StructType([*known, *(column for column in given if column.name not in known.names)])
+            raise ValueError(f"{column.name} is stored as {old} and cannot take {new}")
+    return StructType(list(columns.values()))
 
 
 def _parts_to_absorb(parts: dict[str, int]) -> list[str]:

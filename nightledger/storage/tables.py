@@ -5,6 +5,8 @@ Writers replace the target folder, create it if it is missing, and count rows wh
 """
 
 import logging
+import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,9 @@ _CSV_ROWS_PER_FILE = 500_000
 # Options for file streams. By default they skip a file that is a week older than the newest one.
 LANDING_FOLDER = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# A partition column whose folders no reader looks into, because of the dot.
+_ASIDE = ".aside"
+
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Replace NaN with null in every floating-point column."""
@@ -70,9 +75,37 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return nan_to_null(reader.csv(folder))
 
 
-def write_parquet(rows: DataFrame, folder: str) -> int:
+def write_parquet(rows: DataFrame, folder: str, **options: str | int) -> int:
     """Replace a Parquet folder with the rows and return their number."""
-    return _overwrite(rows, folder, "parquet")
+    return _overwrite(rows, folder, "parquet", **options)
+
+
+def write_split(
+    rows: DataFrame, is_aside: str, folder: str, write_aside: Callable[[DataFrame], int]
+) -> tuple[int, int]:
+    """Replace a Parquet folder with most of the rows, and hand the others to ``write_aside``.
+
+    The boolean column ``is_aside`` tells them apart and is not stored. The rows are computed once,
+    and only those set aside are read again. Returns the numbers of both kinds.
+    """
+    spark, schema = rows.sparkSession, rows.drop(is_aside).schema
+    options = {"partitionBy": _ASIDE, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    marked = rows.withColumnRenamed(is_aside, _ASIDE)
+    row_count = save_counted(marked, folder, format="parquet", mode="overwrite", **options)
+
+    holder = files.TransientFolder(spark, posixpath.dirname(folder.rstrip("/")), ".split")
+    kept, aside = (f"{holder.path}/both/{_ASIDE}={value}" for value in ("false", "true"))
+    files.move(spark, folder, f"{holder.path}/both")
+    files.make_folder(spark, aside)
+    aside_rows = spark.read.schema(schema).parquet(aside)
+    if not files.exists(spark, kept):
+        aside_rows.limit(0).write.parquet(kept)
+    files.move(spark, kept, folder)
+    aside_count = write_aside(aside_rows)
+    holder.remove()
+    files.write_text(spark, f"{folder}/_SUCCESS", "")
+    log.info("Stored %d rows in %s", row_count - aside_count, folder)
+    return row_count - aside_count, aside_count
 
 
 def write_csv(rows: DataFrame, folder: str) -> int:

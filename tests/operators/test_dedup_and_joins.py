@@ -3,7 +3,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.operators.dedup import keep_last, keep_last_if, superseded_rows
+from nightledger.operators import joins
+from nightledger.operators.dedup import keep_last, superseded_rows
 from nightledger.operators.frames import small_frame
 from nightledger.operators.joins import join_lookup, with_keys_in, without_keys_in
 from tests.compare import assert_same_rows
@@ -37,11 +38,6 @@ def test_copies_of_a_row_count_once(spark, versions):
     assert_same_rows(kept, list(survivors(versions).values()))
 
 
-def test_a_row_that_meets_the_condition_still_loses_to_a_later_one(spark, versions):
-    kept = keep_last_if(frame(spark, versions), KEYS, ORDER, F.col("id") % 2 == 0)
-    assert_same_rows(kept, [row for row in survivors(versions).values() if row[3] % 2 == 0])
-
-
 @pytest.mark.parametrize("crowded", [False, True])
 def test_superseded_rows_are_all_the_others_with_their_survivor(spark, request, versions, crowded):
     if crowded:
@@ -69,3 +65,14 @@ def test_filtering_by_keys_treats_null_as_a_key(spark):
     other = small_frame(spark, [(1,), (None,), (None,), (3,)], "key int")
     assert_same_rows(with_keys_in(rows, other, ["key"]), [(1,), (1,), (None,)])
     assert_same_rows(without_keys_in(rows, other, ["key"]), [(2,)])
+
+
+@pytest.mark.parametrize("address_bits", [1, 20])
+def test_a_sieve_passes_every_match_however_full_it_is(spark, monkeypatch, address_bits):
+    monkeypatch.setattr(joins, "_SIEVE_ADDRESS_BITS", address_bits)
+    keys = [None, *range(999)]
+    rows, other = (small_frame(spark, zip(some), "key int") for some in (keys, keys[::20]))
+    passed = {row.key for row in joins.sifted(rows, other, ["key"]).collect()}
+    assert passed >= set(keys[::20])
+    assert len(passed) < (55 if address_bits == 20 else 500)
+    assert_same_rows(joins.sifted_out(rows, other, ["key"]), list(zip(set(keys) - passed)))

@@ -7,16 +7,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from nightledger import CsvFolder, LayeredJob, Workspace
 from nightledger.datasets.sleep import SLEEP
-from nightledger.operators.validation import FLAG, REASON
+from nightledger.operators.validation import FLAG, REASON, InRange
 from nightledger.plans.run_record import RunSummary, recorded_run, store_summary
 from nightledger.runs import reports
 from nightledger.runs.summaries import read_entries
 from nightledger.sources.site_files import read_logs, read_summary_files
 from tests.compare import as_tuples, assert_same_rows
-from tests.rows import csv_text
+from tests.rows import bronze, csv_text
 
 SHEETS = [
     {"person_id": 1, "age": 99},
@@ -118,6 +119,46 @@ def test_a_failed_run_is_recorded_and_can_be_resumed_layer_by_layer(spark, job,
     assert "made-up outage" in failure.cause
 
 
+def test_a_silver_restart_keeps_merged_deliveries_and_releases(spark, job):
+    job.deliveries.keep(bronze(spark, {"age": 30}, {"age": 122}, {"age": 30}))
+    job.run(layer="silver")
+    job.merge(bronze(spark, {"age": 31}).withColumn("wearable", F.lit("Band")), 1, "later")
+    job.store.release([InRange("age", 0, 125)])
+
+    counters = job.run(layer="silver").layers["silver"]
+
+    assert counters == {"rows_in": 4, "rows_valid": 3, "rows_quarantined": 0}
+    silver = spark.read.parquet(job.workspace.silver).select("person_id", "age", "wearable")
+    assert_same_rows(silver, [(1, 31, "Band"), (2, 122, None), (3, 30, None)])
+
+    job.store.merge(bronze(spark, {"person_id": 9}), delivery=2)
+    with pytest.raises(FileNotFoundError, match=r"would lose deliveries \[2\]"):
+        job.run(layer="silver")
+
+
+def test_a_rollback_brings_replaced_rows_back_and_drops_nothing(spark, job):
+    faulty = [{"person_id": person, "age": 77, "_batch_id": "faulty"} for person in (1, 2, 7)]
+    job.deliveries.keep(bronze(spark, {"age": 30}, {"age": 200}, {"age": 50}, *faulty))
+    job.run(layer="silver")
+    workspace = job.workspace
+
+    def ages(folder: str) -> list[int]:
+        return sorted(row.age for row in spark.read.parquet(folder).collect())
+
+    for batch_ids, taken_out in [(["faulty", "FIRST"], 3), (["faulty"], 0)]:
+        assert job.roll_back(batch_ids).count() == taken_out
+        assert (ages(workspace.bronze), ages(workspace.withdrawn)) == ([30, 50, 200], [77] * 3)
+        assert (ages(workspace.silver), ages(workspace.quarantine)) == ([30, 50], [200])
+    counters = job.summaries()[1]["layers"]
+    assert counters["bronze"] == {"rows_in": 6, "rows_out": 3}
+    assert counters["silver"] == {"rows_in": 3, "rows_valid": 2, "rows_quarantined": 1}
+
+    job.roll_back(["first"])
+    assert ages(workspace.bronze) == ages(workspace.silver) == ages(workspace.quarantine) == []
+    assert len(ages(workspace.withdrawn)) == 6
+    assert job.gold("gold_lifestyle_impact").isEmpty()
+
+
 def test_a_run_can_be_seen_while_it_lasts(spark, job):
     def look_around() -> dict[str, int]:
         [entry] = job.summaries()

@@ -2,10 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger.datasets.sleep import SLEEP
-from nightledger.operators.validation import FLAG, InRange
+from nightledger.operators.validation import FLAG, REASON, InRange
 from nightledger.plans import silver_store
-from nightledger.plans.silver_store import DELIVERY, SilverStore
+from nightledger.plans.dataset import DELIVERY
+from nightledger.plans.silver_store import SilverStore
 from nightledger.plans.workspace import Workspace
+from nightledger.storage import files
 from nightledger.storage.tables import write_parquet
 from tests.compare import assert_same_rows
 from tests.rows import LOADED_AT, bronze
@@ -23,6 +25,14 @@ def people(store: SilverStore) -> dict[int, tuple]:
     }
 
 
+def assert_folders_are_current(spark, workspace: Workspace, store: SilverStore) -> None:
+    silver, quarantine = map(spark.read.parquet, (workspace.silver, workspace.quarantine))
+    assert set(quarantine.columns) - set(silver.columns) == {FLAG, REASON}
+    assert set(store.silver().columns) - set(silver.columns) <= {DELIVERY}
+    assert_same_rows(silver, store.silver().select(silver.columns))
+    assert_same_rows(quarantine, store.quarantine().select(quarantine.columns))
+
+
 @pytest.fixture
 def workspace(tmp_path) -> Workspace:
     return Workspace.under(str(tmp_path / "live"))
@@ -48,10 +58,9 @@ def update(spark):
     return rows.drop("nap_duration_mins").withColumn("wearable", F.lit("Band"))
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_a_merge_moves_people_between_the_tables_and_can_be_repeated(request, store, update, large):
-    if large:
-        request.getfixturevalue("as_if_huge")
+def test_a_merge_moves_people_between_the_tables_and_can_be_repeated(
+    spark, workspace, store, update
+):
     for _ in range(2):
         store.merge(update, delivery=1)
         assert people(store) == {
@@ -64,13 +73,47 @@ def test_a_merge_moves_people_between_the_tables_and_can_be_repeated(request, st
         }
     forms = store.silver().select(DELIVERY, "nap_duration_mins", "wearable").distinct()
     assert_same_rows(forms, [(0, 20, None), (1, None, "Band")])
+    assert_folders_are_current(spark, workspace, store)
+
+
+def test_after_a_large_merge_silver_is_read_without_a_shuffle(spark, store, capsys):
+    many = F.explode(F.sequence(F.lit(100).cast("bigint"), F.lit(260_099).cast("bigint")))
+    store.merge(bronze(spark, {}).withColumn("person_id", many), delivery=1)
+    assert store.sizes() == {"rows_valid": 260_003, "rows_quarantined": 2}
+    store.silver().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("moves_done", [None, 1, 3])
+def test_a_merge_that_stops_midway_leaves_both_tables_usable(
+    spark, workspace, store, update, moves_done
+):
+    move, done = files.move, []
+
+    def fail(*arguments):
+        if len(done) == (moves_done or 0):
+            raise OSError("made-up outage")
+        done.append(move(*arguments))
+
+    failing = (files, "move") if moves_done else (silver_store, "write_parquet")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(*failing, fail)
+        store.merge(update, delivery=1)
+    if not moves_done:
+        assert spark.read.parquet(workspace.silver).count() == 3
+    assert store.sizes() == {"rows_valid": 4, "rows_quarantined": 2}
+    store.fold()
+    assert_folders_are_current(spark, workspace, store)
 
 
-def test_a_release_moves_only_the_rows_that_pass(store):
-    checked = store.release([InRange("age", 0, 125)])
-    assert_same_rows(checked.select("person_id", "broken_rules"), [(3, 0), (4, 1)])
+def test_a_release_moves_only_the_rows_that_pass(spark, workspace, store):
+    silver_files = set(store.silver().inputFiles())
+    checked = store.release([InRange("age", 0, 125 + n) for n in range(300)])
+    assert_same_rows(checked.select("person_id", "broken_rules"), [(3, 0), (4, 75)])
     assert store.sizes() == {"rows_valid": 4, "rows_quarantined": 1}
     assert people(store)[3] == (122, "silver", 0)
+    assert_folders_are_current(spark, workspace, store)
+    assert silver_files < set(store.silver().inputFiles())
 
 
 def test_a_snapshot_is_plain_parquet_and_merges_on_as_the_original(spark, tmp_path, store, update):
