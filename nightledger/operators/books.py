@@ -1,31 +1,32 @@
 """Rules and bins that analysts keep in tables ("books") instead of code.
 
 A book is configuration: it is fetched, checked against the schema and compiled into expressions,
-so that all of its entries together cost one scan of the data.
+so that many of its entries share one scan of the data. It may have any length.
 """
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from nightledger.functions.bins import Bins
-from nightledger.functions.columns import named, record_array
-from nightledger.operators.frames import collect_at_most, small_frame
-from nightledger.operators.validation import InRange, NotNull, OneOf, Rule, breaks_any
+from nightledger.operators.frames import small_frame, union_by_name
+from nightledger.operators.validation import (
+    RULES_PER_PASS,
+    InRange,
+    NotNull,
+    OneOf,
+    Rule,
+    breaks_any,
+)
 
 log = logging.getLogger(__name__)
 
-# Every entry becomes part of the query plan.
-MAX_BOOK_ROWS = 250
-
-_TRIAL_SCHEMA = (
-    "rule_id bigint, rule_set string, is_usable boolean, failed_rows bigint, set_failed_rows bigint"
-)
-
 
 class BookRule(NamedTuple):
     """An entry of a rule book; ``rule`` is None if the entry cannot be applied."""
@@ -37,10 +38,9 @@ class BookRule(NamedTuple):
 
 def read_rule_book(book: DataFrame, schema: StructType) -> list[BookRule]:
     """Compile ``not_null`` on any column, ``range`` on numbers and ``set`` on text."""
-    entries = collect_at_most(book, MAX_BOOK_ROWS, "the rule book")
     return [
         BookRule(entry.rule_id, entry.rule_set, _compile_rule(entry, schema))
-        for entry in sorted(entries, key=lambda entry: entry.rule_id)
+        for entry in sorted(book.collect(), key=lambda entry: entry.rule_id)
     ]
 
 
@@ -64,30 +64,60 @@ def usable_rules(book: Sequence[BookRule], rule_set: str) -> list[Rule]:
 
 def try_rule_book(rows: DataFrame, book: Sequence[BookRule]) -> DataFrame:
     """How many rows each rule would flag, and how many its whole set would."""
-    if not book:
-        return small_frame(rows.sparkSession, [], _TRIAL_SCHEMA)
-    sets = sorted({entry.rule_set for entry in book})
-    checks = {f"set_{n}": breaks_any(usable_rules(book, name)) for n, name in enumerate(sets)}
-    checks |= {f"rule_{n}": ~entry.rule.holds for n, entry in enumerate(book) if entry.rule}
-    failures = rows.agg(*named({name: F.count_if(check) for name, check in checks.items()}))
-    per_rule = record_array(
-        {
-            "rule_id": F.lit(rule_id),
-            "rule_set": F.lit(rule_set),
-            "is_usable": F.lit(rule is not None),
-            "failed_rows": F.col(f"rule_{n}") if rule else F.lit(None),
-            "set_failed_rows": F.col(f"set_{sets.index(rule_set)}"),
-        }
-        for n, (rule_id, rule_set, rule) in enumerate(book)
+    sets = defaultdict(list)
+    for entry in book:
+        sets[entry.rule_set] += [entry.rule] if entry.rule else []
+    # A check is a tuple of rules that must all hold. Equal ones are counted once.
+    checks: dict[tuple[Rule, ...], int] = {(): 0}
+    of_set = {name: checks.setdefault(_strictest(sets[name]), len(checks)) for name in sets}
+    listed = [
+        (rule_id, rule_set, rule and checks.setdefault((rule,), len(checks)), of_set[rule_set])
+        for rule_id, rule_set, rule in book
+    ]
+
+    def failures(some: Sequence[tuple[Rule, ...]]) -> DataFrame:
+        counts = rows.agg(F.array(*(F.count_if(breaks_any(check)) for check in some)).alias("all"))
+        each = counts.select(F.posexplode("all").alias("check", "failed_rows"))
+        return each.withColumn("check", F.col("check") + checks[some[0]])
+
+    failed = union_by_name(*map(failures, batched(checks, RULES_PER_PASS)))
+    schema = "rule_id bigint, rule_set string, own_check int, set_check int"
+
+    def failed_rows(check: str) -> Column:
+        return F.max(F.when(F.col("check") == F.col(check), F.col("failed_rows")))
+
+    return (
+        small_frame(rows.sparkSession, listed, schema)
+        .withColumn("check", F.explode(F.array("own_check", "set_check")))
+        .join(failed, "check")
+        .groupBy("rule_id", "rule_set", F.isnotnull("own_check").alias("is_usable"))
+        .agg(
+            failed_rows("own_check").alias("failed_rows"),
+            failed_rows("set_check").alias("set_failed_rows"),
+        )
     )
-    return failures.select(F.inline(per_rule.cast(f"array<struct<{_TRIAL_SCHEMA}>>")))
+
+
+def _strictest(rules: Iterable[Rule]) -> tuple[Rule, ...]:
+    """At most one rule per column and kind, which together accept what all the given ones do."""
+    merged: dict[tuple, Rule] = {}
+    for rule in rules:
+        key = rule.column, type(rule)
+        match merged.setdefault(key, rule):
+            case InRange(column, low, high):
+                lows = [limit for limit in (low, rule.low) if limit is not None]
+                highs = [limit for limit in (high, rule.high) if limit is not None]
+                merged[key] = InRange(column, max(lows, default=None), min(highs, default=None))
+            case OneOf(column, allowed):
+                merged[key] = OneOf(column, tuple(each for each in allowed if each in rule.allowed))
+    return tuple(merged.values())
 
 
 def read_bin_book(book: DataFrame, schema: StructType) -> dict[int, Bins]:
     """The well-formed schemes on numeric columns, by id. Bins are right-closed by default."""
     numeric = {field.name for field in schema if isinstance(field.dataType, NumericType)}
     schemes = {}
-    for entry in collect_at_most(book, MAX_BOOK_ROWS, "the bin book"):
+    for entry in book.collect():
         if entry.column_name not in numeric:
             log.info("Scheme %s is unusable: %s is not numeric", entry.scheme_id, entry.column_name)
             continue

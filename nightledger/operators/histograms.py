@@ -1,18 +1,22 @@
 """Counts of bins and of text values."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.bins import Bins
 from nightledger.functions.columns import all_of, item_at
-from nightledger.operators.frames import small_frame
+from nightledger.operators.frames import small_frame, union_by_name
 from nightledger.operators.validation import Rule
 
+# Schemes become part of a query's plan, so a long list of them takes several scans.
+_SCHEMES_PER_SCAN = 50
+
 
 def bin_counts(rows: DataFrame, schemes: Mapping[int, Bins]) -> DataFrame:
-    """Count the rows in every bin of every scheme, in one scan.
+    """Count the rows in every bin of every scheme.
 
     Returns ``scheme_id``, ``bin_no``, ``label`` and ``row_count``. Empty bins are listed, and bin
     0 takes the values that are in no bin, so each scheme accounts for all rows.
@@ -27,9 +31,14 @@ def bin_counts(rows: DataFrame, schemes: Mapping[int, Bins]) -> DataFrame:
         "scheme_no int, scheme_id bigint, bin_no int, label string",
     )
     keys = ["scheme_no", "bin_no"]
-    numbers = F.array(*(bins.number for bins in schemes.values())).cast("array<int>")
-    counts = rows.select(F.posexplode(numbers).alias(*keys)).groupBy(keys).count()
-    return every_bin.join(F.broadcast(counts), keys, "left").select(
+
+    def count(some: Sequence[tuple[int, Bins]]) -> DataFrame:
+        numbers = F.array(*(bins.number for _, bins in some)).cast("array<int>")
+        counts = rows.select(F.posexplode(numbers).alias(*keys)).groupBy(keys).count()
+        return counts.withColumn("scheme_no", F.col("scheme_no") + (some[0][0] if some else 0))
+
+    scans = list(batched(enumerate(schemes.values()), _SCHEMES_PER_SCAN)) or [()]
+    return every_bin.join(union_by_name(*map(count, scans)), keys, "left").select(
         "scheme_id", "bin_no", "label", F.zeroifnull("count").alias("row_count")
     )
 

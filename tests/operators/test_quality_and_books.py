@@ -70,6 +70,21 @@ def test_empty_books_give_empty_reports(spark):
     assert bin_counts(rows, {}).isEmpty()
 
 
-def test_a_table_too_large_to_be_a_book_is_refused(spark):
-    with pytest.raises(ValueError, match="more than"):
-        books.read_bin_book(spark.range(books.MAX_BOOK_ROWS + 1), SCHEMA)
+def test_a_rule_book_of_a_thousand_rules(spark):
+    ages = [0, 150, 700, 2000]
+    entries = [(n, f"set {n % 3}", "age", "range", n / 10, n, None) for n in range(300, 1300)]
+    book = books.read_rule_book(small_frame(spark, entries, SCHEMAS["rule_book"]), SCHEMA)
+    trial = books.try_rule_book(bronze(spark, *({"age": age} for age in ages)), book)
+    expected = [
+        (n, name, True, sum(not low <= age <= high for age in ages), 3)
+        for n, name, _, _, low, high, _ in entries
+    ]
+    assert_same_rows(trial, expected)
+
+
+def test_a_bin_book_of_a_thousand_schemes(spark):
+    entries = [(n, "age", [n, n + 1], ["only"], False) for n in range(1000)]
+    schemes = books.read_bin_book(small_frame(spark, entries, SCHEMAS["bin_book"]), SCHEMA)
+    counts = as_tuples(bin_counts(bronze(spark, {"age": 7}, {"age": 999}), schemes))
+    assert len(counts) == 2000
+    assert {row for row in counts if row[1] and row[3]} == {(7, 1, "only", 1), (999, 1, "only", 1)}
