@@ -7,7 +7,11 @@ _SECONDS_PER_DAY = 86_400
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_ISO_TIME = (
+    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
+    r"[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 
 def utc_day(timestamp: Column | str) -> Column:
@@ -27,6 +31,7 @@ def parse_utc_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """An ISO 8601 time with offset and optional fraction, else null."""
-    is_iso = text.rlike(rf"\A{_DATE}[T ]{_CLOCK}(?:\.[0-9]+)?{_OFFSET}\z")
-    return F.when(is_iso, text.try_cast("timestamp_ltz"))
+    """An ISO 8601 calendar date and time with an offset, in any of its spellings, else null."""
+    spelled_out = F.regexp_replace(text, _ISO_TIME, "$1-$2-$3T$4:$5:$6.$7$8")
+    with_zeros = F.regexp_replace(spelled_out, "(?<=[:.])(?![0-9])", "00")
+    return F.when(text.rlike(_ISO_TIME), with_zeros.try_cast("timestamp_ltz"))

@@ -1,25 +1,17 @@
 """The summary files that the sites have stored.
 
 *Files* are rows of ``site_id`` and ``content``. *Entries* are their items, with ``site_id``,
-``position``, the JSON ``entry`` and its typed fields.
+``position``, their JSON text as ``entry``, and its typed fields.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.json_values import (
-    as_integer,
-    as_members,
-    as_number,
-    as_text,
-    is_object,
-    member,
-    parse_items,
-)
 from nightledger.functions.numbers import null_if_nan
 from nightledger.functions.times import parse_iso_time
 from nightledger.operators.dedup import keep_last
 from nightledger.runs.records import RUN
+from nightledger.runs.summary_json import cut_into_entries
 
 # The status of an entry whose run has not ended.
 STARTED = "started"
@@ -27,45 +19,27 @@ STARTED = "started"
 # Logs show only the start of a longer run id.
 LOGGED_ID_LENGTH = 8
 
-# A JSON array is built and parsed as one value. A site with more entries than this continues in
-# further files, told apart by ``first_position``, so that no value outgrows a task.
-ENTRIES_PER_FILE = 100_000
-
 
 def read_entries(files: DataFrame) -> DataFrame:
     """The objects in each file's JSON array; a lone object is an array of one.
 
     A file that is not JSON from its first character to its last has no entries. Fields that are
-    absent or of the wrong type are null. One task cuts a file into items; reading their fields is
-    the larger part of the work and is spread over all tasks.
+    absent or of the wrong type are null. ``layers`` maps each layer to its counters.
     """
-    first_position = F.col("first_position") if "first_position" in files.columns else 1
-    entry = F.col("entry")
-    return (
-        files.select("*", F.posexplode(parse_items(F.col("content"))).alias("place", "entry"))
-        .where(is_object(entry))
-        .repartition("site_id", "place")
-        .select(
-            "site_id",
-            (F.col("place") + first_position).alias("position"),
-            as_text(member(entry, "run_id")).alias("run_id"),
-            parse_iso_time(as_text(member(entry, "timestamp"))).alias("started_at"),
-            as_text(member(entry, "source_file")).alias("source_file"),
-            as_text(member(entry, "status")).alias("status"),
-            null_if_nan(as_number(member(entry, "elapsed_seconds"))).alias("elapsed_seconds"),
-            as_integer(member(entry, "layers.silver.rows_valid")).alias("rows_valid"),
-            entry,
-        )
+    return cut_into_entries(files).select(
+        *("site_id", "position", "run_id"),
+        parse_iso_time(F.col("timestamp")).alias("started_at"),
+        *("source_file", "status"),
+        null_if_nan("elapsed_seconds").alias("elapsed_seconds"),
+        F.col("layers")["silver"]["rows_valid"].alias("rows_valid"),
+        *("layers", "entry"),
     )
 
 
-def as_files(entries: DataFrame) -> DataFrame:
-    """Consecutively numbered entries as a JSON array per site; the inverse of ``read_entries``."""
-    place = F.col("position") - 1
-    first_position = (place - place % ENTRIES_PER_FILE + 1).alias("first_position")
-    in_order = F.sort_array(F.collect_list(F.struct("position", F.to_json("entry").alias("text"))))
-    content = F.concat(F.lit("["), F.array_join(in_order["text"], ","), F.lit("]"))
-    return entries.groupBy("site_id", first_position).agg(content.alias("content"))
+def counter_count() -> Column:
+    """The number of an entry's counters that have a value."""
+    values = F.transform(F.map_values("layers"), lambda counters: F.map_values(counters))
+    return F.size(F.array_compact(F.flatten(values)))
 
 
 def last_per_logged_id(entries: DataFrame) -> DataFrame:
@@ -80,13 +54,13 @@ def layer_counters(entries: DataFrame) -> DataFrame:
     table_name = F.translate(F.regexp_replace("metric", "(?s)^(.*?)gold_", "$1"), "_", " ")
     return (
         last_per_logged_id(entries)
-        .select(*RUN, F.explode(as_members(member("entry", "layers"))).alias("layer", "counters"))
-        .select(*RUN, "layer", F.explode(as_members(F.col("counters"))).alias("metric", "counter"))
+        .select(*RUN, F.explode("layers").alias("layer", "counters"))
+        .select(*RUN, "layer", F.explode("counters").alias("metric", "value"))
         .select(
             *RUN,
             "layer",
             "metric",
             F.when(F.col("layer") == "gold", table_name).otherwise(F.col("metric")).alias("label"),
-            as_integer(F.col("counter")).alias("value"),
+            "value",
         )
     )

@@ -8,17 +8,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import named
+from nightledger.functions.numbers import is_finite
 from nightledger.functions.times import utc_day
 from nightledger.operators.dedup import keep_last
 from nightledger.operators.frames import stack_tables
 from nightledger.operators.ordered import number_rows
 from nightledger.operators.quantiles import distribution
 from nightledger.runs.records import RUN, STATUS_PHRASES
-from nightledger.runs.summaries import as_files, read_entries
-from nightledger.storage.scratch import materialize
-from nightledger.storage.tables import write_parquet
+from nightledger.runs.summaries import read_entries
+from nightledger.sources.site_files import new_summary_path, read_summary_files, summary_paths
+from nightledger.storage import files
+from nightledger.storage.scratch import materialize, scratch_scope
+from nightledger.storage.whole_files import write_whole_files
 
-_JSON_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+_JSON_FORMAT = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+    "ignoreNullFields": "false",
+}
+
+_COUNTERS = {
+    "bronze": ("rows_in", "rows_out"),
+    "silver": ("rows_in", "rows_valid", "rows_quarantined"),
+}
 
 
 def latest_writes(writes: DataFrame) -> DataFrame:
@@ -31,14 +43,14 @@ def apply_writes(entries: DataFrame, writes: DataFrame) -> DataFrame:
 
     A write replaces the site's first entry with its run id, or else is appended. So the writes
     need not be replayed one by one: a run's last write gives its content, and a new run's first
-    write gives its place.
+    write gives its place. All other entries keep their text. The result is stored, so the files
+    that the entries were read from can be replaced.
     """
-    stored = entries.withColumn("entry", F.to_json("entry"))
-    candidates = stack_tables({"stored": stored, "written": _as_entries(writes)})
+    candidates = stack_tables({"stored": entries, "written": _as_entries(writes)})
 
-    # A run's window holds one written row and some entries of one file.
-    of_run = Window.partitionBy(RUN)
+    # A run's window holds one written row and its namesakes; an entry without a run is alone.
     is_written, position = F.col("origin") == "written", F.col("position")
+    of_run = Window.partitionBy(*RUN, F.when(F.isnull("run_id"), position))
     first_position = F.min(position).over(of_run)
     placed = candidates.withColumns(
         {
@@ -50,19 +62,39 @@ def apply_writes(entries: DataFrame, writes: DataFrame) -> DataFrame:
     final = materialize(placed.where(is_written | ~F.col("is_replaced")))
     return (
         number_rows(final, ["site_id"], ["is_appended", "place"], "position")
-        .withColumns({"position": position.cast("int"), "entry": F.parse_json("entry")})
+        .withColumn("position", position.cast("int"))
         .select(*entries.columns, "origin")
     )
 
 
-def store_updated_files(files: DataFrame, writes: DataFrame, folder: str) -> DataFrame:
-    """Replace a table of summary files with the given ones after the writes; return its entries.
+def store_entries(entries: DataFrame, folder: str) -> int:
+    """Write each site's entries, numbered from 1, as one JSON array; return the number of files.
+
+    A site's file is the one at its ``path``, where the entries have one.
+    """
+    path = F.coalesce(*(["path"] if "path" in entries.columns else []), new_summary_path())
+    lead = F.when(F.col("position") == 1, "[\n  ").otherwise(",\n  ")
+    pieces = entries.select(path, "position", F.concat(lead, "entry"))
+    return write_whole_files(pieces.toDF("path", "place", "text"), folder, ending="\n]\n")
+
+
+def update_summary_files(folder: str, writes: DataFrame) -> int:
+    """Apply writes to the sites' JSON files in a folder, and return how many files that changes.
 
-    Every site's entries become a JSON array, also where its file was a lone object or unreadable.
+    A site with writes gets one array under its file's own name, also where that was a lone object,
+    unreadable or missing. Other sites' files are not touched. Each file is replaced in one step,
+    and repeating the writes changes nothing, so an update that was cut short is simply run again.
     """
-    entries = apply_writes(read_entries(files), writes)
-    write_parquet(as_files(entries), folder)
-    return entries
+    spark = writes.sparkSession
+    files.make_folder(spark, folder)
+    with scratch_scope():
+        paths = summary_paths(spark, folder)
+        if twice := paths.groupBy("site_id").count().where("count > 1").first():
+            raise ValueError(f"site {twice.site_id} has more than one JSON file in {folder}")
+        sites = writes.select("site_id").distinct()
+        changing = read_summary_files(spark, folder).join(sites, "site_id", "left_semi")
+        entries = apply_writes(read_entries(changing), writes)
+        return store_entries(entries.join(paths, "site_id", "left"), folder)
 
 
 def daily_health(writes: DataFrame) -> DataFrame:
@@ -102,26 +134,39 @@ def gold_rows() -> Column:
 
 
 def _as_entries(writes: DataFrame) -> DataFrame:
-    """Each run's last write as an entry whose JSON is text, with the ``first_write_id``."""
+    """Each run's last write as an entry, with the ``first_write_id``."""
     content = F.struct("started_at", "source_file", "layers", "status", "elapsed_seconds")
-    layers = F.struct("layers.bronze", "layers.silver", _gold_counters().alias("gold"))
+    seconds = F.col("elapsed_seconds")
     entry = F.struct(
         "run_id",
         F.col("started_at").alias("timestamp"),
         "source_file",
-        layers.alias("layers"),
+        "layers",
         "status",
-        "elapsed_seconds",
+        F.when(is_finite(seconds), seconds).alias("elapsed_seconds"),
     )
     return (
         writes.groupBy(RUN)
         .agg(F.min("write_id").alias("first_write_id"), F.max_by(content, "write_id").alias("last"))
         .select(*RUN, "first_write_id", "last.*", "last.layers.silver.rows_valid")
+        .withColumn("layers", _finished_layers())
         .withColumn("entry", F.to_json(entry, _JSON_FORMAT))
-        .drop("layers")
     )
 
 
+def _finished_layers() -> Column:
+    """A write's layers that are not null, as a map of maps of counters."""
+
+    def counters(layer: str) -> Column:
+        names, given = _COUNTERS[layer], F.col("layers")[layer]
+        by_name = F.map_from_arrays(F.lit(list(names)), F.array(*(given[name] for name in names)))
+        return F.when(given.isNotNull(), by_name)
+
+    every = F.array(*map(counters, _COUNTERS), _gold_counters())
+    layers = F.map_from_arrays(F.lit([*_COUNTERS, "gold"]), every)
+    return F.map_filter(layers, lambda _, of_layer: of_layer.isNotNull())
+
+
 def _gold_counters() -> Column:
     """A write's gold tables as a map. Of tables with one name, the last counts."""
     tables = F.col("layers.gold")

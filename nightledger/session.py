@@ -9,8 +9,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Of two equal keys in a summary's JSON, the last counts, instead of the file being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A write that is split in two then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One run generates more classes than the default cache holds, and every micro-batch needs them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Loading the ICU tables holds up the first lower() of every JVM for seconds.

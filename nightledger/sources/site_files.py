@@ -5,20 +5,31 @@ those of site 0. Log files follow each other in the order of their names, except
 files (``job.log.2``, ``job.log.1``) come before the live one (``job.log``).
 """
 
+import fnmatch
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.sources.text_files import number_lines, path_below, read_text, stream_text
+from nightledger.operators.frames import small_frame
+from nightledger.sources.text_files import (
+    Reservation,
+    is_hidden,
+    number_lines,
+    path_below,
+    read_text,
+    stream_text,
+)
+from nightledger.storage import files
 
 _LOG_FILES = "*.{log,log.*}"
 _SITE_FOLDER = "(?:^|/)site_id=(-?[0-9]+)/"
 _ROTATION_SUFFIX = r"\.([0-9]+)$"
 
 
-def log_lines(text: DataFrame, batch_id: int = 0) -> DataFrame:
+def log_lines(text: DataFrame, reserve: Reservation | None = None) -> DataFrame:
     """A text frame of log files as ``line_id``, ``site_id`` and ``line``."""
     site, rotations = _number_in("path", _SITE_FOLDER), _number_in("path", _ROTATION_SUFFIX)
-    return number_lines(text, {"site_id": site}, rotations.desc(), batch_id)
+    return number_lines(text, {"site_id": site}, rotations.desc(), reserve).drop("ending")
 
 
 def read_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,8 +38,14 @@ def read_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of the log files that land below a folder. Each must have a name of its own."""
-    return stream_text(spark, folder, _LOG_FILES)
+    """The text of the log files that land below a folder, each whole and under a name of its own.
+
+    A file stream would count a rotated file's lines twice, so it fails on meeting one. Logs that
+    grow and rotate are followed through a ``LogArchive``.
+    """
+    complaint = F.concat("path", F.lit(" has been rotated: collect such logs in an archive"))
+    is_usable = F.when(F.col("path").rlike(_ROTATION_SUFFIX), F.raise_error(complaint))
+    return stream_text(spark, folder, _LOG_FILES).where(is_usable.otherwise(True))
 
 
 def read_summary_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,5 +56,17 @@ def read_summary_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(site.alias("site_id"), F.col("value").alias("content"))
 
 
+def summary_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``site_id`` of the JSON files below a folder, empty ones included."""
+    visible = (path for path in files.walk(spark, folder) if not is_hidden(path))
+    paths = small_frame(spark, zip(fnmatch.filter(visible, "*.json")), "path string")
+    return paths.withColumn("site_id", _number_in("path", _SITE_FOLDER))
+
+
+def new_summary_path() -> Column:
+    """Where the summary file of a ``site_id`` goes if it has none yet."""
+    return F.format_string("site_id=%d/run_summary.json", "site_id")
+
+
 def _number_in(path: Column | str, pattern: str) -> Column:
     return F.zeroifnull(F.regexp_extract(path, pattern, 1).try_cast("bigint"))

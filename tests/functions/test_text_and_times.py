@@ -33,6 +33,7 @@ def test_log_times_must_be_real_and_exactly_in_form(spark):
 
 
 def test_iso_times_need_an_offset(spark):
-    readable = ["2025-03-01T12:00:00Z", "2025-03-01T12:00:00.000001-03:30"]
+    readable = ["2025-03-01T12:00:00Z", "2025-03-01T12:00:00.000001-03:30", "2025-01-01T10Z"]
+    readable += ["2025-01-01 10:00:07,25+0100", "20250101T100007-05", "2025-01-01T10:00+01:00"]
     found = apply_to(spark, parse_iso_time, [*readable, "2025-03-01T12:00:00", "today"], "string")
     assert found == [*map(datetime.fromisoformat, readable), None, None]

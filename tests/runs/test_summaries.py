@@ -6,8 +6,9 @@ import pytest
 
 from nightledger.operators.frames import small_frame
 from nightledger.queries.tables import SCHEMAS
-from nightledger.runs.summaries import as_files, read_entries
-from nightledger.runs.writes import apply_writes
+from nightledger.runs.summaries import read_entries
+from nightledger.runs.writes import apply_writes, store_entries, update_summary_files
+from nightledger.sources.site_files import read_summary_files
 from tests.compare import as_tuples, assert_same_rows
 from tests.rows import LOADED_AT
 
@@ -67,14 +68,24 @@ def test_writes_replace_in_place_or_append_in_the_order_of_first_sending(stored,
     ]
 
 
-def test_each_site_gets_one_array_in_which_untouched_entries_keep_all_fields(stored, writes):
-    new_files = as_files(apply_writes(read_entries(stored), writes)).orderBy("site_id").collect()
-    first, migrated, restarted = (json.loads(row.content) for row in new_files)
+def test_of_a_repeated_key_the_last_counts_in_any_session(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    content = '[{"x": 1, "x": 2}, {"run_id": "a", "run_id": "\\ud800b"}]'
+    entries = read_entries(files(spark, content))
+    assert_same_rows(entries.select("position", "run_id"), [(1, None), (2, "?b")])
+
+
+def test_each_site_gets_one_array_in_which_untouched_entries_keep_all_fields(
+    tmp_path, stored, writes
+):
+    assert store_entries(apply_writes(read_entries(stored), writes), str(tmp_path)) == 3
+    first, migrated, restarted = (json.loads(f.read_text()) for f in sorted(tmp_path.glob("*/*")))
+    silver = {"rows_in": None, "rows_valid": 3, "rows_quarantined": None}
     assert first[0] == {
         "run_id": "a",
         "timestamp": "2025-03-01T12:00:00.000000+00:00",
         "source_file": "march.csv",
-        "layers": {"silver": {"rows_valid": 3}, "gold": {"gold_x": 2}},
+        "layers": {"silver": silver, "gold": {"gold_x": 2}},
         "status": "new",
         "elapsed_seconds": 1.25,
     }
@@ -82,7 +93,28 @@ def test_each_site_gets_one_array_in_which_untouched_entries_keep_all_fields(sto
     assert [entry["run_id"] for entry in restarted] == ["b"]
 
 
-def test_applying_writes_again_changes_none_of_a_sites_files(stored, writes, as_if_huge):
-    once = as_files(apply_writes(read_entries(stored), writes))
-    assert once.count() == 5
-    assert_same_rows(as_files(apply_writes(read_entries(once), writes)), once)
+def test_a_history_of_any_length_stays_one_array(spark, tmp_path):
+    history = [{"run_id": str(number)} for number in range(110_000)]
+    store_entries(read_entries(files(spark, json.dumps(history))), str(tmp_path))
+    [file] = tmp_path.glob("*/*")
+    assert json.loads(file.read_text()) == history
+
+
+def test_files_are_updated_under_their_names_and_a_repeat_changes_nothing(spark, tmp_path, writes):
+    as_written = '{"z": 1e2,  "layers": {"silver": {"rows_valid": 5.0}}, "z": "\\u00e9 é"}'
+    folder = tmp_path / "sites é"
+    for path in (folder / "site_id=1" / "own name.json", folder / "site_id=2" / "idle.json"):
+        path.parent.mkdir(parents=True)
+        path.write_text(as_written)
+
+    def after_an_update() -> dict[str, str]:
+        assert update_summary_files(str(folder), writes) == 2
+        return {path.name: path.read_text() for path in folder.glob("*/*")}
+
+    once = after_an_update()
+    assert once.keys() == {"own name.json", "idle.json", "run_summary.json"}
+    assert once["idle.json"] == as_written
+    assert once["own name.json"].startswith(f"[\n  {as_written},")
+    assert after_an_update() == once
+    entries = read_entries(read_summary_files(spark, str(folder))).where("site_id = 1")
+    assert as_tuples(entries.orderBy("position").select("rows_valid")) == [(None,), *[(3,)] * 3]
