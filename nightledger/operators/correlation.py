@@ -23,6 +23,10 @@ def correlations(
     below the threshold are left out, as are those that have no correlation: with fewer than two
     shared rows or a constant side.
     """
+    if by is not None:
+        # Small groups come together, while a large one stays spread over the tasks it came from.
+        placed = rows.select(by, *columns, F.spark_partition_id().alias("_task"))
+        rows = placed.repartitionByRange(by, "_task").sortWithinPartitions(by)
     norms = F.sqrt("scatter_1") * F.sqrt("scatter_2")
     return (
         pair_moments(rows, columns, by)

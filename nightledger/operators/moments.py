@@ -2,12 +2,14 @@
 
 Twenty columns have 190 pairs. As built-in aggregates that is over a thousand buffer updates per
 row; as matrix products on Arrow batches it is four calls into BLAS. Each task reduces its rows to
-one record per group and pair, and Spark merges those records.
+a few records per group and pair, and Spark merges those records. The groups of a batch that have
+about the same size are stacked and reduced together, so many groups are no more calls than few.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +35,7 @@ _RECORD = (
 
 
 class _Moments(NamedTuple):
-    """Square matrices whose entry (i, j) describes column i on the rows that also have column j."""
+    """Stacks of matrices: entry (g, i, j) describes column i on group g's rows with column j."""
 
     size: np.ndarray
     mean: np.ndarray
@@ -83,63 +85,69 @@ def _merge_records(partials: DataFrame, keys: list[str]) -> DataFrame:
 
 def _reduce_task(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Reduce batches of ``width`` doubles and an optional group column to partial records."""
-    held: dict[object, _Moments] = {}
+    held: dict[tuple, _Moments] = {}
     group_fields: list[pa.Field] = []
     for batch in batches:
         group_fields = list(batch.schema)[width:]
-        with np.errstate(invalid="ignore", over="ignore"):
-            for group, values in _split_groups(batch, width):
+        for groups, values in _stack_groups(batch, width):
+            with np.errstate(invalid="ignore", over="ignore"):
                 moments = _summarize(values)
-                held[group] = _merge(held[group], moments) if group in held else moments
-        if len(held) >= MAX_GROUPS_IN_TASK:
-            yield _to_records(held, group_fields)
-            held = {}
+                held[groups] = _merge(held[groups], moments) if groups in held else moments
+            if sum(map(len, held)) >= MAX_GROUPS_IN_TASK:
+                yield _to_records(held, group_fields)
+                held = {}
     if held:
         yield _to_records(held, group_fields)
 
 
-def _split_groups(batch: pa.RecordBatch, width: int) -> Iterator[tuple[object, np.ndarray]]:
-    """Each group's values, as a matrix with one line per column and NaN for null."""
+def _stack_groups(batch: pa.RecordBatch, width: int) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Groups of like size, and their values by group, column and row; NaN is null or padding."""
     if batch.num_rows == 0:
         return
     values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[:width]])
     if batch.num_columns == width:
-        yield None, values
+        yield (None,), values[np.newaxis]
         return
     encoded = batch.column(width).dictionary_encode(null_encoding="encode")
     codes = encoded.indices.to_numpy()
-    borders = np.cumsum(np.bincount(codes))[:-1]
-    parts = np.split(values[:, np.argsort(codes, kind="stable")], borders, axis=1)
-    yield from zip(encoded.dictionary.to_pylist(), parts)
+    by_group, sizes = np.argsort(codes, kind="stable"), np.bincount(codes)
+    starts, magnitudes = np.cumsum(sizes) - sizes, np.frexp(sizes)[1]
+    for magnitude in np.unique(magnitudes):
+        alike = np.flatnonzero(magnitudes == magnitude)
+        for some in np.array_split(alike, -(-len(alike) // MAX_GROUPS_IN_TASK)):
+            places = np.arange(sizes[some].max())
+            rows = by_group.take(starts[some, np.newaxis] + places, mode="clip")
+            stack = np.where(places < sizes[some, np.newaxis], values.take(rows, axis=1), np.nan)
+            yield tuple(encoded.dictionary.take(some).to_pylist()), stack.swapaxes(0, 1)
 
 
 def _summarize(values: np.ndarray) -> _Moments:
     moments, squares = _around_first_value(values)
     # The first value of a column may lie far from the rows that it shares with another column.
     imprecise = moments.scatter < _CANCELLATION * squares
-    for i, j in np.argwhere(np.triu(imprecise | imprecise.T, 1)):
-        both = values[[i, j]]
-        again, _ = _around_first_value(both[:, np.isfinite(both).all(axis=0)])
-        for matrix, precise in zip(moments, again):
-            matrix[i, j], matrix[j, i] = precise[0, 1], precise[1, 0]
+    group, i, j = np.nonzero(np.triu(imprecise | _flipped(imprecise), 1))
+    both = np.stack([values[group, i], values[group, j]], axis=1)
+    shared = np.isfinite(both).all(axis=1, keepdims=True)
+    for matrix, precise in zip(moments, _around_first_value(np.where(shared, both, np.nan))[0]):
+        matrix[group, i, j], matrix[group, j, i] = precise[:, 0, 1], precise[:, 1, 0]
     return moments
 
 
 def _around_first_value(values: np.ndarray) -> tuple[_Moments, np.ndarray]:
     """The moments, and the sums of squares before centring."""
     present = np.isfinite(values)
-    pivot = np.take_along_axis(values, present.argmax(axis=1, keepdims=True), axis=1)
+    pivot = np.take_along_axis(values, present.argmax(axis=2, keepdims=True), axis=2)
     shifted = np.where(present, values - pivot, 0.0)
     weights = present.astype(np.float64)
-    size = weights @ weights.T
-    sums = shifted @ weights.T
-    squares = (shifted * shifted) @ weights.T
+    size = weights @ _flipped(weights)
+    sums = shifted @ _flipped(weights)
+    squares = (shifted * shifted) @ _flipped(weights)
     offset = sums / np.maximum(size, 1.0)
     moments = _Moments(
         size=size,
         mean=np.where(size > 0, pivot + offset, 0.0),
         scatter=squares - sums * offset,
-        co_scatter=shifted @ shifted.T - sums * offset.T,
+        co_scatter=shifted @ _flipped(shifted) - sums * _flipped(offset),
     )
     return moments, squares
 
@@ -154,12 +162,16 @@ def _merge(a: _Moments, b: _Moments) -> _Moments:
         size=size,
         mean=a.mean + gap * share,
         scatter=a.scatter + b.scatter + weighted_gap * gap,
-        co_scatter=a.co_scatter + b.co_scatter + weighted_gap * gap.T,
+        co_scatter=a.co_scatter + b.co_scatter + weighted_gap * _flipped(gap),
     )
 
 
-def _to_records(held: dict[object, _Moments], group_fields: list[pa.Field]) -> pa.RecordBatch:
-    size, mean, scatter, co_scatter = (np.stack(matrices) for matrices in zip(*held.values()))
+def _flipped(stack: np.ndarray) -> np.ndarray:
+    return stack.swapaxes(1, 2)
+
+
+def _to_records(held: dict[tuple, _Moments], group_fields: list[pa.Field]) -> pa.RecordBatch:
+    size, mean, scatter, co_scatter = (np.concatenate(stacks) for stacks in zip(*held.values()))
     group, i, j = np.nonzero(np.triu(size))
     record = {
         "first": i.astype(np.int32),
@@ -172,5 +184,5 @@ def _to_records(held: dict[object, _Moments], group_fields: list[pa.Field]) -> p
         "co_scatter": co_scatter[group, i, j],
     }
     for field in group_fields:
-        record[field.name] = pa.array(list(held), field.type).take(group)
+        record[field.name] = pa.array(chain.from_iterable(held), field.type).take(group)
     return pa.RecordBatch.from_pydict(record)

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from nightledger.functions.columns import item_at, named
 from nightledger.functions.numbers import null_if_nan
-from nightledger.operators.frames import small_frame, stack_numbers
+from nightledger.operators.frames import small_frame, stack_numbers, union_by_name
 from nightledger.operators.quantiles import distribution
 from nightledger.operators.spreads import pool, sample_std, spread_of
 from nightledger.storage.scratch import materialize
@@ -32,25 +32,27 @@ def shape(rows: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """From one scan, each column's type and counts and, if numeric, moments and exact quartiles."""
+    """Each column's type and counts and, if numeric, its moments and exact quartiles."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    # Of a value that is no number, only its presence counts.
-    presence = {name: F.when(F.isnotnull(name), 0) for name in rows.columns if name not in numeric}
-    values = stack_numbers(rows.withColumns(presence), rows.columns)
-    one_per_column = distribution(values, ["column_no"], "value", QUARTILES)
-
+    others = [name for name in rows.columns if name not in numeric]
+    described = distribution(stack_numbers(rows, numeric), ["column_no"], "value", QUARTILES)
+    filled = F.array(*map(F.count, others)).cast("array<bigint>")
+    counted = (
+        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        .select("row_count", F.posexplode("filled").alias("column_no", "non_null_count"))
+        .withColumn("column_no", F.col("column_no") + len(numeric))
+    )
     every_column = small_frame(
         rows.sparkSession,
-        ((number, *column) for number, column in enumerate(rows.dtypes)),
+        (((numeric + others).index(name), name, data_type) for name, data_type in rows.dtypes),
         "column_no int, column_name string, data_type string",
     )
-    is_numeric = F.col("column_name").isin(numeric)
-    figures = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
-    return every_column.join(F.broadcast(one_per_column), "column_no", "left").select(
+    one_per_column = F.broadcast(union_by_name(described, counted))
+    return every_column.join(one_per_column, "column_no", "left").select(
         "column_name",
         "data_type",
         *(F.zeroifnull(name).alias(name) for name in ("row_count", "non_null_count")),
-        *(F.when(is_numeric, F.col(name)).alias(name) for name in figures),
+        *("mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
     )
 
 

@@ -1,9 +1,11 @@
 import subprocess
 import sys
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
@@ -54,6 +56,21 @@ def test_groups_are_correlated_apart_even_if_tasks_hand_them_over_early(
     assert_same_rows(correlations(spark.createDataFrame(measures), COLUMNS, by="group"), expected)
 
 
+def test_thousands_of_groups_take_a_handful_of_steps(monkeypatch):
+    random = np.random.default_rng(6)
+    groups = np.where(random.random(30_000) < 1 / 3, 0, random.integers(1, 5000, 30_000))
+    table = pd.DataFrame(random.normal(size=(30_000, 2)), columns=["a", "b"]).assign(group=groups)
+    summarize = Mock(wraps=moments._summarize)
+    monkeypatch.setattr(moments, "_summarize", summarize)
+
+    records = moments._reduce_task(iter([pa.RecordBatch.from_pandas(table)]), width=2)
+
+    pairs = pa.Table.from_batches(records).to_pandas().query("first < second").sort_values("group")
+    centred = table[["a", "b"]] - table.groupby("group").transform("mean")
+    assert pairs.co_scatter.tolist() == pytest.approx(centred.prod(axis=1).groupby(groups).sum())
+    assert summarize.call_count < 10
+
+
 def test_constant_columns_give_no_pairs_and_no_error(spark):
     people = [{"age": age, "bmi": bmi} for age, bmi in [(20, 20.0), (30, 26.0), (40, 23.0)]]
     assert as_tuples(CORRELATIONS.build(bronze(spark, *people))) == [("age", "bmi", 0.5, 0.5)]
