@@ -21,6 +21,7 @@ from nightledger.functions.columns import all_of, evaluated_once
 from nightledger.functions.text import mentions, strip
 from nightledger.functions.times import parse_utc_time
 from nightledger.operators.ordered import carry_forward
+from nightledger.storage.scratch import materialize
 
 FIELD_SEPARATOR = " | "
 CURRENT_LAYOUT = 7
@@ -126,9 +127,10 @@ def matches(level: str = ALL_LEVELS, text: str = "") -> Column:
 def attribute_runs(records: DataFrame, also_carry: Sequence[str] = ()) -> DataFrame:
     """Give each record without a ``run_id`` the last one before it at its site, else 'no-id'.
 
-    The records are shuffled, so reduce their texts to what is needed afterwards first.
+    The records are stored, so that the lines are parsed only once, and then shuffled. Reduce
+    their texts to what is needed afterwards first.
     """
-    carried = carry_forward(records, ["site_id"], ["line_id"], ["run_id", *also_carry])
+    carried = carry_forward(materialize(records), ["site_id"], ["line_id"], ["run_id", *also_carry])
     return carried.fillna(NO_RUN, "run_id")
 
 

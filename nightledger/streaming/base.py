@@ -1,10 +1,14 @@
 """What the streaming jobs have in common."""
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.sources.text_files import Reservation
+from nightledger.storage import files
 from nightledger.storage.scratch import scratch_scope
 from nightledger.storage.tables import write_parquet
 
@@ -20,17 +24,22 @@ class StreamJob(ABC):
         """Carry on from the checkpoint.
 
         The query looks for new input at an interval such as '1 minute'. Without one it handles
-        what has arrived and stops.
+        what has arrived and stops. Awaiting its end, or stopping it, also runs ``finish``.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        query = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{type(self).__name__}")
+            .option("checkpointLocation", self.checkpoint())
             .trigger(**trigger)
             .foreachBatch(self._process_and_clean_up)
             .start()
         )
+        return _FinishingQuery(query, self.finish)
+
+    def checkpoint(self) -> str:
+        """The folder in which Spark keeps track of the stream."""
+        return f"{self.folder}/checkpoints/{type(self).__name__}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run in the stream itself, such as aggregations with Spark-kept state."""
@@ -40,14 +49,54 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle a micro-batch. After a failure, the same rows come again under the same id."""
 
+    def finish(self) -> None:
+        """Complete the work that micro-batches put off, once the stream has ended."""
+
+    def line_ids(self, batch_id: int) -> Reservation:
+        """Number a micro-batch's lines after all earlier ones; a replay gets the same numbers."""
+        path = f"{self.checkpoint()}.line_ids.json"
+
+        def reserve(count: int) -> int:
+            last = json.loads(files.read_bytes(self.spark, path) or '{"next": 0}')
+            first = last["first"] if last.get("batch_id") == batch_id else last["next"]
+            taken = {"batch_id": batch_id, "first": first, "next": first + count}
+            files.write_text(self.spark, path, json.dumps(taken))
+            return first
+
+        return reserve
+
     def _process_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.process(batch, batch_id)
 
 
+class _FinishingQuery(StreamingQuery):
+    def __init__(self, query: StreamingQuery, finish: Callable[[], None]) -> None:
+        super().__init__(query._jsq)
+        self._unfinished = [finish]
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        has_ended = super().awaitTermination(timeout)
+        self._finish_once()
+        return has_ended
+
+    def stop(self) -> None:
+        super().stop()
+        self._finish_once()
+
+    def _finish_once(self) -> None:
+        if self._unfinished and not self.isActive:
+            self._unfinished.pop()()
+
+
+def batch_folder(batch_id: int) -> str:
+    """The name of a micro-batch's partition in a Parquet folder."""
+    return f"micro_batch={batch_id}"
+
+
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> int:
     """Add a micro-batch to a Parquet folder as a partition of its own, which a replay replaces."""
-    return write_parquet(rows, f"{folder}/micro_batch={batch_id}")
+    return write_parquet(rows, f"{folder}/{batch_folder(batch_id)}")
 
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The bronze, silver and gold layers, kept current as data arrives."""
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import utc_day
+from nightledger.operators.buckets import SMALL_ROW_GROUPS, clustered, in_buckets_of, with_bucket
 from nightledger.operators.dedup import keep_last, latest_first
 from nightledger.operators.frames import stack_tables, union_by_name
 from nightledger.operators.groups import GroupProfile, add_value_counts
@@ -19,14 +21,14 @@ from nightledger.operators.validation import (
 )
 from nightledger.plans.concurrency import run_together
 from nightledger.plans.dataset import BATCH_ID, INGESTED_AT, Dataset
-from nightledger.plans.layers import to_bronze
-from nightledger.plans.silver_store import SilverStore
+from nightledger.plans.job import LayeredJob
 from nightledger.plans.workspace import Workspace
+from nightledger.sources.csv_lines import CsvLines
 from nightledger.sources.deliveries import SOURCE_FILE, csv_delivery, csv_file_lines
 from nightledger.storage.increments import IncrementalTable
 from nightledger.storage.scratch import materialize
 from nightledger.storage.tables import read_csv, write_csv
-from nightledger.streaming.base import StreamJob, append_batch, read_appended
+from nightledger.streaming.base import StreamJob, append_batch, batch_folder, read_appended
 
 
 class LayerStream(StreamJob):
@@ -36,6 +38,7 @@ class LayerStream(StreamJob):
         super().__init__(spark, folder)
         self.dataset = dataset
         self.workspace = Workspace.under(folder)
+        self.layers = LayeredJob(spark, dataset, self.workspace)
 
     def _append(self, outputs: dict[str, DataFrame], batch_id: int) -> None:
         writes = {
@@ -46,12 +49,18 @@ class LayerStream(StreamJob):
 
 
 class BronzeIngest(LayerStream):
-    """Loads each CSV file of a ``stream_text`` into bronze once, keeping rejected lines aside."""
+    """Loads each CSV file of a ``stream_text`` into bronze once, as ``CsvFolder`` would."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, dataset: Dataset, multiline: bool = True
+    ) -> None:
+        super().__init__(spark, folder, dataset)
+        self._multiline = multiline
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows, rejects = csv_delivery(csv_file_lines(batch, batch_id), self.dataset.schema)
-        bronze = to_bronze(rows, self.dataset)
-        self._append({self.workspace.bronze: bronze, self.workspace.rejects: rejects}, batch_id)
+        lines = csv_file_lines(batch, self._multiline, self.line_ids(batch_id))
+        delivered = csv_delivery(CsvLines(lines, self.dataset.schema, taken=self.dataset.derived))
+        self.layers.deliveries.load(delivered, part=batch_folder(batch_id))
 
     def file_report(self) -> DataFrame:
         """For each file: its stored rows, rejected lines, distinct keys and distinct batch ids."""
@@ -103,18 +112,70 @@ class ValidationRouter(LayerStream):
 
 
 class SilverUpsert(LayerStream):
-    """Merges arriving bronze rows into silver and quarantine, in whatever order they come."""
+    """Merges arriving bronze rows into silver and quarantine, in whatever order they come.
+
+    ``store`` is current after every micro-batch. Its plain folders catch up once the waiting rows
+    are ``fold_share`` of all, which bounds the rewriting per row; with the first batch that comes
+    ``fold_seconds`` or more after the last time; and when the stream ends.
+    """
 
-    @property
-    def store(self) -> SilverStore:
-        """The tables that the job keeps current."""
-        return SilverStore(self.spark, self.dataset, self.workspace)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        dataset: Dataset,
+        fold_share: float = 0.1,
+        fold_seconds: float = 3600,
+    ) -> None:
+        super().__init__(spark, folder, dataset)
+        self.store = self.layers.store
+        self._fold_share = fold_share
+        self._fold_seconds = fold_seconds
+        self._folded_at = time.monotonic()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self.store.exists():
             self.store.create()
         # All batches are parts of one delivery, so their order has no say in which row wins.
-        self.store.merge(batch, delivery=0)
+        self.store.defer(batch)
+        if time.monotonic() - self._folded_at >= self._fold_seconds:
+            self.finish()
+        elif self.store.waiting_share() >= self._fold_share:
+            self.store.fold()
+
+    def finish(self) -> None:
+        if self.store.exists():
+            self._catch_up()
+        self._folded_at = time.monotonic()
+
+    def _catch_up(self) -> None:
+        self.store.fold()
+
+
+class LandingRun(SilverUpsert):
+    """Takes the CSV files of a ``stream_text`` through all layers, each file once.
+
+    Bronze and silver take every micro-batch. Gold, which reads all of silver, is published and the
+    run summary written every ``fold_seconds`` and when the stream ends.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, dataset: Dataset, multiline: bool = True, **folding
+    ) -> None:
+        super().__init__(spark, folder, dataset, **folding)
+        self._ingest = BronzeIngest(spark, folder, dataset, multiline)
+
+    def checkpoint(self) -> str:
+        # Both jobs write the same bronze partitions, so they must agree on what has been loaded.
+        return self._ingest.checkpoint()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._ingest.process(batch, batch_id)
+        part = batch_folder(batch_id) if self.store.exists() else ""
+        super().process(self.layers.deliveries.rows(part=part), batch_id)
+
+    def _catch_up(self) -> None:
+        self.layers.catch_up("landing folder")
 
 
 class LiveProfile(LayerStream):
@@ -122,7 +183,8 @@ class LiveProfile(LayerStream):
 
     The job keeps the latest rows and the counts of their values. A batch takes back the counts of
     the rows that it replaces and adds those of their successors; no other row is ranked or
-    counted again, and whole counts cannot drift the way running sums would.
+    counted again, and whole counts cannot drift the way running sums would. The rows are laid out
+    by key, so a small batch reads only the few row groups that can hold its keys.
     """
 
     def __init__(
@@ -131,35 +193,39 @@ class LiveProfile(LayerStream):
         super().__init__(spark, folder, dataset)
         self._profile = profile
         self._output = self.workspace.gold_table(name)
-        self._latest = partial(keep_last, keys=dataset.keys, order=dataset.recency)
-        self._rows = IncrementalTable(spark, f"{folder}/state/{name}/rows", self._latest)
-        self._counts = IncrementalTable(spark, f"{folder}/state/{name}/counts", add_value_counts)
+        state = f"{folder}/state/{name}"
+        self._rows = IncrementalTable(spark, f"{state}/rows", self._latest, SMALL_ROW_GROUPS)
+        self._counts = IncrementalTable(spark, f"{state}/counts", add_value_counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dataset, profile = self.dataset, self._profile
         needed = dict.fromkeys([*dataset.keys, *dataset.recency, profile.column, *profile.features])
-        return flag_rows(stream, dataset.rules).select(*needed, FLAG)
+        return with_bucket(flag_rows(stream, dataset.rules).select(*needed, FLAG), dataset.keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The rows are committed last, so a replay still finds them as they were before the batch.
         if not self._rows.has(batch_id):
-            arrived = materialize(self._latest(batch))
+            arrived = materialize(keep_last(batch, self.dataset.keys, self.dataset.recency))
             changes = valid_rows(self._changes(arrived))
             self._counts.add(self._profile.value_counts(changes, "weight"), batch_id)
-            self._rows.add(arrived, batch_id)
+            self._rows.add(clustered(arrived), batch_id)
         write_csv(self._profile.from_value_counts(self._counts.read()), self._output)
 
     def published(self) -> DataFrame:
         """The profile as it was last published."""
         return read_csv(self.spark, self._output, self._profile.schema)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return clustered(keep_last(rows, self.dataset.keys, self.dataset.recency))
+
     def _changes(self, arrived: DataFrame) -> DataFrame:
         """The rows that become current, with the ``weight`` 1, and those they replace, with -1."""
         stored = self._rows.increments()
         if stored is None:
             return arrived.withColumn("weight", F.lit(1))
         keys = self.dataset.keys
-        versions = stack_tables({"new": arrived, "old": with_keys_in(stored, arrived, keys)})
+        rivals = with_keys_in(in_buckets_of(stored, arrived), arrived, keys)
+        versions = stack_tables({"new": arrived, "old": rivals})
         # A row that comes again ranks behind its stored copy, as 'old' is greater than 'new'.
         ranking = latest_first(keys, [*self.dataset.recency, "origin"])
         rank = F.row_number().over(ranking)

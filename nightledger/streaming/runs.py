@@ -1,7 +1,7 @@
 """Live views of the sites' logs and run summaries.
 
-The log jobs take a stream of ``line_id``, ``site_id`` and ``line``, or a ``stream_logs`` of the
-folder in which the sites' log files land.
+The log jobs take a stream of ``line_id``, ``site_id`` and ``line``, such as a ``LogArchive``'s,
+or a ``stream_logs`` of the folder in which the sites' log files land.
 """
 
 from functools import partial
@@ -24,13 +24,13 @@ from nightledger.runs.records import (
 )
 from nightledger.runs.writes import latest_writes
 from nightledger.sources.site_files import log_lines
+from nightledger.sources.text_files import Reservation
 from nightledger.storage.increments import IncrementalTable
-from nightledger.storage.scratch import materialize
 from nightledger.streaming.base import StreamJob, append_batch, read_appended
 
 
-def _records(batch: DataFrame, batch_id: int) -> DataFrame:
-    return parse_records(batch if "line_id" in batch.columns else log_lines(batch, batch_id))
+def _records(batch: DataFrame, line_ids: Reservation) -> DataFrame:
+    return parse_records(batch if "line_id" in batch.columns else log_lines(batch, line_ids))
 
 
 class RunFollower(StreamJob):
@@ -48,7 +48,7 @@ class RunFollower(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         one = F.lit(1).cast("bigint")
-        records = _records(batch, batch_id).select(
+        records = _records(batch, self.line_ids(batch_id)).select(
             *RUN,
             "line_id",
             one.alias("line_count"),
@@ -61,10 +61,9 @@ class RunFollower(StreamJob):
         known = self._last_ids.increments()
         preceded = records if known is None else union_by_name(records, known)
         attributed = attribute_runs(preceded).where(F.isnotnull("line_count"))
-        progress = materialize(_join_progress(attributed, BLOCK))
         # The ids are committed last, so a replay still finds them as they were before the batch.
-        self._progress.add(progress, batch_id)
-        self._last_ids.add(_last_run_ids(progress), batch_id)
+        self._progress.add(_join_progress(attributed, BLOCK), batch_id)
+        self._last_ids.add(_last_run_ids(self._progress.newest()), batch_id)
 
     def runs(self) -> DataFrame:
         """One row per site and run seen so far."""
@@ -127,7 +126,7 @@ class AlertFilter(StreamJob):
         self._condition = matches(level, text)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hits = _records(batch, batch_id).where(self._condition)
+        hits = _records(batch, self.line_ids(batch_id)).where(self._condition)
         alerts = hits.select("line_id", "site_id", "ts", "run_id", "msg")
         append_batch(alerts, f"{self.folder}/alerts", batch_id)
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import groupby
 from random import Random
 
@@ -6,7 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from nightledger.operators.frames import small_frame
-from nightledger.operators.ordered import BLOCK, carry_forward, number_rows, stretches
+from nightledger.operators.ordered import (
+    BLOCK,
+    carry_forward,
+    number_rows,
+    stretches,
+    totals_before,
+)
 from tests.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -51,8 +58,24 @@ def test_stretches_run_across_blocks(spark):
     assert_same_rows(stretches(frame(spark, rows), ["key"], "position", "value"), expected)
 
 
-def test_one_long_sequence_is_shared_between_tasks(spark):
-    rows = spark.range(4000).select(F.lit("a").alias("key"), F.col("id").alias("position"))
-    numbered = number_rows(rows, ["key"], ["position"], "number")
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("number").alias("rows")).collect()
-    assert max(task.rows for task in tasks) < 2500
+def test_totals_run_across_blocks(spark):
+    rows = frame(spark, sequences(["x", "xyz", None]))
+    sequence = Window.partitionBy("key").orderBy("position")
+    earlier = sequence.rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals_before(rows, ["key"], ["position"], {"total": F.length("value")})
+    expected = rows.withColumn("total", F.zeroifnull(F.sum(F.length("value")).over(earlier)))
+    assert_same_rows(totals.drop(BLOCK), expected)
+
+
+@pytest.mark.parametrize("spacing", [1, 2**20])
+def test_no_window_holds_much_of_a_long_sequence_however_sparse_its_ids(spark, settings, spacing):
+    settings({"spark.sql.shuffle.partitions": "12"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50 + 1)
+    rows = spark.range(12_000).select(key.alias("key"), (F.col("id") * spacing).alias("position"))
+    longest = number_rows(rows, ["key"], ["position"], "number").where("key = 0").collect()
+    assert all(row.position == 3 * spacing * (row.number - 1) for row in longest)
+    # One window links the blocks, and one runs over the rows of each.
+    rows_by_block = Counter(row[BLOCK] for row in longest)
+    assert len(rows_by_block) <= 6
+    assert max(rows_by_block.values()) < 1500

@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from nightledger.datasets.sleep import RISK_PROFILE, SLEEP
 from nightledger.plans.layers import to_silver
-from nightledger.plans.silver_store import DELIVERY
 from nightledger.queries import streams, streams_sql
 from nightledger.sources.site_files import stream_logs
 from nightledger.sources.text_files import stream_text
@@ -98,7 +97,7 @@ def test_runs_and_segments_continue_over_batch_cuts(spark, tmp_path, as_if_huge)
 
 def test_a_late_good_row_does_not_undo_a_newer_bad_one(spark, tmp_path):
     rows = bronze(spark, {"person_id": 1}, {"person_id": 1, "age": 200}, {"person_id": 1})
-    job = SilverUpsert(spark, str(tmp_path), SLEEP)
+    job = SilverUpsert(spark, str(tmp_path), SLEEP, fold_share=0.99)
     for batch_id, (row_seq, valid) in enumerate([(2, 0), (1, 0), (3, 1)]):
         job.process(rows.where(rows.row_seq == row_seq), batch_id)
         assert job.store.sizes() == {"rows_valid": valid, "rows_quarantined": 1 - valid}
@@ -107,11 +106,13 @@ def test_a_late_good_row_does_not_undo_a_newer_bad_one(spark, tmp_path):
 def test_many_small_batches_give_the_silver_of_one_build(spark, tmp_path, as_if_huge):
     rows = bronze(spark, *({"person_id": n % 7, "age": 5 * n} for n in range(28)))
     rows.repartition(4, "row_seq").write.parquet(str(tmp_path / "landing"))
-    job = SilverUpsert(spark, str(tmp_path / "workspace"), SLEEP)
+    job = SilverUpsert(spark, str(tmp_path / "workspace"), SLEEP, fold_share=0.99)
     query = job.start(stream_parquet(spark, str(tmp_path / "landing"), rows.schema, max_files=1))
     query.awaitTermination()
     assert len(query.recentProgress) == 4
-    assert_same_rows(job.store.silver().drop(DELIVERY), to_silver(rows, SLEEP))
+    assert_same_rows(spark.read.parquet(job.workspace.silver), to_silver(rows, SLEEP))
+    # Each of the two folders was rewritten for the first batch and at the end, and not between.
+    assert len(list_names(spark, f"{job.workspace.changes}/replaced")) <= 4
 
 
 def test_landing_files_are_loaded_once_and_later_ones_follow_earlier_ones(spark, tmp_path):
@@ -130,7 +131,7 @@ def test_landing_files_are_loaded_once_and_later_ones_follow_earlier_ones(spark,
     assert list_names(spark, shared_root(spark)) == scratch_before
 
 
-def test_a_running_query_follows_log_files_across_a_rotation(spark, tmp_path):
+def test_a_running_query_follows_log_files_as_they_land(spark, tmp_path):
     site = tmp_path / "landing" / "site_id=3"
     site.mkdir(parents=True)
     (site / "001.log").write_text(record(run="a") + "\n")
@@ -147,6 +148,14 @@ def test_a_running_query_follows_log_files_across_a_rotation(spark, tmp_path):
         query.stop()
 
 
+def test_a_file_stream_refuses_rotated_logs(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "job.log.1").write_text(record() + "\n")
+    job = RunFollower(spark, str(tmp_path / "follower"))
+    with pytest.raises(StreamingQueryException, match="job.log.1 has been rotated"):
+        job.start(stream_logs(spark, str(tmp_path / "logs"))).awaitTermination()
+
+
 def test_replaying_an_empty_table_gives_empty_outputs(spark, tmp_path):
     job = RunFollower(spark, str(tmp_path))
     replay_in_order(job, log(spark), "line_id")
