@@ -1,6 +1,7 @@
 """Run the layered job, keep its tables current and look into its logs."""
 
 import argparse
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -18,12 +19,14 @@ from nightledger.runs import reports
 from nightledger.runs.records import ALL_LEVELS, LAYERS, search
 from nightledger.runs.summaries import layer_counters, read_entries
 from nightledger.runs.templates import message_templates
+from nightledger.runs.writes import update_summary_files
 from nightledger.session import get_session
-from nightledger.sources.deliveries import CsvFolder
+from nightledger.sources.deliveries import CsvFolder, hidden_deliveries, refuse_hidden_files
 from nightledger.sources.site_files import read_logs, read_summary_files, stream_logs
 from nightledger.sources.text_files import stream_text
 from nightledger.storage.tables import read_parquet
-from nightledger.streaming.layers import BronzeIngest
+from nightledger.streaming.archive import LogArchive
+from nightledger.streaming.layers import LandingRun
 from nightledger.streaming.runs import RunFollower
 
 # Reports on log lines alone, and on log lines together with summary entries.
@@ -60,15 +63,31 @@ def release(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run(layer="gold")
 
 
+def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw batches from all layers, and bring back the answers that they had replaced."""
+    _job(spark, args).roll_back(args.batch)
+
+
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write silver and quarantine, with all merges and releases, as plain Parquet folders."""
+    """Copy silver and quarantine as they are now to a new workspace."""
     _job(spark, args).store.snapshot(Workspace.under(args.to))
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the CSV files that land in a folder to bronze, each exactly once."""
-    ingest = BronzeIngest(spark, args.workspace, args.dataset)
-    ingest.start(stream_text(spark, args.input), args.every).awaitTermination()
+    """Take the CSV files that land in a folder through all layers, each exactly once."""
+    refuse_hidden_files(args.input, hidden_deliveries(spark, args.input))
+    job = LandingRun(spark, args.workspace, args.dataset, args.multiline)
+    job.start(stream_text(spark, args.input), args.every).awaitTermination()
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Collect the new lines of logs that grow and rotate, before rotation discards them."""
+    LogArchive(spark, args.to, args.folder, args.name).follow(args.every).awaitTermination()
+
+
+def summaries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply sent run summaries to the sites' JSON files."""
+    update_summary_files(args.folder, read_parquet(spark, args.writes))
 
 
 def logs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,25 +95,34 @@ def logs(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.report == "counters":
         report = layer_counters(read_entries(read_summary_files(spark, args.folder)))
     elif args.report == "search":
-        report = search(read_logs(spark, args.folder), args.level, args.text)
+        report = search(_log_lines(spark, args), args.level, args.text)
     elif args.report in RUN_REPORTS:
         entries = read_entries(read_summary_files(spark, args.folder))
-        report = RUN_REPORTS[args.report](read_logs(spark, args.folder), entries)
+        report = RUN_REPORTS[args.report](_log_lines(spark, args), entries)
     else:
-        report = LOG_REPORTS[args.report](read_logs(spark, args.folder))
+        report = LOG_REPORTS[args.report](_log_lines(spark, args))
     _deliver(report, args)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show where every run stands, reading only the log files that are new since the last call."""
+    """Show where every run stands, reading only the log lines that are new since the last call."""
+    if args.rotating:
+        collected = LogArchive(spark, f"{args.state}/archive", args.folder, args.rotating)
+        collected.follow().awaitTermination()
+        lines = collected.stream()
+    else:
+        lines = stream_logs(spark, args.folder)
     follower = RunFollower(spark, args.state)
-    follower.start(stream_logs(spark, args.folder)).awaitTermination()
+    follower.start(lines).awaitTermination()
     _deliver(follower.runs(), args)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a folder of Parquet tables."""
-    _deliver(QUERIES[args.name](spark, args.tables), args)
+    function, options = QUERIES[args.name], {"output": args.keep} if args.keep else {}
+    if options.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} stores nothing that --keep could keep")
+    _deliver(function(spark, args.tables, **options), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -114,7 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser.add_argument
 
-    job, files, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    job, files, csv, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     job.add_argument("workspace", help="the folder of the layers and logs")
     job.add_argument(
         "--dataset",
@@ -123,16 +151,21 @@ def build_parser() -> argparse.ArgumentParser:
         help=f"{', '.join(DATASETS)} or your.module:NAME (default: %(default)s)",
     )
     files.add_argument("--source", nargs="+", default=(), help="files in the input (default: all)")
-    files.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
+    csv.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether quoted cells may hold line breaks (default: they may)",
+    )
     output.add_argument("--output", help="a new folder for the whole result, as Parquet")
     output.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
-    argument = add(run, job, files)
+    argument = add(run, job, files, csv)
     argument("--input", help="the folder of the CSV files; not needed for silver or gold alone")
     argument("--layer", choices=(ALL_LAYERS, *LAYERS), default=ALL_LAYERS)
     argument("--dry-run", action="store_true", help="only check that the files exist")
 
-    argument = add(merge, job, files)
+    argument = add(merge, job, files, csv)
     argument("--input", required=True, help="the folder of the CSV files")
     argument("--delivery", required=True, type=int, help="the delivery's number, from 1")
 
@@ -140,27 +173,43 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--rule-book", required=True, help="a Parquet table of rules")
     argument("--rule-set", required=True)
 
+    argument = add(rollback, job)
+    argument("--batch", required=True, nargs="+", help="the _batch_id values to withdraw")
+
     argument = add(snapshot, job)
     argument("--to", required=True, help="a new workspace")
 
-    argument = add(watch, job)
+    argument = add(watch, job, csv)
     argument("--input", required=True, help="the folder in which the CSV files land")
     argument("--every", help="how often, such as '1 minute' (default: load what is there and stop)")
 
+    argument = add(archive)
+    argument("folder", help="the folder of the log, or one with a folder site_id=N per site")
+    argument("--to", required=True, help="the folder of the archive")
+    argument("--name", default="job.log", help="the live log file (default: %(default)s)")
+    argument("--every", help="how often, such as '1 minute' (default: look once and stop)")
+
+    argument = add(summaries)
+    argument("folder", help="a folder with a folder site_id=N per site")
+    argument("--writes", required=True, help="a Parquet table of sent summaries")
+
     argument = add(logs, output)
     argument("report", choices=(*RUN_REPORTS, *LOG_REPORTS, "counters", "search"))
     argument("folder", help="a workspace's logs folder, or one with a folder site_id=N per site")
+    argument("--archive", help="take the log lines from this archive instead")
     argument("--level", default=ALL_LEVELS, help="the level to search")
     argument("--text", default="", help="the text to search for")
 
     argument = add(follow, output)
     argument("folder", help="a workspace's logs folder, or one with a folder site_id=N per site")
     argument("--state", required=True, help="the folder in which progress is kept between calls")
+    argument("--rotating", metavar="NAME", help="the name under which the logs grow and rotate")
 
     purposes = (f"{name}: {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
     argument = add(query, output, epilog="\n".join(purposes))
     argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     argument("tables", help="the folder of the tables")
+    argument("--keep", help="a folder for what the query stores on the way (default: scratch)")
     return parser
 
 
@@ -193,6 +242,12 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> CsvFolder:
     return CsvFolder(spark, args.input, args.source, args.multiline)
 
 
+def _log_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.archive:
+        return LogArchive(spark, args.archive, args.folder).lines()
+    return read_logs(spark, args.folder)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)

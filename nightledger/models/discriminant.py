@@ -14,9 +14,6 @@ from nightledger.models.scatter import safe_inverse, scaled_columns, scatter_by_
 # Covariances estimated pair by pair need not fit together; this floor makes them invertible.
 SMALLEST_EIGENVALUE = 1e-3
 
-# Standard scores are capped when predicting, so that one absurd answer cannot decide the class.
-LARGEST_SCORE = 6.0
-
 
 @dataclass(frozen=True)
 class Discriminant:
@@ -59,8 +56,12 @@ class Discriminant:
         intercepts = np.log(priors / priors.sum()) - (weights * positions).sum(axis=1) / 2
         return cls(features, list(seen), centres, factors, weights, intercepts)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the likeliest class as ``prediction`` and its probability as ``confidence``."""
+    def predict(self, rows: DataFrame, largest_score: float = 6.0) -> DataFrame:
+        """Add the likeliest class as ``prediction`` and its probability as ``confidence``.
+
+        A feature counts as at most ``largest_score`` standard deviations from its mean, so that
+        one absurd answer cannot decide the class.
+        """
         scores = scaled_columns(self.features, self.centres, self.factors)
         terms = [F.col(name) for name in scores]
         logits = (
@@ -71,12 +72,12 @@ class Discriminant:
         best = F.array_position("_logits", highest).cast("int") - 1
         odds = total_of(F.exp(F.get("_logits", n) - highest) for n in range(len(self.classes)))
         return (
-            rows.withColumns({name: _tamed(score) for name, score in scores.items()})
+            rows.withColumns({name: _tamed(scores[name], largest_score) for name in scores})
             .withColumn("_logits", F.array(*logits))
             .withColumns({"prediction": item_at(self.classes, best), "confidence": 1 / odds})
             .drop("_logits", *scores)
         )
 
 
-def _tamed(score: Column) -> Column:
-    return F.greatest(F.lit(-LARGEST_SCORE), F.least(F.lit(LARGEST_SCORE), F.zeroifnull(score)))
+def _tamed(score: Column, largest: float) -> Column:
+    return F.greatest(F.lit(-largest), F.least(F.lit(largest), F.zeroifnull(score)))

@@ -8,12 +8,12 @@ from nightledger.functions.numbers import null_if_nan
 from nightledger.operators.correlation import correlations
 from nightledger.operators.factors import group_means
 from nightledger.plans.layers import to_silver
-from nightledger.queries.jobs import scratch_job
+from nightledger.queries.jobs import new_job
 from nightledger.queries.tables import updates, valid_responses
 
 
 def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    job = scratch_job(spark)
+    job = new_job(spark)
     job.publish(name, valid_responses(spark, data_dir))
     return job.gold(name)
 

@@ -13,10 +13,10 @@ from nightledger.storage.tables import read_csv, read_parquet, write_csv, write_
 log = logging.getLogger(__name__)
 
 
-def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_reject_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return every line and cell that ingestion cannot read, so no loss is silent."""
     problems = CsvLines(csv_lines(spark, data_dir), SCHEMA).problems()
-    folder = scratch_folder(spark, "rejects")
+    folder = output or scratch_folder(spark, "rejects")
     write_parquet(problems, folder)
     return read_parquet(spark, folder, problems.schema)
 
@@ -27,13 +27,15 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.withColumnRenamed("is_expected", "is_survey_column")
 
 
-def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export_roundtrip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export bronze as CSV, check that no row is lost and return what the files hold.
 
     Only NaN and the empty text change on the way: both come back as null.
     """
     bronze = responses(spark, data_dir)
-    folder = scratch_folder(spark, "export")
+    folder = output or scratch_folder(spark, "export")
     written = write_csv(bronze, folder)
     exported = read_csv(spark, folder, bronze.schema)
     found = exported.count()

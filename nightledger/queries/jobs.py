@@ -1,4 +1,4 @@
-"""The layered job, set up over the tables in a workspace that lasts as long as the application."""
+"""The layered job, set up over the tables in a given workspace or a scratch one."""
 
 from pyspark.sql import SparkSession
 
@@ -11,17 +11,20 @@ from nightledger.sources.deliveries import CsvArchive
 from nightledger.storage.scratch import scratch_folder
 
 
-def scratch_job(
-    spark: SparkSession, dataset: Dataset = SLEEP, given_bronze: str | None = None
+def new_job(
+    spark: SparkSession,
+    output: str | None = None,
+    dataset: Dataset = SLEEP,
+    given_bronze: str | None = None,
 ) -> LayeredJob:
-    """The job in a new, empty workspace in the shared folder."""
-    workspace = Workspace.under(scratch_folder(spark, "layers"))
+    """The job in the workspace ``output``, or in one that lasts as long as the application."""
+    workspace = Workspace.under(output or scratch_folder(spark, "layers"))
     return LayeredJob(spark, dataset, workspace, given_bronze)
 
 
-def job_with_silver(spark: SparkSession, data_dir: str) -> LayeredJob:
+def job_with_silver(spark: SparkSession, data_dir: str, output: str | None = None) -> LayeredJob:
     """The job after its silver layer has been built from the stored responses."""
-    job = scratch_job(spark, given_bronze=table_path(data_dir, "survey_responses"))
+    job = new_job(spark, output, given_bronze=table_path(data_dir, "survey_responses"))
     job.run(layer="silver")
     return job
 

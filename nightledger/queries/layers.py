@@ -1,6 +1,7 @@
 """Runs of the layered job: whole, layer by layer, and with later changes."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,9 @@ from nightledger.operators.enrichment import enrich
 from nightledger.operators.frames import stack_tables
 from nightledger.operators.profiling import shape
 from nightledger.operators.validation import REASON, destination
-from nightledger.plans.audits import merge_preview, monthly_snapshots
-from nightledger.plans.dataset import INGESTED_AT
-from nightledger.plans.silver_store import DELIVERY
-from nightledger.queries.jobs import archived_csv, job_with_silver, scratch_job
+from nightledger.plans.audits import faulty_batches, merge_preview, monthly_snapshots
+from nightledger.plans.dataset import DELIVERY, INGESTED_AT
+from nightledger.queries.jobs import archived_csv, job_with_silver, new_job
 from nightledger.queries.tables import responses, table, updates
 from nightledger.sources.deliveries import ROW_SEQ
 
@@ -26,53 +26,53 @@ log = logging.getLogger(__name__)
 _DELIVERIES = ("survey_responses", "survey_updates")
 
 
-def all_layers_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_layers_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the CSV deliveries through all layers and return the counters of the stored summary.
 
     This is the job as it runs for every delivery. The counters account for the rows: how many were
     read, how many are valid or in quarantine after deduplication, and how large each gold table is.
     """
-    job = scratch_job(spark)
+    job = new_job(spark, output)
     job.run(archived_csv(spark, data_dir))
     return job.counters().select("layer", "metric", "value", "status")
 
 
-def bronze_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV deliveries into bronze, typed and stamped but not cleaned, and return it.
 
     Bronze keeps bad and repeated answers, so that silver can be built again under other rules
     without the files. Lines that cannot be split into cells are set aside and do not fail the run.
     """
-    job = scratch_job(spark)
+    job = new_job(spark, output)
     job.run(archived_csv(spark, data_dir), layer="bronze")
     return job.bronze().withColumnRenamed(ROW_SEQ, "line_id")
 
 
-def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build silver from stored bronze and return it: each person's latest row, if it is valid.
 
     The rows gain their BMI, age and caffeine bands and their sleep efficiency. All analyses start
     from here.
     """
-    return job_with_silver(spark, data_dir).store.silver().drop(DELIVERY)
+    return job_with_silver(spark, data_dir, output).store.silver().drop(DELIVERY)
 
 
-def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build silver from stored bronze and return the rows that it refused, with their reasons.
 
     The rows are complete, so they can be corrected or released later. Every person is either here
     or in silver.
     """
-    return job_with_silver(spark, data_dir).store.quarantine().drop(DELIVERY)
+    return job_with_silver(spark, data_dir, output).store.quarantine().drop(DELIVERY)
 
 
-def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish gold from stored silver and return every numeric cell of the published files.
 
     The cells are read back from the CSV files, so they are what an analyst gets. Each is named by
     its table, the two text columns of its row and its own column.
     """
-    job = job_with_silver(spark, data_dir)
+    job = job_with_silver(spark, data_dir, output)
     cells = {}
     for name, row_count in job.run(layer="gold").layers["gold"].items():
         published = job.gold(name)
@@ -82,9 +82,9 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tables(cells, origin="dataset")
 
 
-def stored_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_table_shapes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build silver and gold, and count the rows and columns that each stored table really has."""
-    job = job_with_silver(spark, data_dir)
+    job = job_with_silver(spark, data_dir, output)
     job.run(layer="gold")
     tables = {
         "bronze": job.bronze(),
@@ -95,13 +95,15 @@ def stored_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tables({name: shape(rows) for name, rows in tables.items()}, origin="table_name")
 
 
-def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_incremental_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the later delivery into stored silver and tell where each person ends up, and why.
 
     The outcome is that of a rebuild from both deliveries. So an update with an older stamp loses,
     and on equal stamps the later delivery wins.
     """
-    store = job_with_silver(spark, data_dir).store
+    store = job_with_silver(spark, data_dir, output).store
     store.merge(updates(spark, data_dir), delivery=1)
     origin = item_at(_DELIVERIES, DELIVERY).alias("origin")
     return store.rows().select(
@@ -109,39 +111,74 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def silver_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the later delivery, write silver as a plain folder and return what any tool reads."""
+def silver_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the later delivery, copy silver to another workspace and return what any tool reads."""
     store = job_with_silver(spark, data_dir).store
     store.merge(updates(spark, data_dir), delivery=1)
-    copy = scratch_job(spark).workspace
+    copy = new_job(spark, output).workspace
     store.snapshot(copy)
     return spark.read.parquet(copy.silver)
 
 
-def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh_after_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish gold, merge the later delivery, publish again and return the lifestyle table.
 
     Replaced answers no longer count, and a level that has lost all its people disappears.
     """
-    job = job_with_silver(spark, data_dir)
+    job = job_with_silver(spark, data_dir, output)
     job.run(layer="gold")
     job.merge(updates(spark, data_dir), delivery=1, label=_DELIVERIES[1])
     return job.gold("gold_lifestyle_impact")
 
 
-def quarantine_release(spark: SparkSession, data_dir: str, rule_set: str = "lenient") -> DataFrame:
+def quarantine_release(
+    spark: SparkSession, data_dir: str, rule_set: str = "lenient", output: str | None = None
+) -> DataFrame:
     """Check the quarantine against a set from the rule book and move what passes to silver.
 
     When a rule turns out to be too strict, this frees its rows without a rebuild. All rows that
     were checked are returned.
     """
     rules = usable_rules(read_rule_book(table(spark, data_dir, "rule_book"), SCHEMA), rule_set)
-    checked = job_with_silver(spark, data_dir).store.release(rules)
+    checked = job_with_silver(spark, data_dir, output).store.release(rules)
     released = (F.col("broken_rules") == 0).alias("released")
     old_reason = F.col(REASON).alias("old_reason")
     return checked.select(ROW_SEQ, PERSON, old_reason, "broken_rules", released)
 
 
+def batch_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    batch_ids: Sequence[str] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Withdraw batches from all layers, and tell what became of each person whose row went.
+
+    By default they are the batches whose share of failing rows is over 1.5 times the table's. A
+    person's latest remaining row comes back, good or bad; without one, the person is 'removed'.
+    The job works on its own copy of the stored responses, since bronze changes too.
+    """
+    job = new_job(spark, output)
+    job.deliveries.keep(responses(spark, data_dir))
+    job.run(layer="silver")
+    gone = job.roll_back(faulty_batches(job.bronze(), SLEEP) if batch_ids is None else batch_ids)
+
+    def placed(rows: DataFrame, when: str) -> DataFrame:
+        named = rows.select(PERSON, ROW_SEQ, destination())
+        return named.toDF(*(f"{when}_{name}" for name in named.columns))
+
+    same_person = F.equal_null(f"old_{PERSON}", f"new_{PERSON}")
+    return (
+        placed(gone, "old")
+        .join(placed(job.store.rows(), "new"), same_person, "left")
+        .withColumnRenamed(f"old_{PERSON}", PERSON)
+        .drop(f"new_{PERSON}")
+        .fillna("removed", "new_destination")
+    )
+
+
 def silver_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who would enter, leave or change in silver with the later delivery, and their risk levels.
 

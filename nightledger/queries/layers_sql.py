@@ -78,6 +78,23 @@ QUARANTINE_RELEASE = f"""{WITH_RESPONSES}, {RULE_BREACHES}
     FROM latest LEFT JOIN (SELECT * FROM breaches WHERE rule_set = 'lenient') USING (row_seq)
     WHERE _is_quarantined GROUP BY ALL"""
 
+BATCH_ROLLBACK = f"""{WITH_RESPONSES},
+    withdrawn AS (
+        SELECT _batch_id FROM checked GROUP BY ALL
+        HAVING 2 * count_if(_is_quarantined) * (SELECT count(*) FROM checked)
+             > 3 * (SELECT count_if(_is_quarantined) FROM checked) * count(*)),
+    remaining AS (
+        SELECT * FROM checked ANTI JOIN withdrawn USING (_batch_id)
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY person_id ORDER BY _ingested_at DESC, row_seq DESC))
+    SELECT latest.person_id, latest.row_seq AS old_row_seq,
+           CASE WHEN latest._is_quarantined THEN 'quarantine' ELSE 'silver' END AS old_destination,
+           remaining.row_seq AS new_row_seq,
+           CASE remaining._is_quarantined WHEN true THEN 'quarantine' WHEN false THEN 'silver'
+                ELSE 'removed' END AS new_destination
+    FROM latest SEMI JOIN withdrawn USING (_batch_id)
+    LEFT JOIN remaining ON latest.person_id IS NOT DISTINCT FROM remaining.person_id"""
+
 _DIFFERENCES = " + ".join(
     f"(earlier.{name} IS DISTINCT FROM later.{name})::INTEGER" for name in ON_BOTH_FORMS
 )

@@ -35,14 +35,14 @@ HABITS = (
 UNUSUAL_DISTANCE = 37.7
 
 
-def sleeper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleeper_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster people into kinds of sleeper, store each person's segment and describe them.
 
     Segments 1 to 4 start from the four risk levels, so their numbers mean the same from run to run.
     """
     people = valid_responses(spark, data_dir).select(PERSON, RISK, *SEGMENT_FEATURES)
     assigned = assign_segments(people, SEGMENT_FEATURES, RISK, RISK_LEVELS, SEGMENT_ITERATIONS)
-    folder = scratch_folder(spark, "segments")
+    folder = output or scratch_folder(spark, "segments")
     write_parquet(assigned, folder)
     return (
         read_parquet(spark, folder, assigned.schema)

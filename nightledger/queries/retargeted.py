@@ -12,7 +12,7 @@ from nightledger.operators.groups import GroupProfile
 from nightledger.operators.profiling import column_profile
 from nightledger.operators.quality import rule_failures
 from nightledger.operators.validation import REASON, InRange, NotNull, OneOf, destination
-from nightledger.queries.jobs import scratch_job
+from nightledger.queries.jobs import new_job
 from nightledger.queries.tables import table, table_path
 from nightledger.sources.deliveries import ParquetExport
 
@@ -41,13 +41,13 @@ EVENT_TYPES = ("view", "click", "signup", "purchase", "error", "refund")
 EVENT_PROFILE = GroupProfile("event_type", EVENT_TYPES, ["value"], label="event_type")
 
 
-def orders_layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_layered_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the orders through bronze and silver, and tell where each customer's latest went.
 
     Only the configuration differs from the questionnaire's job; see
     ``nightledger.datasets.orders``.
     """
-    job = scratch_job(spark, ORDERS)
+    job = new_job(spark, output, ORDERS)
     job.run(ParquetExport(spark, table_path(data_dir, "orders")))
     return job.store.rows().select("o_orderkey", "o_custkey", "price_band", destination(), REASON)
 

@@ -94,13 +94,14 @@ def summary_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.layer_counters(_stored_entries(spark, data_dir))
 
 
-def run_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the sent summaries to the stored files, store the new files and list their entries.
 
     A summary replaces the entry of its run or is appended, so sending it again changes nothing.
+    Each site's file, ``site_id=<number>/run_summary.json``, holds one JSON array.
     """
-    stored, sent = summary_files(spark, data_dir), summary_writes(spark, data_dir)
-    entries = writes.store_updated_files(stored, sent, scratch_folder(spark, "summary-files"))
+    entries = writes.apply_writes(_stored_entries(spark, data_dir), summary_writes(spark, data_dir))
+    writes.store_entries(entries, output or scratch_folder(spark, "summary-files"))
     return entries.select("site_id", "position", "run_id", *_OUTCOME, "origin")
 
 

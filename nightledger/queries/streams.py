@@ -14,67 +14,83 @@ from nightledger.streaming.replay import replay_files, replay_in_order, replay_s
 from nightledger.streaming.runs import AlertFilter, LevelCounter, RunFollower, SummaryUpsert
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Ingest CSV files as they land, and report what was stored for each."""
-    job = BronzeIngest(spark, scratch_folder(spark, "stream"), SLEEP)
+    job = BronzeIngest(spark, output or scratch_folder(spark, "stream"), SLEEP, multiline=False)
     replay_files(job, csv_lines(spark, data_dir))
     return job.file_report().withColumnRenamed("key_count", "person_count")
 
 
-def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_route(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Route arriving rows by their validity, and report each day's quality.
 
     Nothing is deduplicated, so a bad delivery shows at once, before silver is built.
     """
-    job = ValidationRouter(spark, scratch_folder(spark, "stream"), SLEEP)
+    job = ValidationRouter(spark, output or scratch_folder(spark, "stream"), SLEEP)
     replay_shuffled(job, responses(spark, data_dir), ROW_SEQ)
     return job.daily_quality()
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep silver current from rows that arrive out of order, and return who is in it.
 
     The result equals ``silver_build``: a late row never replaces a newer one.
     """
-    job = SilverUpsert(spark, scratch_folder(spark, "stream"), SLEEP)
+    job = SilverUpsert(spark, output or scratch_folder(spark, "stream"), SLEEP)
     replay_shuffled(job, responses(spark, data_dir), ROW_SEQ)
     return job.store.silver().select(PERSON, ROW_SEQ, INGESTED_AT, RISK, *DERIVED)
 
 
-def stream_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the risk profiles current while answers replace earlier ones, and return them."""
-    folder = scratch_folder(spark, "stream")
+    folder = output or scratch_folder(spark, "stream")
     job = LiveProfile(spark, folder, SLEEP, RISK_PROFILE, "gold_risk_profiles")
     replay_shuffled(job, responses(spark, data_dir), ROW_SEQ)
     return job.published()
 
 
-def log_follow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_follow_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the growing logs, and return every run's size, current layer and status."""
-    job = RunFollower(spark, scratch_folder(spark, "stream"))
+    job = RunFollower(spark, output or scratch_folder(spark, "stream"))
     replay_in_order(job, log_lines(spark, data_dir), "line_id")
     return job.runs()
 
 
-def stream_log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_level_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count arriving log records by level and layer, and return the final counts."""
-    job = LevelCounter(spark, scratch_folder(spark, "stream"))
+    job = LevelCounter(spark, output or scratch_folder(spark, "stream"))
     replay_shuffled(job, log_lines(spark, data_dir), "line_id")
     return job.counts()
 
 
 def stream_log_alerts(
-    spark: SparkSession, data_dir: str, level: str = "error", text: str = "FAILED"
+    spark: SparkSession,
+    data_dir: str,
+    level: str = "error",
+    text: str = "FAILED",
+    output: str | None = None,
 ) -> DataFrame:
     """Deliver each matching log record once, by default the errors about failures."""
-    job = AlertFilter(spark, scratch_folder(spark, "stream"), level, text)
+    job = AlertFilter(spark, output or scratch_folder(spark, "stream"), level, text)
     replay_shuffled(job, log_lines(spark, data_dir), "line_id")
     return job.alerts()
 
 
-def stream_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_summary_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each run's latest summary from repeated and late writes, and return its key figures."""
-    job = SummaryUpsert(spark, scratch_folder(spark, "stream"))
+    job = SummaryUpsert(spark, output or scratch_folder(spark, "stream"))
     replay_shuffled(job, summary_writes(spark, data_dir), "write_id")
     return job.summaries().select(
         *RUN,

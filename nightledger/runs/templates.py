@@ -10,18 +10,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.operators.frames import union_by_name
 from nightledger.operators.joins import join_lookup
 from nightledger.runs.records import LAYER_TAG, RUN_ID_TAG, parse_records, severity
 from nightledger.storage.scratch import materialize, materialize_counted
 
 WILDCARD = "<*>"
 
-# Shorter messages have too little context to tell a parameter from another message.
-MIN_WORDS = 3
-
-# Less text than this after a colon is more likely a message of its own, such as an error's cause.
-FREE_TEXT_WORDS = 20
-
 # The tags of the oldest layout are fields, not part of the message.
 _MASKS = {
     f"{RUN_ID_TAG}|{LAYER_TAG}": "",
@@ -31,30 +26,39 @@ _MASKS = {
 # Runs of white space, lists of parameters, and what is left over at the ends.
 _TIDYING = {r"(?U)\s++": " ", r"<\*>(?:[,;]? ?<\*>)++": WILDCARD, r"^ | \|?$": ""}
 
-# While it is being learned, a template is identified by the first line that has it.
-_ID = "first_line_id"
+_FIRST = "first_line_id"
+
+# While it is being learned, a template is identified by a digest of its text.
+_ID = "digest"
 
 
 def message_templates(
-    lines: DataFrame, min_variants: int = 4, rare_share: float = 0.001
+    lines: DataFrame,
+    min_variants: int = 4,
+    rare_share: float = 0.001,
+    min_words: int = 3,
+    free_text_words: int = 20,
 ) -> DataFrame:
     """One row per learned ``template``; every record counts under exactly one.
 
     Returns ``record_count``, ``problem_count`` (warnings and errors), the ``first_line_id`` with
-    its ``example``, the ``share`` of all records and ``is_rare`` (below ``rare_share``). No two
-    lines may have the same ``line_id``, even at different sites.
+    its ``example``, the ``share`` of all records and ``is_rare`` (below ``rare_share``).
+
+    Messages of fewer than ``min_words`` words have too little context to tell a parameter from
+    another message. Fewer than ``free_text_words`` words after a colon are more likely a message
+    of their own, such as an error's cause.
     """
     records = parse_records(lines).select(
         _rewritten(F.col("msg"), _MASKS).alias("template"),
         F.lit(1).alias("record_count"),
         severity().isin("warning", "error").cast("int").alias("problem_count"),
-        F.col("line_id").alias(_ID),
+        F.col("line_id").alias(_FIRST),
         F.col("msg").alias("example"),
     )
     tidied = _total(records).withColumn("template", _rewritten(F.col("template"), _TIDYING))
     candidates = materialize(_total(tidied))
     share = F.col("record_count") / candidates.agg(F.sum("record_count")).scalar()
-    templates = _total(_generalize(candidates, min_variants))
+    templates = _total(_generalize(candidates, min_variants, min_words, free_text_words))
     return templates.withColumn("share", share).withColumn("is_rare", F.col("share") < rare_share)
 
 
@@ -68,17 +72,23 @@ def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy("template").agg(
         F.sum("record_count").alias("record_count"),
         F.sum("problem_count").alias("problem_count"),
-        F.min(_ID).alias(_ID),
-        F.min_by("example", _ID).alias("example"),
+        F.min(_FIRST).alias(_FIRST),
+        F.min(F.struct(_FIRST, "example"))["example"].alias("example"),
     )
 
 
-def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
+def _generalize(
+    templates: DataFrame, min_variants: int, min_words: int, free_text_words: int
+) -> DataFrame:
     """Put wildcards in the slots that enough templates with the same ``rest`` fill differently."""
     worded = templates.withColumns(
-        {"words": F.split("template", " "), "label": F.substring_index("template", ": ", 1)}
+        {
+            _ID: F.unhex(F.md5("template")),
+            "words": F.split("template", " "),
+            "label": F.substring_index("template", ": ", 1),
+        }
     )
-    slots = _word_slots(worded).unionByName(_free_text_slots(worded), allowMissingColumns=True)
+    slots = union_by_name(_word_slots(worded, min_words), _free_text_slots(worded, free_text_words))
     varying, varying_count = materialize_counted(
         slots.groupBy("rest").count().where(F.col("count") >= min_variants)
     )
@@ -97,12 +107,12 @@ def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
     return worded.join(parameters, _ID, "left").withColumn("template", general)
 
 
-def _word_slots(worded: DataFrame) -> DataFrame:
+def _word_slots(worded: DataFrame, min_words: int) -> DataFrame:
     """Each word's ``place``. The XOR of all word hashes, less its own, identifies the rest."""
     hashes = F.transform("words", lambda word, place: F.xxhash64(place, word))
     whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     return (
-        worded.where(F.size("words") >= MIN_WORDS)
+        worded.where(F.size("words") >= min_words)
         .withColumn("hashes", hashes)
         .withColumn("whole", whole)
         .select(_ID, "whole", F.posexplode("hashes").alias("place", "hash"))
@@ -110,9 +120,9 @@ def _word_slots(worded: DataFrame) -> DataFrame:
     )
 
 
-def _free_text_slots(worded: DataFrame) -> DataFrame:
+def _free_text_slots(worded: DataFrame, min_words: int) -> DataFrame:
     """The long texts after a first colon. The label before it is the rest."""
     text_words = F.size("words") - F.size(F.split("label", " "))
-    return worded.where(text_words >= FREE_TEXT_WORDS).select(
+    return worded.where(text_words >= min_words).select(
         _ID, F.xxhash64("label").alias("rest"), F.lit(True).alias("is_text")
     )

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from nightledger.operators import dedup, joins
-from nightledger.runs import summaries
 from nightledger.session import get_session
 from nightledger.storage import increments
 from tests.odd_tables import write_odd_tables
@@ -35,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables, sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -60,7 +61,6 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 3)
     monkeypatch.setattr(dedup, "CROWDED_KEY_ROWS", 3)
     monkeypatch.setattr(dedup, "MAX_CROWDED_KEYS", 15)
-    monkeypatch.setattr(summaries, "ENTRIES_PER_FILE", 2)
     monkeypatch.setattr(increments, "MAX_PARTS", 2)
     settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
     settings({"spark.sql.adaptive.coalescePartitions.minPartitionNum": "3"})

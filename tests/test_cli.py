@@ -6,6 +6,7 @@ import pytest
 
 from nightledger.cli import find_dataset, main
 from nightledger.datasets import ORDERS
+from nightledger.datasets.sleep import SCHEMA
 from nightledger.operators.frames import small_frame
 from nightledger.queries.catalog import QUERIES
 from nightledger.queries.tables import SCHEMAS
@@ -22,12 +23,18 @@ def last_run(workspace) -> dict:
     return json.loads((workspace / "logs" / "run_summary.json").read_text())[-1]
 
 
+def wearables(spark, workspace) -> dict[int, str | None]:
+    silver = spark.read.parquet(str(workspace / "silver"))
+    return dict(silver.select("person_id", "wearable_model").collect())
+
+
 @pytest.fixture
 def folder(tmp_path):
     folder = tmp_path / "input"
     folder.mkdir()
     (folder / "first.csv").write_text(csv_text({"person_id": 1}, {"person_id": 2, "age": 122}))
-    (folder / "second.csv").write_text(csv_text({"person_id": 1, "age": 200}, {"person_id": 3}))
+    sheets = {"person_id": 1, "age": 200}, {"person_id": 3, "wearable_model": "Band\n2"}
+    (folder / "second.csv").write_text(csv_text(*sheets, columns=[*SCHEMA.names, "wearable_model"]))
     return folder
 
 
@@ -48,7 +55,8 @@ def test_a_run_a_merge_and_a_release_all_reach_gold_and_the_logs(spark, tmp_path
     assert profiles.where(profiles.risk_level == "Mild").first().sample_count == "2"
 
     nightledger("snapshot", workspace, "--to", tmp_path / "copy")
-    assert spark.read.parquet(str(tmp_path / "copy" / "silver")).count() == 2
+    assert wearables(spark, workspace) == {2: None, 3: "Band\n2"}
+    assert wearables(spark, tmp_path / "copy") == wearables(spark, workspace)
 
     nightledger("logs", "search", workspace / "logs", "--text", "pipeline complete")
     assert capsys.readouterr().out.count("Pipeline complete") == 3
@@ -71,12 +79,35 @@ def test_another_dataset_brings_its_own_key_order_and_rules(spark, tmp_path):
     assert last_run(workspace)["layers"]["silver"]["rows_quarantined"] == 1
 
 
-def test_silver_can_be_built_from_watched_files(tmp_path, folder):
-    workspace = tmp_path / "workspace"
+def test_watched_files_reach_gold_survive_a_restart_and_can_be_withdrawn(spark, tmp_path, folder):
+    workspace, late = tmp_path / "workspace", (folder / "second.csv").rename(tmp_path / "late")
     nightledger("watch", workspace, "--input", folder)
+    late.rename(folder / "a late one.csv")
+    nightledger("watch", workspace, "--input", folder)
+    watched = last_run(workspace)["layers"]
+    assert watched["silver"] == {"rows_in": 4, "rows_valid": 1, "rows_quarantined": 2}
+    assert watched["gold"]["gold_lifestyle_impact"] == 6
+    assert wearables(spark, workspace) == {3: "Band\n2"}
+
     nightledger("run", workspace, "--layer", "silver")
-    built = last_run(workspace)["layers"]
-    assert built == {"silver": {"rows_in": 4, "rows_valid": 1, "rows_quarantined": 2}}
+    assert last_run(workspace)["layers"] == {"silver": watched["silver"]}
+    assert wearables(spark, workspace) == {3: "Band\n2"}
+
+    last_batch = spark.read.parquet(str(workspace / "silver")).first()["_batch_id"]
+    nightledger("rollback", workspace, "--batch", last_batch)
+    assert wearables(spark, workspace) == {1: None}
+
+
+def test_rotating_logs_are_followed_and_reported_through_an_archive(tmp_path, capsys):
+    logs, state = tmp_path / "logs", tmp_path / "state"
+    logs.mkdir()
+    (logs / "job.log").write_text(record(run="a") + "\n")
+    nightledger("archive", logs, "--to", state / "archive")
+    (logs / "job.log").rename(logs / "job.log.1")
+    (logs / "job.log").write_text(record("Pipeline complete", run="") + "\n")
+    nightledger("follow", logs, "--state", state, "--rotating", "job.log")
+    nightledger("logs", "overview", logs, "--archive", state / "archive")
+    assert capsys.readouterr().out.count("success") == 2
 
 
 @pytest.mark.parametrize("report", ["overview", "counters", "levels"])
