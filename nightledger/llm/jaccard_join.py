@@ -1,9 +1,10 @@
 """The exact self-join of a corpus by the Jaccard similarity of its word shingles.
 
 1. Documents with equal sets collapse to one representative.
-2. Linked sets share one of their rarest shingles. Every such shingle sends its documents to the
+2. Linked sets share many of their rarest shingles. Every such shingle points its documents to the
    group of its *anchor*, the first document that has it. Near copies share hundreds of shingles
-   but few anchors, so each text travels only a few times.
+   but few anchors, and a document may ignore the anchors that it meets only by chance, through a
+   shingle or two. So most texts stay where they are, and the others travel only a few times.
 3. Groups are cut into tiles of bounded size, which tasks join by set-relation skipping. A pair
    belongs to the smallest anchor that it shares, so it is counted exactly once.
 4. A tile returns a spanning forest and link counts, never the pairs themselves.
@@ -61,8 +62,9 @@ def jaccard_join(
     shingler = docs.sparkSession.sparkContext.broadcast(learn_shingle_order(texts, words))
     sets = materialize(_set_summaries(texts, shingler, threshold))
     documents = materialize(_with_representatives(sets))
-    members = materialize(_group_members(sets, documents.where("doc_id = representative")))
-    links = materialize(_join_tiles(_tiles(members, texts, chunk_shingles), shingler, threshold))
+    memberships = materialize(_memberships(sets, documents.where("doc_id = representative")))
+    tiles = _tiles(memberships, texts, chunk_shingles)
+    links = materialize(_join_tiles(tiles, shingler, threshold))
 
     edges = links.where("target < doc_id").select(F.col("doc_id").alias("node"), "target")
     roots = connected_components(edges).toDF("representative", "root")
@@ -91,21 +93,24 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 def _set_summaries(texts: DataFrame, shingler: Broadcast, threshold: Threshold) -> DataFrame:
     def summarize(batch: pa.RecordBatch) -> list[pa.Array]:
         sets = shingler.value.sets(batch["text"])
-        prefixes = [items[: threshold.prefix_length(len(items))].view(np.int64) for items in sets]
-        digests = [xxhash.xxh3_128_digest(items) for items in sets]
-        return [pa.array(map(len, sets)), pa.array(digests), Ragged.of_rows(prefixes).to_arrow()]
-
-    added = "n_shingles bigint, digest binary, prefix array<bigint>"
+        sizes = [len(items) for items in sets]
+        prefixes = [items[: threshold.long_prefix_length(len(items))] for items in sets]
+        return [
+            pa.array(sizes),
+            pa.array(map(threshold.spare, sizes)),
+            pa.array(map(threshold.least_shared, sizes)),
+            pa.array(map(xxhash.xxh3_128_digest, sets)),
+            Ragged.of_rows([prefix.view(np.int64) for prefix in prefixes]).to_arrow(),
+        ]
+
+    added = "n_shingles long, spare long, least_shared long, digest binary, prefix array<long>"
     return with_computed(texts, summarize, added, consumed=["text"])
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
     """One row per document, with the first id and the number of the documents with its set."""
-    documents = materialize(
-        sets.groupBy("doc_id")
-        .agg(F.min(F.struct("text_hash", "n_shingles", "digest")).alias("chosen"))
-        .select("doc_id", "chosen.*")
-    )
+    chosen = F.min(F.struct(*sets.drop("doc_id", "prefix").columns)).alias("chosen")
+    documents = materialize(sets.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*"))
     copied = materialize(
         documents.where("n_shingles > 0")
         .groupBy("digest")
@@ -120,8 +125,8 @@ def _with_representatives(sets: DataFrame) -> DataFrame:
     )
 
 
-def _group_members(sets: DataFrame, representatives: DataFrame) -> DataFrame:
-    """The representatives that share a prefix shingle with another, and their ``anchors``."""
+def _memberships(sets: DataFrame, representatives: DataFrame) -> DataFrame:
+    """One row per representative and ``anchor``; linked ones have an anchor in common."""
     entries = sets.join(representatives, ["doc_id", "text_hash"], "left_semi").select(
         "doc_id", F.explode("prefix").alias("shingle")
     )
@@ -131,34 +136,41 @@ def _group_members(sets: DataFrame, representatives: DataFrame) -> DataFrame:
         .where("holders > 1")
         .drop("holders")
     )
+    of_document = Window.partitionBy("doc_id")
+    all_shared = F.sum("count").over(of_document)
+    with_weaker_anchors = F.sum("count").over(of_document.orderBy("count", "anchor"))
     return (
         sifted(entries, anchors, ["shingle"])
         .join(anchors, "shingle")
         .groupBy("doc_id", "anchor")
         .count()
-        .groupBy("doc_id")
-        .agg(F.collect_list("anchor").alias("anchors"))
-        .join(representatives.drop("representative"), "doc_id")
+        .join(representatives, "doc_id")
+        .withColumns({"all_shared": all_shared, "with_weaker_anchors": with_weaker_anchors})
+        .where("all_shared >= least_shared AND with_weaker_anchors > spare")
+        .select("anchor", "doc_id", "text_hash", "n_shingles", "copies")
     )
 
 
-def _tiles(members: DataFrame, texts: DataFrame, chunk_shingles: int) -> DataFrame:
+def _tiles(memberships: DataFrame, texts: DataFrame, chunk_shingles: int) -> DataFrame:
     """Deal each group into chunks, and copy each chunk to one tile per chunk of its group."""
     key = ["doc_id", "text_hash"]
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
-    split_groups = materialize(
-        members.withColumn("anchor", F.explode("anchors"))
-        .groupBy("anchor")
-        .agg(F.least(F.ceil(weight / chunk_shingles), F.count("*")).alias("chunks"))
-        .where("chunks > 1")
+    weight, size = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT), F.count("*")
+    groups = materialize(
+        memberships.groupBy("anchor")
+        .agg(F.least(F.ceil(weight / chunk_shingles), size).alias("chunks"), size.alias("size"))
+        .where("size > 1")
+    )
+    members = materialize(
+        memberships.join(groups, "anchor")
+        .groupBy(*key, "copies")
+        .agg(F.collect_list(F.struct("anchor", "chunks")).alias("groups"))
     )
+    smaller_anchors = F.filter("groups.anchor", lambda other: other < F.col("anchor"))
     return (
         sifted(texts, members, ["doc_id"])
         .dropDuplicates(key)
         .join(members, key)
-        .withColumn("anchor", F.explode("anchors"))
-        .join(split_groups, "anchor", "left")
-        .fillna(1, ["chunks"])
+        .select("*", F.inline("groups"))
         .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")))
         .withColumn("other_chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select(
@@ -168,7 +180,7 @@ def _tiles(members: DataFrame, texts: DataFrame, chunk_shingles: int) -> DataFra
             (F.col("chunk") <= F.col("other_chunk")).alias("probes"),
             "doc_id",
             "copies",
-            F.filter("anchors", lambda other: other < F.col("anchor")).alias("smaller_anchors"),
+            smaller_anchors.alias("smaller_anchors"),
             "text",
         )
     )

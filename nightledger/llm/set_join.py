@@ -13,6 +13,7 @@ import numpy as np
 from nightledger.llm.arrays import Ragged, ranges
 
 _UNKNOWN = -1
+_ITEMS_PER_SPARE = 40
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,19 @@ class Threshold:
         """Linked sets have a common item within this many of each one's first items."""
         return size - self.smallest_partner(size) + 1
 
+    def spare(self, size: int) -> int:
+        """How many items of its long prefix a set may ignore, whichever it likes."""
+        return min(1 + size // _ITEMS_PER_SPARE, max(self.smallest_partner(size) - 1, 0) // 2)
+
+    def long_prefix_length(self, size: int) -> int:
+        """Within this many first items, linked sets share more than both of them may ignore."""
+        largest_partner = self.largest_partner(size, overlap=size)
+        return self.prefix_length(size) + self.spare(size) + self.spare(largest_partner)
+
+    def least_shared(self, size: int) -> int:
+        """How many items of its long prefix a set shares with that of any linked set, at least."""
+        return 1 + self.spare(size) + self.spare(self.smallest_partner(size))
+
 
 class InvertedLists:
     """For each item, the rows that hold it."""
