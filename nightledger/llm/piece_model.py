@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,8 +21,16 @@ SPACE_MARK = "▁"
 _SPACE = ord(" ")
 
 
+class _Mapped(NamedTuple):
+    """Bytes, the source offset that each stands for, and the first that was deleted outright."""
+
+    data: np.ndarray
+    origins: np.ndarray
+    first_deleted: int
+
+
 class CharacterMap:
-    """The compiled replacement rules: a double-array trie, then the zero-terminated replacements."""
+    """The compiled rules: a double-array trie, then the zero-terminated replacements."""
 
     def __init__(self, compiled: bytes) -> None:
         trie_bytes = int.from_bytes(compiled[:4], "little")
@@ -33,20 +42,23 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def apply(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The replaced bytes, and for each the start of the source prefix that it stands for."""
+    def apply(self, text: np.ndarray) -> _Mapped:
+        """Replace, from left to right, the longest prefix that has a rule."""
         starts = np.flatnonzero(text & 0xC0 != 0x80)
         rule_ends, replacements = self._longest_rules(text, starts)
-        reached, covered_to = np.ones(len(text), bool), 0
-        for start, end in zip(starts[rule_ends > 0].tolist(), rule_ends[rule_ends > 0].tolist()):
+        has_rule, reached, covered_to = rule_ends > 0, np.ones(len(text), bool), 0
+        for start, end in zip(starts[has_rule].tolist(), rule_ends[has_rule].tolist()):
             if start >= covered_to:
                 reached[start + 1 : end], covered_to = False, end
-        replaced = rule_ends > 0
         new_lengths = self._terminators[self._terminators.searchsorted(replacements)] - replacements
-        lengths = np.where(replaced, new_lengths, np.diff(starts, append=len(text))) * reached[starts]
-        sources = np.where(replaced, replacements, len(self._replacements) + starts)
-        pool = np.concatenate([self._replacements, text])
-        return pool[ranges(sources, lengths)], np.repeat(starts.astype(np.int32), lengths)
+        lengths = np.where(has_rule, new_lengths, np.diff(starts, append=len(text)))
+        sources = np.where(has_rule, replacements, len(self._replacements) + starts)
+        starts, sources, lengths = np.stack([starts, sources, lengths])[:, reached[starts]]
+        return _Mapped(
+            np.concatenate([self._replacements, text])[ranges(sources, lengths)],
+            np.repeat(starts.astype(np.int32), lengths),
+            starts[lengths == 0].min(initial=len(text)),
+        )
 
     def _longest_rules(self, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all starts at once, for each one's longest rule's end and value."""
@@ -96,8 +108,8 @@ class Normalizer:
 
         Spaces stay plain spaces, and space marks become such, as the model treats both alike.
         """
-        data, origins = self.character_map.apply(text) if self.character_map else _unchanged(text)
-        origins = np.append(origins, np.int32(len(text)))
+        mapped = self.character_map.apply(text) if self.character_map else _unchanged(text)
+        data, origins = mapped.data, np.append(mapped.origins, np.int32(len(text)))
         if self.remove_extra_spaces:
             is_space = np.append(True, data == _SPACE)
             extra = np.flatnonzero(is_space[1:] & is_space[:-1])
@@ -108,7 +120,8 @@ class Normalizer:
             length = len(data.tobytes().rstrip(b" "))
             data, origins = data[:length], origins[: length + 1]
         if self.dummy_prefix and len(data):
-            data, origins = np.append(np.uint8(_SPACE), data), np.append(origins[0], origins)
+            origin = np.int32(min(origins[0], mapped.first_deleted))
+            data, origins = np.append(np.uint8(_SPACE), data), np.append(origin, origins)
         return data, origins
 
 
@@ -117,9 +130,9 @@ def without_normalization(model: bytes) -> bytes:
     return model + _NO_NORMALIZATION
 
 
-def _unchanged(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _unchanged(text: np.ndarray) -> _Mapped:
     starts = np.arange(len(text), dtype=np.int32) * (text & 0xC0 != 0x80)
-    return text, np.maximum.accumulate(starts)
+    return _Mapped(text, np.maximum.accumulate(starts), len(text))
 
 
 def _unmarked(data: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
