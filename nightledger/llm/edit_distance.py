@@ -92,9 +92,9 @@ def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
                 distance + 1 - F.getbit(same, last_diagonal),
             )
 
+        in_band = enumerate(F.get(rows, column + (bit - max_edits)) for bit in range(width))
         matches = total_of(
-            F.when(F.get(rows, column + (bit - max_edits)) == columns[column], 1 << bit).otherwise(0)
-            for bit in range(width)
+            F.when(row == columns[column], 1 << bit).otherwise(0) for bit, row in in_band
         )
         moved_on = let(let(matches, same_as_diagonal), next_state)
         return F.when(distance > max_edits, before).otherwise(moved_on)

@@ -28,7 +28,7 @@ _SLOTS = """shard bigint, source string, epoch bigint, block bigint, block_lengt
 
 @dataclass(frozen=True)
 class MixPlan:
-    """The mix has ``share`` times the corpus's words, and no source more than ``max_epochs`` times."""
+    """A mix of ``share`` times the corpus's words, with none more than ``max_epochs`` times."""
 
     share: float = 1.0
     max_epochs: int = 3
@@ -107,7 +107,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan())
     hash. Other columns only reappear in ``Mix.documents``. No rows give an empty mix.
     """
     document = document_key().withField("source", F.col("source")).alias("document")
-    sizes = materialize(docs.select(document, "source", word_count("text").alias("size")).distinct())
+    measured = docs.select(document, "source", word_count("text").alias("size"))
+    sizes = materialize(measured.distinct())
     sources = materialize(_with_targets(sizes, weights, plan))
     slots = _slots(sources, plan)
 

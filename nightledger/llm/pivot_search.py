@@ -62,8 +62,8 @@ class PivotTable:
 
     def search(self, queries: "PivotTable", k: int) -> Iterator[tuple[int, int, int]]:
         """The query id, candidate id and score of each query's ``k`` best candidates here."""
-        for number, (query_id, vector) in enumerate(zip(queries.ids, queries.vectors)):
-            bounds = self.upper_bounds(queries.squared_lengths[number], queries.distances[:, number])
+        all_bounds = map(self.upper_bounds, queries.squared_lengths, queries.distances.T)
+        for query_id, vector, bounds in zip(queries.ids, queries.vectors, all_bounds):
             waiting = np.argsort(-bounds)
             waiting = waiting[self.ids[waiting] != query_id]
             ids = scores = np.empty(0, np.int64)
@@ -115,9 +115,8 @@ def top_products(
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         hits = []
         if asking.num_rows and offered.num_rows:
-            dimensions = max(_longest(rows["vector"].combine_chunks()) for rows in (asking, offered))
-            table = PivotTable.of(offered, dimensions)
-            hits = list(table.search(PivotTable.of(asking, dimensions), k))
+            width = max(_longest(rows["vector"].combine_chunks()) for rows in (asking, offered))
+            hits = list(PivotTable.of(offered, width).search(PivotTable.of(asking, width), k))
         return pa.table(dict(zip(_HIT_COLUMNS, np.array(hits, np.int64).reshape(-1, 3).T)))
 
     asking, query_blocks = in_blocks(_usable(queries), "query_block")

@@ -69,7 +69,7 @@ class Syncmers:
         """A text that is too short to have an anchor is one anchor as a whole."""
         inner, last = window_hashes(code_points(text), self.s), self.k - self.s
         smallest = _window_minima(inner, last + 1)
-        positions = np.flatnonzero((inner[: len(smallest)] == smallest) | (inner[last:] == smallest))
+        positions = np.flatnonzero(np.minimum(inner[: len(smallest)], inner[last:]) == smallest)
         if not len(positions):
             whole = xxhash.xxh3_64_intdigest(text.encode()) >> 64 - _HASH_BITS
             return Fingerprint(np.zeros(1, np.int64), np.array([whole]))
@@ -123,14 +123,16 @@ def fingerprint_texts(
             columns += [pa.array(map(Fingerprint.written, other)), *_matched(syncmers, own, other)]
         return columns
 
-    matches = (f", {x}_fingerprint string, near_{x} double, {x}_passages {_PASSAGES}" for x in against)
-    return with_computed(docs, compute, "fingerprint string" + "".join(matches), ["text", *against])
+    added = ["fingerprint string"]
+    for name in against:
+        added.append(f"{name}_fingerprint string, near_{name} double, {name}_passages {_PASSAGES}")
+    return with_computed(docs, compute, ", ".join(added), consumed=["text", *against])
 
 
 def match_fingerprints(
     pairs: DataFrame, one: str, other: str, syncmers: Syncmers = Syncmers()
 ) -> DataFrame:
-    """Add ``likeness`` and ``passages`` for two columns of stored fingerprints; null shares none."""
+    """Add ``likeness`` and ``passages`` for two columns of fingerprints; null shares nothing."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         sides = ([*map(Fingerprint.read, strings_of(batch[name]))] for name in (one, other))

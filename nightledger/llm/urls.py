@@ -1,6 +1,7 @@
 """The parts and tokens of a URL, and hand-kept lists of hosts and paths, as column functions."""
 
 import string
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +48,13 @@ def listed_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     depths = F.sequence(F.lit(1), F.lit(deepest or 1))
 
     def domains(host: Column) -> Column:
-        return F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+        last_labels = partial(F.call_function, "substring_index", host, F.lit("."))
+        return F.array_distinct(F.transform(depths, lambda depth: last_labels(-depth)))
 
     rule = F.concat("domain", "path")
     strength = F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule"))
     return (
-        urls.select("url", F.explode(F.array_distinct(let(host_of("url"), domains))).alias("domain"))
+        urls.select("url", F.explode(let(host_of("url"), domains)).alias("domain"))
         .join(rules, "domain")
         .where(path_of("url").startswith(F.col("path")))
         .groupBy("url")
