@@ -45,7 +45,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts that were null or blank before stay as they are. Repeated rows are changed alike.
     """
     untouched = F.size("exact_lines") + F.size("near_lines") == 0
-    return _measured(dedup_lines(docs.select(DOCUMENT_COLUMNS)).where(untouched | has_words("text")))
+    trimmed = dedup_lines(docs.select(DOCUMENT_COLUMNS))
+    return _measured(trimmed.where(untouched | has_words("text")))
 
 
 def keep_first_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @in_stored_steps
 def _prepared(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
-    """The stored result of the last stage. Those of the earlier ones go once they have been used."""
+    """The stored result of the last stage. Earlier results go once they have been used."""
     *earlier, (_, last) = stages
     return last(docs.sparkSession, _prepared(docs, earlier, sf_dir) if earlier else docs, sf_dir)
 
