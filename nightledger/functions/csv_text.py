@@ -6,7 +6,7 @@ quoting silently. Deliveries need the opposite on all three counts.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType
 
 from nightledger.functions.numbers import parse_double, parse_whole
 
@@ -43,6 +43,9 @@ _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _OPEN_RECORD = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
 _NEXT_CELL = rf'\G"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
 
+_PLAIN_INTEGER = "-?[0-9]{1,18}+"
+_PLAIN_DECIMAL = rf"{_PLAIN_INTEGER}\.?+[0-9]{{0,18}}+"
+
 
 def has_broken_quoting(line: Column) -> Column:
     """True if a quote is left open, or stands where neither a cell starts nor one ends."""
@@ -86,3 +89,17 @@ def cell_value(cell: Column, data_type: DataType) -> Column:
             return parse_whole(cell).try_cast(data_type)
         case _:
             return F.when(~is_missing(cell), cell.try_cast(data_type))
+
+
+def cell_values(cells: Column, data_type: DataType) -> Column:
+    """``cell_value`` of each of some items of ``split_record``.
+
+    Usually all of a line's numbers are written plainly, which one match shows. A cast then reads
+    them alike, without a pattern for each.
+    """
+    one_by_one = F.transform(cells, lambda cell: cell_value(cell_text(cell), data_type))
+    if not isinstance(data_type, DoubleType | IntegralType):
+        return one_by_one
+    plain = _PLAIN_DECIMAL if isinstance(data_type, DoubleType) else _PLAIN_INTEGER
+    all_plain = F.concat_ws(",", cells).rlike(rf"\A{plain}(?:,{plain})*+\z")
+    return F.when(all_plain, cells.try_cast(ArrayType(data_type))).otherwise(one_by_one)

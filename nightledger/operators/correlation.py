@@ -1,5 +1,6 @@
 """Pairwise Pearson correlations as a long table."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,7 +60,9 @@ class CorrelationTable:
     def build(self, rows: DataFrame) -> DataFrame:
         """The ``correlations`` by falling strength, and equal ones by their names."""
         pairs = correlations(rows, self.columns, self.threshold)
-        return pairs.drop("pair_count").orderBy(_strongest_first())
+        # The limit drops nothing. It tells Spark that the rows are too few for a distributed sort.
+        most = math.comb(len(self.columns), 2)
+        return pairs.drop("pair_count").orderBy(_strongest_first()).limit(most)
 
     def strongest(self, rows: DataFrame, count: int) -> DataFrame:
         """The first ``count`` rows of ``build``, with their ``position`` from 1."""

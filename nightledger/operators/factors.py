@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ class FactorImpact:
         fields = [rows.schema[factor] for factor in present]
         level_text = F.coalesce(*map(_level_text, fields))
         return (
-            _by_each_factor(rows, present, _rounded_means(self.outcomes))
+            _by_each_factor(rows, present, self._means)
             .withColumns({self.label: item_at(present, "factor_no"), "factor_level": level_text})
             .orderBy("factor_no", F.coalesce(*map(self._level_rank, fields)), "factor_level")
             .select(self.label, "factor_level", *self.outcomes, "sample_count")
@@ -88,6 +89,10 @@ class FactorImpact:
             null_if_nan(F.try_divide("between", "scatter")).alias("variance_share"),
         )
 
+    @cached_property
+    def _means(self) -> list[Column]:
+        return _rounded_means(self.outcomes)
+
     def _level_rank(self, factor: StructField) -> Column:
         level = F.col(factor.name)
         if labels := self.level_orders.get(factor.name):

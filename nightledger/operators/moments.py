@@ -8,7 +8,7 @@ about the same size are stacked and reduced together, so many groups are no more
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -62,6 +62,11 @@ def pair_moments(rows: DataFrame, columns: Sequence[str], by: str | None = None)
 def _merge_records(partials: DataFrame, keys: list[str]) -> DataFrame:
     """Merge the records around the largest one's mean, from which a constant never differs."""
     largest = F.max_by(F.struct("mean_1", "mean_2"), "pair_count").over(Window.partitionBy(keys))
+    return partials.withColumn("pivot", largest).groupBy(keys).agg(*_merged_figures())
+
+
+@cache
+def _merged_figures() -> tuple[Column, ...]:
     n = F.col("pair_count")
     gap_1, gap_2 = (F.col(mean) - F.col(f"pivot.{mean}") for mean in ("mean_1", "mean_2"))
 
@@ -70,16 +75,12 @@ def _merge_records(partials: DataFrame, keys: list[str]) -> DataFrame:
         return (around_pivot - F.sum(n * a) * F.sum(n * b) / F.sum(n)).alias(within)
 
     return (
-        partials.withColumn("pivot", largest)
-        .groupBy(keys)
-        .agg(
-            F.sum(n).alias("pair_count"),
-            (F.max("pivot.mean_1") + F.sum(n * gap_1) / F.sum(n)).alias("mean_1"),
-            (F.max("pivot.mean_2") + F.sum(n * gap_2) / F.sum(n)).alias("mean_2"),
-            total("scatter_1", gap_1, gap_1),
-            total("scatter_2", gap_2, gap_2),
-            total("co_scatter", gap_1, gap_2),
-        )
+        F.sum(n).alias("pair_count"),
+        (F.max("pivot.mean_1") + F.sum(n * gap_1) / F.sum(n)).alias("mean_1"),
+        (F.max("pivot.mean_2") + F.sum(n * gap_2) / F.sum(n)).alias("mean_2"),
+        total("scatter_1", gap_1, gap_1),
+        total("scatter_2", gap_2, gap_2),
+        total("co_scatter", gap_1, gap_2),
     )
 
 

@@ -39,6 +39,11 @@ class Rule(ABC):
         value = F.col(self.column)
         return value.isNotNull() & self.accepts(value)
 
+    @cached_property
+    def complaint(self) -> Column:
+        """The reason if a row breaks the rule, and null otherwise."""
+        return F.when(~self.holds, self.reason)
+
 
 @dataclass(frozen=True)
 class InRange(Rule):
@@ -98,10 +103,8 @@ def flag_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     The flag does not depend on the reason text, so a job that needs only the flag never builds it.
     """
-    reasons = (F.when(~rule.holds, rule.reason) for rule in rules)
-    return rows.withColumns(
-        {FLAG: breaks_any(rules), REASON: F.concat_ws(REASON_SEPARATOR, *reasons)}
-    )
+    reasons = F.concat_ws(REASON_SEPARATOR, *(rule.complaint for rule in rules))
+    return rows.withColumns({FLAG: breaks_any(rules), REASON: reasons})
 
 
 def mark_valid(rows: DataFrame) -> DataFrame:

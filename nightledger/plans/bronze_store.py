@@ -82,7 +82,7 @@ class BronzeStore:
             rows = read_parquet(self._spark, f"{folder}/{part}".rstrip("/"), schema)
             # A write that was cut short leaves a folder without data files.
             if part or is_complete(self._spark, folder) or rows.inputFiles():
-                return rows.select(schema.names)
+                return rows if rows.columns == schema.names else rows.select(schema.names)
         raise FileNotFoundError(f"no bronze layer is stored in {folder}")
 
     def later_deliveries(self) -> list[int]:

@@ -1,6 +1,6 @@
 """Ready-made jobs and reports over a folder of Parquet tables.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store outputs do so
-in a scratch workspace in the shared folder, and never in ``data_dir``. Beside most modules, one
-ending in ``_sql`` states the same results in DuckDB's SQL, and the tests compare the two.
+in the folder ``output``, or else in a scratch one, and never in ``data_dir``. Beside most modules,
+one ending in ``_sql`` states the same results in DuckDB's SQL, and the tests compare the two.
 """

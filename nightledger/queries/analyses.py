@@ -12,35 +12,39 @@ from nightledger.queries.jobs import new_job
 from nightledger.queries.tables import updates, valid_responses
 
 
-def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    job = new_job(spark)
+def _published(spark: SparkSession, data_dir: str, name: str, output: str | None) -> DataFrame:
+    job = new_job(spark, output)
     job.publish(name, valid_responses(spark, data_dir))
     return job.gold(name)
 
 
-def gold_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_correlation_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish and return the correlations between all measures, without the weak ones.
 
     Each pair uses the people who have both values, so a gap in one answer does not cost the others
     their rows.
     """
-    return _published(spark, data_dir, "gold_correlation_matrix")
+    return _published(spark, data_dir, "gold_correlation_matrix", output)
 
 
-def gold_lifestyle_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_lifestyle_impact(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish and return the mean sleep outcomes at each level of the lifestyle factors.
 
     Each factor is looked at alone. ``sleep_quality_regression`` holds the others equal.
     """
-    return _published(spark, data_dir, "gold_lifestyle_impact")
+    return _published(spark, data_dir, "gold_lifestyle_impact", output)
 
 
-def gold_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_risk_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish and return the mean and spread of each feature at each risk level.
 
     Every level and feature is listed even without people, so reports can rely on the table's shape.
     """
-    return _published(spark, data_dir, "gold_risk_profiles")
+    return _published(spark, data_dir, "gold_risk_profiles", output)
 
 
 def top_correlations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -13,6 +13,7 @@ from nightledger.functions.columns import evaluated_once, item_at, record_array
 from nightledger.functions.csv_text import (
     cell_text,
     cell_value,
+    cell_values,
     has_broken_quoting,
     header_names,
     is_missing,
@@ -43,8 +44,8 @@ class _TypeGroup(NamedTuple):
     array: str
 
     def map(self, read: Callable[[Column, DataType], Column]) -> Column:
-        """Apply a function of a cell and its type to each of the cells."""
-        return F.transform(self.array, lambda cell: read(cell, self.data_type))
+        """Apply a function of a cell's text and its type to each of the cells."""
+        return F.transform(self.array, lambda cell: read(cell_text(cell), self.data_type))
 
 
 class CsvLines:
@@ -68,18 +69,21 @@ class CsvLines:
         filled, scan = lines.where(F.trim("line") != ""), Observation()
         self._headers, file_count = materialize_counted(_headers(filled, only, scan))
         others = {} if taken is None else self._other_columns(schema, taken)
-        headings = [*schema.names, *others]
         as_text = (StructField(name, StringType()) for name in others.values())
         self._schema = schema = StructType([*schema, *as_text])
         self._groups = [
             _TypeGroup(kind, [f.name for f in schema if f.dataType == kind], f"_of_type_{number}")
             for number, kind in enumerate(dict.fromkeys(field.dataType for field in schema))
         ]
+        heading_of = {name: heading for heading, name in others.items()}
 
-        places = F.transform(F.lit(headings), lambda name: F.array_position("names", name) - 1)
-        layouts = self._headers.withColumns(
-            {"width": F.size("names"), "places": places.cast("array<int>")}
-        ).drop("names")
+        def places(group: _TypeGroup) -> Column:
+            headings = F.lit([heading_of.get(name, name) for name in group.names])
+            found = F.transform(headings, lambda heading: F.array_position("names", heading) - 1)
+            return found.cast("array<int>")
+
+        by_group = {f"places{group.array}": places(group) for group in self._groups}
+        layouts = self._headers.withColumns({"width": F.size("names"), **by_group}).drop("names")
         self._lines = join_lookup(
             _spread(filled, **scan.get), layouts, file_count, ["source_file"], weight="line_count"
         ).where(F.col("line_id") != F.col("header_id"))
@@ -89,17 +93,17 @@ class CsvLines:
 
         Cells that are absent, marked as missing or not of their column's type are null.
         """
-        values = {
-            name: F.col(group.array)[place]
+        columns = {
+            name: f"{group.array}[{place}] AS `{name}`"
             for group in self._groups
             for place, name in enumerate(group.names)
         }
+        values = {array: cell_values(F.col(array), kind) for kind, _, array in self._groups}
         rejected = F.when(F.isnotnull("problem"), F.struct("problem", "line")).alias(REJECTED)
-        columns = (values[name].alias(name) for name in self._schema.names)
         return (
             self._with_groups(self._split(), "line_id", "source_file", rejected)
-            .withColumns({group.array: group.map(cell_value) for group in self._groups})
-            .select("line_id", "source_file", *columns, REJECTED)
+            .withColumns(values)
+            .selectExpr("line_id", "source_file", *map(columns.get, self._schema.names), REJECTED)
         )
 
     def rows(self) -> DataFrame:
@@ -187,12 +191,10 @@ class CsvLines:
 
     def _with_groups(self, split: DataFrame, *keep: Column | str) -> DataFrame:
         """Sort the ``cells`` of split lines into the arrays of the type groups."""
-        cells, places = F.col("cells"), F.col("places")
-        texts = {
-            name: cell_text(F.get(cells, places[number]))
-            for number, name in enumerate(self._schema.names)
+        arrays = {
+            group.array: F.transform(f"places{group.array}", lambda place: F.get("cells", place))
+            for group in self._groups
         }
-        arrays = {group.array: F.array(*map(texts.get, group.names)) for group in self._groups}
         return split.select(*keep, F.inline(record_array([arrays])))
 
 
@@ -211,6 +213,8 @@ def _column_names(headings: Iterable[str], in_use: Iterable[str]) -> dict[str, s
 
 def _headers(lines: DataFrame, only: DataFrame | None, scan: Observation) -> DataFrame:
     """Each file's header. ``scan`` learns how many lines there are and how many tasks read them."""
+    # With a set among its aggregates, Spark groups by hashing and does not sort the lines first.
+    tasks = F.collect_set("task")
     headers = (
         lines.withColumn("task", F.spark_partition_id())
         .groupBy("source_file")
@@ -218,8 +222,8 @@ def _headers(lines: DataFrame, only: DataFrame | None, scan: Observation) -> Dat
             F.min("line_id").alias("header_id"),
             header_names(F.min_by("line", "line_id")).alias("names"),
             F.count("*").alias("line_count"),
-            F.min("task").alias("first_task"),
-            F.max("task").alias("last_task"),
+            F.array_min(tasks).alias("first_task"),
+            F.array_max(tasks).alias("last_task"),
         )
     )
     if only is not None:

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from functools import lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyspark.sql import SparkSession
@@ -114,18 +115,24 @@ class TransientFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+@lru_cache(maxsize=16)
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"{_HADOOP}.{name}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for a path, and the path in its terms."""
-    location = _hadoop_class(spark, "Path")(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    root = re.match(r"([a-zA-Z][\w+.-]*:(//[^/]*)?)?", path)[0]
+    return _file_system(spark, f"{root}/"), _hadoop_class(spark, "Path")(path)
+
+
+@lru_cache(maxsize=16)
+def _file_system(spark: SparkSession, root: str) -> JavaObject:
+    file_system = _hadoop_class(spark, "Path")(root).getFileSystem(spark._jsc.hadoopConfiguration())
     # A checksum in a file of its own would make a file that was edited by hand unreadable.
     if is_instance_of(spark.sparkContext._gateway, file_system, f"{_HADOOP}.ChecksumFileSystem"):
-        file_system = file_system.getRawFileSystem()
-    return file_system, location
+        return file_system.getRawFileSystem()
+    return file_system
 
 
 def _put(file_system: JavaObject, location: JavaObject, content: bytes) -> None:

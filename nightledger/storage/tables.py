@@ -7,8 +7,9 @@ Writers replace the target folder, create it if it is missing, and count rows wh
 import logging
 import posixpath
 from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,7 +44,7 @@ _ASIDE = ".aside"
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Replace NaN with null in every floating-point column."""
     floating = (name for name, data_type in rows.dtypes if data_type in ("double", "float"))
-    return rows.withColumns({name: null_if_nan(f"`{name}`") for name in floating})
+    return rows.withColumns({name: _without_nan(name) for name in floating})
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -122,6 +123,11 @@ def save_counted(rows: DataFrame, folder: str, **options: str | int) -> int:
     return written.get["row_count"]
 
 
+@cache
+def _without_nan(name: str) -> Column:
+    return null_if_nan(f"`{name}`")
+
+
 def _overwrite(rows: DataFrame, folder: str, file_format: str, **options: str | int) -> int:
     row_count = save_counted(rows, folder, format=file_format, mode="overwrite", **options)
     log.info("Stored %d rows in %s", row_count, folder)

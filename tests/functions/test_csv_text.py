@@ -4,13 +4,15 @@ import csv
 from datetime import date
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from nightledger.functions.csv_text import (
     MISSING_MARKERS,
     cell_text,
     cell_value,
+    cell_values,
     ends_inside_quotes,
     has_broken_quoting,
     header_names,
@@ -72,3 +74,12 @@ def test_cells_that_do_not_fit_their_type_are_null(spark):
     small = apply_to(spark, lambda c: cell_value(c, IntegerType()), ["7.0", "3e9"], "string")
     days = apply_to(spark, lambda c: cell_value(c, DateType()), ["2025-03-01", "May"], "string")
     assert (small, days) == ([7, None], [date(2025, 3, 1), None])
+
+
+@pytest.mark.parametrize("kind", [LongType(), IntegerType(), DoubleType()])
+def test_cells_read_together_equal_cells_read_one_by_one(spark, kind):
+    texts = [None, "", "7", "-0", "007", "1.5", "7.", "1,5", "-", "1d", " 7", "9" * 18, "9" * 400]
+    rows = [list(pair) for pair in product(texts, repeat=2)]
+    alone = dict(zip(texts, apply_to(spark, lambda cell: cell_value(cell, kind), texts, "string")))
+    together = apply_to(spark, lambda cells: cell_values(cells, kind), rows, "array<string>")
+    assert together == [[alone[text] for text in row] for row in rows]
