@@ -5,6 +5,7 @@ text, so their lengths lead to their ends there, and the offsets lead back to th
 """
 
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -59,18 +60,20 @@ class PieceCodec:
         self._normalizer = Normalizer.of(model)
         self._decoder = SentencePieceProcessor(model_proto=model, num_threads=1)
         segmenter = SentencePieceProcessor(model_proto=without_normalization(model), num_threads=1)
-        self._segment = segmenter.encode
         ids = list(range(len(segmenter)))
-        pieces = [piece.replace(SPACE_MARK, " ") for piece in segmenter.id_to_piece(ids)]
-        self._lengths = np.where(segmenter.is_byte(ids), 1, [len(each.encode()) for each in pieces])
-        crosses_words = any(" " in piece.lstrip(" ") for piece in pieces)
-        self._words = None if crosses_words else WordCache(self._segment)
+        pieces = [piece.replace(SPACE_MARK, " ").encode() for piece in segmenter.id_to_piece(ids)]
+        self._lengths = np.where(segmenter.is_byte(ids), 1, list(map(len, pieces)))
+        # Text can be cut between two characters whose adjoining bytes meet in no piece.
+        self._separable = np.ones((256, 256), bool)
+        self._separable[:, 0x80:0xC0] = False
+        self._separable[*zip(*{pair for piece in pieces for pair in pairwise(piece)})] = False
+        self._words = WordCache(segmenter.encode, self._find_cuts)
 
     def encode(self, texts: list[str]) -> tuple[Ragged, Ragged, Ragged]:
         """The ids of each text's pieces, and their starts and ends in its UTF-8 bytes."""
         sources = (np.frombuffer(text.encode(), np.uint8) for text in texts)
         normalized, origins = map(Ragged.of_rows, zip(*map(self._normalizer.normalize, sources)))
-        ids = self._ids_of(normalized)
+        ids = self._words.encode(normalized)
         bounds = offsets_of(self._lengths.take(ids.values))
         # Each text has one origin more than it has bytes, which shifts those of all later texts.
         shifts = ids.owners()
@@ -81,11 +84,8 @@ class PieceCodec:
         """The text of each row of ids."""
         return pa.array([self._decoder.decode(row) if len(row) else "" for row in ids], pa.string())
 
-    def _ids_of(self, normalized: Ragged) -> Ragged:
-        if self._words:
-            return self._words.encode(normalized)
-        ids = self._segment([text.tobytes() for text in normalized])
-        return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
+    def _find_cuts(self, data: np.ndarray) -> np.ndarray:
+        return self._separable.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
 
 
 @lru_cache(maxsize=1)

@@ -27,6 +27,9 @@ from nightledger.llm.word_cache import WordCache
 _TOKENS = "doc_id bigint, shard int, offset bigint, stop bigint, ids array<int>"
 _SHARDS = "shard int, shard_start bigint, shard_tokens bigint"
 
+# Punctuation that often follows a word.
+_MARKS = ".,;:!?"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -158,8 +161,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = _splits_before_spaces(json.loads(definition))
-        self._words = WordCache(self._ids_of) if by_word else None
+        by_word = _is_plain_byte_level(json.loads(definition))
+        self._words = WordCache(self._ids_of, _byte_level_cuts) if by_word else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._words:
@@ -177,14 +180,37 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, which starts a new word at every space."""
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer only splits by the byte-level pattern, as ``_byte_level_cuts`` needs."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and not definition["model"].get("dropout")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in each["content"] or each["rstrip"] for each in definition["added_tokens"])
+        and not any(set(each["content"]) & set(f" \n{_MARKS}") or each["rstrip"] for each in added)
+    )
+
+
+def _byte_level_cuts(data: np.ndarray) -> np.ndarray:
+    """Places where the byte-level pattern starts anew, whatever stands before and after them.
+
+    They are white space after a visible character, a mark after a letter, and a letter after a
+    single line feed. White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
+    """
+    padded = np.pad(data, (3, 0))
+    here, last, second_last, third_last = (slice(3 - n, len(padded) - n) for n in range(4))
+    visible, letter = (padded > 0x20) & (padded < 0x7F), (padded | 0x20) - ord("a") < 26
+    line_feed = padded == ord("\n")
+    mark = np.logical_or.reduce([data == byte for byte in _MARKS.encode()])
+    after_visible = (
+        visible[last]
+        | ((padded > 0xC2) & (padded < 0xE0))[second_last]
+        | ((padded == 0xE0) | (padded > 0xE3))[third_last]
+    )
+    return (
+        after_visible & ((data == ord(" ")) | line_feed[here])
+        | letter[last] & mark
+        | visible[second_last] & line_feed[last] & letter[here]
     )

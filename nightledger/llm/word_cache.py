@@ -1,69 +1,69 @@
 """Tokenizing each distinct word once instead of each time that it occurs."""
 
-from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from nightledger.llm.arrays import Ragged, offsets_of
+from nightledger.llm.arrays import Ragged
 
-# Two generations of this many words are kept, some 70 MB in all. Longer words seldom recur.
-_WORDS_PER_GENERATION = 200_000
-_LONGEST_WORD_KEPT = 64
+# Beyond this size, about a million words, the half that was used longest ago is forgotten.
+_CACHE_BYTES = 48 << 20
 
 
 class WordCache:
-    """Wraps a tokenizer whose tokens never continue from a visible character into a space.
+    """Wraps a tokenizer, so that it is asked only for the words that it has not seen lately.
 
-    Cutting texts at such places changes no token, and leaves words that mostly were seen before.
+    ``find_cuts`` marks the bytes before which a text can be cut without changing any token. The
+    finer it cuts, the more of the words were seen before.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]]) -> None:
+    def __init__(
+        self,
+        encode_words: Callable[[list[str]], Iterable[list[int]]],
+        find_cuts: Callable[[np.ndarray], np.ndarray],
+    ) -> None:
         self._encode_words = encode_words
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._find_cuts = find_cuts
+        self._words = pa.array([], pa.large_binary())
+        self._ids = Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
+        self._idle_batches = np.empty(0, np.int32)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The 32-bit token ids of UTF-8 texts."""
-        cuts = _word_offsets(texts)
+        is_cut = np.append(self._find_cuts(texts.values), True)
+        is_cut[texts.offsets] = True
+        cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.values)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // 4
-        vocabulary = Ragged(np.frombuffer(b"".join(packed), np.int32), offsets)
-        tokens = vocabulary.take(words.indices.to_numpy())
+        tokens = self._look_up(words.dictionary).take(words.indices.to_numpy())
         return Ragged(tokens.values, tokens.offsets[cuts.searchsorted(texts.offsets)])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        recent, older = self._recent, self._older
-        packed = list(map(recent.get, words))
-        absent = [place for place, ids in enumerate(packed) if ids is None]
-        new = [words[place] for place in absent if words[place] not in older]
-        encoded = iter(self._encode_words([word.decode(errors="replace") for word in new]))
-        for place in absent:
-            word = words[place]
-            packed[place] = older.get(word) or array("i", next(encoded)).tobytes()
-            if len(word) <= _LONGEST_WORD_KEPT:
-                recent[word] = packed[place]
-        if len(recent) > _WORDS_PER_GENERATION:
-            self._older, self._recent = recent, {}
-        return packed
+    def _look_up(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words."""
+        if self._words.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > _CACHE_BYTES:
+            self._forget_half()
+        wanted_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(wanted_as >= 0)
+        self._idle_batches += 1
+        self._idle_batches[hits] = 0
+        rows = np.full(len(words), -1)
+        rows[wanted_as[hits]] = hits
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._learn(words.take(new))
+        return self._ids.take(rows)
 
+    def _learn(self, words: pa.Array) -> None:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        ids = Ragged.of_lists(pa.array(self._encode_words(texts), pa.list_(pa.int32())))
+        offsets = np.append(self._ids.offsets, ids.offsets[1:] + len(self._ids.values))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = Ragged(np.append(self._ids.values, ids.values), offsets)
+        self._idle_batches = np.pad(self._idle_batches, (0, len(words)))
 
-def _word_offsets(texts: Ragged) -> np.ndarray:
-    """The ends of the texts, and the spaces that follow a character that is surely visible.
-
-    White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    """
-    data = np.pad(texts.values, (3, 1))
-    here, last, second_last, third_last = data[3:], data[2:-1], data[1:-2], data[:-3]
-    after_visible = (
-        (last > 0x20) & (last < 0x7F)
-        | (second_last > 0xC2) & (second_last < 0xE0)
-        | (third_last == 0xE0)
-        | (third_last > 0xE3)
-    )
-    is_cut = (here == 0x20) & after_visible
-    is_cut[texts.offsets] = True
-    return np.flatnonzero(is_cut)
+    def _forget_half(self) -> None:
+        kept = np.argsort(self._idle_batches, kind="stable")[: len(self._words) // 2]
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._idle_batches = self._idle_batches[kept]
