@@ -9,6 +9,7 @@ Queries and candidates are both cut into blocks, and each pair of blocks is one
 neither side is broadcast or has to fit anywhere.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ _SQUARED_LENGTH_LIMIT = 2.0**62
 # Distances are stored as 32-bit floats. Bounds are widened by far more than their rounding error.
 _SLACK = 1e-6
 
+_SMALLEST_USEFUL_BLOCK = 4096
+
 _HIT_COLUMNS = ("query_id", "vec_id", "score")
 
 
@@ -87,7 +90,7 @@ def top_products(
     k: int = 5,
     pivots: int = 32,
     pivot_sample: int = 2048,
-    block_rows: int = 4096,
+    block_rows: int = 32_768,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -102,13 +105,16 @@ def top_products(
     usable = materialize(_usable(candidates))
     sample = usable.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
     chosen = _spread_out(_matrix(sample["vector"].combine_chunks()), pivots)
+    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_blocks(rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
         measured = with_computed(
             rows, lambda batch: [_distances(batch["vector"], chosen)], "distances array<float>"
         )
         stored, count = materialize_counted(measured)
-        blocks = max(-(-count // block_rows), 1)
+        # Large blocks are copied less often, but there must be enough tiles for all tasks.
+        for_all_tasks = min(-(-count // _SMALLEST_USEFUL_BLOCK), math.isqrt(partitions) * 2)
+        blocks = max(-(-count // block_rows), for_all_tasks, 1)
         own_block = F.pmod(F.hash("vec_id"), F.lit(blocks))
         return stored.withColumn(name, own_block), F.sequence(F.lit(0), F.lit(blocks - 1))
 
@@ -122,10 +128,9 @@ def top_products(
     asking, query_blocks = in_blocks(_usable(queries), "query_block")
     offered, candidate_blocks = in_blocks(usable, "candidate_block")
     tile = ("query_block", "candidate_block")
-    # Tiles are far more work than their bytes suggest, so Spark must not merge the partitions.
-    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = asking.withColumn("candidate_block", F.explode(candidate_blocks))
     right = offered.withColumn("query_block", F.explode(query_blocks))
+    # Tiles are far more work than their bytes suggest, so Spark must not merge the partitions.
     left, right = (side.repartition(partitions, *tile).groupBy(*tile) for side in (left, right))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
