@@ -19,7 +19,13 @@ from nightledger.sources.text_files import path_below
 from nightledger.storage import files
 from nightledger.storage.increments import extended_schema
 from nightledger.storage.switch import FileSwitch, Replacement
-from nightledger.storage.tables import is_complete, read_parquet, write_parquet, write_split
+from nightledger.storage.tables import (
+    is_complete,
+    is_half_split,
+    read_parquet,
+    write_parquet,
+    write_split,
+)
 
 _REJECTS = "line_id bigint, source_file string, problem string, line string"
 
@@ -77,7 +83,7 @@ class BronzeStore:
         """The rows of one delivery, or of one of its subfolders."""
         self._switch.finish()
         folder = self._folder(number)
-        if files.exists(self._spark, folder):
+        if files.exists(self._spark, folder) and not is_half_split(self._spark, folder):
             schema = self._schema(folder)
             rows = read_parquet(self._spark, f"{folder}/{part}".rstrip("/"), schema)
             # A write that was cut short leaves a folder without data files.

@@ -30,6 +30,11 @@ from nightledger.storage.scratch import materialize
 
 def logged_runs(lines: DataFrame) -> DataFrame:
     """One row per site and run: its first line, time span, size, errors and last status."""
+    return _runs_in_blocks(lines).drop(BLOCK)
+
+
+def _runs_in_blocks(lines: DataFrame) -> DataFrame:
+    """The ``logged_runs``, each in the block of its first line."""
     records = parse_records(lines).withColumns(
         {"is_error": severity() == "error", "status": announced_status()}
     )
@@ -37,6 +42,7 @@ def logged_runs(lines: DataFrame) -> DataFrame:
         attribute_runs(records.select("line_id", *RUN, "ts", "is_error", "status"))
         .groupBy(RUN)
         .agg(
+            F.min(BLOCK).alias(BLOCK),
             F.min("line_id").alias("first_line_id"),
             F.min_by("ts", "line_id").alias("first_ts"),
             F.max_by("ts", "line_id").alias("last_ts"),
@@ -49,7 +55,8 @@ def logged_runs(lines: DataFrame) -> DataFrame:
 
 def run_overview(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``logged_runs``, numbered per site, with what their summary entries say, if any."""
-    runs = number_rows(materialize(logged_runs(lines)), ["site_id"], ["first_line_id"], "run_no")
+    logged = materialize(_runs_in_blocks(lines))
+    runs = number_rows(logged, ["site_id"], ["first_line_id"], "run_no")
     summaries = last_per_logged_id(entries).select(
         *RUN, F.col("status").alias("summary_status"), "source_file", "elapsed_seconds"
     )

@@ -5,7 +5,6 @@ Writers replace the target folder, create it if it is missing, and count rows wh
 """
 
 import logging
-import posixpath
 from collections.abc import Callable
 from functools import cache
 
@@ -52,6 +51,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/_SUCCESS")
 
 
+def is_half_split(spark: SparkSession, folder: str) -> bool:
+    """Whether a ``write_split`` to a folder is under way or was cut short."""
+    return files.exists(spark, f"{folder}/{_ASIDE}=false")
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
@@ -94,16 +98,19 @@ def write_split(
     marked = rows.withColumnRenamed(is_aside, _ASIDE)
     row_count = save_counted(marked, folder, format="parquet", mode="overwrite", **options)
 
-    holder = files.TransientFolder(spark, posixpath.dirname(folder.rstrip("/")), ".split")
-    kept, aside = (f"{holder.path}/both/{_ASIDE}={value}" for value in ("false", "true"))
-    files.move(spark, folder, f"{holder.path}/both")
-    files.make_folder(spark, aside)
-    aside_rows = spark.read.schema(schema).parquet(aside)
-    if not files.exists(spark, kept):
-        aside_rows.limit(0).write.parquet(kept)
-    files.move(spark, kept, folder)
+    kept, aside = (f"{folder}/{_ASIDE}={value}" for value in ("false", "true"))
+    working = files.TransientFolder(spark, folder, ".split")
+    for part in (kept, aside):
+        files.make_folder(spark, part)
+    files.move(spark, aside, f"{working.path}/aside")
+    aside_rows = spark.read.schema(schema).parquet(f"{working.path}/aside")
     aside_count = write_aside(aside_rows)
-    holder.remove()
+    if aside_count == row_count:
+        aside_rows.limit(0).write.parquet(kept, mode="append")
+    for name in files.list_names(spark, kept):
+        files.move(spark, f"{kept}/{name}", f"{folder}/{name}")
+    files.move(spark, kept, f"{working.path}/emptied")
+    working.remove()
     files.write_text(spark, f"{folder}/_SUCCESS", "")
     log.info("Stored %d rows in %s", row_count - aside_count, folder)
     return row_count - aside_count, aside_count

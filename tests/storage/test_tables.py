@@ -2,9 +2,18 @@ import math
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightledger.operators.frames import small_frame
-from nightledger.storage.tables import read_csv, read_parquet, write_csv, write_parquet
+from nightledger.storage.tables import (
+    is_complete,
+    is_half_split,
+    read_csv,
+    read_parquet,
+    write_csv,
+    write_parquet,
+    write_split,
+)
 from tests.compare import as_tuples
 from tests.odd_tables import ODD_TEXTS
 
@@ -43,3 +52,24 @@ def test_csv_keeps_numbers_and_times_exactly(spark, tmp_path):
     schema = "n bigint, x double, at timestamp"
     write_csv(small_frame(spark, rows, schema), str(tmp_path))
     assert as_tuples(read_csv(spark, str(tmp_path), schema).orderBy("n")) == rows
+
+
+def test_a_split_write_computes_its_rows_once(spark, tmp_path):
+    folder, aside = str(tmp_path / "kept"), []
+
+    def take_aside(rows) -> int:
+        aside[:] = rows.collect()
+        return len(aside)
+
+    for share in (0.3, 1, 0):
+        by_chance = F.expr("double(reflect('java.lang.Math', 'random'))") < share
+        rows = spark.range(200).withColumn("goes", by_chance)
+        counts = write_split(rows, "goes", folder, take_aside)
+        kept = spark.read.parquet(folder).collect()
+        assert counts == (len(kept), len(aside))
+        assert sorted(kept + aside) == list(zip(range(200)))
+        assert is_complete(spark, folder) and not is_half_split(spark, folder)
+
+    with pytest.raises(ZeroDivisionError):
+        write_split(rows, "goes", folder, lambda _: 1 // 0)
+    assert is_half_split(spark, folder) and not is_complete(spark, folder)

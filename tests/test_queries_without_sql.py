@@ -58,7 +58,7 @@ def test_the_review_sample_has_ten_rows_of_every_stratum(spark, data_dir, raw):
         assert (row.reason, row.stratum_rows) == (reasons[row.row_seq], sizes[row.reason])
 
 
-def test_segments_equal_k_means_in_numpy(spark, data_dir, silver):
+def test_segments_equal_k_means_in_numpy(spark, tmp_path, data_dir, silver):
     features = list(models.SEGMENT_FEATURES)
     people = silver.dropna(subset=features)
     seeds = people[RISK].map(RISK_LEVELS.index).to_numpy() + 1
@@ -68,7 +68,9 @@ def test_segments_equal_k_means_in_numpy(spark, data_dir, silver):
         (number, len(members), *members[averaged].mean(), (members[RISK] == "Severe").mean())
         for number, members in people.groupby(segments)
     ]
-    assert_same_rows(models.sleeper_segments(spark, data_dir), expected)
+    assert_same_rows(models.sleeper_segments(spark, data_dir, output=str(tmp_path)), expected)
+    stored = spark.read.parquet(str(tmp_path)).select("person_id", "segment_no")
+    assert_same_rows(stored, list(zip(people.person_id, segments.tolist())))
 
 
 def test_principal_components_equal_a_singular_value_decomposition(spark, data_dir, silver):
