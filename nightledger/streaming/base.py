@@ -1,6 +1,7 @@
 """What the streaming jobs have in common."""
 
 import json
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -19,12 +20,18 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._writing = threading.Lock()
+        # An earlier run may have stopped before it caught up.
+        self._is_behind = True
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, every: str | None = None, catch_up_seconds: float = 600
+    ) -> StreamingQuery:
         """Carry on from the checkpoint.
 
         The query looks for new input at an interval such as '1 minute'. Without one it handles
-        what has arrived and stops. Awaiting its end, or stopping it, also runs ``finish``.
+        what has arrived and stops. Awaiting it runs ``catch_up`` every ``catch_up_seconds`` and at
+        the end, as does stopping it.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         query = (
@@ -35,7 +42,7 @@ class StreamJob(ABC):
             .foreachBatch(self._process_and_clean_up)
             .start()
         )
-        return _FinishingQuery(query, self.finish)
+        return _CatchingUpQuery(query, self._catch_up_if_behind, catch_up_seconds)
 
     def checkpoint(self) -> str:
         """The folder in which Spark keeps track of the stream."""
@@ -49,8 +56,8 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle a micro-batch. After a failure, the same rows come again under the same id."""
 
-    def finish(self) -> None:
-        """Complete the work that micro-batches put off, once the stream has ended."""
+    def catch_up(self) -> None:
+        """Do the work that is too costly for every micro-batch. None runs at the same time."""
 
     def line_ids(self, batch_id: int) -> Reservation:
         """Number a micro-batch's lines after all earlier ones; a replay gets the same numbers."""
@@ -66,27 +73,34 @@ class StreamJob(ABC):
         return reserve
 
     def _process_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
+        with self._writing, scratch_scope():
+            self._is_behind = True
             self.process(batch, batch_id)
 
+    def _catch_up_if_behind(self) -> None:
+        with self._writing:
+            if self._is_behind:
+                self.catch_up()
+            self._is_behind = False
 
-class _FinishingQuery(StreamingQuery):
-    def __init__(self, query: StreamingQuery, finish: Callable[[], None]) -> None:
+
+class _CatchingUpQuery(StreamingQuery):
+    def __init__(self, query: StreamingQuery, catch_up: Callable[[], None], seconds: float) -> None:
         super().__init__(query._jsq)
-        self._unfinished = [finish]
+        self._catch_up = catch_up
+        self._seconds = seconds
 
     def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        while timeout is None and not super().awaitTermination(self._seconds):
+            self._catch_up()
         has_ended = super().awaitTermination(timeout)
-        self._finish_once()
+        if not self.isActive:
+            self._catch_up()
         return has_ended
 
     def stop(self) -> None:
         super().stop()
-        self._finish_once()
-
-    def _finish_once(self) -> None:
-        if self._unfinished and not self.isActive:
-            self._unfinished.pop()()
+        self._catch_up()
 
 
 def batch_folder(batch_id: int) -> str:

@@ -1,6 +1,5 @@
 """The bronze, silver and gold layers, kept current as data arrives."""
 
-import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,54 +114,40 @@ class SilverUpsert(LayerStream):
     """Merges arriving bronze rows into silver and quarantine, in whatever order they come.
 
     ``store`` is current after every micro-batch. Its plain folders catch up once the waiting rows
-    are ``fold_share`` of all, which bounds the rewriting per row; with the first batch that comes
-    ``fold_seconds`` or more after the last time; and when the stream ends.
+    are ``fold_share`` of all, which bounds the rewriting per row, and with every ``catch_up``.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        dataset: Dataset,
-        fold_share: float = 0.1,
-        fold_seconds: float = 3600,
+        self, spark: SparkSession, folder: str, dataset: Dataset, fold_share: float = 0.1
     ) -> None:
         super().__init__(spark, folder, dataset)
         self.store = self.layers.store
         self._fold_share = fold_share
-        self._fold_seconds = fold_seconds
-        self._folded_at = time.monotonic()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self.store.exists():
             self.store.create()
         # All batches are parts of one delivery, so their order has no say in which row wins.
         self.store.defer(batch)
-        if time.monotonic() - self._folded_at >= self._fold_seconds:
-            self.finish()
-        elif self.store.waiting_share() >= self._fold_share:
+        if self.store.waiting_share() >= self._fold_share:
             self.store.fold()
 
-    def finish(self) -> None:
+    def catch_up(self) -> None:
         if self.store.exists():
-            self._catch_up()
-        self._folded_at = time.monotonic()
-
-    def _catch_up(self) -> None:
-        self.store.fold()
+            self.store.fold()
 
 
 class LandingRun(SilverUpsert):
     """Takes the CSV files of a ``stream_text`` through all layers, each file once.
 
-    Bronze and silver take every micro-batch. Gold, which reads all of silver, is published and the
-    run summary written every ``fold_seconds`` and when the stream ends.
+    Bronze and silver take every micro-batch. Gold reads all of silver, so it is published, and the
+    run summary written, with every ``catch_up``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, dataset: Dataset, multiline: bool = True, **folding
+        self, spark: SparkSession, folder: str, dataset: Dataset, multiline: bool = True
     ) -> None:
-        super().__init__(spark, folder, dataset, **folding)
+        super().__init__(spark, folder, dataset)
         self._ingest = BronzeIngest(spark, folder, dataset, multiline)
 
     def checkpoint(self) -> str:
@@ -174,8 +159,9 @@ class LandingRun(SilverUpsert):
         part = batch_folder(batch_id) if self.store.exists() else ""
         super().process(self.layers.deliveries.rows(part=part), batch_id)
 
-    def _catch_up(self) -> None:
-        self.layers.catch_up("landing folder")
+    def catch_up(self) -> None:
+        if self.store.exists():
+            self.layers.catch_up("landing folder")
 
 
 class LiveProfile(LayerStream):

@@ -115,6 +115,23 @@ def test_many_small_batches_give_the_silver_of_one_build(spark, tmp_path, as_if_
     assert len(list_names(spark, f"{job.workspace.changes}/replaced")) <= 4
 
 
+def test_the_folders_catch_up_while_a_stream_is_awaited(spark, tmp_path, monkeypatch):
+    landing, rows = str(tmp_path / "landing"), bronze(spark, {}, {})
+    rows.write.parquet(landing)
+    job = SilverUpsert(spark, str(tmp_path / "workspace"), SLEEP, fold_share=2)
+    query = job.start(stream_parquet(spark, landing, rows.schema), "1 second", catch_up_seconds=0.1)
+    query.processAllAvailable()
+    assert job.store.waiting_share() == 1
+
+    def catch_up_and_end():
+        SilverUpsert.catch_up(job)
+        spark.streams.get(query.id).stop()
+
+    monkeypatch.setattr(job, "catch_up", catch_up_and_end)
+    query.awaitTermination()
+    assert spark.read.parquet(job.workspace.silver).count() == 2
+
+
 def test_landing_files_are_loaded_once_and_later_ones_follow_earlier_ones(spark, tmp_path):
     landing = tmp_path / "landing [1]"
     landing.mkdir()
