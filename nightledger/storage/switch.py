@@ -49,7 +49,7 @@ class FileSwitch:
                 try:
                     files.move(self.spark, source, target)
                 except (FileExistsError, FileNotFoundError):
-                    # This move was made before, or there was nothing to retire.
+                    # This move was made before.
                     continue
             files.write_text(self.spark, self._journal, "")
 
@@ -60,7 +60,9 @@ class FileSwitch:
         present, added = self._names(folder), self._names(staged) if staged else set()
         retired = {*outdated, *(present & added)}
         if staged and retired == present:
-            yield from [(folder, replaced), (staged, folder)]
+            if files.exists(self.spark, folder):
+                yield folder, replaced
+            yield staged, folder
         else:
             yield from ((f"{folder}/{name}", f"{replaced}/{name}") for name in sorted(retired))
             yield from ((f"{staged}/{name}", f"{folder}/{name}") for name in sorted(added))
