@@ -119,7 +119,7 @@ class Normalizer:
         if self.remove_extra_spaces:
             length = len(data.tobytes().rstrip(b" "))
             data, origins = data[:length], origins[: length + 1]
-        if self.dummy_prefix and len(data):
+        if self.dummy_prefix and len(data if self.remove_extra_spaces else text):
             origin = np.int32(min(origins[0], mapped.first_deleted))
             data, origins = np.append(np.uint8(_SPACE), data), np.append(origin, origins)
         return data, origins
