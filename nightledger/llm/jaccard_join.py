@@ -69,8 +69,10 @@ def jaccard_join(
     edges = links.where("target < doc_id").select(F.col("doc_id").alias("node"), "target")
     roots = connected_components(edges).toDF("representative", "root")
     counts = links.groupBy("doc_id").agg(F.sum("n_links")).toDF("representative", "n_links")
+    # Spark splits the copies of a crowded representative only in a join of stored tables.
+    linked = materialize(counts.join(roots, "representative", "left"))
     return (
-        documents.join(counts.join(roots, "representative", "left"), "representative", "left")
+        documents.join(linked, "representative", "left")
         .fillna(0, ["n_links"])
         .select(
             "doc_id",
