@@ -5,16 +5,9 @@
    group of its *anchor*, the first document that has it. Near copies share hundreds of shingles
    but few anchors, and a document may ignore the anchors that it meets only by chance, through a
    shingle or two. So most texts stay where they are, and the others travel only a few times.
-3. Groups are cut into tiles of bounded size, which tasks join by set-relation skipping. A pair
-   belongs to the smallest anchor that it shares, so it is counted exactly once.
-4. A tile returns a spanning forest and link counts, never the pairs themselves.
+3. ``group_links`` finds the links within the groups, and their components are the result.
 """
 
-from collections.abc import Iterator
-from itertools import batched, groupby
-from operator import attrgetter
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,19 +17,13 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import Ragged
 from nightledger.llm.components import connected_components
-from nightledger.llm.set_join import Threshold, linked_sets
-from nightledger.llm.shingles import Shingler, learn_shingle_order
-from nightledger.llm.tasks import Batches, map_batches, with_computed
+from nightledger.llm.group_links import links_in_groups
+from nightledger.llm.set_join import Threshold
+from nightledger.llm.shingles import learn_shingle_order
+from nightledger.llm.tasks import with_computed
 from nightledger.operators.joins import sifted
 from nightledger.storage.scratch import in_stored_steps, materialize
 
-# Even a tiny document weighs as much as this many shingles, which bounds the pairs of a tile.
-_DOCUMENT_WEIGHT = 500
-
-_TILE = ("anchor", "probing_chunk", "indexed_chunk")
-_LINK_COLUMNS = ("doc_id", "target", "n_links")
-_ROWS_PER_BATCH = 10_000
-
 
 @in_stored_steps
 def jaccard_join(
@@ -63,8 +50,7 @@ def jaccard_join(
     sets = materialize(_set_summaries(texts, shingler, threshold))
     documents = materialize(_with_representatives(sets))
     memberships = materialize(_memberships(sets, documents.where("doc_id = representative")))
-    tiles = _tiles(memberships, texts, chunk_shingles)
-    links = materialize(_join_tiles(tiles, shingler, threshold))
+    links = materialize(links_in_groups(memberships, texts, shingler, threshold, chunk_shingles))
 
     edges = links.where("target < doc_id").select(F.col("doc_id").alias("node"), "target")
     roots = connected_components(edges).toDF("representative", "root")
@@ -139,106 +125,15 @@ def _memberships(sets: DataFrame, representatives: DataFrame) -> DataFrame:
         .drop("holders")
     )
     of_document = Window.partitionBy("doc_id")
-    all_shared = F.sum("count").over(of_document)
-    with_weaker_anchors = F.sum("count").over(of_document.orderBy("count", "anchor"))
+    all_shared = F.sum("shared").over(of_document)
+    with_weaker_anchors = F.sum("shared").over(of_document.orderBy("shared", "anchor"))
     return (
         sifted(entries, anchors, ["shingle"])
         .join(anchors, "shingle")
         .groupBy("doc_id", "anchor")
-        .count()
+        .agg(F.count("*").alias("shared"))
         .join(representatives, "doc_id")
         .withColumns({"all_shared": all_shared, "with_weaker_anchors": with_weaker_anchors})
         .where("all_shared >= least_shared AND with_weaker_anchors > spare")
-        .select("anchor", "doc_id", "text_hash", "n_shingles", "copies")
+        .select("anchor", "doc_id", "text_hash", "n_shingles", "copies", "shared")
     )
-
-
-def _tiles(memberships: DataFrame, texts: DataFrame, chunk_shingles: int) -> DataFrame:
-    """Deal each group into chunks, and copy each chunk to one tile per chunk of its group."""
-    key = ["doc_id", "text_hash"]
-    weight, size = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT), F.count("*")
-    groups = materialize(
-        memberships.groupBy("anchor")
-        .agg(F.least(F.ceil(weight / chunk_shingles), size).alias("chunks"), size.alias("size"))
-        .where("size > 1")
-    )
-    members = materialize(
-        memberships.join(groups, "anchor")
-        .groupBy(*key, "copies")
-        .agg(F.collect_list(F.struct("anchor", "chunks")).alias("groups"))
-    )
-    smaller_anchors = F.filter("groups.anchor", lambda other: other < F.col("anchor"))
-    return (
-        sifted(texts, members, ["doc_id"])
-        .dropDuplicates(key)
-        .join(members, key)
-        .select("*", F.inline("groups"))
-        .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")))
-        .withColumn("other_chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select(
-            "anchor",
-            F.least("chunk", "other_chunk").alias("probing_chunk"),
-            F.greatest("chunk", "other_chunk").alias("indexed_chunk"),
-            (F.col("chunk") <= F.col("other_chunk")).alias("probes"),
-            "doc_id",
-            "copies",
-            smaller_anchors.alias("smaller_anchors"),
-            "text",
-        )
-    )
-
-
-class _Member(NamedTuple):
-    tile: tuple[int, int, int]
-    probes: bool
-    doc_id: int
-    copies: int
-    smaller_anchors: np.ndarray
-    shingles: np.ndarray
-
-
-def _join_tiles(tiles: DataFrame, shingler: Broadcast, threshold: Threshold) -> DataFrame:
-    def join(batches: Batches) -> Batches:
-        by_tile = groupby(_read_members(batches, shingler.value), attrgetter("tile"))
-        rows = (row for _, members in by_tile for row in _join_tile(list(members), threshold))
-        for some in batched(rows, _ROWS_PER_BATCH):
-            yield pa.record_batch(dict(zip(_LINK_COLUMNS, np.array(some, np.int64).T)))
-
-    # Tiles are far more work than their bytes suggest, so Spark must not merge the partitions.
-    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = tiles.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE)
-    return map_batches(dealt, join, ", ".join(f"{name} bigint" for name in _LINK_COLUMNS))
-
-
-def _read_members(batches: Batches, shingler: Shingler) -> Iterator[_Member]:
-    for batch in batches:
-        yield from map(
-            _Member,
-            zip(*(batch[name].to_pylist() for name in _TILE)),
-            *(batch[name].to_pylist() for name in ("probes", "doc_id", "copies")),
-            Ragged.of_lists(batch["smaller_anchors"]),
-            shingler.sets(batch["text"]),
-        )
-
-
-def _join_tile(members: list[_Member], threshold: Threshold) -> Iterator[tuple[int, int, int]]:
-    """For each linked document: its id, the smallest id that it reaches here, and its links."""
-    _, probing_chunk, indexed_chunk = members[0].tile
-    probe_count = sum(member.probes for member in members)
-    if probing_chunk != indexed_chunk and probe_count in (0, len(members)):
-        return
-    # Similar sets tend to end in the same shingle. As neighbours, they can reuse their answers.
-    members.sort(key=lambda member: (not member.probes, member.shingles[-1], len(member.shingles)))
-    _, _, ids, copies, smaller_anchors, sets = zip(*members)
-    ids, copies = np.array(ids), np.array(copies)
-    roots, links = ids.copy(), np.zeros(len(ids), np.int64)
-    for probe, partners in linked_sets(
-        Ragged.of_rows(sets), probe_count, Ragged.of_rows(smaller_anchors), threshold
-    ):
-        links[probe] += copies[partners].sum()
-        links[partners] += copies[probe]
-        if (roots[partners] != roots[probe]).any():
-            merged = np.append(roots[partners], roots[probe])
-            roots[np.isin(roots, merged)] = merged.min()
-    linked = links > 0
-    yield from zip(ids[linked], roots[linked], links[linked])

@@ -51,6 +51,14 @@ class Threshold:
         """How many items of its long prefix a set shares with that of any linked set, at least."""
         return 1 + self.spare(size) + self.spare(self.smallest_partner(size))
 
+    def is_close(self, items: np.ndarray, centre: np.ndarray) -> bool:
+        """Whether a set is so like a centre that it is linked with every other such set.
+
+        Two sets share at least their overlaps with the centre, less the centre's size.
+        """
+        overlap = len(np.intersect1d(items, centre, assume_unique=True))
+        return 2 * overlap - len(centre) >= self.overlap_needed(len(items), len(items))
+
 
 class InvertedLists:
     """For each item, the rows that hold it."""

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nightledger.llm import queries, queries_sql
+from nightledger.llm import group_links, queries, queries_sql
 from nightledger.llm.arrays import Ragged
 from nightledger.llm.components import connected_components
 from nightledger.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -104,6 +104,21 @@ def test_groups_that_span_many_tiles_equal_brute_force(spark):
     assert_same_rows(joined, by_brute_force(texts))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_a_single_tile(spark, monkeypatch):
+    join_tiles, tile_rows = group_links._join_tiles, []
+
+    def count_and_join(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return join_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(group_links, "_join_tiles", count_and_join)
+    before, after = prose(Random(8), 80), prose(Random(9), 80)
+    texts = [f"{before} visitor{number} {after}" for number in range(3000)]
+    joined = jaccard_join(documents(spark, texts + texts[:5]))
+    assert_same_rows(joined.groupBy("component_id", "n_links").count(), [(0, 3004, 3005)])
+    assert tile_rows == [0]
+
+
 def test_one_row_stays_per_group_despite_odd_ids_and_clashing_columns(spark):
     rows = [(3, "a b"), (3, "a b"), (4, "A  B"), (None, "c"), (5, None), (6, None), (-1, "d")]
     docs = with_clashes(small_frame(spark, rows, "doc_id int, text string"), "row", "component_id")
