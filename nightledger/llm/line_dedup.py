@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.columns import document_key, has_words, let, quotient
-from nightledger.llm.edit_distance import within_edits
+from nightledger.llm.segment_lists import near_earlier_lines
 from nightledger.operators.joins import sifted
 from nightledger.storage.scratch import in_stored_steps, materialize
 
@@ -69,9 +69,7 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int, crowd: int)
     entries = materialize(_shared_entries(lines.join(exact, "place", "left_anti"), max_edits))
     needed = sifted(texts, entries, ["place"]).dropDuplicates(["place"])
     entries = materialize(needed.join(entries, "place"))
-    near = _near_earlier(entries.where(F.col("list_size") <= crowd), ["key"], max_edits).union(
-        _near_earlier_in_crowds(entries.where(F.col("list_size") > crowd), max_edits)
-    )
+    near = near_earlier_lines(entries, max_edits, crowd)
 
     def numbers(wanted: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(wanted, F.col("place.line_no"))))
@@ -134,50 +132,3 @@ def _shared_entries(lines: DataFrame, max_edits: int) -> DataFrame:
         .drop("has_segment")
     )
     return sifted(entries, shared, ["key"]).join(shared, "key").distinct()
-
-
-def _near_earlier(
-    entries: DataFrame, keys: list[str], max_edits: int, among: DataFrame | None = None
-) -> DataFrame:
-    """The places of the entries that are near an earlier line with the same keys.
-
-    Pairs are verified inside the join and reduced to places right after it, so none is shuffled.
-    """
-    others = (entries if among is None else among).select(
-        *keys, *(F.col(name).alias(f"other_{name}") for name in ("place", "is_segment", "line"))
-    )
-    meets = F.expr("other_place < place AND (is_segment OR other_is_segment)")
-    is_near = F.when(meets, within_edits(F.col("line"), F.col("other_line"), max_edits))
-    return entries.join(others, keys).where(is_near).select("place").distinct()
-
-
-def _near_earlier_in_crowds(entries: DataFrame, max_edits: int) -> DataFrame:
-    """``_near_earlier`` for the long lists of lines that follow one template.
-
-    The close copies of a list's first line are settled by one comparison each. For the others, the
-    alphabet is dealt into ``2 * max_edits + 1`` parts. An edit touches at most two, so near lines
-    read exactly alike in one of the parts, and that reading splits the list.
-    """
-    leaders = materialize(
-        entries.where("is_segment")
-        .groupBy("key")
-        .agg(F.min(F.struct("place", "is_segment", "line")).alias("leader"))
-        .select("key", "leader.*")
-    )
-    followers = materialize(_near_earlier(entries, ["key"], max_edits, among=leaders))
-    parts = 2 * max_edits + 1
-
-    def readings(codes: Column) -> Column:
-        return F.transform(
-            F.lit(list(range(parts))),
-            lambda part: F.xxhash64(part, F.filter(codes, lambda code: code % parts == part)),
-        )
-
-    codes = F.transform(F.split("line", ""), lambda character: F.ascii(character))
-    split = materialize(
-        entries.join(followers.withColumn("settled", F.lit(True)), "place", "left").withColumn(
-            "readings", let(codes, readings)
-        )
-    ).withColumn("reading", F.explode("readings"))
-    unsettled = split.where(F.isnull("settled"))
-    return followers.union(_near_earlier(unsettled, ["key", "reading"], max_edits, among=split))

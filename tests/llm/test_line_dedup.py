@@ -3,7 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.llm import queries
+from nightledger.llm import queries, segment_lists
 from nightledger.llm.edit_distance import within_edits
 from nightledger.llm.line_dedup import dedup_lines
 from nightledger.operators.frames import small_frame
@@ -78,6 +78,37 @@ def test_removed_lines_equal_brute_force(spark, max_edits, crowd):
     assert sum(len(near) for *_, near in expected) > 50
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_lines_of_templates_equal_brute_force(spark, max_edits):
+    random = Random(max_edits)
+    start, middle, end = (prose(random, 6) for _ in range(3))
+    templates = [f"{start} {{}}{{}} {end}", f"{{}} {middle} {end} {{}}", f"{end} {start} {{}}-{{}}"]
+    fields = ((random.randrange(3_000), random.randrange(300)) for _ in range(500))
+    lines = [random.choice(templates).format(*values) for values in fields]
+    lines += [edited(random, line, random.randint(1, 3)) for line in lines[:150]]
+    random.shuffle(lines)
+    result = dedup_lines(documents(spark, lines), max_edits, crowd=2)
+    expected = by_brute_force(lines, max_edits, min_chars=24)
+    assert_same_rows(result, expected)
+    assert 50 < sum(len(near) for *_, near in expected) < 400
+
+
+def test_the_lines_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    near_earlier, pair_counts = segment_lists._near_earlier, []
+
+    def count_and_compare(entries, among, keys, max_edits):
+        pair_counts.append(entries.where("is_open").join(among.select(keys), keys).count())
+        return near_earlier(entries, among, keys, max_edits)
+
+    monkeypatch.setattr(segment_lists, "_near_earlier", count_and_compare)
+    random = Random(10)
+    start, end = prose(random, 6), prose(random, 6)
+    lines = [f"{start} {random.getrandbits(48):012x} {end}" for _ in range(5_000)]
+    result = dedup_lines(documents(spark, [*lines, f"{lines[4_000][1:]}!"]))
+    assert_same_rows(result.where("text = ''"), [(5_000, "", [], [0])])
+    assert sum(pair_counts) < 20 * len(lines)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(2, "a\nb"), (2, "a\nb"), (None, "b"), (3, "a")]
     docs = small_frame(spark, rows, "doc_id bigint, text string")
