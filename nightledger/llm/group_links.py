@@ -4,9 +4,12 @@ In a large group, the documents that are very close to the anchor form a *clique
 to it prove that all of them are linked, so their answers follow from one comparison each. All other
 pairs are covered by tiles of bounded size, which tasks join by set-relation skipping. A pair
 belongs to its clique, or else to the smallest anchor that it shares, so it is counted exactly once.
+
+Where links are not counted, every document that is linked with the anchor can join its clique: a
+link between two of them would only connect what is connected already.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -40,18 +43,21 @@ def links_in_groups(
     shingler: Broadcast,
     threshold: Threshold,
     chunk_shingles: int,
+    count_links: bool,
 ) -> DataFrame:
     """A spanning forest of the links and their numbers, never the pairs themselves.
 
     A membership is an ``anchor`` and a document's ``doc_id``, ``text_hash``, ``n_shingles``,
     ``copies`` and the number of shingles that it ``shared`` with it. A result row leads from a
-    ``doc_id`` to a ``target`` in its component, and adds to its ``n_links``.
+    ``doc_id`` to a ``target`` in its component, and adds to its ``n_links``. Without
+    ``count_links``, these sums are only upper bounds.
     """
+    belongs = threshold.is_close if count_links else threshold.is_linked
     weighed = memberships.withColumn("weight", F.col("n_shingles") + _DOCUMENT_WEIGHT)
     totals = weighed.groupBy("anchor").agg(F.sum("weight").alias("total"))
     large, large_count = materialize_counted(totals.where(F.col("total") > chunk_shingles))
     cliques = (
-        materialize(_cliques(weighed.join(large, "anchor"), texts, shingler, threshold))
+        materialize(_cliques(weighed.join(large, "anchor"), texts, shingler, belongs))
         if large_count
         else small_frame(texts.sparkSession, [], "doc_id bigint, copies bigint, clique bigint")
     )
@@ -64,15 +70,18 @@ def links_in_groups(
 
 
 def _cliques(
-    memberships: DataFrame, texts: DataFrame, shingler: Broadcast, threshold: Threshold
+    memberships: DataFrame,
+    texts: DataFrame,
+    shingler: Broadcast,
+    belongs: Callable[[np.ndarray, np.ndarray], bool],
 ) -> DataFrame:
-    """The documents that are very close to their strongest anchor, which names their ``clique``."""
+    """The documents that belong with their strongest anchor, which names their ``clique``."""
 
     def closeness(batch: pa.RecordBatch) -> list[pa.Array]:
         encoded = batch["centre"].dictionary_encode()
         centres = shingler.value.sets(encoded.dictionary)
         pairs = zip(shingler.value.sets(batch["text"]), encoded.indices.to_pylist())
-        return [pa.array([threshold.is_close(items, centres[number]) for items, number in pairs])]
+        return [pa.array([belongs(items, centres[number]) for items, number in pairs])]
 
     strongest = F.max(F.struct("shared", "anchor"))["anchor"].alias("clique")
     chosen = materialize(memberships.groupBy(*_DOCUMENT, "copies").agg(strongest))

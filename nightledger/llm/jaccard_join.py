@@ -27,13 +27,18 @@ from nightledger.storage.scratch import in_stored_steps, materialize
 
 @in_stored_steps
 def jaccard_join(
-    docs: DataFrame, words: int = 5, percent: int = 80, chunk_shingles: int = 600_000
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    chunk_shingles: int = 600_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``percent`` or more.
 
     Words are split at ASCII white space, with A-Z lower-cased. Returns ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id that links lead to) and ``n_links`` (directly linked
-    documents). A task holds two chunks of about ``chunk_shingles`` at a time.
+    documents). A task holds two chunks of about ``chunk_shingles`` at a time. Without
+    ``count_links`` there is no ``n_links``, which spares most comparisons in large groups.
 
     A text with fewer than ``words`` words is one shingle. A null or wordless text has none and no
     links, and a long one is used whole. A similarity exactly at the threshold links. Rows with one
@@ -50,14 +55,16 @@ def jaccard_join(
     sets = materialize(_set_summaries(texts, shingler, threshold))
     documents = materialize(_with_representatives(sets))
     memberships = materialize(_memberships(sets, documents.where("doc_id = representative")))
-    links = materialize(links_in_groups(memberships, texts, shingler, threshold, chunk_shingles))
+    links = materialize(
+        links_in_groups(memberships, texts, shingler, threshold, chunk_shingles, count_links)
+    )
 
     edges = links.where("target < doc_id").select(F.col("doc_id").alias("node"), "target")
     roots = connected_components(edges).toDF("representative", "root")
     counts = links.groupBy("doc_id").agg(F.sum("n_links")).toDF("representative", "n_links")
     # Spark splits the copies of a crowded representative only in a join of stored tables.
     linked = materialize(counts.join(roots, "representative", "left"))
-    return (
+    joined = (
         documents.join(linked, "representative", "left")
         .fillna(0, ["n_links"])
         .select(
@@ -67,11 +74,12 @@ def jaccard_join(
             (F.col("n_links") + F.col("copies") - 1).alias("n_links"),
         )
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row, with all its columns, for the first document of each ``jaccard_join`` group."""
-    firsts = jaccard_join(docs, words, percent).where("doc_id = component_id")
+    firsts = jaccard_join(docs, words, percent, count_links=False).where("doc_id = component_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     kept = docs.join(firsts, "doc_id", "left_semi").select(docs["*"])
     placed = kept.select(F.struct("*").alias("row"), place.alias("place"))

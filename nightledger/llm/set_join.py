@@ -51,6 +51,11 @@ class Threshold:
         """How many items of its long prefix a set shares with that of any linked set, at least."""
         return 1 + self.spare(size) + self.spare(self.smallest_partner(size))
 
+    def is_linked(self, items: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two sets reach the threshold."""
+        overlap = len(np.intersect1d(items, other, assume_unique=True))
+        return overlap >= self.overlap_needed(len(items), len(other))
+
     def is_close(self, items: np.ndarray, centre: np.ndarray) -> bool:
         """Whether a set is so like a centre that it is linked with every other such set.
 

@@ -89,7 +89,8 @@ def test_components_of_a_long_chain_and_a_tangle(spark):
     assert_same_rows(connected_components(table), expected)
 
 
-def test_groups_that_span_many_tiles_equal_brute_force(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_groups_that_span_many_tiles_equal_brute_force(spark, count_links):
     random = Random(7)
     family = [prose(random, 150)]
     for _ in range(90):
@@ -100,18 +101,35 @@ def test_groups_that_span_many_tiles_equal_brute_force(spark):
     at_threshold = [nine, nine.rpartition(" ")[0], nine.upper().replace(" ", "\t\n")]
     texts = [*family, *family[:9], *at_threshold, long, long[500:], *AWKWARD_TEXTS * 2, "É", "é"]
     random.shuffle(texts)
-    joined = jaccard_join(documents(spark, texts), chunk_shingles=10_000)
-    assert_same_rows(joined, by_brute_force(texts))
+    joined = jaccard_join(documents(spark, texts), chunk_shingles=10_000, count_links=count_links)
+    assert_same_rows(joined, [row if count_links else row[:-1] for row in by_brute_force(texts)])
 
 
-def test_a_crowd_of_close_copies_is_linked_without_a_single_tile(spark, monkeypatch):
-    join_tiles, tile_rows = group_links._join_tiles, []
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The number of rows that each join sends to its tiles."""
+    join_tiles, counts = group_links._join_tiles, []
 
     def count_and_join(tiles, *arguments):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return join_tiles(tiles, *arguments)
 
     monkeypatch.setattr(group_links, "_join_tiles", count_and_join)
+    return counts
+
+
+def test_a_crowd_of_loose_copies_is_dropped_without_comparing_them_all(spark, tile_rows):
+    random = Random(10)
+    original = prose(random, 160).split()
+    texts = [" ".join(original)]
+    for number in range(3000):
+        changed = dict.fromkeys(random.sample(range(len(original)), 3), f"visitor{number}")
+        texts.append(" ".join(changed.get(at, word) for at, word in enumerate(original)))
+    assert_same_rows(drop_near_duplicates(documents(spark, texts)), [(0, texts[0])])
+    assert tile_rows == [0]
+
+
+def test_a_crowd_of_close_copies_is_linked_without_a_single_tile(spark, tile_rows):
     before, after = prose(Random(8), 80), prose(Random(9), 80)
     texts = [f"{before} visitor{number} {after}" for number in range(3000)]
     joined = jaccard_join(documents(spark, texts + texts[:5]))
