@@ -31,9 +31,10 @@ def labelled_urls() -> list[tuple[str, str]]:
 def by_brute_force(rows: list[tuple[str, str]], least: int, confidence: float) -> list[tuple]:
     matching, agreeing = Counter(), Counter()
     for url, verdict in rows:
-        _, host, ending, path = re.findall("[a-z]+", url)
-        tokens = sorted([f"host:{host}", f"host:{ending}", f"path:{path}"])
-        subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
+        _, host, ending, *path = re.findall("[a-z]+", url)
+        tokens = sorted([f"host:{host}", f"host:{ending}", *(f"path:{word}" for word in path)])
+        sizes = range(1, len(tokens) + 1)
+        subsets = [subset for size in sizes for subset in combinations(tokens, size)]
         matching.update(subsets)
         agreeing.update((subset, verdict) for subset in subsets)
     sure = {rule: count / matching[rule[0]] for rule, count in agreeing.items() if count >= least}
@@ -92,7 +93,26 @@ def test_the_list_decides_first_then_the_mined_rules(spark, mined):
 def test_one_long_and_common_url_does_not_make_the_rules_explode(spark):
     path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     rows = small_frame(spark, [(f"http://x.test/{path}/{n}", "block") for n in range(9)], LABELLED)
-    assert mine_url_rules(rows, tokens_per_url=6).count() == 6
+    assert mine_url_rules(rows, tokens_per_url=6).count() == 66
+
+
+@pytest.mark.parametrize("tokens_per_url", [1, 2])
+def test_urls_with_many_tokens_lose_no_rule(spark, tokens_per_url):
+    rows = small_frame(spark, labelled_urls(), LABELLED)
+    rules = mine_url_rules(rows, min_support=0.05, tokens_per_url=tokens_per_url)
+    assert_same_rows(rules.drop("key"), by_brute_force(labelled_urls(), least=20, confidence=0.9))
+
+
+def test_long_urls_give_the_rules_of_all_their_tokens(spark):
+    random, rows = Random(5), []
+    for number in range(300):
+        words = [word for word in "abcdefghij" if random.random() < 0.75]
+        is_bad = (set("abc") <= set(words)) != (random.random() < 0.05)
+        rows.append((f"http://x.test/{'/'.join(words)}/{number}", "block" if is_bad else "allow"))
+    expected = by_brute_force(rows, least=30, confidence=0.9)
+    assert max(len(tokens) for tokens, *_ in expected) > 3
+    rules = mine_url_rules(small_frame(spark, rows, LABELLED), min_urls=30)
+    assert_same_rows(rules.drop("key"), expected)
 
 
 def test_no_labels_allow_everything_and_no_pages_give_no_rows(spark):
