@@ -1,14 +1,13 @@
 """A lasting archive of logs that grow and rotate under one name."""
 
 import logging
-import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.operators.frames import small_frame
-from nightledger.sources.rotating_logs import read_new_lines
+from nightledger.operators.frames import small_frame, union_by_name
+from nightledger.sources.rotating_logs import list_subfolders, read_new_lines
 from nightledger.storage import files
 from nightledger.storage.scratch import scratch_folder
 from nightledger.storage.tables import stream_parquet, write_parquet, write_split
@@ -18,7 +17,8 @@ log = logging.getLogger(__name__)
 
 _LINES = "site_id bigint, line_no bigint, line string"
 _CURSORS = "site_id bigint, cursor string"
-_SITE_FOLDER = re.compile("site_id=(-?[0-9]+)")
+_SITES = "site_id bigint, subfolder string, cursor string"
+_SITE_FOLDER = r"\Asite_id=(-?[0-9]+)\z"
 
 
 class LogArchive(StreamJob):
@@ -78,13 +78,19 @@ class LogArchive(StreamJob):
 
     def _sites(self, looks: list[str]) -> DataFrame:
         """The sites that have a folder now or had one before, each with its cursor if any."""
-        named = filter(None, map(_SITE_FOLDER.fullmatch, files.list_names(self.spark, self._logs)))
-        subfolders = {0: ""} | {int(match[1]): match[0] for match in named}
-        present = small_frame(self.spark, subfolders.items(), "site_id bigint, subfolder string")
-        cursors = small_frame(self.spark, [], _CURSORS)
+        number = F.regexp_extract("subfolder", _SITE_FOLDER, 1)
+        named = list_subfolders(self.spark, self._logs).where(number != "")
+        known = [
+            small_frame(self.spark, [(0, "", None)], _SITES),
+            named.withColumn("site_id", number.cast("bigint")),
+        ]
         if looks:
             stored = f"{self._looks}/{looks[-1]}/_cursors/*.parquet"
-            cursors = self.spark.read.schema(_CURSORS).parquet(stored)
-        subfolder = F.coalesce("subfolder", F.format_string("site_id=%d", "site_id"))
-        sites = present.join(cursors, "site_id", "full").withColumn("subfolder", subfolder)
-        return sites.repartition(self.spark.sparkContext.defaultParallelism, "site_id")
+            known.append(self.spark.read.schema(_CURSORS).parquet(stored))
+        subfolder = F.coalesce(F.max("subfolder"), F.format_string("site_id=%d", "site_id"))
+        return (
+            union_by_name(*known)
+            .repartition(self.spark.sparkContext.defaultParallelism, "site_id")
+            .groupBy("site_id")
+            .agg(subfolder.alias("subfolder"), F.max("cursor").alias("cursor"))
+        )

@@ -113,3 +113,40 @@ def test_a_look_that_is_cut_short_loses_nothing_and_a_late_one_warns(spark, tmp_
         archive.process(None, 1)
     assert "lines may be lost" in caplog.text
     assert_same_rows(archive.lines().drop("site_id"), list(enumerate(["first", *"1234"], start=1)))
+
+
+def test_a_quiet_site_is_passed_over_until_its_log_changes(tmp_path, monkeypatch):
+    site, opened, open_chain = Site(tmp_path / "site"), [], rotating_logs._open_chain
+
+    def counted(*arguments):
+        opened.append(arguments)
+        return open_chain(*arguments)
+
+    monkeypatch.setattr(rotating_logs, "_open_chain", counted)
+    site.write("one\n")
+    assert [len(site.look()) for _ in range(4)] == [1, 0, 0, 0]
+    assert len(opened) == 1
+    site.rotate()
+    site.write("two\n")
+    assert [(row["line_no"], row["line"]) for row in site.look()] == [(2, "two")]
+
+
+def test_rotations_within_one_tick_of_the_clock_are_not_taken_for_quiet(tmp_path):
+    site, found = Site(tmp_path / "site"), []
+    tick = site.file.parent.stat().st_mtime + 60
+    for line in "abcd":
+        site.rotate()
+        site.write(f"{line}\n")
+        os.utime(site.file, (tick, tick))
+        found += site.look()
+    assert [row["line"] for row in found] == list("abcd")
+
+
+def test_the_lines_of_many_sites_share_a_batch(tmp_path):
+    for number in range(50):
+        Site(tmp_path / str(number)).write(f"line of {number}\n")
+    subfolders = [str(number) for number in range(50)]
+    sites = pa.record_batch({"site_id": range(50), "subfolder": subfolders, "cursor": [None] * 50})
+    [batch] = rotating_logs._read_task(iter([sites]), tmp_path.as_uri(), "job.log")
+    lines = [(row["site_id"], row["line"]) for row in batch.to_pylist() if row["kind"] == "line"]
+    assert lines == [(number, f"line of {number}") for number in range(50)]
