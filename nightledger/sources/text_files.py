@@ -21,6 +21,7 @@ from nightledger.operators.joins import join_lookup
 from nightledger.storage import files
 from nightledger.storage.scratch import materialize_counted
 from nightledger.storage.tables import LANDING_FOLDER
+from nightledger.storage.text_parts import EMPTY_NAME, write_text_parts
 
 # Takes a number of lines, and returns the id of the first.
 Reservation = Callable[[int], int]
@@ -28,8 +29,8 @@ Reservation = Callable[[int], int]
 # Spark reads no file or folder whose name starts with a dot, or with an underscore and has no "=".
 _HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
 
-# What Spark writes into a folder's name in the place of an empty value.
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+# A file with more lines than this is written in parts, by several tasks.
+LINES_PER_WRITER = 500_000
 
 
 def read_text(
@@ -71,7 +72,7 @@ def file_name() -> Column:
     parts_folder = F.regexp_extract("path", "(?:^|/)source_file=([^/]+)/[^/]+$", 1)
     return (
         F.when(parts_folder == "", _unescaped(F.col("path")))
-        .when(parts_folder == _EMPTY_NAME, "")
+        .when(parts_folder == EMPTY_NAME, "")
         # Spark escapes the names of such folders, and the URI escapes them once more.
         .otherwise(_unescaped(_unescaped(parts_folder)))
     )
@@ -107,8 +108,16 @@ def number_lines(
 def write_named_files(lines: DataFrame, folder: str) -> None:
     """Write ``source_file``, ``line_id`` and ``line`` rows as files in a new folder."""
     order = ["source_file", "line_id"]
-    in_order = lines.repartitionByRange(*order).sortWithinPartitions(order)
-    in_order.select("source_file", "line").write.partitionBy("source_file").text(folder)
+    sizes = lines.groupBy("source_file").count()
+    longest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    # Left to itself, Spark goes by bytes alone and gives any number of short files to one task.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, total // LINES_PER_WRITER + 1)
+    if longest > LINES_PER_WRITER:
+        spread = lines.repartitionByRange(tasks, *order)
+    else:
+        # Unlike ranges, this needs no sample, for which every line would be computed once more.
+        spread = lines.repartition(tasks, "source_file")
+    write_text_parts(spread.sortWithinPartitions(order), "source_file", folder)
 
 
 def _located(lines: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system the cluster uses (local, HDFS, object store)."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -33,6 +34,13 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path on a local or mounted disk; None for other storage."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -43,6 +51,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def walk(spark: SparkSession, folder: str) -> Iterator[str]:
     """The relative paths of all files below a folder, empty and hidden ones included."""
+    mounted = mounted_path(spark, folder)
+    if mounted and os.path.isdir(mounted):
+        # Asking Hadoop takes several calls into the JVM for every entry.
+        yield from _walk_mounted(mounted)
+        return
     file_system, location = _locate(spark, folder)
     pending = [("", location)] if file_system.exists(location) else []
     while pending:
@@ -135,6 +148,15 @@ def _file_system(spark: SparkSession, root: str) -> JavaObject:
     return file_system
 
 
+def _walk_mounted(folder: str, prefix: str = "") -> Iterator[str]:
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.is_dir():
+                yield from _walk_mounted(entry.path, f"{prefix}{entry.name}/")
+            elif entry.is_file():
+                yield prefix + entry.name
+
+
 def _put(file_system: JavaObject, location: JavaObject, content: bytes) -> None:
     with closing(file_system.create(location)) as stream:
         stream.write(content)
