@@ -4,9 +4,11 @@ Spark's own CSV reader knows a single null marker, matches columns by position a
 quoting silently. Deliveries need the opposite on all three counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StringType
 
 from nightledger.functions.numbers import parse_double, parse_whole
 
@@ -103,3 +105,19 @@ def cell_values(cells: Column, data_type: DataType) -> Column:
     plain = _PLAIN_DECIMAL if isinstance(data_type, DoubleType) else _PLAIN_INTEGER
     all_plain = F.concat_ws(",", cells).rlike(rf"\A{plain}(?:,{plain})*+\z")
     return F.when(all_plain, cells.try_cast(ArrayType(data_type))).otherwise(one_by_one)
+
+
+def picked_cell_values(cells: Sequence[Column], data_type: DataType) -> Column:
+    """``cell_values`` of cells that are given one by one, without a lambda for the usual line.
+
+    Spark compiles such expressions, while it interprets a lambda anew for every cell.
+    """
+    if isinstance(data_type, StringType):
+        texts, markers = F.array(*cells), [F.lit(marker) for marker in MISSING_MARKERS]
+        present = F.array(*(F.when(~cell.isin(markers), cell) for cell in cells))
+        has_quotes = F.concat_ws("", texts).contains('"')
+        return F.when(has_quotes, cell_values(texts, data_type)).otherwise(present)
+    if isinstance(data_type, DoubleType | IntegralType):
+        # Every number sorts between these two. Without its gaps and words, a line is plain again.
+        cells = [F.when(cell.between(" ", ":"), cell) for cell in cells]
+    return cell_values(F.array(*cells), data_type)

@@ -13,10 +13,10 @@ from nightledger.functions.columns import evaluated_once, item_at, record_array
 from nightledger.functions.csv_text import (
     cell_text,
     cell_value,
-    cell_values,
     has_broken_quoting,
     header_names,
     is_missing,
+    picked_cell_values,
     split_record,
 )
 from nightledger.functions.numbers import parse_digits, parse_double
@@ -47,6 +47,12 @@ class _TypeGroup(NamedTuple):
         """Apply a function of a cell's text and its type to each of the cells."""
         return F.transform(self.array, lambda cell: read(cell_text(cell), self.data_type))
 
+    def values(self) -> Column:
+        """The group's values, picked from all the ``cells`` of a line."""
+        places = (f"places{self.array}[{number}]" for number in range(len(self.names)))
+        cells = [F.expr(f"get(cells, {place})") for place in places]
+        return picked_cell_values(cells, self.data_type).alias(self.array)
+
 
 class CsvLines:
     """CSV files with one record per line, read into a schema by the names in each file's header.
@@ -98,11 +104,10 @@ class CsvLines:
             for group in self._groups
             for place, name in enumerate(group.names)
         }
-        values = {array: cell_values(F.col(array), kind) for kind, _, array in self._groups}
         rejected = F.when(F.isnotnull("problem"), F.struct("problem", "line")).alias(REJECTED)
         return (
-            self._with_groups(self._split(), "line_id", "source_file", rejected)
-            .withColumns(values)
+            self._split()
+            .select("line_id", "source_file", rejected, *map(_TypeGroup.values, self._groups))
             .selectExpr("line_id", "source_file", *map(columns.get, self._schema.names), REJECTED)
         )
 

@@ -123,10 +123,11 @@ def write_named_files(lines: DataFrame, folder: str) -> None:
 def _located(lines: DataFrame, folder: str) -> DataFrame:
     """Spark has cut at line feeds only, as it would not tell which kind of ending it removed."""
     ended = F.concat("value", F.lit("\n"))
-    has_lone_return = F.instr("value", "\r").between(1, F.length("value") - 1)
+    has_lone_return = _without_last(F.col("value"), 1).contains("\r")
     pieces = F.when(has_lone_return, F.split(ended, "(?<=\r)(?!\n)")).otherwise(F.array(ended))
-    line = F.rtrim("piece", F.lit("\r\n"))
-    ending = F.substr("piece", F.length(line) + 1)
+    ends_with = F.col("piece").endswith
+    ending = F.when(ends_with("\r\n"), "\r\n").when(ends_with("\r"), "\r").otherwise("\n")
+    line = _without_last(F.col("piece"), F.octet_length(ending))
     return lines.select(
         F.explode(pieces).alias("piece"),
         path_below(lines.sparkSession, folder).alias("path"),
@@ -134,6 +135,11 @@ def _located(lines: DataFrame, folder: str) -> DataFrame:
     ).select(line.alias("line"), ending.alias("ending"), "path", "block_start")
 
 
+def _without_last(text: Column, byte_count: Column | int) -> Column:
+    """Cutting bytes is a plain copy, while Spark's text functions step through every character."""
+    return F.substring(text.cast("binary"), 1, F.octet_length(text) - byte_count).cast("string")
+
+
 def _glob_escaped(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 

@@ -24,7 +24,7 @@ def join_wrapped_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each record into one, with their own endings, under the first one's id.
 
     The ``line_id`` values must be consecutive, as ``number_lines`` makes them. Of the lines that
-    are records by themselves, few are shuffled and none is stored.
+    are records by themselves, few are shuffled or stored.
     """
     members = materialize(
         _wrapped_records(lines).select(
@@ -34,7 +34,7 @@ def join_wrapped_lines(lines: DataFrame) -> DataFrame:
     )
     piece = F.struct("line_id", F.concat("line", "ending").alias("text"))
     record = F.array_join(F.sort_array(F.collect_list(piece))["text"], "")
-    joined = (
+    joined = materialize(
         sifted(lines, members, ["line_id"])
         .join(members, "line_id", "left")
         .groupBy("source_file", F.coalesce("first_id", "line_id").alias("line_id"))
@@ -74,7 +74,8 @@ def _with_record_ends(lines: DataFrame) -> DataFrame:
         can_close.alias("can_close"),
         ends_here.alias("last_id"),
     )
-    return carry_forward(backwards, _FILE, ["from_end"], ["last_id"], include_own=False).select(
+    classified = materialize(backwards)
+    return carry_forward(classified, _FILE, ["from_end"], ["last_id"], include_own=False).select(
         "source_file",
         line_id,
         (-F.col(BLOCK)).alias(BLOCK),

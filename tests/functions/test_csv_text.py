@@ -16,6 +16,7 @@ from nightledger.functions.csv_text import (
     ends_inside_quotes,
     has_broken_quoting,
     header_names,
+    picked_cell_values,
     split_record,
 )
 from tests.rows import apply_to
@@ -83,3 +84,18 @@ def test_cells_read_together_equal_cells_read_one_by_one(spark, kind):
     alone = dict(zip(texts, apply_to(spark, lambda cell: cell_value(cell, kind), texts, "string")))
     together = apply_to(spark, lambda cells: cell_values(cells, kind), rows, "array<string>")
     assert together == [[alone[text] for text in row] for row in rows]
+
+
+@pytest.mark.parametrize("kind", [LongType(), DoubleType(), StringType(), DateType()])
+def test_picked_cells_equal_cells_read_one_by_one(spark, kind):
+    numbers = ["7", "-0", "+3", ".5", " 7 ", "\t7", "3e1", "1,5", "9" * 18, "9" * 400, "Infinity"]
+    texts = [None, *MISSING_MARKERS, *numbers, 'a""b', '""', "é", ":", "2025-03-01"]
+    rows = [list(pair) for pair in product(texts, repeat=2)]
+    values = apply_to(spark, lambda cell: cell_value(cell_text(cell), kind), texts, "string")
+    alone = dict(zip(texts, values))
+
+    def both(cells):
+        return picked_cell_values([cells[0], cells[1]], kind)
+
+    together = apply_to(spark, both, rows, "array<string>")
+    assert together == [[alone[text] for text in row] for row in rows]

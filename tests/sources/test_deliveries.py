@@ -195,3 +195,12 @@ def test_unreadable_cells_of_any_type_are_reported(spark):
     problems = CsvLines(lines, StructType().add("id", LongType()).add("day", DateType())).problems()
     expected = [(2, "a.csv", "bad value", "day", "soon"), (2, "a.csv", "bad number", "id", "1.5")]
     assert_same_rows(problems, expected)
+
+
+def test_wrapped_records_are_joined_once_and_not_again_by_each_reader(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines"\n,é\r\nNA,NA\r+4,"a""b"\n')
+    delivery = CsvFolder(spark, str(tmp_path)).read(SCHEMA)
+    expected = [(1, "two\nlines"), (None, "é"), (None, None), (4, 'a"b')]
+    assert in_order(delivery) == [("a.csv", *row) for row in expected]
+    delivery.records.explain()
+    assert "collect_list" not in capsys.readouterr().out
