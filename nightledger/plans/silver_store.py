@@ -28,7 +28,7 @@ from nightledger.plans.layers import refine
 from nightledger.plans.workspace import Workspace
 from nightledger.sources.deliveries import ROW_SEQ
 from nightledger.storage import files
-from nightledger.storage.increments import IncrementalTable, Manifest
+from nightledger.storage.increments import IncrementalTable, Manifest, extended_schema
 from nightledger.storage.scratch import materialize, materialize_counted, scratch_scope
 from nightledger.storage.switch import FileSwitch, Replacement
 from nightledger.storage.tables import nan_to_null, write_parquet, write_split
@@ -67,18 +67,27 @@ class SilverStore:
     def rebuild(self, bronze: DataFrame) -> dict[str, int]:
         """Replace both tables with what the bronze rows give, and return their ``sizes``."""
         refined = self._refine(bronze)
-
-        def write_quarantine(failing: DataFrame) -> int:
-            explained = flag_rows(failing, self._dataset.rules).select(refined.columns)
-            return write_parquet(explained, self._workspace.quarantine)
-
         # Until both folders are written, a reader would find keys in both or in neither.
         if self.exists():
             self._upserts.withdraw()
-        sizes = write_split(refined.drop(REASON), FLAG, self._workspace.silver, write_quarantine)
-        self._upserts.create(refined.schema)
+        sizes = self._write_refined(refined, *self._folders.values())
         return dict(zip(("rows_valid", "rows_quarantined"), sizes))
 
+    def is_blank(self) -> bool:
+        """Whether nothing has been stored since ``create``."""
+        is_waiting = bool(self._require_manifest().parts)
+        return not is_waiting and not any(map(self._data_files, self._folders.values()))
+
+    def fill(self, bronze: DataFrame) -> None:
+        """``defer`` and ``fold`` for blank tables. Without rivals, the rows are written once."""
+        if not self.is_blank():
+            raise FileExistsError(f"{self._workspace.silver} has been written to")
+        refined = self._refine_arrivals(bronze)
+        schema = extended_schema(self._require_manifest().schema, refined.schema)
+        staged = {flag: self._switch.staging_folder() for flag in self._folders}
+        self._write_refined(refined.select(schema.names), *staged.values())
+        self._switch.commit(Replacement(self._folders[flag], [], staged[flag]) for flag in staged)
+
     def merge(self, bronze: DataFrame, delivery: int) -> None:
         """Upsert bronze rows, with the outcome of a full build from old and new rows together.
 
@@ -91,7 +100,7 @@ class SilverStore:
     def defer(self, bronze: DataFrame) -> None:
         """Upsert bronze rows at their own cost alone. The folders show them after ``fold``."""
         self._require_manifest()
-        self._upserts.add(self._refine(union_by_name(self._no_bronze_rows(), nan_to_null(bronze))))
+        self._upserts.add(self._refine_arrivals(bronze))
 
     def waiting_share(self) -> float:
         """The rows that wait to be folded in, as a share of all stored rows."""
@@ -218,6 +227,17 @@ class SilverStore:
         run_together(self._spark, writes)
         self._upserts_in(silver).create(rows.schema)
 
+    def _write_refined(self, refined: DataFrame, silver: str, quarantine: str) -> tuple[int, int]:
+        """Store both tables from one computation of freshly flagged rows; return their sizes."""
+
+        def write_quarantine(failing: DataFrame) -> int:
+            explained = flag_rows(failing, self._dataset.rules).select(refined.columns)
+            return write_parquet(explained, quarantine)
+
+        sizes = write_split(refined.drop(REASON), FLAG, silver, write_quarantine)
+        self._upserts_in(silver).create(refined.schema)
+        return sizes
+
     def _folded(self, schema: StructType, only: dict[bool, list[str]] | None = None) -> DataFrame:
         """The rows of both folders, or of some of their files, with the name of their ``_file``."""
 
@@ -235,6 +255,9 @@ class SilverStore:
     def _refine(self, bronze: DataFrame) -> DataFrame:
         return refine(bronze, self._dataset, self._recency if DELIVERY in bronze.columns else ())
 
+    def _refine_arrivals(self, bronze: DataFrame) -> DataFrame:
+        return self._refine(union_by_name(self._no_bronze_rows(), nan_to_null(bronze)))
+
     def _winners(self, versions: DataFrame) -> DataFrame:
         # A released row differs from its quarantined self by the flag alone.
         ranked = _with_delivery(versions).withColumn("_is_valid", ~F.col(FLAG))

@@ -32,6 +32,8 @@ _HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
 # A file with more lines than this is written in parts, by several tasks.
 LINES_PER_WRITER = 500_000
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_text(
     spark: SparkSession, folder: str, names: Sequence[str] = (), pattern: str = "*"
@@ -44,6 +46,7 @@ def read_text(
 
 def stream_text(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The lines of the files that land below a folder. Files must land whole, by renaming."""
+    _bound_listing_tasks(spark)
     reader = spark.readStream.options(**LANDING_FOLDER, pathGlobFilter=pattern, lineSep="\n")
     return _located(reader.text(_glob_escaped(folder)), folder)
 
@@ -146,3 +149,13 @@ def _glob_escaped(path: str) -> str:
 
 def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _bound_listing_tasks(spark: SparkSession) -> None:
+    """Have files listed by a few tasks per core, unless the session has decided.
+
+    By default each look of a file stream starts a task per path, up to 10,000. The stream reads the
+    setting from the session for as long as it runs, so it stays set.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, 4 * spark.sparkContext.defaultParallelism)

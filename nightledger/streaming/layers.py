@@ -127,6 +127,10 @@ class SilverUpsert(LayerStream):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self.store.exists():
             self.store.create()
+        # The first rows are all rows, so they would be folded in at once.
+        if self._fold_share <= 1 and self.store.is_blank():
+            self.store.fill(batch)
+            return
         # All batches are parts of one delivery, so their order has no say in which row wins.
         self.store.defer(batch)
         if self.store.waiting_share() >= self._fold_share:

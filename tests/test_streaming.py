@@ -19,7 +19,7 @@ from nightledger.storage.increments import IncrementalTable
 from nightledger.storage.scratch import shared_root
 from nightledger.storage.tables import stream_parquet
 from nightledger.streaming.base import StreamJob, read_appended
-from nightledger.streaming.layers import BronzeIngest, LiveProfile, SilverUpsert
+from nightledger.streaming.layers import BronzeIngest, LandingRun, LiveProfile, SilverUpsert
 from nightledger.streaming.replay import replay_in_order
 from nightledger.streaming.runs import RunFollower
 from tests.compare import as_tuples, assert_same_rows, run_sql
@@ -177,3 +177,34 @@ def test_replaying_an_empty_table_gives_empty_outputs(spark, tmp_path):
     job = RunFollower(spark, str(tmp_path))
     replay_in_order(job, log(spark), "line_id")
     assert job.runs().isEmpty()
+
+
+def test_a_backlog_of_files_is_not_listed_by_a_task_each(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number in range(100):
+        (landing / f"{number}.csv").write_text(csv_text({"person_id": number}))
+    job = BronzeIngest(spark, str(tmp_path / "workspace"), SLEEP)
+    query = job.start(stream_text(spark, str(landing)))
+    query.awaitTermination()
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = (tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < 100
+    assert read_appended(spark, job.workspace.bronze).count() == 100
+
+
+def test_the_first_landed_rows_reach_silver_without_an_increment(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    answers = [(1, 20), (1, 30), (2, 40), (2, -1)]
+    (landing / "a.csv").write_text(csv_text(*({"person_id": n, "age": age} for n, age in answers)))
+    monkeypatch.delattr(IncrementalTable, "add")
+    job = LandingRun(spark, str(tmp_path / "workspace"), SLEEP)
+    job.start(stream_text(spark, str(landing))).awaitTermination()
+
+    silver, quarantine = map(spark.read.parquet, (job.workspace.silver, job.workspace.quarantine))
+    assert as_tuples(silver.select("person_id", "age")) == [(1, 30)]
+    reasons = quarantine.select("person_id", "_quarantine_reason")
+    assert as_tuples(reasons) == [(2, "age out of range")]
